@@ -41,29 +41,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     load = partial(load_csv_folder, folder=options.input) if options.input else None
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     _print(*run_stages(lake, load, _dictionary(spark, options), _settings(options), options.run_id, options.stop_after))
 
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
     stage = stages.later_stages(_dictionary(spark, options), _settings(options))[options.name]
-    _print(stage(Lake(spark, options.lake)))
+    _print(stage(_lake(spark, options)))
 
 
 def _dry_run(spark: SparkSession, options: argparse.Namespace) -> None:
-    valid = Lake(spark, options.lake).read("validated")
+    valid = _lake(spark, options).read("validated")
     dry_run(valid, _settings(options), options.rows_per_source, options.seed).show(_SHOWN_ROWS)
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
-    lake = Lake(spark, options.lake)
+    lake = _lake(spark, options)
     check_raw_zone(lake, f"{options.output}/health").show(_SHOWN_ROWS)
     if options.full:
         write_profile(lake.read("raw"), options.output, RECORD_ID)["alerts"].show(_SHOWN_ROWS)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    publish_table(spark, Lake(spark, options.lake).finished_zone("hashed"), options.table).printSchema()
+    publish_table(spark, _lake(spark, options).finished_zone("hashed"), options.table).printSchema()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -74,6 +74,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(_SHOWN_ROWS)
 
 
+def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
+    return Lake(spark, options.lake, mounted={"raw": options.raw} if options.raw else {})
+
+
 def _dictionary(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     return spark.read.parquet(options.dictionary) if options.dictionary else None
 
@@ -91,6 +95,7 @@ def _print(*receipts: Receipt) -> None:
 def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="the folder that holds the zones")
+    lake.add_argument("--raw", help="a raw zone that lies outside the lake, to be read but never written")
 
     rules = argparse.ArgumentParser(add_help=False, parents=[lake])
     rules.add_argument("--dictionary", help="Parquet table of field_name and allowed_value (default: learn it)")

@@ -1,4 +1,4 @@
-"""Digests of text."""
+"""Digests of text and hashes of keys."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordlake.functions.columns import ColumnOrName, as_column
+from recordlake.functions.columns import ColumnOrName, as_column, quoted
 
 
 def sha256_hex(text: ColumnOrName, salt: str | None = None) -> Column:
@@ -15,6 +15,12 @@ def sha256_hex(text: ColumnOrName, salt: str | None = None) -> Column:
     return F.sha2(F.concat(F.lit(salt), as_column(text)) if salt else as_column(text), 256)
 
 
+def key_hash(columns: Sequence[str], seed: int = 0) -> Column:
+    """A 64-bit hash of a key. Spark's own skips nulls, so null flags are mixed in to tell (null, x) from (x, null)."""
+    parts = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, columns))
+    return F.expr(f"xxhash64({seed}, {parts})")
+
+
 def lottery_ticket(seed: int, columns: Sequence[str]) -> Column:
     """A pseudo-random sort key that depends on nothing but the seed and the columns' values."""
     values = (F.coalesce(F.col(column).cast("string"), F.lit("\x1e")) for column in columns)

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordlake.functions.columns import ColumnOrName
+from recordlake.functions.digests import key_hash
 from recordlake.functions.numbers import total
 from recordlake.operators.frames import literal_rows, stack_columns, union_all
 from recordlake.operators.summaries import count_by
@@ -62,9 +64,18 @@ def reconcile_stages(source: DataFrame, stages: Mapping[str, DataFrame], id_colu
     )
 
 
-def key_uniqueness(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row with ``n_rows`` and ``n_keys``, which are equal when the key is unique."""
-    return count_by(df, keys).agg(total("n").alias("n_rows"), F.count("*").alias("n_keys"))
+def count_rows_and_keys(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+    """The exact numbers of rows and of distinct keys, which are equal when the key is unique.
+
+    If all rows have different 128-bit fingerprints, that proves it at a fraction of the shuffle. The
+    keys themselves are counted only otherwise.
+    """
+
+    def count_distinct(grouping: Sequence[ColumnOrName]) -> tuple[int, int]:
+        return tuple(count_by(df, grouping, "_n").agg(total("_n"), F.count("*")).first())
+
+    n_rows, n_fingerprints = count_distinct([key_hash(keys, seed) for seed in (0, 1)])
+    return (n_rows, n_rows) if n_rows == n_fingerprints else count_distinct(keys)
 
 
 def hash_collision_audit(df: DataFrame, plain: str, hashed: str, by: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.operators.frames import Split, other_columns, split_by
-from recordlake.operators.groups import with_group_aggregates
+from recordlake.operators.groups import group_by_wide_key, with_group_aggregates
 
 
 def highest_first(value: str, row_id: str) -> Column:
@@ -24,8 +24,7 @@ def best_rows(df: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     It is an aggregate, so each task sends on one row per key however often the key is repeated.
     """
     best = F.min_by(F.struct(*other_columns(df, keys)), rank).alias("_best")
-    # Leading with the hash lets the sort decide almost every comparison on one number.
-    return df.groupBy(F.xxhash64(*keys), *keys).agg(best).select(*keys, "_best.*").select(*df.columns)
+    return group_by_wide_key(df, keys).agg(best).select(*keys, "_best.*").select(*df.columns)
 
 
 def with_winner(df: DataFrame, keys: Sequence[str], rank: Column, name: str) -> DataFrame:

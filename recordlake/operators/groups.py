@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordlake.functions.columns import ColumnOrName
@@ -73,6 +73,14 @@ def with_group_aggregates(df: DataFrame, keys: Sequence[str], *layers: Mapping[s
     return route_by_group_size(df, keys, by_window, by_join)
 
 
+def group_by_wide_key(df: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """``groupBy`` for aggregates of text or structs, which Spark computes by sorting. Adds ``_key_hash``.
+
+    Leading with the hash lets the sort decide almost every comparison on one number.
+    """
+    return df.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
+
+
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], n: int, place: str = "place"
 ) -> DataFrame:

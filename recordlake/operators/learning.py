@@ -1,20 +1,21 @@
-"""Small MLlib models that put up with dirty columns: nulls, misspellings, unseen values, wild numbers."""
+"""Small MLlib models that put up with dirty columns: nulls, misspellings and unseen values."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordlake.functions.columns import constant_array
 from recordlake.operators.frames import stack_columns
 from recordlake.operators.groups import top_per_group
 from recordlake.operators.summaries import count_by
@@ -27,22 +28,23 @@ MAX_CLASSES = 1_000
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """Turns text categories and non-null numbers into a ``features`` vector of bounded length."""
+    """Turns text categories into a one-hot ``features`` vector of bounded length."""
 
     levels: dict[str, list[str]]
     vectorizer: PipelineModel
 
     @classmethod
-    def fit(cls, df: DataFrame, categories: Sequence[str], numbers: Sequence[str] = ()) -> FeatureEncoder:
+    def fit(cls, df: DataFrame, categories: Sequence[str]) -> FeatureEncoder:
         """Learn the levels from rows that carry a ``weight``."""
         counts = stack_columns(df, categories, ["weight"]).where(F.isnotnull("value"))
         counts = counts.groupBy("column_name", "value").agg(F.sum("weight").alias("n"))
         common = top_per_group(counts, ["column_name"], [F.desc("n"), "value"], LEVELS_PER_CATEGORY).collect()
-        levels = {name: sorted(row.value for row in common if row.column_name == name) for name in categories}
+        common.sort(key=lambda row: row.place)
+        levels = {name: [row.value for row in common if row.column_name == name] for name in categories}
         indexes, vectors = [f"_{name}_index" for name in levels], [f"_{name}_vector" for name in levels]
         steps = [
             OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False),
-            VectorAssembler(inputCols=[*vectors, *numbers], outputCol="features"),
+            VectorAssembler(inputCols=vectors, outputCol="features"),
         ]
         return cls(levels, Pipeline(stages=steps).fit(_with_level_indexes(df, levels)))
 
@@ -50,29 +52,21 @@ class FeatureEncoder:
         return self.vectorizer.transform(_with_level_indexes(df, self.levels)).select(*df.columns, "features")
 
 
-@dataclass(frozen=True)
-class RobustRegression:
-    """A linear model refitted with Cauchy weights, so that wild targets hardly move it."""
-
-    encoder: FeatureEncoder
-    model: LinearRegressionModel
+def fit_additive_model(df: DataFrame, target: Column, categories: Sequence[str]) -> Column:
+    """Fit ``target`` as a sum of one effect per category by least squares, and return it as an expression.
 
-    @classmethod
-    def fit(
-        cls, df: DataFrame, target: str, categories: Sequence[str], numbers: Sequence[str], scale: float
-    ) -> RobustRegression:
-        """Two passes of least squares. In the second, a row that missed by ``scale`` counts half."""
-        rows = df.withColumn("weight", F.lit(1.0))
-        encoder = FeatureEncoder.fit(rows, categories, numbers)
-        encoded = encoder.encode(rows)
-        # A trace of ridge makes the normal equations solvable, though each category's levels add up to one.
-        solver = LinearRegression(labelCol=target, weightCol="weight", solver="normal", regParam=1e-4)
-        miss = (F.col("prediction") - F.col(target)) / scale
-        reweighted = solver.fit(encoded).transform(encoded).withColumn("weight", 1 / (1 + miss * miss))
-        return cls(encoder, solver.fit(reweighted.drop("prediction")))
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        return self.model.transform(self.encoder.encode(df)).select(*df.columns, "prediction")
+    Fitting the weighted means of each combination of categories gives the same as fitting the rows.
+    """
+    cells = pin(df.groupBy(*categories).agg(F.count("*").alias("weight"), F.avg(target).alias("label")))
+    encoder = FeatureEncoder.fit(cells, categories)
+    # A trace of ridge makes the normal equations solvable, though each category's levels add up to one.
+    model = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4).fit(encoder.encode(cells))
+    coefficients = iter(model.coefficients.toArray().tolist())
+    prediction = F.lit(model.intercept)
+    for name, values in encoder.levels.items():
+        effects = constant_array(islice(coefficients, len(values) + 1), "double")
+        prediction += F.get(effects, _level_index(name, values))
+    return prediction
 
 
 @dataclass(frozen=True)
@@ -90,14 +84,14 @@ class CategoryClassifier:
         if not 0 < len(classes) <= MAX_CLASSES:
             raise ValueError(f"{label} must take between 1 and {MAX_CLASSES} values in the training rows")
         encoder = FeatureEncoder.fit(rows, categories)
-        encoded = encoder.encode(rows).withColumn("_class", F.array_position(_text_array(classes), F.col(label)) - 1)
+        encoded = encoder.encode(rows).withColumn("_class", _level_index(label, classes) - 1)
         return cls(encoder, NaiveBayes(labelCol="_class", weightCol="weight", smoothing=0.05).fit(encoded), classes)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the likeliest class as ``prediction``, and its probability as ``confidence``."""
         return self.model.transform(self.encoder.encode(df)).select(
             *df.columns,
-            F.get(_text_array(self.classes), F.col("prediction").cast("int")).alias("prediction"),
+            F.get(constant_array(self.classes, "string"), F.col("prediction").cast("int")).alias("prediction"),
             F.array_max(vector_to_array("probability")).alias("confidence"),
         )
 
@@ -111,19 +105,21 @@ def with_segments(df: DataFrame, coordinates: Sequence[Column], k: int, seed: in
         return points.select(*df.columns, F.lit(0).alias(name))
     scaled = ((F.col(a) - mean) / spread if spread else F.lit(0.0) for a, (mean, spread) in zip(axes, spreads))
     points = points.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=k, seed=seed, predictionCol=name, tol=0.01).fit(points)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=k, seed=seed, predictionCol=name, tol=0.01, solver="row").fit(points)
     return model.transform(points).select(*df.columns, name)
 
 
-def _text_array(values: Sequence[str]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<string>")
+def _level_index(name: str, values: Sequence[str]) -> Column:
+    """The place of a known value from 1, and 0 for anything else."""
+    return F.coalesce(F.array_position(constant_array(values, "string"), F.col(name)), F.lit(0)).cast("int")
 
 
 def _with_level_indexes(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
-    """Number each category's known values from 1 and everything else 0, declaring how many there are."""
+    """Declaring the number of levels saves the encoder a pass to count them."""
 
     def index(name: str, values: list[str]) -> Column:
-        place = F.coalesce(F.array_position(_text_array(values), F.col(name)), F.lit(0)).cast("double")
-        return place.alias(f"_{name}_index", metadata={"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}})
+        metadata = {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
+        return _level_index(name, values).cast("double").alias(f"_{name}_index", metadata=metadata)
 
     return df.select("*", *(index(name, values) for name, values in levels.items()))

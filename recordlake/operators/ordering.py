@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recordlake.functions.columns import ColumnOrName
+from recordlake.functions.columns import ColumnOrName, constant_array
 from recordlake.operators.groups import hot_group_rows, route_by_group_size
 from recordlake.operators.joins import attach_summary, broadcast_if_small
 from recordlake.workspace import pin, pin_and_measure
@@ -42,7 +41,7 @@ def with_row_index(
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    offsets = F.from_json(F.lit(json.dumps(list(accumulate(in_order, initial=start)))), "array<bigint>")
+    offsets = constant_array(accumulate(in_order, initial=start), "bigint")
     return placed.withColumn(name, F.get(offsets, partition) + F.col(name).bitwiseAND(2**_ROW_BITS - 1))
 
 

@@ -21,12 +21,15 @@ def near_duplicate_clusters(df: DataFrame, row_id: str, exact: Sequence[str], lo
     """
     rows = df.select(row_id, *exact, *loose)
     candidates = pin(with_group_aggregates(rows, exact, {"_n": F.count("*")}).where("_n > 1").drop("_n"))
+    # Exact copies are one node of the graph, however many there are.
+    copies = pin(with_group_aggregates(candidates, [*exact, *loose], {"_variant": F.min(row_id)}))
+    variants = copies.where(F.col(row_id) == F.col("_variant"))
     # Two rows differ in at most one column exactly when they are equal once some column is blanked.
-    blanked = candidates.withColumn("_blank", F.explode(F.lit(list(range(len(loose)))))).withColumns(
+    blanked = variants.withColumn("_blank", F.explode(F.lit(list(range(len(loose)))))).withColumns(
         {column: F.when(F.col("_blank") != place, F.col(column)) for place, column in enumerate(loose)}
     )
-    edges = links_by_shared_key(blanked, row_id, [*exact, *loose, "_blank"])
-    members = with_component(candidates.select(row_id), row_id, edges)
+    edges = links_by_shared_key(blanked, "_variant", [*exact, *loose, "_blank"])
+    members = with_component(copies.select(row_id, "_variant"), "_variant", edges).drop("_variant")
     figures = {"cluster_id": F.min(row_id), "cluster_size": F.count("*")}
     return with_group_aggregates(pin(members), ["component"], figures).where("cluster_size > 1").drop("component")
 

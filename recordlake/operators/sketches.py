@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordlake.functions.digests import key_hash
 from recordlake.functions.months import is_month
 from recordlake.functions.numbers import total
 from recordlake.operators.frames import stack_columns
@@ -28,20 +29,19 @@ def approx_distinct_counts(df: DataFrame, keys: Mapping[str, Sequence[str]] | No
     ``n_values`` is exact. A column's nulls are not values, but a combination counts on every row.
     """
     hashes = {column: F.when(F.isnotnull(column), F.xxhash64(column)) for column in df.columns}
-    hashes |= {name: _combination_hash(columns) for name, columns in (keys or {}).items()}
-    partial = df.groupBy(_merge_group()).agg(
-        *(
-            F.struct(F.count(value).alias("n"), F.hll_sketch_agg(value, HLL_PRECISION).alias("sketch")).alias(f"_{place}")
-            for place, value in enumerate(hashes.values())
-        )
+    hashes |= {name: key_hash(columns) for name, columns in (keys or {}).items()}
+    hashed = df.select(*(value.alias(f"hash_{place}") for place, value in enumerate(hashes.values())))
+    partial = hashed.groupBy(_merge_group()).agg(
+        *(F.count(column).alias(f"n_{column}") for column in hashed.columns),
+        *(F.hll_sketch_agg(column, HLL_PRECISION).alias(column) for column in hashed.columns),
     )
     lines = (
         F.struct(
             F.lit(name).alias("column_name"),
-            total(f"_{place}.n").alias("n_values"),
-            _merged_estimate(F.hll_union_agg(f"_{place}.sketch")).alias("approx_distinct"),
+            total(f"n_{column}").alias("n_values"),
+            _merged_estimate(F.hll_union_agg(column)).alias("approx_distinct"),
         )
-        for place, name in enumerate(hashes)
+        for name, column in zip(hashes, hashed.columns)
     )
     return partial.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
@@ -85,7 +85,7 @@ def approx_frequent_values(
 
 def monthly_sketches(df: DataFrame, by: Sequence[str], month: str, item: Sequence[str]) -> DataFrame:
     """For each group and good month, its ``n_rows`` and a ``sketch`` of its distinct items, fit to store."""
-    sketch = F.hll_sketch_agg(_combination_hash(item), HLL_PRECISION)
+    sketch = F.hll_sketch_agg(key_hash(item), HLL_PRECISION)
     return df.where(is_month(month)).groupBy(*by, month).agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
 
 
@@ -96,11 +96,6 @@ def trailing_distinct(sketches: DataFrame, by: Sequence[str], month: str, months
     return sketches.withColumns(estimates).drop("sketch")
 
 
-def _combination_hash(columns: Sequence[str]) -> Column:
-    """Spark's hash skips nulls, so null flags are mixed in to tell (null, x) from (x, null)."""
-    return F.xxhash64(*(part for column in columns for part in (F.isnull(column), column)))
-
-
 def _merge_group() -> Column:
     return (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group")
 

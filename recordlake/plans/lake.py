@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
@@ -44,17 +44,26 @@ class Receipt:
 
 @dataclass(frozen=True)
 class Lake:
-    """The zones under one ``root``. ``run`` labels what is written through this object."""
+    """The zones under one ``root``. ``run`` labels what is written through this object.
+
+    ``mounted`` gives the paths of zones that something else keeps up. They are read but never written.
+    """
 
     spark: SparkSession
     root: str
+    mounted: Mapping[str, str] = field(default_factory=dict)
     run: str | None = None
 
     def zone(self, name: str) -> Zone:
+        """A zone to write to."""
+        if name in self.mounted:
+            raise ValueError(f"the {name} zone is mounted from {self.mounted[name]} and cannot be written")
         return replace(ZONES[name], path=f"{self.root}/{ZONES[name].path}")
 
     def finished_zone(self, name: str) -> Zone:
-        """`zone`, but only if its stage has finished. A half-written zone is never read."""
+        """A zone to read from, but only if its stage has finished. A half-written zone is never read."""
+        if name in self.mounted:
+            return replace(ZONES[name], path=self.mounted[name])
         if self.receipt(name) is None:
             raise UnfinishedZoneError(f"no stage has finished writing {self.zone(name).path}")
         return self.zone(name)

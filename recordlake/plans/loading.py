@@ -55,11 +55,10 @@ def backfill_source(lake: Lake, legacy: DataFrame, version: int, dictionary: Dat
     Old downloads hold whole numbers where there now are decimals and text, and spell models in upper
     case. Running the backfill again replaces its own partition, and so adds nothing.
     """
-    zone = lake.finished_zone("raw")
     retyped = legacy.withColumns({name: F.col(name).cast(kind) for name, kind in CSV_TYPE_OVERRIDES.items()})
     rows = respell_case(unify_sources({version: retyped}), "flat_model", dictionary)
-    require_schema(rows, zone.schema, strict=True)
-    overwrite_partitions(rows, zone)
+    require_schema(rows, lake.finished_zone("raw").schema, strict=True)
+    overwrite_partitions(rows, lake.zone("raw"))
 
 
 def _write_raw(lake: Lake, raw: DataFrame, receipt: Receipt) -> None:

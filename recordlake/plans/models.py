@@ -2,48 +2,45 @@
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.functions.columns import all_positive, all_present
 from recordlake.functions.months import Period, is_month, month_number
-from recordlake.functions.text import plain_form
 from recordlake.operators.frames import scope_period
-from recordlake.operators.learning import CategoryClassifier, RobustRegression, with_segments
+from recordlake.operators.joins import attach_summary
+from recordlake.operators.learning import CategoryClassifier, fit_additive_model, with_segments
 from recordlake.operators.quantiles import group_medians
 from recordlake.operators.rules import dictionary_rules, rule_not_null, with_verdict
 from recordlake.plans.prices import price_per_sqm
 from recordlake.plans.schema import AREA, BUILDING, PRICE, RECORD_ID
 
-# Sound prices lie within about this distance of a model's, on a logarithmic scale.
-_USUAL_MISS = 0.15
-# Areas and storeys are held within these ranges, so that a wild value cannot give a wild prediction.
-_PLAUSIBLE_AREA = (10.0, 400.0)
-_TOP_STOREY = 60
+# A price per square metre this many times above or below its year's median is a slip, such as a lost digit.
+_SLIP_FACTOR = 4.0
 
 
 def price_anomalies(sales: DataFrame, cutoff: str, tolerance: float = 0.5) -> DataFrame:
     """Learn prices from the sales before the month ``cutoff``, and flag later sales that are far off.
 
-    The logarithm of the price is taken to be a sum of effects of area, storey, lease year, town, type,
-    model and time. Later sales are priced at the level of the last twelve months before the cutoff.
+    The price per square metre is taken to be a product of effects of town, type, model, storey, lease
+    year and time. Later sales are priced at the level of the last twelve months of the history.
     """
     usable = sales.where(is_month("month") & all_positive(PRICE, AREA))
-    history, later = usable.where(F.col("month") < cutoff), usable.where(F.col("month") >= cutoff)
-    newest = history.agg(month_number(F.max("month"))).first()[0]
-    if newest is None:
-        if not later.isEmpty():
-            raise ValueError(f"there are no sales before {cutoff} to learn prices from")
-        predicted = later.withColumn("prediction", F.lit(0.0))
+    is_history = F.col("month") < cutoff
+    newest = usable.where(is_history).agg(month_number(F.max("month"))).first()[0]
+    features = _price_features(newest or 0)
+    described = usable.withColumns(features)
+    if newest is not None:
+        expected = F.col(AREA) * F.exp(_fit_log_rate(described.where(is_history), list(features)))
+    elif usable.isEmpty():
+        expected = F.col(PRICE)
     else:
-        categories, numbers = _price_features(newest)
-        features = categories | numbers
-        training = history.withColumns(features).select(*features, F.log(PRICE).alias("log_price"))
-        model = RobustRegression.fit(training, "log_price", list(categories), list(numbers), _USUAL_MISS)
-        predicted = model.predict(later.withColumns(features))
-    expected = F.exp("prediction")
+        raise ValueError(f"there are no sales before {cutoff} to learn prices from")
     is_anomaly = ~F.col(PRICE).between(expected * (1 - tolerance), expected * (1 + tolerance))
-    return predicted.select(RECORD_ID, PRICE, expected.alias("predicted_price"), is_anomaly.alias("is_anomaly"))
+    later = described.where(~is_history)
+    return later.select(RECORD_ID, PRICE, expected.alias("predicted_price"), is_anomaly.alias("is_anomaly"))
 
 
 def impute_flat_types(sales: DataFrame, dictionary: DataFrame, cutoff: str) -> DataFrame:
@@ -56,8 +53,8 @@ def impute_flat_types(sales: DataFrame, dictionary: DataFrame, cutoff: str) -> D
     features = {
         "area_band": F.floor(F.log(AREA) / 0.025).cast("string"),
         "lease_band": _lease_band(10),
-        "plain_model": plain_form("flat_model"),
-        "plain_town": plain_form("town"),
+        "plain_model": _folded("flat_model"),
+        "plain_town": _folded("town"),
     }
     rows = with_verdict(sales, rules).withColumns(features)
     is_training = F.coalesce(F.col("passed") & is_month("month") & (F.col("month") < cutoff), F.lit(False))
@@ -81,24 +78,29 @@ def segment_buildings(sales: DataFrame, period: Period, k: int = 8, seed: int =
     return with_segments(buildings, point, k, seed)
 
 
-def _price_features(newest_month: int) -> tuple[dict[str, Column], dict[str, Column]]:
-    """The categories and the numbers that a price is predicted from."""
+def _price_features(newest_month: int) -> dict[str, Column]:
     years_ago = F.floor(F.greatest(newest_month - month_number("month"), F.lit(0)) / 12)
-    storey = F.regexp_extract("storey_range", "[0-9]+", 0).try_cast("int")
-    categories = {
+    lowest_storey = F.regexp_extract("storey_range", "[0-9]+", 0).try_cast("int")
+    return {
         "years_ago": years_ago.cast("string"),
-        "lease_band": _lease_band(3),
-        "plain_town": plain_form("town"),
-        "plain_type": plain_form("flat_type"),
-        "plain_model": plain_form("flat_model"),
-    }
-    smallest, largest = _PLAUSIBLE_AREA
-    numbers = {
-        "log_area": F.log(F.least(F.greatest(F.col(AREA), F.lit(smallest)), F.lit(largest))),
-        "implausible_area": (~F.col(AREA).between(smallest, largest)).cast("double"),
-        "storey": F.least(F.coalesce(storey, F.lit(0)), F.lit(_TOP_STOREY)).cast("double"),
+        "storey_band": F.floor(lowest_storey / 6).cast("string"),
+        "lease_band": _lease_band(5),
+        "plain_town": _folded("town"),
+        "plain_type": _folded("flat_type"),
+        "plain_model": _folded("flat_model"),
     }
-    return categories, numbers
+
+
+def _fit_log_rate(history: DataFrame, features: list[str]) -> Column:
+    """Slips are given no say, since a few of them would pull a least-squares fit far off."""
+    log_rate = F.log(PRICE) - F.log(AREA)
+    usual = history.groupBy("years_ago").agg(F.percentile_approx(log_rate, 0.5, 100).alias("usual"))
+    sound = attach_summary(history, usual, ["years_ago"]).where(F.abs(log_rate - F.col("usual")) < log(_SLIP_FACTOR))
+    return fit_additive_model(sound, log_rate, features)
+
+
+def _folded(column: str) -> Column:
+    return F.upper(F.trim(column))
 
 
 def _lease_band(years: int) -> Column:

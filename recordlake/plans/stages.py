@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from recordlake.errors import AuditError
 from recordlake.functions.digests import sha256_hex
 from recordlake.functions.numbers import total
-from recordlake.operators.audits import hash_collision_audit, key_uniqueness
+from recordlake.operators.audits import count_rows_and_keys, hash_collision_audit
 from recordlake.operators.domains import learn_domains
 from recordlake.operators.frames import REJECT_REASON, Split
 from recordlake.operators.hashing import pseudonymize
@@ -101,7 +101,7 @@ def _store_unique(lake: Lake, stage: str, split: Split, key: Sequence[str]) -> R
     zone, failed_zone = map(lake.zone, names)
     with lake.writing(stage, *names) as receipt:
         write_split(split, zone, failed_zone)
-        kept, n_keys = key_uniqueness(read_zone(lake.spark, zone), key).first()
+        kept, n_keys = count_rows_and_keys(read_zone(lake.spark, zone), key)
         if kept != n_keys:
             raise AuditError(f"{zone.path} has {kept} rows for {n_keys} values of ({', '.join(key)})")
         rejected = read_zone(lake.spark, failed_zone).count()

@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 from recordlake.functions.months import Period, is_month
 from recordlake.operators.dedup import best_rows
 from recordlake.operators.frames import scope_period
+from recordlake.operators.groups import group_by_wide_key
 from recordlake.plans.cleaning import price_rank
 from recordlake.plans.schema import NOTICE_ID, PRICE, RECORD_ID, SALE_KEY, SALE_KEY_TYPES, SALE_TYPES, schema_of
 from recordlake.sources.updates import merge_into_partitions, sync_partitions
@@ -62,5 +63,5 @@ class BestPriceTable:
     def _best_per_sale(rivals: DataFrame) -> DataFrame:
         # The registry's row has a null notice id, which sorts first and so wins a tie.
         winner = F.min_by(F.struct(PRICE, NOTICE_ID), price_rank(NOTICE_ID))
-        merged = rivals.groupBy(*SALE_KEY).agg(winner.alias("winner"), F.max(RECORD_ID).alias(RECORD_ID))
+        merged = group_by_wide_key(rivals, SALE_KEY).agg(winner.alias("winner"), F.max(RECORD_ID).alias(RECORD_ID))
         return merged.select(*SALE_KEY, "winner.*", RECORD_ID)

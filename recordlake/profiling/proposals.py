@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.functions.numbers import total
-from recordlake.functions.text import ascii_upper, format_shape
+from recordlake.functions.text import ascii_upper
 from recordlake.operators.frames import union_all
 from recordlake.operators.joins import attach_columns, broadcast_if_small
 from recordlake.operators.rules import Rule, rule_in, rule_matches, rule_not_null
@@ -25,10 +25,10 @@ class ProposalPolicy:
 
     max_null_share_of_rows: float = 0.05
     min_coverage: float = 0.97
-    min_shape_share: float = 0.05
+    min_shape_share: float = 0.01
     min_value_share: float = 0.0005
-    min_value_rows: int = 3
-    max_values: int = 200
+    min_value_rows: int = 5
+    max_values: int = 100
 
 
 def propose_rules(counts: ValueCounts, policy: ProposalPolicy = ProposalPolicy()) -> DataFrame:
@@ -74,7 +74,7 @@ def accept_proposals(proposals: DataFrame) -> list[Rule]:
 
 
 def _patterns(values: DataFrame, policy: ProposalPolicy) -> DataFrame:
-    shapes = values.groupBy("column_name", "n_checked", format_shape("text_value").alias("shape"))
+    shapes = values.groupBy("column_name", "n_checked", F.regexp_replace("text_value", "[0-9]", "9").alias("shape"))
     common = shapes.agg(F.sum("n").alias("n")).where(F.col("n") >= F.col("n_checked") * policy.min_shape_share)
     # A single digit allows so few values that listing them is the sharper rule.
     numbered = common.where(F.col("shape").contains("9"))
@@ -101,8 +101,10 @@ def _candidate(accepted: DataFrame, rule: str, parameter: Column, is_sensible: C
 
 
 def _shape_expression(shape: Column) -> Column:
-    """The regular expression for exactly the texts of a shape."""
-    expression = F.regexp_replace(shape, r"[\\.^$|?*+()\[\]{}]", r"\\$0")
-    for symbol, characters in (("9", "[0-9]"), ("A", "[A-Z]"), ("a", "[a-z]")):
-        expression = F.replace(expression, F.lit(symbol), F.lit(characters))
-    return expression
+    """The regular expression for a shape, in which 9 stands for any digit: ``99 TO 9`` is ``[0-9]{2} TO [0-9]{1}``."""
+
+    def translate(run: Column) -> Column:
+        digits = F.format_string("[0-9]{%d}", F.length(run))
+        return F.when(run.startswith("9"), digits).otherwise(F.regexp_replace(run, r"[\\.^$|?*+()\[\]{}]", r"\\$0"))
+
+    return F.array_join(F.transform(F.regexp_extract_all(shape, F.lit("9+|[^9]+"), 0), translate), "")

@@ -18,8 +18,7 @@ from recordlake.sources.zones import store
 
 def profile_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the health check of the raw zone: source sizes, months per year, nulls and price outliers."""
-    lake = inputs.scratch_lake(spark, raw=inputs.raw_sales(spark, data_dir))
-    return check_raw_zone(lake, inputs.output_path(spark, "health_report"))
+    return check_raw_zone(inputs.lake_over_raw_sales(spark, data_dir), inputs.output_path(spark, "health_report"))
 
 
 def source_spans(spark: SparkSession, data_dir: str) -> DataFrame:

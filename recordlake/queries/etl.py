@@ -34,7 +34,7 @@ def resale_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_and_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store passing and failing raw rows apart, and return each row with the fields that it fails on."""
-    lake = inputs.scratch_lake(spark, raw=inputs.raw_sales(spark, data_dir))
+    lake = inputs.lake_over_raw_sales(spark, data_dir)
     stages.validate(lake, inputs.dictionary(spark, data_dir))
     stored = _stored_split(lake, "validate").rows.withColumn("failed_columns", F.coalesce(REJECT_REASON, F.lit("")))
     return Split(stored).flagged("passed")

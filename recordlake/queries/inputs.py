@@ -57,6 +57,11 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{scratch_folder(spark, 'output')}/{name}"
 
 
+def lake_over_raw_sales(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake whose raw zone is the stored raw table, read where it lies."""
+    return Lake(spark, scratch_folder(spark, "lake"), mounted={"raw": f"{data_dir}/resale_raw.parquet"})
+
+
 def scratch_lake(spark: SparkSession, **zones: DataFrame) -> Lake:
     """A new lake that holds only the given zones, for a stage to start from."""
     lake = Lake(spark, scratch_folder(spark, "lake"))

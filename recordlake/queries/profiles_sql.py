@@ -73,6 +73,7 @@ _NUMBER_STATISTICS = """
     FROM (SELECT $c::DOUBLE AS v, $c - avg($c) OVER () AS d FROM resale_raw)"""
 
 PROFILE_NUMERIC_SQL = _each_column(NUMBERS, _NUMBER_STATISTICS)
+ALL_NUMBER_STATISTICS = _each_column(_ALL_NUMBERS, _NUMBER_STATISTICS)
 
 PROFILE_HISTOGRAMS_SQL = f"""
 WITH present AS (FROM {cells(NUMBERS, "DOUBLE")} WHERE value IS NOT NULL),
@@ -181,7 +182,7 @@ FROM resale_raw GROUP BY ALL HAVING count(*) > 1
 
 PROFILE_ALERTS_SQL = f"""
 WITH described AS ({PROFILE_COLUMNS_SQL}),
-    numbers AS ({_each_column(_ALL_NUMBERS, _NUMBER_STATISTICS)}),
+    numbers AS ({ALL_NUMBER_STATISTICS}),
     correlations AS ({_each_pair(_ALL_NUMBERS, _SPEARMAN)})
 SELECT column_name, 'constant' AS alert, n_distinct::DOUBLE AS measure FROM described WHERE n_distinct = 1
 UNION ALL SELECT column_name, 'unique', n_distinct FROM described WHERE n_distinct = n_values + n_null
