@@ -4,5 +4,3 @@
 ``streaming`` compose them into the jobs of a housing-resale lake, and ``queries`` runs those jobs
 over a folder of Parquet tables.
 """
-
-__version__ = "0.1.0"

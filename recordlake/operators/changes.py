@@ -1,4 +1,4 @@
-"""What changed between two versions of a table. Both are stacked and grouped, so nothing is joined."""
+"""How versions and sources of a table differ. They are stacked and grouped, so nothing is joined."""
 
 from __future__ import annotations
 
@@ -27,6 +27,25 @@ def changed_keys(old: DataFrame, new: DataFrame, keys: Sequence[str], price: str
     return changes.where(F.isnotnull("change"))
 
 
+def source_overlap(df: DataFrame, keys: Sequence[str], source: str, price: str) -> DataFrame:
+    """For each set of ``sources`` that report the same keys: how many keys, and how often their prices differ.
+
+    A source's price for a key is its highest. The set holds source numbers, of which there is a handful.
+    """
+    reports = df.groupBy(*keys, source).agg(F.count("*").alias("_n"), F.max(price).alias("_price"))
+    shared = reports.groupBy(*keys).agg(
+        F.array_join(F.sort_array(F.collect_list(source)).cast("array<string>"), ",").alias("sources"),
+        F.sum("_n").alias("_n"),
+        F.expr("max(_price) - min(_price)").alias("_gap"),
+    )
+    return shared.groupBy("sources").agg(
+        F.count("*").alias("n_keys"),
+        F.sum("_n").alias("n_rows"),
+        F.count_if(F.col("_gap") > 0).alias("n_price_conflicts"),
+        F.max("_gap").alias("largest_price_gap"),
+    )
+
+
 def row_crosswalk(old: DataFrame, new: DataFrame, position: str) -> DataFrame:
     """Map each old row position to the new one: ``matched``, ``gone`` or ``new``.
 

@@ -1,53 +1,19 @@
 """Per-group work that stays parallel when one group holds much of the table.
 
 A window is the cheapest way to give each row a fact about its group, but it sends the whole group to
-one task. So large groups are looked for first, in a thin sample, and take a route that is spread over
-the cluster. The sample only chooses the route: both routes give the same, exact result.
+one task. So it is used only for the groups that `recordlake.operators.skew` finds to be small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from recordlake.functions.columns import ColumnOrName
 from recordlake.operators.joins import attach_summary
-
-HOT_GROUP_SETTING = "spark.recordlake.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 100_000
-
-# A group at the limit is expected to put this many rows in the sample, and counts as hot from half as
-# many. The chance of overlooking a group of twice the limit is then below one in 10**14.
-_SAMPLED_ROWS_AT_LIMIT = 40
-_MAX_LISTED_GROUPS = 1_000
-
-Route = Callable[[DataFrame], DataFrame]
-
-
-def hot_group_rows(spark: SparkSession) -> int:
-    """The number of rows from which a group is no longer left to one task."""
-    return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-
-
-def route_by_group_size(df: DataFrame, keys: Sequence[str], small: Route, hot: Route) -> DataFrame:
-    """Send ordinary groups through ``small`` and hot ones through ``hot``, and stack the results.
-
-    ``hot`` must be right for groups of any size: when there are too many hot groups to list, it gets
-    all the rows. ``df`` is read more than once, so it should be stored or pinned.
-    """
-    limit = hot_group_rows(df.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    key_hash = F.xxhash64(*keys)
-    sampled = df.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    found = sampled.where(F.col("count") > limit * fraction / 2).take(_MAX_LISTED_GROUPS + 1)
-    if not found:
-        return small(df)
-    if len(found) > _MAX_LISTED_GROUPS:
-        return hot(df)
-    is_hot = key_hash.isin([row.key_hash for row in found])
-    return small(df.where(~is_hot)).unionByName(hot(df.where(is_hot)))
+from recordlake.operators.skew import route_by_group_size
 
 
 def with_group_aggregates(df: DataFrame, keys: Sequence[str], *layers: Mapping[str, Column]) -> DataFrame:

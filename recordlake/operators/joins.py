@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.columns import quoted
 from recordlake.operators.frames import other_columns
-from recordlake.workspace import pin_and_measure
+from recordlake.operators.skew import has_key_among, hot_key_hashes
+from recordlake.workspace import Measured, pin_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.recordlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -18,13 +19,11 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute a join side once, and mark it for broadcast only if its measured size allows that.
 
-    The other side is then not shuffled at all. A larger frame is left to a sort-merge join; since it
-    is pinned, both sides reach that join straight from a shuffle, which is what adaptive execution
-    needs in order to split the partition of a hot key.
+    A larger frame is left to a sort-merge join. Since it is pinned, both sides reach that join straight
+    from a shuffle, which is what adaptive execution needs in order to split an oversized partition.
     """
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     measured = pin_and_measure(df)
-    return measured.frame.hint("broadcast" if measured.n_bytes <= limit else "merge")
+    return measured.frame.hint("broadcast" if _fits(measured) else "merge")
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,9 +40,29 @@ def attach_columns(df: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataF
     return join_on_keys(df.drop(*other_columns(lookup, on)), lookup, on, "left")
 
 
+def join_summary(
+    df: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner", allowance: int = 1
+) -> DataFrame:
+    """`join_on_keys` with a derived table of one row per key, safe for any size and any hot key.
+
+    A summary within ``allowance`` times the broadcast limit is broadcast, and ``df`` is not shuffled at
+    all. Of a larger one, only the rows for the hot keys of ``df`` are, and the other keys are shuffled.
+    """
+    measured = pin_and_measure(summary)
+    if _fits(measured, allowance):
+        return join_on_keys(df, measured.frame.hint("broadcast"), on, how)
+    hashes = hot_key_hashes(df, on)
+    is_hot = has_key_among(hashes, [F.col(key).cast(df.schema[key].dataType) for key in on])
+    ordinary = join_on_keys(df.where(~is_hot), measured.frame.hint("merge"), on, how)
+    if not hashes:
+        return ordinary
+    hot_summary = broadcast_if_small(measured.frame.where(is_hot))
+    return ordinary.unionByName(join_on_keys(df.where(is_hot), hot_summary, on, how))
+
+
 def attach_summary(df: DataFrame, summary: DataFrame, on: Sequence[str]) -> DataFrame:
-    """`attach_columns` for a derived lookup, whose size is measured before the join is planned."""
-    return attach_columns(df, broadcast_if_small(summary), on)
+    """`attach_columns` by way of `join_summary`."""
+    return join_summary(df.drop(*other_columns(summary, on)), summary, on, "left")
 
 
 def restrict_to_keys(df: DataFrame, keyed: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -55,3 +74,8 @@ def restrict_to_keys(df: DataFrame, keyed: DataFrame, on: Sequence[str]) -> Data
 def discarded_rows(before: DataFrame, after: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that a step removed: those of ``before`` whose key is not in ``after``."""
     return join_on_keys(before, after.select(*on), on, "anti")
+
+
+def _fits(measured: Measured, allowance: int = 1) -> bool:
+    limit = measured.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return measured.n_bytes <= int(limit) * allowance

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlake.functions.columns import ColumnOrName, constant_array
-from recordlake.operators.groups import hot_group_rows, route_by_group_size
 from recordlake.operators.joins import attach_summary, broadcast_if_small
+from recordlake.operators.skew import hot_group_rows, route_by_group_size
 from recordlake.workspace import pin, pin_and_measure
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
-# Unique positions that agree above this many bits form a bucket of at most 262,144 rows.
-_BUCKET_BITS = 18
+# Unique positions that agree above this many bits form a bucket of at most 65,536 rows.
+_BUCKET_BITS = 16
 
 
 def top_rows(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.digests import lottery_ticket
 from recordlake.operators.groups import top_per_group
-from recordlake.operators.joins import attach_summary, broadcast_if_small, join_on_keys
+from recordlake.operators.joins import attach_summary, join_summary
 from recordlake.operators.ordering import top_rows
 from recordlake.workspace import pin
 
@@ -38,7 +38,7 @@ def sample_stratified(
 def spot_check_group(df: DataFrame, keys: Sequence[str], n: int, seed: int) -> DataFrame:
     """All rows of ``n`` random groups. Every group has the same chance, whatever its size."""
     picked = sample_n(df.select(*keys).distinct(), n, seed, keys).select(*keys)
-    return join_on_keys(df, broadcast_if_small(picked), keys, "semi")
+    return join_summary(df, picked, keys, "semi")
 
 
 def _stratum_sizes(df: DataFrame, strata: Sequence[str]) -> DataFrame:

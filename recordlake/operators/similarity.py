@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from recordlake.functions.text import digits_of, plain_form
 from recordlake.operators.components import links_by_shared_key, with_component
 from recordlake.operators.groups import with_group_aggregates
+from recordlake.operators.skew import spread
 from recordlake.operators.summaries import count_by
 from recordlake.workspace import pin
 
@@ -42,8 +43,8 @@ def spelling_clusters(df: DataFrame, name: str, within: Sequence[str]) -> DataFr
     """
     counts = count_by(df.where(F.isnotnull(name)), [*within, name], "n_rows")
     spellings = pin(counts.withColumn("text", plain_form(name)).withColumn("form", _digest(*within, "text")))
-    forms = spellings.select("form", "text", _digest(*within, digits_of("text")).alias("scope")).distinct()
-    edges = links_by_shared_key(_one_edit_keys(pin(forms)), "form", ["edit_key"])
+    forms = spellings.select("form", "text", _digest(*within, digits_of("text")).alias("scope"))
+    edges = links_by_shared_key(_one_edit_keys(pin(spread(forms, ["form"]).distinct())), "form", ["edit_key"])
     figures = {"canonical_name": F.min(F.struct(F.negative("n_rows"), name)), "n_spellings": F.count("*")}
     clustered = with_group_aggregates(pin(with_component(spellings, "form", edges)), ["component"], figures)
     return clustered.select(*counts.columns, F.col("canonical_name")[name].alias("canonical_name"), "n_spellings")

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.operators.frames import union_all
-from recordlake.operators.groups import route_by_group_size
-from recordlake.operators.joins import attach_summary, broadcast_if_small, join_on_keys
+from recordlake.operators.joins import attach_summary, join_summary
 from recordlake.operators.outliers import FENCE_FACTOR, is_outside, quartiles_of_counts, with_fences
 from recordlake.operators.quantiles import value_counts
+from recordlake.operators.skew import route_by_group_size
 from recordlake.workspace import pin
 
 _VERDICT_TYPES = {"round_no": "int", "lower_fence": "double", "upper_fence": "double"}
@@ -33,8 +33,7 @@ def trim_outliers(df: DataFrame, value: str, cohort: Sequence[str], k: float = F
         small=lambda counts: _trim_within_tasks(counts, cohort, k),
         hot=lambda counts: _trim_across_tasks(counts, cohort, k),
     )
-    verdicts = broadcast_if_small(removed.drop("n_rows").withColumnRenamed("value", value))
-    return join_on_keys(df, verdicts, [*cohort, value])
+    return join_summary(df, removed.drop("n_rows").withColumnRenamed("value", value), [*cohort, value])
 
 
 def _trim_across_tasks(counts: DataFrame, cohort: Sequence[str], k: float) -> DataFrame:
@@ -46,9 +45,9 @@ def _trim_across_tasks(counts: DataFrame, cohort: Sequence[str], k: float) -> Da
         removed.append(pin(outside.select(*counts.columns, *_VERDICT_TYPES)))
         if removed[-1].isEmpty():
             return union_all(removed)
-        unsettled = broadcast_if_small(removed[-1].select(*cohort).distinct())
+        unsettled = removed[-1].select(*cohort).distinct()
         inside = judged.where(~is_outside("value")).select(*counts.columns)
-        counts = pin(join_on_keys(inside, unsettled, cohort, "semi"))
+        counts = pin(join_summary(inside, unsettled, cohort, "semi"))
 
 
 def _trim_within_tasks(counts: DataFrame, cohort: Sequence[str], k: float) -> DataFrame:

@@ -5,17 +5,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordlake.functions.columns import all_present
+from recordlake.functions.columns import all_present, constant_array
 from recordlake.functions.digests import sha256_hex
 from recordlake.functions.months import Period, year_of, year_text
 from recordlake.functions.numbers import rounded_mean
 from recordlake.functions.text import leading_digits, zero_pad
 from recordlake.operators.frames import scope_period
 from recordlake.operators.groups import group_by_wide_key
-from recordlake.operators.joins import attach_columns, attach_summary, broadcast_if_small, join_on_keys
+from recordlake.operators.joins import attach_columns, attach_summary, join_summary
 from recordlake.operators.ordering import with_row_index
 from recordlake.operators.quantiles import mean_of_values, quantile, ranked_values
 from recordlake.operators.sampling import spot_check_group
@@ -24,6 +26,9 @@ from recordlake.plans.identifiers import identifier_parts, resale_identifier
 from recordlake.plans.schema import GROUP_MEAN, IDENTIFIER, PRICE, PRICE_GROUP, RECORD_ID, SALE_KEY
 from recordlake.workspace import pin_columnar
 
+# What the identifier leaves out, from the coarsest omission to the finest.
+EXTENSIONS = ("year", "town", "flat_type", "street_name", "storey_range")
+
 
 def identifier_collisions(identified: DataFrame) -> DataFrame:
     """Each identifier that several sales share: how many, in what they differ, and which one stays."""
@@ -41,6 +46,19 @@ def identifier_collisions(identified: DataFrame) -> DataFrame:
     return shared.select(IDENTIFIER, "n_rows", *varying, "min_price", "max_price", "kept_record_id")
 
 
+def identifier_extensions(identified: DataFrame, extensions: Sequence[str] = EXTENSIONS) -> DataFrame:
+    """How many sales would be published if the identifier also held the first one, two or more ``extensions``."""
+    sales = identified.where(F.isnotnull(IDENTIFIER)).withColumn("year", year_text("month"))
+    keys = sales.groupingSets(
+        [[IDENTIFIER, *extensions[:size]] for size in range(len(extensions) + 1)], IDENTIFIER, *extensions
+    ).agg((len(extensions) - F.bit_count(F.grouping_id())).alias("n_added"), F.count("*").alias("n"))
+    designs = keys.groupBy("n_added").agg(
+        F.sum("n").alias("n_sales"), F.count("*").alias("n_published"), F.max("n").alias("most_sharing_one")
+    )
+    added = F.array_join(F.slice(constant_array(extensions, "string"), 1, "n_added"), ",")
+    return designs.select(added.alias("added_columns"), "*", F.expr("n_published / n_sales AS published_share"))
+
+
 def dedup_bias(before: DataFrame, after: DataFrame) -> DataFrame:
     """Sales, mean price and median price of each year and flat type, before and after a removal of rows."""
     cohort = ["year", "flat_type"]
@@ -105,8 +123,8 @@ def remapped_identifiers(raw: DataFrame, notices: DataFrame, period: Period) ->
     sales = pin_columnar(sales.select(RECORD_ID, *PRICE_GROUP, "block", "old", "new"))
     sides = ("old", "new")
     digits = sales.groupBy(*PRICE_GROUP).agg(*(leading_digits(rounded_mean(s)).alias(f"{s}_digits") for s in sides))
-    moved = broadcast_if_small(digits.where("NOT old_digits <=> new_digits"))
-    return join_on_keys(sales.where(F.isnotnull(RECORD_ID)), moved, PRICE_GROUP).select(
+    moved = digits.where("NOT old_digits <=> new_digits")
+    return join_summary(sales.where(F.isnotnull(RECORD_ID)), moved, PRICE_GROUP).select(
         RECORD_ID,
         *PRICE_GROUP,
         *(resale_identifier(avg_price_digits=F.col(f"{s}_digits")).alias(f"{s}_identifier") for s in sides),

@@ -12,7 +12,7 @@ from recordlake.functions.months import Period, is_month, month_number
 from recordlake.operators.frames import scope_period
 from recordlake.operators.joins import attach_summary
 from recordlake.operators.learning import CategoryClassifier, fit_additive_model, with_segments
-from recordlake.operators.quantiles import group_medians
+from recordlake.operators.quantiles import group_medians, ranked_values
 from recordlake.operators.rules import dictionary_rules, rule_not_null, with_verdict
 from recordlake.plans.prices import price_per_sqm
 from recordlake.plans.schema import AREA, BUILDING, PRICE, RECORD_ID
@@ -94,7 +94,8 @@ def _price_features(newest_month: int) -> dict[str, Column]:
 def _fit_log_rate(history: DataFrame, features: list[str]) -> Column:
     """Slips are given no say, since a few of them would pull a least-squares fit far off."""
     log_rate = F.log(PRICE) - F.log(AREA)
-    usual = history.groupBy("years_ago").agg(F.percentile_approx(log_rate, 0.5, 100).alias("usual"))
+    rates = ranked_values(history, ["years_ago"], F.rint(log_rate * 100) / 100)
+    usual = rates.groupBy("years_ago").agg(F.expr("min(IF(2 * running_n >= total_n, value, NULL))").alias("usual"))
     sound = attach_summary(history, usual, ["years_ago"]).where(F.abs(log_rate - F.col("usual")) < log(_SLIP_FACTOR))
     return fit_additive_model(sound, log_rate, features)
 

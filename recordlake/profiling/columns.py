@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordlake.operators.frames import union_all
 from recordlake.operators.groups import top_per_group
 from recordlake.profiling.counts import HAS_VALUE, ValueCounts
+from recordlake.workspace import pin
 
 
 def profile_columns(counts: ValueCounts) -> DataFrame:
@@ -44,9 +45,13 @@ def profile_values(counts: ValueCounts, k: int = 10) -> DataFrame:
     """Three lists of ``k`` values per column: of ``kind`` common, smallest and largest."""
     values = counts.pinned().frame.where(HAS_VALUE)
     ascending = ["text_value", "number_value"]
-    orders = {"common": [F.desc("n"), *ascending], "smallest": ascending, "largest": list(map(F.desc, ascending))}
-    lists = (
-        top_per_group(values, ["column_name"], order, k).withColumn("kind", F.lit(kind))
-        for kind, order in orders.items()
-    )
-    return union_all(lists).select("column_name", "kind", "place", *ascending, "n")
+
+    def first(candidates: DataFrame, order: list, kind: str) -> DataFrame:
+        return top_per_group(candidates, ["column_name"], order, k).withColumn("kind", F.lit(kind))
+
+    smallest = pin(first(values, ascending, "smallest"))
+    # Of the values that occur once, only the smallest can be listed as common. A key column has no others.
+    contenders = values.where("n > 1").unionByName(smallest.where("n = 1").select(*values.columns))
+    common = first(contenders, [F.desc("n"), *ascending], "common")
+    largest = first(values, list(map(F.desc, ascending)), "largest")
+    return union_all([common, smallest, largest]).select("column_name", "kind", "place", *ascending, "n")

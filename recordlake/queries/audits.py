@@ -54,6 +54,11 @@ def identifier_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identifier_audits.identifier_collisions(inputs.flow(spark, data_dir).identified)
 
 
+def identifier_extensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many more sales would be published as year, town, type, street and storey join the identifier."""
+    return identifier_audits.identifier_extensions(inputs.flow(spark, data_dir).identified)
+
+
 def identifier_dedup_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how keeping one sale per identifier distorts counts and prices for the table's users."""
     flow = inputs.flow(spark, data_dir)

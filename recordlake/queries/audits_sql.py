@@ -68,6 +68,20 @@ SELECT resale_identifier, count(*) AS n_rows, count(DISTINCT {YEAR}) AS n_years,
 FROM identification WHERE resale_identifier IS NOT NULL GROUP BY resale_identifier HAVING count(*) > 1
 """
 
+_EXTENSIONS = ("year", "town", "flat_type", "street_name", "storey_range")
+_DESIGNS = " UNION ALL ".join(
+    f"""SELECT '{",".join(_EXTENSIONS[:size])}' AS added_columns, {size} AS n_added, count(*) AS n FROM sales
+        GROUP BY {", ".join(("resale_identifier", *_EXTENSIONS[:size]))}"""
+    for size in range(len(_EXTENSIONS) + 1)
+)
+
+IDENTIFIER_EXTENSIONS_SQL = f"""
+WITH {all_stages()}, sales AS (SELECT *, {YEAR} AS year FROM identification WHERE resale_identifier IS NOT NULL)
+SELECT added_columns, n_added, sum(n)::BIGINT AS n_sales, count(*) AS n_published, max(n) AS most_sharing_one,
+       n_published / n_sales AS published_share
+FROM ({_DESIGNS}) GROUP BY added_columns, n_added
+"""
+
 IDENTIFIER_DEDUP_BIAS_SQL = f"""
 WITH {all_stages()}
 SELECT year, flat_type, count(*) AS n_before, count(*) FILTER (kept) AS n_after, n_after / n_before AS kept_ratio,

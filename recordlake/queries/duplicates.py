@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.functions.columns import all_present
-from recordlake.operators import dedup, similarity, summaries
+from recordlake.operators import changes, dedup, similarity, summaries
 from recordlake.operators.frames import scope_period, union_all
 from recordlake.plans.schema import BUILDING, PRICE, RECORD_ID, SALE_KEY, SOURCE
 from recordlake.queries import inputs
@@ -30,6 +30,11 @@ def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("n_sources", F.size("sources").cast("bigint")).drop("sources")
 
 
+def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the sales that each combination of sources reports, and how often the sources disagree on the price."""
+    return changes.source_overlap(inputs.raw_sales(spark, data_dir), SALE_KEY, SOURCE, PRICE)
+
+
 def keep_top_price_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discard only the cheaper rows of a sale key, treating rows tied at the top price as separate sales."""
     sales = scope_period(inputs.raw_sales(spark, data_dir), "month", inputs.SETTINGS.period)

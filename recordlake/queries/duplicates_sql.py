@@ -18,6 +18,17 @@ SELECT *, count(*) OVER sale AS nb_rows, count(DISTINCT tabling_version) OVER sa
 FROM resale_raw WINDOW sale AS (PARTITION BY {KEY}) QUALIFY nb_rows > 1
 """
 
+SOURCE_OVERLAP_SQL = f"""
+WITH priced AS (SELECT *, max(resale_price) OVER (PARTITION BY {KEY}, tabling_version) AS price FROM resale_raw),
+    sales AS (
+        SELECT array_to_string(list_sort(list(DISTINCT tabling_version)), ',') AS sources, count(*) AS n,
+               count(DISTINCT price) AS prices, max(price) - min(price) AS gap
+        FROM priced GROUP BY {KEY})
+SELECT sources, count(*) AS n_keys, sum(n)::BIGINT AS n_rows, count(*) FILTER (prices > 1) AS n_price_conflicts,
+       max(gap) AS largest_price_gap
+FROM sales GROUP BY sources
+"""
+
 KEEP_TOP_PRICE_TIES_SQL = f"""
 WITH judged AS (
     SELECT *, max(resale_price) OVER (PARTITION BY {KEY}) AS max_price_in_key,

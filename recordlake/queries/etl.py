@@ -94,9 +94,9 @@ def scheduled_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.compare_refresh(before, refresh(sources | {max(sources): reissue}))
 
 
-def sampled_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try the cleaning and identifier rules on five rows from each source, without writing to any zone."""
-    trial = dry_run(inputs.flow(spark, data_dir).validation.kept, SETTINGS, rows_per_source=5, seed=inputs.TRIAL_SEED)
+def sampled_dry_run(spark: SparkSession, data_dir: str, n: int = 5, seed: int = inputs.TRIAL_SEED) -> DataFrame:
+    """Try the cleaning and identifier rules on a few rows from each source, without writing to any zone."""
+    trial = dry_run(inputs.flow(spark, data_dir).validation.kept, SETTINGS, rows_per_source=n, seed=seed)
     return trial.select(SOURCE, "draw_no", "n_candidates", RECORD_ID, "remaining_lease", IDENTIFIER, "kept")
 
 

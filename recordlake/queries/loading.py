@@ -7,14 +7,25 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from recordlake.operators.changes import changed_keys, row_crosswalk
-from recordlake.operators.unify import append_matching, schema_diff
+from recordlake.operators.unify import append_matching, schema_diff, tag_source, union_strict
 from recordlake.plans.loading import backfill_source, load_csv_folder, load_sources
-from recordlake.plans.schema import CSV_TYPE_OVERRIDES, PRICE, ROW_POSITION, SALE_KEY, SALE_SCHEMA, SOURCE
+from recordlake.plans.schema import (
+    AREA,
+    CSV_TYPE_OVERRIDES,
+    PRICE,
+    ROW_POSITION,
+    SALE_KEY,
+    SALE_SCHEMA,
+    SALE_TYPES,
+    SOURCE,
+    TEXT_COLUMNS,
+)
 from recordlake.plans.upserts import BestPriceTable, MonthlyCopy
 from recordlake.queries import inputs
 from recordlake.queries.inputs import CURRENT_SOURCES, LEGACY_SOURCE, SETTINGS
+from recordlake.sources import csv_files
 from recordlake.sources.csv_lines import infer_column_types, rejected_lines
-from recordlake.sources.landing import land_lines
+from recordlake.sources.landing import land_lines, source_folders
 from recordlake.sources.zones import read_zone, write_zone
 from recordlake.streaming.replay import split_into_deliveries
 
@@ -28,6 +39,18 @@ def csv_to_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read("raw")
 
 
+def read_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take a first look at each source's files with Spark's lenient reader: text columns, area and price."""
+    landing = land_lines(inputs.csv_lines(spark, data_dir), SOURCE)
+    shown = [*TEXT_COLUMNS, AREA, PRICE]
+
+    def read(version: int, folder: str) -> DataFrame:
+        rows = tag_source(csv_files.read_csv_typed(spark, folder, CSV_TYPE_OVERRIDES), SOURCE, version)
+        return rows.select(SOURCE, *(rows[name].cast(SALE_TYPES[name]) for name in shown))
+
+    return union_strict([read(version, folder) for version, folder in source_folders(spark, landing).items()])
+
+
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every CSV line that cannot be loaded, with its place and the reason, for the publisher."""
     quarantine = inputs.scratch_lake(spark).zone("malformed_lines")

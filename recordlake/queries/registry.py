@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordlake.queries import (
     audits,
+    basics,
     coverage,
     duplicates,
     etl,
@@ -23,7 +24,7 @@ from recordlake.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (etl, loading, validation, coverage, profiles, duplicates, audits, samples, prices, streams)
+TOPICS = (etl, loading, validation, coverage, profiles, duplicates, audits, samples, prices, streams, basics)
 
 
 def all_queries() -> dict[str, Query]:

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from recordlake.operators import domains, rules
 from recordlake.operators.frames import drop_incomplete
 from recordlake.plans.leases import audit_reported_leases, leases_as_of
+from recordlake.plans.repairs import repair_sales
 from recordlake.plans.schema import CATEGORY_COLUMNS, RECORD_ID, SALE_TYPES, SOURCE
 from recordlake.plans.validation import OPTIONAL_COLUMNS, fault_drill, sale_rules
 from recordlake.profiling.counts import count_values
 from recordlake.profiling.proposals import propose_rules
 from recordlake.queries import inputs
 from recordlake.sources.zones import store
+from recordlake.workspace import pin_columnar
 
 
 def validation_fault_drill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,12 @@ def suggest_dictionary_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return domains.suggest_fixes(sales, dictionary, CATEGORY_COLUMNS)
 
 
+def repair_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the rejected rows whose faults are plain slips of notation, and say which of them pass now."""
+    flow = inputs.flow(spark, data_dir)
+    return repair_sales(pin_columnar(flow.validation.rejected), flow.dictionary)
+
+
 def remaining_lease_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """State each flat's remaining lease in true whole years and months on the run date, never below zero."""
     return leases_as_of(inputs.raw_sales(spark, data_dir), inputs.SETTINGS.run_date)

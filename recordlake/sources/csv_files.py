@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from recordlake.functions.columns import quoted
 from recordlake.operators.joins import attach_summary
 from recordlake.operators.ordering import with_running_totals
-from recordlake.sources.csv_lines import describe_headers, parse_lines
+from recordlake.sources.csv_lines import parse_lines, with_headers
 from recordlake.sources.landing import download_of
 from recordlake.workspace import pin_columnar
 
@@ -79,7 +79,6 @@ def load_csv(landed: DataFrame, source: str, schema: StructType) -> CsvLoad:
     first_lines = counted.where("split_start = 0").groupBy(*file_key).agg(
         F.min_by("line_text", "ordinal").alias("line_text")
     )
-    headers = describe_headers(first_lines, file_key, schema.names).withColumns(download_of(F.col("stored_name")))
-    headed = attach_summary(counted, headers, file_key).drop("stored_name")
+    headed = with_headers(counted, first_lines.withColumns(download_of(F.col("stored_name"))), file_key, schema.names)
     parsed = parse_lines(headed, schema).withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-    return CsvLoad(pin_columnar(parsed), source, schema)
+    return CsvLoad(pin_columnar(parsed.drop("stored_name")), source, schema)

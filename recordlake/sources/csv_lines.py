@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordlake.functions.columns import constant_array
 from recordlake.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, matches_whole
-from recordlake.operators.joins import attach_summary
+from recordlake.operators.joins import join_summary
 
 # A quoted or a bare field, then its comma. Possessive repeats keep matching linear on very long fields.
 _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
+# Broadcasting the headers of a million files still costs far less than shuffling their lines.
+_HEADER_ALLOWANCE = 16
 
 
 def split_fields(line: Column) -> Column:
@@ -35,19 +38,22 @@ def field_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
-def describe_headers(first_lines: DataFrame, file_key: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
-    """From each file's first ``line_text``: its ``header``, field ``names`` and the ``places`` of columns."""
-    named = first_lines.select(
-        *file_key,
-        F.col("line_text").alias("header"),
-        F.transform(split_fields(F.col("line_text")), field_value).alias("names"),
-    )
-    places = F.array(*(F.array_position("names", column) - 1 for column in columns))
-    return named.withColumn("places", places.cast("array<int>"))
+def with_headers(
+    lines: DataFrame, first_lines: DataFrame, file_key: Sequence[str], columns: Sequence[str] = ()
+) -> DataFrame:
+    """Give each line its file's ``header``, the field ``names`` in it, and the ``places`` of ``columns``.
+
+    Any columns that ``first_lines`` has beside the key and its ``line_text`` are passed on too.
+    """
+    names = F.transform(split_fields(F.col("header")), field_value)
+    headers = first_lines.withColumnRenamed("line_text", "header").withColumn("names", names)
+    places = F.transform(constant_array(columns, "string"), lambda name: F.array_position("names", name) - 1)
+    headers = headers.withColumn("places", places.cast("array<int>"))
+    return join_summary(lines, headers, file_key, "left", _HEADER_ALLOWANCE)
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Turn lines that carry their file's `describe_headers` into the typed columns of ``schema``.
+    """Turn lines from `with_headers` into the typed columns of ``schema``.
 
     Columns that a file lacks are null, and those that ``schema`` lacks are skipped. ``reason`` is null
     for a sound line, else the first of ``blank``, ``header``, ``field_count`` and ``bad_number`` that
@@ -106,8 +112,8 @@ def infer_column_types(numbered: DataFrame, by: Sequence[str], overrides: Mappin
 
 
 def _below_headers(numbered: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-    headers = describe_headers(numbered.where("line_no = 1"), ["file_name"], columns)
-    return attach_summary(numbered.where("line_no > 1"), headers, ["file_name"])
+    first_lines = numbered.where("line_no = 1").select("file_name", "line_text")
+    return with_headers(numbered.where("line_no > 1"), first_lines, ["file_name"], columns)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -117,7 +123,8 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     reason = F.expr(
         """CASE WHEN line_text = '' THEN 'blank'
                 WHEN line_text = header THEN 'header'
-                WHEN size(fields) <> size(names) OR array_join(fields, ',') <> line_text THEN 'field_count' END"""
+                WHEN size(fields) <> size(names) THEN 'field_count'
+                WHEN contains(line_text, '"') AND array_join(fields, ',') <> line_text THEN 'field_count' END"""
     )
     return split.withColumn("reason", reason)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordlake.filesystem import Files
 from recordlake.workspace import scratch_folder
 
-LINES_PER_PIECE = 2_000_000
+LINES_PER_PIECE = 500_000
 
 
 def read_landing(spark: SparkSession, folder: str, source: str) -> DataFrame:
@@ -32,6 +32,11 @@ def watch_landing(spark: SparkSession, folder: str, source: str, **options: str)
     return _with_origin(files, source)
 
 
+def source_folders(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The sources that have files in a landing folder, each with the path of its own folder."""
+    return {int(name.partition("=")[2]): f"{folder}/{name}" for name in Files(spark).names(folder)}
+
+
 def download_of(stored_name: Column) -> dict[str, Column]:
     """The ``file_name`` and ``piece`` that a stored name stands for. Spark reports it as part of a URI."""
     name = _percent_decode(stored_name)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from recordlake.operators.groups import HOT_GROUP_SETTING
 from recordlake.operators.joins import BROADCAST_BYTES_SETTING
+from recordlake.operators.skew import HOT_GROUP_SETTING
 from recordlake.plans.schema import NOTICE_SCHEMA, RAW_SCHEMA
 from recordlake.plans.settings import RunSettings
 

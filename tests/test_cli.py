@@ -11,7 +11,8 @@ def test_from_a_landed_file_to_a_published_table(spark, tmp_path, capsys):
     (landing / "sales.csv").write_text("\n".join([",".join(SALE), line, line, "cut short"]))
     dictionary_frame(spark).write.parquet(str(tmp_path / "dictionary"))
     lake = ["--lake", str(tmp_path / "lake")]
-    rules = [*lake, "--dictionary", str(tmp_path / "dictionary"), "--run-date", "2026-07-17", "--lease-mode", "calendar"]
+    leases = ["--run-date", "2026-07-17", "--lease-mode", "calendar"]
+    rules = [*lake, "--dictionary", str(tmp_path / "dictionary"), *leases]
 
     main(["run", "--input", str(landing.parent), "--stop-after", "identify", *rules])
     main(["stage", "hash", *lake])

@@ -3,18 +3,22 @@
 import csv
 import io
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql.types import StructType
 
+from recordlake.queries import loading
+from recordlake.queries.loading_sql import CSV_REJECTED_LINES_SQL, CSV_TO_RAW_ZONE_SQL
 from recordlake.sources import csv_lines
 from recordlake.sources.csv_files import LINE_ORDER, load_csv, read_csv_typed
 from recordlake.sources.landing import land_lines, read_landing
 from tests.builders import frame, session_with, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, connect
 
 SCHEMA = StructType().add("name", "string").add("year", "long").add("price", "double")
 ARCHIVE = "source int, file_name string, line_no long, line_text string"
+TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "1"}
 
 
 def archive(spark, files):
@@ -67,7 +71,7 @@ def test_whatever_a_csv_writer_quotes_is_read_back(spark, tmp_path):
 
 @pytest.mark.parametrize("lines_per_piece", [10_000, 70])
 def test_order_and_line_numbers_survive_splits_and_pieces(spark, lines_per_piece):
-    splitting = session_with(spark, {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "1"})
+    splitting = session_with(spark, TINY_SPLITS)
     files = {
         ".first/../é*.csv": ["year,name", *("" if n % 37 == 0 else f"{n},x" for n in range(300))],
         "second.csv": ["name,price,year", "y,1.5,300", ""],
@@ -104,3 +108,12 @@ def test_the_quick_reader_refuses_a_file_with_another_header(spark, tmp_path):
     (tmp_path / "b.csv").write_text("y,x\n1,2\n")
     with pytest.raises(Exception, match="header does not conform"):
         read_csv_typed(spark, str(tmp_path), {}).collect()
+
+
+def test_the_quick_reader_has_every_sound_line_of_the_sample_files(spark, small_tables):
+    lenient = loading.read_csv_typed(spark, small_tables)
+    with connect(small_tables) as connection:
+        sound = connection.sql(f"SELECT {', '.join(lenient.columns)} FROM ({CSV_TO_RAW_ZONE_SQL})").fetchall()
+        broken = connection.sql(f"FROM ({CSV_REJECTED_LINES_SQL}) WHERE reason <> 'blank'").fetchall()
+    found = Counter(map(tuple, lenient.collect()))
+    assert Counter(sound) <= found and found.total() == len(sound) + len(broken)

@@ -34,7 +34,8 @@ def test_a_null_verdict_rejects_the_row_rather_than_losing_it(spark):
 
 def test_literal_rows_keep_types_nulls_and_emptiness(spark):
     types = {"name": "string", "n": "bigint"}
-    assert frames.literal_rows(spark, [('"é"\n', 2**60), (None, None)], types).collect() == [('"é"\n', 2**60), (None,) * 2]
+    rows = [('"é"\n', 2**60), (None, None)]
+    assert frames.literal_rows(spark, rows, types).collect() == rows
     assert frames.literal_rows(spark, [], types).count() == 0
 
 

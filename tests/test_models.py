@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recordlake.plans import models
 from recordlake.plans.settings import PUBLISHED_PERIOD
 from recordlake.queries import inputs, prices
-from tests.builders import dictionary_frame, mapping, raw_frame, values
+from tests.builders import dictionary_frame, raw_frame, values
 from tests.comparison import assert_matches_sql
 
 UNKNOWN = dict.fromkeys(["town", "flat_type", "storey_range", "flat_model", "lease_commence_date"])
@@ -72,7 +72,8 @@ def test_segments_halve_the_spread_of_the_buildings(spark, medium_tables):
           AND town || street_name || block || lease_commence_date IS NOT NULL
         GROUP BY ALL"""
     assert_matches_sql(found.drop("segment"), medians, medium_tables)
-    table = np.array(found.select(F.log("median_area"), "median_lease_year", F.log("median_price_per_sqm"), "segment").collect())
+    axes = [F.log("median_area"), "median_lease_year", F.log("median_price_per_sqm")]
+    table = np.array(found.select(*axes, "segment").collect())
     points, segments = (table[:, :3] - table[:, :3].mean(axis=0)) / table[:, :3].std(axis=0), table[:, 3]
     assert set(segments) == set(range(8))
     within = sum(((points[segments == k] - points[segments == k].mean(axis=0)) ** 2).sum() for k in range(8))

@@ -3,7 +3,7 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from recordlake.operators import groups, ordering
+from recordlake.operators import groups, ordering, skew
 from tests.builders import column_of, frame, values
 from tests.comparison import assert_same_rows
 
@@ -58,7 +58,7 @@ def test_places_within_groups(either_spark):
 
 def routes_taken(table):
     small, hot = (lambda rows, name=name: rows.withColumn("route", F.lit(name)) for name in ("small", "hot"))
-    return groups.route_by_group_size(table, ["k"], small, hot)
+    return skew.route_by_group_size(table, ["k"], small, hot)
 
 
 def test_only_the_large_group_takes_the_hot_route(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordlake.operators.dedup import dedup_keep_best, highest_first
 from recordlake.operators.frames import scope_period
-from recordlake.operators.joins import BROADCAST_BYTES_SETTING, attach_summary
+from recordlake.operators.joins import BROADCAST_BYTES_SETTING, attach_summary, broadcast_if_small
 from recordlake.operators.unify import with_record_id
 from recordlake.plans.settings import PUBLISHED_PERIOD
 from recordlake.queries import coverage, prices, profiles, samples, validation
@@ -31,7 +31,15 @@ def test_a_small_summary_is_broadcast_and_the_rows_stay_where_they_are(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_a_large_summary_is_not_broadcast_and_its_hot_key_is_split(spark):
+def test_of_a_large_summary_only_the_hot_keys_are_broadcast(spark):
+    rows = skewed(session_with(spark, {BROADCAST_BYTES_SETTING: "1000"}), 600_000)
+    joined = attach_summary(rows, rows.groupBy("k").count(), ["k"])
+    plan = final_plan(joined.groupBy("count").count())
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" in plan
+    assert largest_partition_share(joined.where("count = 200000")) < 0.2
+
+
+def test_adaptive_execution_can_split_a_join_with_a_large_pinned_side(spark):
     settings = {
         BROADCAST_BYTES_SETTING: "1000",
         "spark.sql.shuffle.partitions": "32",
@@ -40,7 +48,7 @@ def test_a_large_summary_is_not_broadcast_and_its_hot_key_is_split(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     }
     rows = skewed(session_with(spark, settings), 30_000)
-    plan = final_plan(attach_summary(rows, rows.groupBy("k").count(), ["k"]))
+    plan = final_plan(rows.join(broadcast_if_small(rows.groupBy("k").count()), "k", "left"))
     assert "SortMergeJoin(skew=true)" in plan and "Broadcast" not in plan
 
 

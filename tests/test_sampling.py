@@ -15,7 +15,8 @@ def test_a_sample_depends_on_the_seed_alone(spark):
 
 
 def test_a_sample_is_spread_evenly(spark):
-    tenths = Counter(row_id // 2_000 for row_id in values(sampling.sample_n(spark.range(20_000), 1_000, 5, ["id"]), "id"))
+    drawn = sampling.sample_n(spark.range(20_000), 1_000, 5, ["id"])
+    tenths = Counter(row_id // 2_000 for row_id in values(drawn, "id"))
     assert all(60 < tenths[tenth] < 140 for tenth in range(10))
 
 

@@ -126,7 +126,8 @@ def test_each_landed_file_is_loaded_once(spark, tmp_path):
     restarted.catch_up(stream)
     assert sorted(restarted.read().collect()) == [("a.csv", 2, 2, 1, 12.0), ("b.csv", 2, 0, 1, None)]
     assert sorted(values(restarted.raw.read(spark), "month")) == ["2012-01", "2012-02"]
-    assert sorted(restarted.quarantine.read(spark).select("file_name", "line_no").collect()) == [("a.csv", 3), ("b.csv", 2)]
+    quarantined = restarted.quarantine.read(spark).select("file_name", "line_no")
+    assert sorted(quarantined.collect()) == [("a.csv", 3), ("b.csv", 2)]
 
 
 def test_a_live_table_reads_the_same_across_snapshots(spark, tmp_path):
