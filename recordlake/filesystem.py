@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -12,10 +16,6 @@ class Files:
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
-    def _locate(self, path: str):
-        location = self._path_type(path)
-        return location.getFileSystem(self._settings), location
-
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
@@ -58,10 +58,27 @@ class Files:
         if not system.rename(self._path_type(source), location):
             raise OSError(f"could not move {source} to {target}")
 
-    def make_temporary(self, folder: str) -> None:
-        """Make a new folder that goes away when the application ends."""
+    def temporary_folder(self, parent: str, label: str) -> str:
+        """Make a folder with a new name inside ``parent``, which goes away when the application ends."""
+        folder = self._new_folder(parent, label)
         system, location = self._locate(folder)
-        if system.exists(location):
-            raise FileExistsError(folder)
-        system.mkdirs(location)
         system.deleteOnExit(location)
+        return folder
+
+    @contextmanager
+    def folder_kept_on_failure(self, parent: str, label: str) -> Iterator[str]:
+        """Make a folder with a new name inside ``parent``, which goes away if the block ends without an error."""
+        folder = self._new_folder(parent, label)
+        yield folder
+        system, location = self._locate(folder)
+        system.delete(location, True)
+
+    def _new_folder(self, parent: str, label: str) -> str:
+        folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        return folder
+
+    def _locate(self, path: str):
+        location = self._path_type(path)
+        return location.getFileSystem(self._settings), location

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.columns import ColumnOrName
 from recordlake.operators.joins import attach_summary
-from recordlake.operators.skew import route_by_group_size
+from recordlake.operators.skew import route_by_group_size, shuffle_partitions
 
 
 def with_group_aggregates(df: DataFrame, keys: Sequence[str], *layers: Mapping[str, Column]) -> DataFrame:
@@ -60,8 +60,8 @@ def top_per_group(
         ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*partition).orderBy(*order_by)))
         return ranked.where(F.col(place) <= n)
 
-    settings = df.sparkSession.conf
-    if n > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*df.columns), F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
+    spark = df.sparkSession
+    if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*df.columns), F.lit(shuffle_partitions(spark)))
         df = first_rows(df, *keys, salt).drop(place)
     return first_rows(df, *keys)

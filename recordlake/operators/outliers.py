@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.numbers import total
 from recordlake.operators.joins import attach_summary
-from recordlake.operators.quantiles import quantile, rank_counts, value_counts
-from recordlake.operators.summaries import QUARTILES, with_grand_total
+from recordlake.operators.quantiles import QUARTILES, quantile, rank_counts, value_counts
+from recordlake.operators.summaries import with_grand_total
 from recordlake.workspace import pin
 
 FENCE_FACTOR = 1.5

@@ -15,7 +15,8 @@ from recordlake.functions.months import first_day, is_month, month_from_number,
 from recordlake.functions.numbers import total
 from recordlake.operators.groups import top_per_group
 from recordlake.operators.joins import attach_columns
-from recordlake.operators.summaries import QUARTILES, count_by
+from recordlake.operators.quantiles import QUARTILES
+from recordlake.operators.summaries import count_by
 from recordlake.workspace import pin
 
 

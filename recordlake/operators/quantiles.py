@@ -18,6 +18,9 @@ from recordlake.functions.columns import ColumnOrName, as_column
 from recordlake.operators.frames import stack_columns
 from recordlake.operators.ordering import with_running_totals
 
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+PROFILE_QUANTILES = {"p05": 0.05, **QUARTILES, "p95": 0.95}
+
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
     """One row per group and distinct ``value`` (as a double, null included) with its ``n_rows``."""

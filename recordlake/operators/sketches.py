@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.digests import key_hash
 from recordlake.functions.months import is_month
-from recordlake.functions.numbers import total
+from recordlake.functions.numbers import is_finite, total
 from recordlake.operators.frames import stack_columns
 from recordlake.operators.joins import attach_summary
 from recordlake.operators.outliers import FENCE_FACTOR, is_outside, with_fences
 from recordlake.operators.periods import months_back
-from recordlake.operators.summaries import QUARTILES
+from recordlake.operators.quantiles import PROFILE_QUANTILES, QUARTILES
 
 # 2**14 HyperLogLog registers give a relative standard error of about 0.8%.
 HLL_PRECISION = 14
@@ -46,15 +46,32 @@ def approx_distinct_counts(df: DataFrame, keys: Mapping[str, Sequence[str]] | No
     return partial.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
+def approx_numeric_profile(df: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
+    """The moments of each numeric column, and its quantiles within ``rank_error``, in one scan and no sort."""
+    numbers = df.select(*(F.when(is_finite(column), F.col(column).cast("double")).alias(column) for column in columns))
+    return (
+        stack_columns(numbers, columns)
+        .groupBy("column_name")
+        .agg(
+            F.count("value").alias("n"),
+            F.count_if(F.isnull("value")).alias("n_missing"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("stddev"),
+            *_approx_quantiles("value", PROFILE_QUANTILES, rank_error),
+            F.skewness("value").alias("skewness"),
+            F.kurtosis("value").alias("kurtosis"),
+        )
+    )
+
+
 def approx_cohort_fences(
     df: DataFrame, value: str, cohort: Sequence[str], rank_error: float = 0.001, k: float = FENCE_FACTOR
 ) -> DataFrame:
     """Each cohort's quartiles within ``rank_error``, their fences, and the exact count outside those."""
     values = df.select(*cohort, value).where(F.isnotnull(value))
-    estimate = F.percentile_approx(value, list(QUARTILES.values()), math.ceil(4 / rank_error))
-    quartiles = values.groupBy(*cohort).agg(
-        F.count("*").alias("n"), *(estimate[place].alias(name) for place, name in enumerate(QUARTILES))
-    )
+    quartiles = values.groupBy(*cohort).agg(F.count("*").alias("n"), *_approx_quantiles(value, QUARTILES, rank_error))
     fences = with_fences(quartiles, k)
     judged = attach_summary(values, fences, cohort)
     return judged.groupBy(*fences.columns).agg(F.count_if(is_outside(value)).alias("n_outlier"))
@@ -96,6 +113,12 @@ def trailing_distinct(sketches: DataFrame, by: Sequence[str], month: str, months
     return sketches.withColumns(estimates).drop("sketch")
 
 
+def _approx_quantiles(value: str, points: Mapping[str, float], rank_error: float) -> list[Column]:
+    """All from one sketch, which is kept finer than asked to leave room for what merging loses."""
+    estimate = F.percentile_approx(value, list(points.values()), math.ceil(4 / rank_error))
+    return [estimate[place].alias(name) for place, name in enumerate(points)]
+
+
 def _merge_group() -> Column:
     return (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group")
 

@@ -29,6 +29,10 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hot keys; of the hottest `MAX_LISTED_GROUPS` if there are more."""
     limit = hot_group_rows(df.sparkSession)
@@ -60,4 +64,4 @@ def route_by_group_size(df: DataFrame, keys: Sequence[str], small: Route, hot: R
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal out rows that are about to multiply. Adaptive execution would judge them by their present size."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)

@@ -13,11 +13,9 @@ from recordlake.functions.numbers import rounded_mean, total
 from recordlake.operators.frames import other_columns, stack_columns
 from recordlake.operators.joins import attach_summary
 from recordlake.operators.ordering import with_running_totals
-from recordlake.operators.quantiles import quantile, ranked_values
+from recordlake.operators.quantiles import QUARTILES, quantile, ranked_values
 from recordlake.workspace import pin
 
-QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-
 
 def count_by(df: DataFrame, keys: Sequence[ColumnOrName], name: str = "n") -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias(name))

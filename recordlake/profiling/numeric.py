@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.numbers import equal_width_bin, is_finite, total
 from recordlake.operators.joins import attach_summary
-from recordlake.operators.quantiles import mean_of_values, quantile, rank_counts, sum_of_values
+from recordlake.operators.quantiles import PROFILE_QUANTILES, mean_of_values, quantile, rank_counts, sum_of_values
 from recordlake.profiling.counts import ValueCounts
 from recordlake.workspace import pin
 
-_QUANTILES = {"p05": 0.05, "q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}
 _COLUMN = ["column_name"]
 
 
@@ -30,7 +29,7 @@ def profile_numeric(counts: ValueCounts) -> DataFrame:
             F.max("value").alias("max_value"),
             sum_of_values().alias("total"),
             mean_of_values().alias("mean"),
-            *(quantile(p).alias(name) for name, p in _QUANTILES.items()),
+            *(quantile(p).alias(name) for name, p in PROFILE_QUANTILES.items()),
         )
     )
     deviations = attach_summary(values, centre.select(*_COLUMN, "mean", "median"), _COLUMN).selectExpr(
@@ -38,10 +37,10 @@ def profile_numeric(counts: ValueCounts) -> DataFrame:
     )
     spread = rank_counts(deviations, _COLUMN).groupBy(*_COLUMN).agg(quantile(0.5).alias("mad"), *_shape())
     return centre.join(spread, _COLUMN).selectExpr(
-        *(column for column in centre.columns if column not in _QUANTILES),
+        *(column for column in centre.columns if column not in PROFILE_QUANTILES),
         "variance",
         "sqrt(variance) AS stddev",
-        *_QUANTILES,
+        *PROFILE_QUANTILES,
         "q3 - q1 AS iqr",
         "mad",
         "skewness",

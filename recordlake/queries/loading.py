@@ -7,16 +7,17 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from recordlake.operators.changes import changed_keys, row_crosswalk
+from recordlake.operators.frames import literal_rows
 from recordlake.operators.unify import append_matching, schema_diff, tag_source, union_strict
 from recordlake.plans.loading import backfill_source, load_csv_folder, load_sources
 from recordlake.plans.schema import (
     AREA,
     CSV_TYPE_OVERRIDES,
     PRICE,
+    RAW_SCHEMA,
     ROW_POSITION,
     SALE_KEY,
     SALE_SCHEMA,
-    SALE_TYPES,
     SOURCE,
     TEXT_COLUMNS,
 )
@@ -42,13 +43,14 @@ def csv_to_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take a first look at each source's files with Spark's lenient reader: text columns, area and price."""
     landing = land_lines(inputs.csv_lines(spark, data_dir), SOURCE)
-    shown = [*TEXT_COLUMNS, AREA, PRICE]
+    types = {name: RAW_SCHEMA[name].dataType.simpleString() for name in (SOURCE, *TEXT_COLUMNS, AREA, PRICE)}
 
     def read(version: int, folder: str) -> DataFrame:
         rows = tag_source(csv_files.read_csv_typed(spark, folder, CSV_TYPE_OVERRIDES), SOURCE, version)
-        return rows.select(SOURCE, *(rows[name].cast(SALE_TYPES[name]) for name in shown))
+        return rows.select(*(rows[name].cast(kind) for name, kind in types.items()))
 
-    return union_strict([read(version, folder) for version, folder in source_folders(spark, landing).items()])
+    sources = (read(version, folder) for version, folder in source_folders(spark, landing).items())
+    return union_strict([literal_rows(spark, [], types), *sources])
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,11 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_distinct_counts(inputs.raw_sales(spark, data_dir), {"sale_key": SALE_KEY})
 
 
+def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each numeric column in a single scan, with quantiles right to one rank in a thousand."""
+    return sketches.approx_numeric_profile(inputs.raw_sales(spark, data_dir), NUMBER_COLUMNS)
+
+
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the towns, streets and blocks in over half a per cent of rows, to reveal skew and stuck exports."""
     return sketches.approx_frequent_values(inputs.raw_sales(spark, data_dir), BUILDING)

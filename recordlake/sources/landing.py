@@ -12,6 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordlake.errors import SchemaError
 from recordlake.filesystem import Files
 from recordlake.workspace import scratch_folder
 
@@ -23,7 +24,12 @@ def read_landing(spark: SparkSession, folder: str, source: str) -> DataFrame:
 
     A split is the part of a file that one task reads from end to end, and starts at a byte offset.
     """
-    return _with_origin(spark.read.schema(f"value string, {source} int").text(folder), source)
+    files = spark.read.text(folder)
+    if source in files.columns:
+        return _with_origin(files, source)
+    if not files.isEmpty():
+        raise SchemaError(f"the files in {folder} must lie in folders named {source}=<number>")
+    return _with_origin(files.withColumn(source, F.lit(None).cast("int")), source)
 
 
 def watch_landing(spark: SparkSession, folder: str, source: str, **options: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from posixpath import basename
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,9 @@ from recordlake.operators.changes import changed_partitions
 from recordlake.sources.zones import Zone, overwrite_partitions, partition_folders, read_zone
 from recordlake.workspace import pin
 
-# Spark skips names that start with an underscore, so readers of the zone see neither of these.
-_PENDING_ROWS = "_pending"
-_PENDING_FLAG = "_PENDING_MERGE"
+# While a merge is being swapped in, this file names the folder of its rows. Both start with an
+# underscore, so readers of the zone skip them.
+_PENDING_MERGE = "_PENDING_MERGE"
 
 
 def sync_partitions(zone: Zone, fresh: DataFrame) -> DataFrame:
@@ -46,19 +47,22 @@ def merge_into_partitions(zone: Zone, batch: DataFrame, combine: Callable[[DataF
     (key,) = zone.partition_by
     finish_pending_merge(spark, zone)
     touched = [row[key] for row in batch.select(key).distinct().collect()]
-    if touched:
-        merged = combine(_in_partitions(read_zone(spark, zone), key, touched).unionByName(batch))
-        merged.write.mode("overwrite").parquet(f"{zone.path}/{_PENDING_ROWS}/rows")
-        Files(spark).write_text(f"{zone.path}/{_PENDING_FLAG}", "pending")
+    if not touched:
+        return
+    merged = combine(_in_partitions(read_zone(spark, zone), key, touched).unionByName(batch))
+    files = Files(spark)
+    with files.folder_kept_on_failure(zone.path, "_merge") as folder:
+        merged.write.parquet(f"{folder}/rows")
+        files.write_text(f"{zone.path}/{_PENDING_MERGE}", basename(folder))
         finish_pending_merge(spark, zone)
 
 
 def finish_pending_merge(spark: SparkSession, zone: Zone) -> None:
     """Swap in the saved rows of a merge, if that has not been done yet."""
-    files, flag = Files(spark), f"{zone.path}/{_PENDING_FLAG}"
-    if files.exists(flag) and files.read_text(flag):
-        overwrite_partitions(spark.read.schema(zone.schema).parquet(f"{zone.path}/{_PENDING_ROWS}/rows"), zone)
-        files.write_text(flag, "")
+    files, marker = Files(spark), f"{zone.path}/{_PENDING_MERGE}"
+    if files.exists(marker) and (folder := files.read_text(marker)):
+        overwrite_partitions(spark.read.schema(zone.schema).parquet(f"{zone.path}/{folder}/rows"), zone)
+        files.write_text(marker, "")
 
 
 def _in_partitions(df: DataFrame, key: str, values: list) -> DataFrame:

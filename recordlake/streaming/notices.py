@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, StructType
@@ -36,8 +39,18 @@ from recordlake.workspace import pin
 
 
 def first_deliveries(notices: DataFrame) -> DataFrame:
-    """Each notice once, however late its copies come. The state is one id per notice."""
-    return notices.dropDuplicates([NOTICE_ID])
+    """Each notice once, however late its copies come. The state is one id per notice.
+
+    Stateful deduplication shuffles every copy of a notice to one task. So copies that are read together
+    are thinned out first, which keeps a notice that is stuck on repeat from holding up a batch.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, first_rows = np.unique(chunk[NOTICE_ID], return_index=True)
+            yield chunk.take(first_rows)
+
+    return notices.mapInArrow(thin_out, notices.schema).dropDuplicates([NOTICE_ID])
 
 
 class NoticeValidation(StreamJob):

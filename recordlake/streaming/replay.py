@@ -11,10 +11,14 @@ from pyspark.sql.types import StructType
 
 from recordlake.filesystem import Files
 from recordlake.operators.schemas import require_schema
+from recordlake.operators.skew import shuffle_partitions
 from recordlake.sources.landing import deliver_files, stage_files, watch_landing
 from recordlake.streaming.job import StreamJob
 from recordlake.workspace import scratch_folder
 
+# Every state partition writes files in every batch, and Spark cannot merge those that are nearly empty.
+_MIN_ROWS_PER_STATE_PARTITION = 25_000
+
 
 def split_into_deliveries(table: DataFrame, deliveries: int) -> list[str]:
     """Deal the rows out to Parquet folders like cards, so that time order and copies are torn apart."""
@@ -29,9 +33,11 @@ def replay_table(job: StreamJob, table: DataFrame, schema: StructType, deliverie
     require_schema(table, schema)
     spark = job.spark
     watched = scratch_folder(spark, "arrivals")
+    state_partitions = min(shuffle_partitions(spark), 2 + table.count() // _MIN_ROWS_PER_STATE_PARTITION)
     for number, delivery in enumerate(split_into_deliveries(table.select(*schema.names), deliveries)):
         Files(spark).move(delivery, f"{watched}/{number}")
-        job.catch_up(spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(watched))
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(watched)
+        job.catch_up(stream, state_partitions)
     return job.read()
 
 

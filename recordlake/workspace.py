@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,9 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder inside the shared folder, kept until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    Files(spark).make_temporary(folder)
-    return folder
+    return Files(spark).temporary_folder(shared_folder(spark), label)
 
 
 def pin(df: DataFrame) -> DataFrame:
@@ -58,11 +55,12 @@ class Measured:
 
 def pin_and_measure(df: DataFrame) -> Measured:
     """`pin` a frame and take its size in the same pass, so that a plan can be chosen by it."""
-    size = Observation()
     row_bytes = " + ".join(_width_sql(field) for field in df.schema)
-    pinned = pin(df.observe(size, F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes")))
-    figures = size.get
-    return Measured(pinned, figures["n_rows"], figures["n_bytes"] or 0)
+    observed = df.observe("pinned_size", F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes"))
+    pinned = pin(observed)
+    # An Observation would wait for a listener event, for ever if a busy application drops that event.
+    size = observed._jdf.queryExecution().observedMetrics().apply("pinned_size")
+    return Measured(pinned, size.get(0), size.get(1) or 0)
 
 
 def _width_sql(field: T.StructField) -> str:

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql.types import StructType
 
+from recordlake.errors import SchemaError
 from recordlake.queries import loading
 from recordlake.queries.loading_sql import CSV_REJECTED_LINES_SQL, CSV_TO_RAW_ZONE_SQL
 from recordlake.sources import csv_lines
@@ -84,6 +85,13 @@ def test_order_and_line_numbers_survive_splits_and_pieces(spark, lines_per_piece
     assert_same_rows(loaded.malformed().select("file_name", "line_no").collect(), blank)
 
 
+def test_a_landing_folder_may_be_empty_but_its_files_need_a_source(spark, tmp_path):
+    assert load(spark, tmp_path).rows.collect() == []
+    (tmp_path / "stray.csv").write_text("name\nx\n")
+    with pytest.raises(SchemaError, match="source=<number>"):
+        load(spark, tmp_path)
+
+
 def test_types_are_inferred_from_every_value(spark):
     lines = ["whole,mixed,text,empty,block", *["1,1,1,,1"] * 5, "-2,2.5,n/a,,2", "short"]
     inferred = csv_lines.infer_column_types(archive(spark, {"a.csv": lines}), ["source"], {"block": "string"})

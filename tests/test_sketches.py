@@ -8,10 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from recordlake.operators.sketches import approx_frequent_values
+from recordlake.operators.quantiles import PROFILE_QUANTILES, QUARTILES
 from recordlake.plans.schema import SALE_KEY
 from recordlake.queries import coverage, prices, profiles
+from recordlake.queries.profiles_sql import PROFILE_NUMERIC_SQL
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import mapping
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture(scope="module", params=["medium", "awkward"])
@@ -28,6 +31,21 @@ def is_close(estimate, truth):
     return abs(estimate - truth) <= max(0.05 * truth, 2)
 
 
+def is_near_its_rank(estimate, p, sample):
+    slack = 0.001 * len(sample) + 1
+    first, last = bisect_left(sample, estimate) + 1, bisect_right(sample, estimate)
+    return first <= last and first - slack <= p * len(sample) <= last + slack
+
+
+def test_numeric_profile(spark, data_dir, sales):
+    found = profiles.approx_numeric_profile(spark, data_dir)
+    moments = found.drop(*PROFILE_QUANTILES)
+    assert_matches_sql(moments, f"SELECT {', '.join(moments.columns)} FROM ({PROFILE_NUMERIC_SQL})", data_dir)
+    for row in found.collect():
+        sample = sorted(sale[row.column_name] for sale in sales if sale[row.column_name] is not None)
+        assert all(is_near_its_rank(row[name], p, sample) for name, p in PROFILE_QUANTILES.items())
+
+
 def test_distinct_counts(spark, data_dir, sales):
     columns = {name: [sale[name] for sale in sales if sale[name] is not None] for name in sales[0]}
     columns["sale_key"] = [tuple(sale[name] for name in SALE_KEY) for sale in sales]
@@ -46,10 +64,7 @@ def test_cohort_fences(spark, data_dir, sales):
     assert len(found) == len(cohorts)
     for row in found:
         sample = sorted(cohorts[row.year, row.flat_type])
-        slack = 0.001 * len(sample) + 1
-        for p, estimate in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
-            first, last = bisect_left(sample, estimate) + 1, bisect_right(sample, estimate)
-            assert first <= last and first - slack <= p * len(sample) <= last + slack
+        assert all(is_near_its_rank(row[name], p, sample) for name, p in QUARTILES.items())
         reach = 1.5 * (row.q3 - row.q1)
         assert (row.n, row.lower_fence, row.upper_fence) == (len(sample), row.q1 - reach, row.q3 + reach)
         assert row.n_outlier == sum(not row.lower_fence <= price <= row.upper_fence for price in sample)

@@ -115,11 +115,13 @@ def test_after_every_batch_the_hashed_table_is_that_of_a_full_run(spark, tmp_pat
 
 def test_each_landed_file_is_loaded_once(spark, tmp_path):
     landing = tmp_path / "landing" / f"{SOURCE}=2"
-    landing.mkdir(parents=True)
-    (landing / "a.csv").write_text("month,resale_price\n2012-01,5\n\n2012-02,7\n")
+    landing.parent.mkdir()
     stream = watch_landing(spark, str(landing.parent), SOURCE)
     job = CsvIngest(spark, str(tmp_path / "job"))
     job.catch_up(stream)
+    landing.mkdir()
+    (landing / "a.csv").write_text("month,resale_price\n2012-01,5\n\n2012-02,7\n")
+    job.catch_up(stream)
     (landing / "b.csv").write_text("resale_price\nwithheld\n")
     stop_after_writing(job, stream)
     restarted = CsvIngest(spark, job.folder)

@@ -31,9 +31,14 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert first != second and first.startswith(workspace.shared_folder(spark))
 
 
-def test_a_folder_that_exists_is_never_made_temporary_or_moved_onto(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        Files(spark).make_temporary(str(tmp_path))
+def test_only_a_folder_of_its_own_making_is_removed(spark, tmp_path):
+    (tmp_path / "work").mkdir()
+    with Files(spark).folder_kept_on_failure(str(tmp_path), "work"):
+        assert len(list(tmp_path.iterdir())) == 2
+    assert list(tmp_path.iterdir()) == [tmp_path / "work"]
+
+
+def test_nothing_is_moved_onto_a_path_that_exists(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Files(spark).move(workspace.scratch_folder(spark, "test"), str(tmp_path))
 
