@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.columns import ColumnOrName, constant_array
 from recordlake.operators.joins import attach_summary, broadcast_if_small
-from recordlake.operators.skew import hot_group_rows, route_by_group_size
+from recordlake.operators.skew import hot_group_rows, in_long_tasks, route_by_group_size
 from recordlake.workspace import pin, pin_and_measure
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
@@ -25,7 +25,7 @@ def top_rows(
     """Sort, keep the first ``n`` rows if given, and number them from 1 in ``place`` if given."""
     if n is None:
         return with_row_index(df, order_by, place, start=1) if place else df.orderBy(*order_by)
-    top = df.orderBy(*order_by).limit(n)
+    top = in_long_tasks(df).orderBy(*order_by).limit(n)
     return top.withColumn(place, F.row_number().over(Window.orderBy(*order_by))) if place else top
 
 
@@ -60,7 +60,7 @@ def with_load_index(df: DataFrame, loads: Sequence[str], position: str) -> DataF
     )
     place_in_bucket = F.row_number().over(Window.partitionBy(*bucket).orderBy(position))
     return (
-        rows.join(broadcast_if_small(offsets), bucket)
+        rows.join(broadcast_if_small(offsets), bucket, "left")
         .withColumn("row_index", F.col("_offset") + place_in_bucket - 1)
         .select(*df.columns, "row_index", "row_count")
     )

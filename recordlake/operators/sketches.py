@@ -16,6 +16,7 @@ from recordlake.operators.joins import attach_summary
 from recordlake.operators.outliers import FENCE_FACTOR, is_outside, with_fences
 from recordlake.operators.periods import months_back
 from recordlake.operators.quantiles import PROFILE_QUANTILES, QUARTILES
+from recordlake.operators.skew import in_long_tasks
 
 # 2**14 HyperLogLog registers give a relative standard error of about 0.8%.
 HLL_PRECISION = 14
@@ -50,7 +51,7 @@ def approx_numeric_profile(df: DataFrame, columns: Sequence[str], rank_error: fl
     """The moments of each numeric column, and its quantiles within ``rank_error``, in one scan and no sort."""
     numbers = df.select(*(F.when(is_finite(column), F.col(column).cast("double")).alias(column) for column in columns))
     return (
-        stack_columns(numbers, columns)
+        stack_columns(in_long_tasks(numbers), columns)
         .groupBy("column_name")
         .agg(
             F.count("value").alias("n"),
@@ -71,8 +72,8 @@ def approx_cohort_fences(
 ) -> DataFrame:
     """Each cohort's quartiles within ``rank_error``, their fences, and the exact count outside those."""
     values = df.select(*cohort, value).where(F.isnotnull(value))
-    quartiles = values.groupBy(*cohort).agg(F.count("*").alias("n"), *_approx_quantiles(value, QUARTILES, rank_error))
-    fences = with_fences(quartiles, k)
+    quartiles = _approx_quantiles(value, QUARTILES, rank_error)
+    fences = with_fences(in_long_tasks(values).groupBy(*cohort).agg(F.count("*").alias("n"), *quartiles), k)
     judged = attach_summary(values, fences, cohort)
     return judged.groupBy(*fences.columns).agg(F.count_if(is_outside(value)).alias("n_outlier"))
 

@@ -1,7 +1,7 @@
-"""Finding the groups that are too large for one task, so that they can take another route.
+"""Keeping the work of tasks even.
 
-They are looked for in a thin sample. The sample only chooses the route: every route gives the same,
-exact result.
+Groups that are too large for one task are looked for in a thin sample, so that they can take another
+route. The sample only chooses the route: every route gives the same, exact result.
 """
 
 from __future__ import annotations
@@ -65,3 +65,9 @@ def route_by_group_size(df: DataFrame, keys: Sequence[str], small: Route, hot: R
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal out rows that are about to multiply. Adaptive execution would judge them by their present size."""
     return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+
+
+def in_long_tasks(df: DataFrame) -> DataFrame:
+    """Read many splits in each task, where every task leaves a sizeable partial result for one task to merge."""
+    spark = df.sparkSession
+    return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))

@@ -36,7 +36,7 @@ def run_stages(
     """
     if stop_after not in (None, *STAGE_ZONES):
         raise ValueError(f"stop_after must be one of {list(STAGE_ZONES)}, not {stop_after!r}")
-    lake = replace(lake, run=f"{run_id or uuid.uuid4().hex} {settings}")
+    lake = replace(lake, run=f"{run_id or uuid.uuid4().hex}: {settings}")
     receipts, resuming = [], True
     for stage, step in {"load": load, **later_stages(dictionary, settings)}.items():
         if step is not None:

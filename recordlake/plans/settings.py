@@ -27,3 +27,7 @@ class RunSettings:
     def __post_init__(self) -> None:
         if self.lease_mode not in LEASE_MODES:
             raise ValueError(f"lease_mode must be one of {LEASE_MODES}, not {self.lease_mode!r}")
+
+    def __str__(self) -> str:
+        leases = f"{self.lease_mode} leases as of {self.run_date}"
+        return f"{self.period.first} to {self.period.last}, {leases}, {'salted' if self.salt else 'unsalted'}"

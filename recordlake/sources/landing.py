@@ -7,6 +7,8 @@ in pieces, ``name``, ``name@1``, ``name@2`` and so on, each of which repeats the
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from posixpath import basename, dirname
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,7 @@ from recordlake.filesystem import Files
 from recordlake.workspace import scratch_folder
 
 LINES_PER_PIECE = 500_000
+_PARALLEL_MOVES = 16
 
 
 def read_landing(spark: SparkSession, folder: str, source: str) -> DataFrame:
@@ -75,19 +78,16 @@ def stage_files(numbered: DataFrame, source: str, lines_per_piece: int = LINES_P
         .option("maxRecordsPerFile", 0)
         .text(staging)
     )
-    files = Files(spark)
-    return [
-        (f"{staging}/{folder}/{part}", unquote(folder.removeprefix("target=")))
-        for folder in files.names(staging)
-        for part in files.names(f"{staging}/{folder}")
-    ]
+    paths = sorted(map(unquote, spark.read.text(staging).inputFiles()))
+    return [(path, unquote(basename(dirname(path)).removeprefix("target="))) for path in paths]
 
 
 def deliver_files(spark: SparkSession, staged: Sequence[tuple[str, str]], folder: str) -> None:
     """Move staged files into a landing folder, where each appears whole."""
     files = Files(spark)
-    for path, relative in staged:
-        files.move(path, f"{folder}/{relative}")
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        for move in [pool.submit(files.move, path, f"{folder}/{relative}") for path, relative in staged]:
+            move.result()
 
 
 def land_lines(numbered: DataFrame, source: str, lines_per_piece: int = LINES_PER_PIECE) -> str:

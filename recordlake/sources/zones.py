@@ -11,6 +11,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from recordlake.operators.frames import REJECT_REASON, Split
 from recordlake.operators.schemas import require_schema
+from recordlake.session import temporary_settings
+
+_COALESCE_WHEN_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,9 @@ def write_split(split: Split, zone: Zone, failed_zone: Zone, reuse: bool = True)
     is cheaper to repeat than to keep.
     """
     if reuse:
-        split.rows.persist()
+        # Without this, caching would keep every small shuffle partition, and each would become a file.
+        with temporary_settings(split.rows.sparkSession, {_COALESCE_WHEN_CACHING: "true"}):
+            split.rows.persist()
     try:
         write_zone(split.rejected, failed_zone)
         write_zone(split.kept, zone)

@@ -13,8 +13,6 @@ Each step reads its own table as it was before the batch, so a batch that is run
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType
@@ -22,7 +20,7 @@ from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType
 from recordlake.functions.numbers import exact, rounded_quotient
 from recordlake.operators.dedup import best_rows
 from recordlake.operators.hashing import pseudonymize
-from recordlake.operators.joins import attach_columns, broadcast_if_small, join_on_keys
+from recordlake.operators.joins import attach_columns
 from recordlake.operators.rules import split_valid
 from recordlake.plans.cleaning import prepare_sales, price_rank
 from recordlake.plans.identifiers import identifier_parts, resale_identifier
@@ -86,7 +84,7 @@ class HashedZone(StreamJob):
     def _improved_sales(self, notices: DataFrame, batch_id: int) -> DataFrame:
         """The notices that are now the best of their sale, each with the ``beaten_price``, if any."""
         rank = price_rank(NOTICE_ID)
-        held = _look_up(self.sales, notices, CLEANED_KEY, before=batch_id)
+        held = self.sales.look_up(notices, CLEANED_KEY, before=batch_id)
         holders = held.select(*CLEANED_KEY, rank.alias("held_rank"), F.col(PRICE).alias("beaten_price"))
         rivals = attach_columns(best_rows(notices.select(*_WINNER_TYPES), CLEANED_KEY, rank), holders, CLEANED_KEY)
         return rivals.where(F.isnull("held_rank") | (rank < F.col("held_rank"))).drop("held_rank")
@@ -103,7 +101,7 @@ class HashedZone(StreamJob):
         )
         details = F.struct(*(name for name in _WINNER_TYPES if name not in _BLOCK))
         blocks = (
-            _look_up(self.blocks, improved, PRICE_GROUP, before=batch_id)
+            self.blocks.look_up(improved, PRICE_GROUP, before=batch_id)
             .unionByName(increments, allowMissingColumns=True)
             .groupBy(*_BLOCK)
             .agg(
@@ -124,12 +122,7 @@ class HashedZone(StreamJob):
         """The best sale of every identifier that a changed block has or had, or a deletion if none is left."""
         mentioned = changed.select(F.explode(F.array(IDENTIFIER, "old_identifier")).alias(IDENTIFIER))
         contested = mentioned.where(F.isnotnull(IDENTIFIER)).distinct()
-        rivals = _look_up(self.blocks, contested, [IDENTIFIER], before=batch_id + 1)
+        all_but_the_mean = resale_identifier(block_digits=F.col("block_digits"), avg_price_digits=F.lit(""))
+        rivals = self.blocks.look_up(changed, [all_but_the_mean], before=batch_id + 1)
         winners = best_rows(rivals.select(*_HASHED_SCHEMA.names), [IDENTIFIER], price_rank(NOTICE_ID))
         return contested.join(winners, IDENTIFIER, "left").withColumn(IS_DELETED, F.isnull(NOTICE_ID))
-
-
-def _look_up(table: LiveTable, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
-    """The table's rows that agree with any of ``rows`` in ``keys``."""
-    wanted = broadcast_if_small(rows.select(*keys).distinct())
-    return join_on_keys(table.read(rows.sparkSession, before), wanted, keys, "semi")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from recordlake.session import temporary_settings
+
 # Used where the session does not say otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -55,24 +55,9 @@ class StreamJob(ABC):
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         # A query copies the session's settings as it starts, so the session itself can be left as it was.
-        with _temporarily(self.spark, settings):
+        with temporary_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(stream, state_partitions, availableNow=True).awaitTermination()
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

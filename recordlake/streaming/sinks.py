@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from recordlake.filesystem import Files
+from recordlake.functions.columns import ColumnOrName, as_column
 from recordlake.operators.dedup import best_rows
+from recordlake.operators.joins import join_summary
 from recordlake.sources.zones import Zone, overwrite_partitions, read_zone
 
 BATCH_ID = "batch_id"
@@ -70,6 +73,16 @@ class LiveTable:
         """The table as it is now, or as it was before the batch ``before``."""
         return self._newest(self._versions(spark, before)).select(*self.schema.names)
 
+    def look_up(self, rows: DataFrame, traits: Sequence[ColumnOrName], before: int | None = None) -> DataFrame:
+        """`read` only the rows that agree with one of ``rows`` in ``traits``, which must follow from the key.
+
+        The other rows are dropped as they are scanned, before any versions are compared.
+        """
+        named = {f"_trait_{place}": as_column(trait) for place, trait in enumerate(traits)}
+        wanted = rows.withColumns(named).select(*named).distinct()
+        versions = self._versions(rows.sparkSession, before).withColumns(named)
+        return self._newest(join_summary(versions, wanted, list(named), "semi").drop(*named)).select(*self.schema.names)
+
     def _versions(self, spark: SparkSession, before: int | None) -> DataFrame:
         files, folders = Files(spark), []
         for name in reversed(files.names(self.path)):
