@@ -20,12 +20,15 @@ from recordlake.plans.flow import dry_run
 from recordlake.plans.health import check_raw_zone
 from recordlake.plans.lake import Lake, Receipt
 from recordlake.plans.loading import load_csv_folder
-from recordlake.plans.schema import RECORD_ID
+from recordlake.plans.schema import NOTICE_SCHEMA, RECORD_ID, SOURCE
 from recordlake.plans.settings import PUBLISHED_PERIOD, RunSettings
 from recordlake.profiling.report import write_profile
 from recordlake.queries.registry import all_queries
 from recordlake.session import build_session
 from recordlake.sources.catalog import publish_table
+from recordlake.sources.landing import watch_landing
+from recordlake.streaming.hashed_zone import HashedZone
+from recordlake.streaming.ingest import CsvIngest
 
 _SHOWN_ROWS = 50
 
@@ -66,6 +69,22 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_table(spark, _lake(spark, options).finished_zone("hashed"), options.table).printSchema()
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.job == "ingest":
+        job, stream = CsvIngest(spark, options.output), watch_landing(spark, options.input, SOURCE)
+    else:
+        dictionary = _dictionary(spark, options)
+        if dictionary is None:
+            raise SystemExit("notices can be validated only against a --dictionary")
+        job = HashedZone(spark, options.output, dictionary, _settings(options))
+        stream = spark.readStream.schema(NOTICE_SCHEMA).parquet(options.input)
+    if options.every:
+        job.start(stream, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(stream)
+        job.read().show(_SHOWN_ROWS)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = all_queries()[options.name](spark, options.data)
     if options.output:
@@ -97,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="the folder that holds the zones")
     lake.add_argument("--raw", help="a raw zone that lies outside the lake, to be read but never written")
 
-    rules = argparse.ArgumentParser(add_help=False, parents=[lake])
+    rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--dictionary", help="Parquet table of field_name and allowed_value (default: learn it)")
     rules.add_argument("--period", nargs=2, metavar="YYYY-MM", default=(PUBLISHED_PERIOD.first, PUBLISHED_PERIOD.last))
     rules.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
@@ -107,17 +126,17 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="recordlake", description="Build and check a lake of resale records.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    run = commands.add_parser("run", parents=[rules], help="run all stages, or resume a run that stopped")
+    run = commands.add_parser("run", parents=[lake, rules], help="run all stages, or resume a run that stopped")
     run.add_argument("--input", help="landing folder of CSV downloads (default: start from the stored raw zone)")
     run.add_argument("--run-id", help="give the same id again to skip the stages that have finished")
     run.add_argument("--stop-after", choices=list(stages.STAGE_ZONES))
     run.set_defaults(action=_run)
 
-    stage = commands.add_parser("stage", parents=[rules], help="run one stage from the zone stored before it")
+    stage = commands.add_parser("stage", parents=[lake, rules], help="run one stage from the zone stored before it")
     stage.add_argument("name", choices=[name for name in stages.STAGE_ZONES if name != "load"])
     stage.set_defaults(action=_stage)
 
-    trial = commands.add_parser("dry-run", parents=[rules], help="try the rules on a sample, writing to no zone")
+    trial = commands.add_parser("dry-run", parents=[lake, rules], help="try the rules on a sample, writing to no zone")
     trial.add_argument("--rows-per-source", type=int, default=5)
     trial.add_argument("--seed", type=int, default=0)
     trial.set_defaults(action=_dry_run)
@@ -131,6 +150,13 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--table", required=True)
     publish.set_defaults(action=_publish)
 
+    stream = commands.add_parser("stream", parents=[rules], help="process what has arrived in a watched folder")
+    stream.add_argument("job", choices=["ingest", "hashed"], help="load CSV files, or keep the hashed table of notices")
+    stream.add_argument("--input", required=True, help="the watched folder")
+    stream.add_argument("--output", required=True, help="the folder for the job's checkpoint and tables")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or so")
+    stream.set_defaults(action=_stream)
+
     query = commands.add_parser("query", help="run a ready-made query over a folder of Parquet tables")
     query.add_argument("name", choices=list(all_queries()), metavar="NAME")
     query.add_argument("--data", required=True)

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from recordlake.operators.dedup import best_rows
 from recordlake.operators.frames import Split, drop_incomplete, scope_period
@@ -14,7 +13,7 @@ from recordlake.operators.hashing import pseudonymize
 from recordlake.operators.rules import split_valid
 from recordlake.operators.sampling import sample_per_stratum
 from recordlake.plans.cleaning import dedup_by_sale_key, prepare_sales, price_rank
-from recordlake.plans.identifiers import dedup_by_identifier, with_resale_identifier
+from recordlake.plans.identifiers import best_per_identifier, dedup_by_identifier, with_resale_identifier
 from recordlake.plans.schema import CLEANED_KEY, GROUP_MEAN, IDENTIFIER, RECORD_ID, SOURCE
 from recordlake.plans.settings import RunSettings
 from recordlake.plans.validation import OPTIONAL_COLUMNS, sale_rules
@@ -25,13 +24,15 @@ from recordlake.workspace import pin, pin_columnar
 class ResaleFlow:
     """Raw rows on their way to the hashed table. Only what is asked for is computed.
 
-    The kept rows of each stage are found by aggregation, without ever forming the rejected ones.
+    The kept rows of each stage are found by aggregation, without ever forming the rejected ones. Set
+    ``pin_stages`` when several stages will be read, so that each is computed only once.
     """
 
     raw: DataFrame
     dictionary: DataFrame
     settings: RunSettings
     row_id: str = RECORD_ID
+    pin_stages: bool = False
 
     @cached_property
     def validation(self) -> Split:
@@ -44,19 +45,18 @@ class ResaleFlow:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        """One row per sale. It is pinned, since the group means and the rows that use them both read it."""
-        return pin_columnar(best_rows(self.prepared, CLEANED_KEY, price_rank(self.row_id)))
+        """One row per sale."""
+        return self._as_stage(best_rows(self.prepared, CLEANED_KEY, price_rank(self.row_id)))
 
     @cached_property
     def identified(self) -> DataFrame:
         """Every cleaned sale with its group mean and its identifier, which may be null or shared."""
-        return with_resale_identifier(self.cleaned)
+        return with_resale_identifier(self.cleaned if self.pin_stages else pin_columnar(self.cleaned))
 
     @cached_property
     def transformed(self) -> DataFrame:
         """One row per identifier."""
-        contenders = self.identified.where(F.isnotnull(IDENTIFIER)).drop(GROUP_MEAN)
-        return best_rows(contenders, [IDENTIFIER], price_rank(self.row_id))
+        return self._as_stage(best_per_identifier(self.cleaned, self.row_id))
 
     @cached_property
     def hashed(self) -> DataFrame:
@@ -75,6 +75,9 @@ class ResaleFlow:
             "hashed": self.hashed,
         }
 
+    def _as_stage(self, rows: DataFrame) -> DataFrame:
+        return pin_columnar(rows) if self.pin_stages else rows
+
 
 def dry_run(valid: DataFrame, settings: RunSettings, rows_per_source: int, seed: int) -> DataFrame:
     """Try cleaning and identification on a few complete rows from each source, and write to no zone.

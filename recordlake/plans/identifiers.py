@@ -7,18 +7,23 @@ all the same; `recordlake.plans.identifier_audits` measures what that costs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlake.functions.months import month_digits
+from recordlake.functions.numbers import exact, rounded_quotient
 from recordlake.functions.text import digit_code, leading_digits
-from recordlake.operators.dedup import dedup_keep_best
+from recordlake.operators.dedup import best_rows, dedup_keep_best
 from recordlake.operators.frames import REJECT_REASON, Split
+from recordlake.operators.groups import group_by_wide_key
 from recordlake.operators.summaries import with_group_mean
 from recordlake.plans.cleaning import price_rank
 from recordlake.plans.schema import GROUP_MEAN, IDENTIFIER, PRICE, PRICE_GROUP, RECORD_ID
 
 IDENTIFIER_PREFIX = "S"
+BLOCK_KEY = (*PRICE_GROUP, "block_digits")
 NO_IDENTIFIER = "no_identifier"
 IDENTIFIER_DUPLICATE = "identifier_duplicate"
 
@@ -49,3 +54,42 @@ def dedup_by_identifier(identified: DataFrame, row_id: str = RECORD_ID) -> Split
     judged = dedup_keep_best(identified, [IDENTIFIER], price_rank(row_id), IDENTIFIER_DUPLICATE).rows
     reason = F.when(F.isnull(IDENTIFIER), NO_IDENTIFIER).otherwise(F.col(REJECT_REASON))
     return Split(judged.withColumn(REJECT_REASON, reason))
+
+
+def best_per_identifier(cleaned: DataFrame, row_id: str = RECORD_ID) -> DataFrame:
+    """The sales that `dedup_by_identifier` would keep, in one pass over the cleaned sales and with no join."""
+    blocks = merge_blocks(as_block_entries(cleaned), cleaned.columns, row_id)
+    contenders = blocks.where(F.isnotnull(IDENTIFIER)).select(*cleaned.columns, IDENTIFIER)
+    return best_rows(contenders, [IDENTIFIER], price_rank(row_id))
+
+
+def as_block_entries(sales: DataFrame, replaced_price: Column | None = None) -> DataFrame:
+    """Add each sale's ``block_digits``, and what it adds to its group's ``price_total`` and ``n_priced``."""
+    price, replaced = exact(PRICE), exact(F.lit(replaced_price))
+    return sales.withColumns(
+        {
+            "block_digits": identifier_parts()["block_digits"],
+            "price_total": F.zeroifnull(price) - F.zeroifnull(replaced),
+            "n_priced": price.isNotNull().cast("bigint") - replaced.isNotNull().cast("bigint"),
+        }
+    )
+
+
+def merge_blocks(entries: DataFrame, sale_columns: Iterable[str], row_id: str, *figures: Column) -> DataFrame:
+    """One entry for each `BLOCK_KEY`, with its best sale, its totals, its identifier and any further aggregates.
+
+    The sales of such a block always share an identifier, so none but the best can ever be published.
+    """
+    details = F.struct(*(column for column in sale_columns if column not in BLOCK_KEY))
+    blocks = group_by_wide_key(entries, BLOCK_KEY).agg(
+        F.min_by(details, price_rank(row_id)).alias("_best"),
+        F.sum("price_total").alias("price_total"),
+        F.sum("n_priced").alias("n_priced"),
+        *figures,
+    )
+    # A price group has at most 1,001 blocks: one for each three digits, and one for none.
+    group = Window.partitionBy(*PRICE_GROUP)
+    totals = blocks.select("*", "_best.*", *(F.sum(c).over(group).alias(f"_{c}") for c in ("price_total", "n_priced")))
+    priced = totals.withColumn(GROUP_MEAN, rounded_quotient(F.col("_price_total"), F.col("_n_priced")))
+    identifier = resale_identifier(block_digits=F.col("block_digits"))
+    return priced.withColumn(IDENTIFIER, identifier).drop("_key_hash", "_best", "_price_total", "_n_priced")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,10 @@ from recordlake.sources.csv_files import LINE_ORDER, load_csv
 from recordlake.sources.landing import read_landing
 from recordlake.sources.zones import overwrite_partitions, read_zone, write_zone
 
+log = logging.getLogger(__name__)
+
+_NAMES_IN_A_WARNING = 20
+
 
 def unify_sources(sources: Mapping[int, DataFrame]) -> DataFrame:
     """Stack typed downloads, each with a ``row_pos``, into one table with source tags and record ids."""
@@ -41,6 +46,8 @@ def load_sources(lake: Lake, sources: Mapping[int, DataFrame]) -> Receipt:
 def load_csv_folder(lake: Lake, folder: str) -> Receipt:
     """Replace the raw zone with the CSV files of a landing folder, and quarantine their malformed lines."""
     load = load_csv(read_landing(lake.spark, folder, SOURCE), SOURCE, SALE_SCHEMA)
+    if skipped := load.undeclared_columns().take(_NAMES_IN_A_WARNING):
+        log.warning("the raw zone has no place for columns such as %s", sorted(row.column_name for row in skipped))
     with lake.writing("load", "malformed_lines", "raw") as receipt:
         _write_raw(lake, with_record_id(load.rows, SOURCE, LINE_ORDER).drop(*LINE_ORDER), receipt)
         quarantine = lake.zone("malformed_lines")

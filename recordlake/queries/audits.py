@@ -17,7 +17,7 @@ EXAMPLE_SALT = "example-salt"
 
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row at every stage: how many came in, were kept and were removed."""
-    return lineage.stage_reconciliation(inputs.flow(spark, data_dir))
+    return lineage.stage_reconciliation(inputs.flow(spark, data_dir, pin_stages=True))
 
 
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of cleaned sales that is left once only one sale is kept for each identifier."""
-    flow = inputs.flow(spark, data_dir)
+    flow = inputs.flow(spark, data_dir, pin_stages=True)
     return audits.row_ratio(flow.cleaned, flow.transformed)
 
 
@@ -61,7 +61,7 @@ def identifier_extensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identifier_dedup_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how keeping one sale per identifier distorts counts and prices for the table's users."""
-    flow = inputs.flow(spark, data_dir)
+    flow = inputs.flow(spark, data_dir, pin_stages=True)
     return identifier_audits.dedup_bias(flow.cleaned, flow.transformed)
 
 
@@ -79,7 +79,7 @@ def identifier_remap_after_feed(spark: SparkSession, data_dir: str) -> DataFrame
 
 def hash_lookup(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
     """Store, apart from the lake, the lookup from each plain identifier to its digest and a salted one."""
-    lookup = hashing.hash_lookup(inputs.flow(spark, data_dir).identified, IDENTIFIER, salt)
+    lookup = hashing.hash_lookup(inputs.flow(spark, data_dir).transformed, IDENTIFIER, salt)
     return store(lookup, inputs.output_path(spark, "restricted_lookup"))
 
 

@@ -49,8 +49,8 @@ def download_and_reissue(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return table(spark, data_dir, "resale_source_4"), table(spark, data_dir, "resale_source_4_reissue")
 
 
-def flow(spark: SparkSession, data_dir: str) -> ResaleFlow:
-    return ResaleFlow(raw_sales(spark, data_dir), dictionary(spark, data_dir), SETTINGS)
+def flow(spark: SparkSession, data_dir: str, pin_stages: bool = False) -> ResaleFlow:
+    return ResaleFlow(raw_sales(spark, data_dir), dictionary(spark, data_dir), SETTINGS, pin_stages=pin_stages)
 
 
 def output_path(spark: SparkSession, name: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from recordlake.functions.columns import quoted
 from recordlake.operators.joins import attach_summary
 from recordlake.operators.ordering import with_running_totals
-from recordlake.sources.csv_lines import parse_lines, with_headers
+from recordlake.sources.csv_lines import field_names, parse_lines, with_headers
 from recordlake.sources.landing import download_of
-from recordlake.workspace import pin_columnar
+from recordlake.workspace import pin, pin_columnar
 
 # Within a source, these columns of `CsvLoad.lines` give the order of files and of the lines in each.
 LINE_ORDER = ("file_name", "piece", "split_start", "ordinal")
@@ -40,6 +40,7 @@ class CsvLoad:
     """Every line of some files, parsed once and stored."""
 
     lines: DataFrame
+    headers: DataFrame
     source: str
     schema: StructType
 
@@ -48,6 +49,11 @@ class CsvLoad:
         """The sound lines as typed rows, with their source and `LINE_ORDER`."""
         return self.lines.where(F.isnull("reason")).select(self.source, *LINE_ORDER, *self.schema.names)
 
+    def undeclared_columns(self) -> DataFrame:
+        """Each ``column_name`` that some header has but the schema lacks, and that was therefore skipped."""
+        names = self.headers.select(F.explode(field_names(F.col("line_text"))).alias("column_name"))
+        return names.where(~F.col("column_name").isin(self.schema.names)).distinct()
+
     def malformed(self) -> DataFrame:
         """The other lines below the headers, each with its ``line_no`` in its file and its ``reason``."""
         file_key = [self.source, "file_name"]
@@ -68,17 +74,19 @@ class CsvLoad:
         )
 
 
-def load_csv(landed: DataFrame, source: str, schema: StructType) -> CsvLoad:
+def load_csv(
+    landed: DataFrame, source: str, schema: StructType, keep: Callable[[DataFrame], DataFrame] = pin_columnar
+) -> CsvLoad:
     """Parse the lines of a landing folder, straight from their scan, each by its own file's header.
 
     A large file is read by many tasks. Its order is recovered from each split's byte offset and a
-    counter that rises within the split, so no file has to pass through one task.
+    counter that rises within the split, so no file has to pass through one task. ``keep`` stores the
+    parsed lines, which fixes that counter for all who read them.
     """
     file_key = [source, "stored_name"]
     counted = landed.withColumn("ordinal", F.monotonically_increasing_id())
-    first_lines = counted.where("split_start = 0").groupBy(*file_key).agg(
-        F.min_by("line_text", "ordinal").alias("line_text")
-    )
-    headed = with_headers(counted, first_lines.withColumns(download_of(F.col("stored_name"))), file_key, schema.names)
+    first_line = F.min_by("line_text", "ordinal").alias("line_text")
+    headers = pin(counted.where("split_start = 0").groupBy(*file_key).agg(first_line))
+    headed = with_headers(counted, headers.withColumns(download_of(F.col("stored_name"))), file_key, schema.names)
     parsed = parse_lines(headed, schema).withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-    return CsvLoad(pin_columnar(parsed.drop("stored_name")), source, schema)
+    return CsvLoad(keep(parsed.drop("stored_name")), headers, source, schema)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordlake.errors import SchemaError
 from recordlake.functions.columns import constant_array
 from recordlake.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, matches_whole
 from recordlake.operators.joins import join_summary
@@ -38,6 +39,10 @@ def field_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
+def field_names(header: Column) -> Column:
+    return F.transform(split_fields(header), field_value)
+
+
 def with_headers(
     lines: DataFrame, first_lines: DataFrame, file_key: Sequence[str], columns: Sequence[str] = ()
 ) -> DataFrame:
@@ -45,8 +50,7 @@ def with_headers(
 
     Any columns that ``first_lines`` has beside the key and its ``line_text`` are passed on too.
     """
-    names = F.transform(split_fields(F.col("header")), field_value)
-    headers = first_lines.withColumnRenamed("line_text", "header").withColumn("names", names)
+    headers = first_lines.withColumnRenamed("line_text", "header").withColumn("names", field_names(F.col("header")))
     places = F.transform(constant_array(columns, "string"), lambda name: F.array_position("names", name) - 1)
     headers = headers.withColumn("places", places.cast("array<int>"))
     return join_summary(lines, headers, file_key, "left", _HEADER_ALLOWANCE)
@@ -59,6 +63,8 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     for a sound line, else the first of ``blank``, ``header``, ``field_count`` and ``bad_number`` that
     applies. For the last, ``bad_column`` names the leftmost offending field.
     """
+    if taken := {*lines.columns, "fields", "reason", "bad_column"}.intersection(schema.names):
+        raise SchemaError(f"the parser needs these column names itself: {', '.join(sorted(taken))}")
     kept = [column for column in lines.columns if column not in ("header", "names", "places")]
     place = {field.name: F.get("places", index) for index, field in enumerate(schema)}
     raw = _with_fields(lines).withColumns({name: F.get("fields", at) for name, at in place.items()})

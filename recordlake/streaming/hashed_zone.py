@@ -5,30 +5,27 @@ tables let a batch follow that through without regrouping the history:
 
 * ``sales`` has the best price of each sale, to tell whether a notice changes anything, and by how much.
 * ``blocks`` has, for each price group and three block digits, the total of its prices and its best sale.
-  The sales of such a block always share an identifier, so no other can ever be published. The table's
-  size is bounded by the period and the dictionary, not by the number of notices.
+  Its size is bounded by the period and the dictionary, not by the number of notices.
 
 Each step reads its own table as it was before the batch, so a batch that is run again gives the same.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType
 
-from recordlake.functions.numbers import exact, rounded_quotient
 from recordlake.operators.dedup import best_rows
 from recordlake.operators.hashing import pseudonymize
 from recordlake.operators.joins import attach_columns
 from recordlake.operators.rules import split_valid
 from recordlake.plans.cleaning import prepare_sales, price_rank
-from recordlake.plans.identifiers import identifier_parts, resale_identifier
+from recordlake.plans.identifiers import BLOCK_KEY, as_block_entries, merge_blocks, resale_identifier
 from recordlake.plans.schema import (
     CLEANED_KEY,
     CLEANED_KEY_TYPES,
     CLEANED_SALE_TYPES,
-    GROUP_MEAN,
     IDENTIFIER,
     NOTICE_ID,
     NOTICE_SCHEMA,
@@ -44,7 +41,6 @@ from recordlake.streaming.notices import first_deliveries
 from recordlake.streaming.sinks import IS_DELETED, AppendedZone, LiveTable
 from recordlake.workspace import pin
 
-_BLOCK = (*PRICE_GROUP, "block_digits")
 _WINNER_TYPES = {NOTICE_ID: LongType(), **CLEANED_SALE_TYPES}
 _SALES_SCHEMA = schema_of(CLEANED_KEY_TYPES, {NOTICE_ID: LongType(), PRICE: DoubleType()})
 _HASHED_SCHEMA = schema_of(_WINNER_TYPES, {IDENTIFIER: StringType()})
@@ -63,7 +59,7 @@ class HashedZone(StreamJob):
         self.settings = settings
         self.failed = AppendedZone(Zone(f"{folder}/failed", NOTICE_SCHEMA).for_rejects())
         self.sales = LiveTable(f"{folder}/sales", _SALES_SCHEMA, CLEANED_KEY)
-        self.blocks = LiveTable(f"{folder}/blocks", _BLOCKS_SCHEMA, _BLOCK)
+        self.blocks = LiveTable(f"{folder}/blocks", _BLOCKS_SCHEMA, BLOCK_KEY)
         self.hashed = LiveTable(f"{folder}/hashed", _HASHED_SCHEMA, (IDENTIFIER,))
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -91,32 +87,12 @@ class HashedZone(StreamJob):
 
     def _changed_blocks(self, improved: DataFrame, batch_id: int) -> DataFrame:
         """The blocks that gained a sale or a price, or whose identifier moved from ``old_identifier``."""
-        price, beaten = exact(PRICE), exact("beaten_price")
-        increments = improved.select(
-            *_WINNER_TYPES,
-            identifier_parts()["block_digits"].alias("block_digits"),
-            (F.zeroifnull(price) - F.zeroifnull(beaten)).alias("price_total"),
-            (price.isNotNull().cast("bigint") - beaten.isNotNull().cast("bigint")).alias("n_priced"),
-            F.lit(True).alias("is_new"),
-        )
-        details = F.struct(*(name for name in _WINNER_TYPES if name not in _BLOCK))
-        blocks = (
-            self.blocks.look_up(improved, PRICE_GROUP, before=batch_id)
-            .unionByName(increments, allowMissingColumns=True)
-            .groupBy(*_BLOCK)
-            .agg(
-                F.min_by(details, price_rank(NOTICE_ID)).alias("best"),
-                F.sum("price_total").alias("price_total"),
-                F.sum("n_priced").alias("n_priced"),
-                F.max(IDENTIFIER).alias("old_identifier"),
-                F.bool_or("is_new").alias("is_new"),
-            )
-        )
-        # A price group has at most 1,001 blocks: one for each three digits, and one for none.
-        group = Window.partitionBy(*PRICE_GROUP)
-        mean = rounded_quotient(F.sum("price_total").over(group), F.sum("n_priced").over(group))
-        identified = blocks.select("*", "best.*", mean.alias(GROUP_MEAN)).withColumn(IDENTIFIER, resale_identifier())
-        return identified.where(f"is_new OR NOT {IDENTIFIER} <=> old_identifier").drop("best")
+        increments = as_block_entries(improved, F.col("beaten_price")).withColumn("is_new", F.lit(True))
+        known = self.blocks.look_up(improved, PRICE_GROUP, before=batch_id)
+        entries = known.unionByName(increments, allowMissingColumns=True)
+        history = (F.max(IDENTIFIER).alias("old_identifier"), F.bool_or("is_new").alias("is_new"))
+        blocks = merge_blocks(entries, _WINNER_TYPES, NOTICE_ID, *history)
+        return blocks.where(f"is_new OR NOT {IDENTIFIER} <=> old_identifier")
 
     def _new_winners(self, changed: DataFrame, batch_id: int) -> DataFrame:
         """The best sale of every identifier that a changed block has or had, or a deletion if none is left."""

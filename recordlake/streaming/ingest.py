@@ -11,6 +11,7 @@ from recordlake.sources.csv_files import load_csv
 from recordlake.sources.zones import Zone
 from recordlake.streaming.job import StreamJob
 from recordlake.streaming.sinks import AppendedZone
+from recordlake.workspace import pin
 
 _FILE_TYPES = {"file_name": StringType(), SOURCE: IntegerType()}
 _TALLY_TYPES = {"n_loaded": LongType(), "n_malformed": LongType(), "price_sum": DoubleType()}
@@ -26,7 +27,8 @@ class CsvIngest(StreamJob):
         self.ledger = AppendedZone(Zone(f"{folder}/ledger", schema_of(_FILE_TYPES, _TALLY_TYPES)))
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        load = load_csv(batch, SOURCE, SALE_SCHEMA)
+        # A checkpoint can be cleaned up while the stream runs on, whereas scratch folders last until it ends.
+        load = load_csv(batch, SOURCE, SALE_SCHEMA, keep=pin)
         self.raw.append(load.rows, batch_id)
         self.quarantine.append(load.malformed(), batch_id)
         is_loaded = F.isnull("reason")

@@ -1,7 +1,10 @@
+import hashlib
 import json
 
+import pytest
+
 from recordlake.cli import main
-from tests.builders import SALE, dictionary_frame
+from tests.builders import SALE, dictionary_frame, notice_frame
 
 
 def test_from_a_landed_file_to_a_published_table(spark, tmp_path, capsys):
@@ -38,3 +41,13 @@ def test_listing_and_running_a_query(spark, small_tables, tmp_path, capsys):
     assert "source_spans: Show each source" in capsys.readouterr().out
     main(["query", "source_spans", "--data", small_tables, "--output", str(tmp_path / "spans")])
     assert spark.read.parquet(str(tmp_path / "spans")).count() == 3
+
+
+def test_catching_up_with_notices(spark, tmp_path, capsys):
+    notice_frame(spark, {"notice_id": 1}).write.parquet(str(tmp_path / "notices"))
+    dictionary_frame(spark).write.parquet(str(tmp_path / "dictionary"))
+    command = ["stream", "hashed", "--input", str(tmp_path / "notices"), "--output", str(tmp_path / "live")]
+    with pytest.raises(SystemExit, match="--dictionary"):
+        main(command)
+    main([*command, "--dictionary", str(tmp_path / "dictionary")])
+    assert hashlib.sha256(b"S0192301A").hexdigest()[:12] in capsys.readouterr().out

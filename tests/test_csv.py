@@ -92,6 +92,17 @@ def test_a_landing_folder_may_be_empty_but_its_files_need_a_source(spark, tmp_pa
         load(spark, tmp_path)
 
 
+def test_undeclared_columns_are_skipped_and_named(spark):
+    loaded = load(spark, land_lines(archive(spark, {"a.csv": ['"agent",year', "x,1999"]}), "source"))
+    assert values(loaded.undeclared_columns()) == ["agent"]
+    assert loaded.rows.select(*SCHEMA.names).collect() == [(None, 1999, None)]
+
+
+def test_a_column_named_like_one_of_the_parser_s_is_refused(spark):
+    with pytest.raises(SchemaError, match="reason"):
+        csv_lines.rejected_lines(archive(spark, {"a.csv": ["reason"]}), StructType().add("reason", "string"))
+
+
 def test_types_are_inferred_from_every_value(spark):
     lines = ["whole,mixed,text,empty,block", *["1,1,1,,1"] * 5, "-2,2.5,n/a,,2", "short"]
     inferred = csv_lines.infer_column_types(archive(spark, {"a.csv": lines}), ["source"], {"block": "string"})

@@ -49,3 +49,10 @@ def test_null_keys_are_duplicates_of_each_other(table):
     repeated = dedup.duplicate_key_rows(table, ["k"], cheapest=F.min("price"))
     assert mapping(repeated, "id", "nb_rows") == {**dict.fromkeys("abcd", 4), "e": 2, "f": 2}
     assert set(values(repeated, "cheapest")) == {200.0, -5.0}
+
+
+def test_both_zeros_are_one_key_on_either_route(either_spark, rank):
+    keys = [0.0] * 10 + [-0.0] + [float("nan")] * 2
+    table = frame(either_spark, "id int, k double, price double", [(n, key, 1.0) for n, key in enumerate(keys)])
+    assert sorted(values(dedup.dedup_keep_best(table, ["k"], rank).kept)) == [0, 11]
+    assert sorted(values(dedup.best_rows(table, ["k"], rank))) == [0, 11]
