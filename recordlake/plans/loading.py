@@ -33,6 +33,7 @@ def unify_sources(sources: Mapping[int, DataFrame]) -> DataFrame:
 
 def load_rows(lake: Lake, raw: DataFrame) -> Receipt:
     """Replace the raw zone with rows that have their record ids already. Extra columns are kept."""
+    require_schema(raw, lake.zone("raw").schema)
     with lake.writing("load", "raw") as receipt:
         _write_raw(lake, raw, receipt)
     return receipt

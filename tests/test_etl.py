@@ -143,6 +143,13 @@ def test_validation_carries_extra_columns_and_can_learn_its_dictionary(lake, flo
     assert "agent" in lake.spark.read.parquet(lake.zone("validated").path).columns
 
 
+def test_a_refused_load_leaves_the_raw_zone_readable(lake, flow):
+    load_rows(lake, flow.raw)
+    with pytest.raises(SchemaError):
+        load_rows(lake, flow.raw.drop("town"))
+    assert lake.read("raw").count() == len(SALES)
+
+
 def test_a_mounted_zone_is_never_written(lake, flow, tmp_path):
     with pytest.raises(ValueError, match="mounted"):
         load_rows(replace(lake, mounted={"raw": str(tmp_path)}), flow.raw)
