@@ -49,7 +49,7 @@ class BestPriceTable:
     def merge(self, notices: DataFrame) -> None:
         """Apply a batch to the months it touches. Neither the order of batches nor repeating one matters."""
         batch = self._in_period(notices.withColumn(RECORD_ID, F.lit(None).cast("string")))
-        merge_into_partitions(self.zone, batch, self._best_per_sale)
+        merge_into_partitions(self.zone, batch, SALE_KEY, self._best_per_sale)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table, with a ``status`` that says whether a notice left, beat or added each sale."""

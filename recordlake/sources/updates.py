@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from posixpath import basename
 from urllib.parse import unquote
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recordlake.filesystem import Files
 from recordlake.operators.changes import changed_partitions
+from recordlake.operators.joins import broadcast_if_small, join_on_keys
 from recordlake.sources.zones import Zone, overwrite_partitions, partition_folders, read_zone
 from recordlake.workspace import pin
 
@@ -37,19 +38,25 @@ def sync_partitions(zone: Zone, fresh: DataFrame) -> DataFrame:
     return actions
 
 
-def merge_into_partitions(zone: Zone, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Rewrite the partitions that ``batch`` touches with ``combine`` of their rows and the batch's.
+def merge_into_partitions(
+    zone: Zone, batch: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace the stored rows that share a ``key`` with the batch by ``combine`` of those and the batch's rows.
 
+    The key includes the partition column, and only the partitions that the batch touches are rewritten.
     ``combine`` must give the same rows when a batch is applied twice. Swapping partitions is not atomic,
     so the merged rows are first saved beside them; the next merge completes a swap that was cut short.
     """
     spark = batch.sparkSession
-    (key,) = zone.partition_by
+    (partition,) = zone.partition_by
     finish_pending_merge(spark, zone)
-    touched = [row[key] for row in batch.select(key).distinct().collect()]
+    batch_keys = broadcast_if_small(batch.select(*key).distinct())
+    touched = [row[partition] for row in batch.select(partition).distinct().collect()]
     if not touched:
         return
-    merged = combine(_in_partitions(read_zone(spark, zone), key, touched).unionByName(batch))
+    stored = _in_partitions(read_zone(spark, zone), partition, touched)
+    rivals, bystanders = (join_on_keys(stored, batch_keys, key, how) for how in ("semi", "anti"))
+    merged = bystanders.unionByName(combine(rivals.unionByName(batch)))
     files = Files(spark)
     with files.folder_kept_on_failure(zone.path, "_merge") as folder:
         merged.write.parquet(f"{folder}/rows")
