@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.columns import quoted
 from recordlake.operators.frames import other_columns
-from recordlake.operators.skew import has_key_among, hot_key_hashes
+from recordlake.operators.skew import has_key_among, hot_key_hashes, shuffle_partitions
 from recordlake.workspace import Measured, pin_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.recordlake.broadcastBytes"
@@ -65,6 +65,20 @@ def attach_summary(df: DataFrame, summary: DataFrame, on: Sequence[str]) -> Data
     return join_summary(df.drop(*other_columns(summary, on)), summary, on, "left")
 
 
+def join_salted(df: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """`join_on_keys` with a lookup that is too wide to store first. Unused columns of it are never shuffled.
+
+    The rows of a hot key of ``df`` are dealt out by ``spread_by``, and its lookup row is sent to each share.
+    """
+    hashes = hot_key_hashes(df, on)
+    if not hashes:
+        return join_on_keys(df, lookup, on, how)
+    shares = F.when(has_key_among(hashes, on), shuffle_partitions(df.sparkSession)).otherwise(1)
+    salted = df.withColumn("_salt", F.pmod(F.hash(spread_by), shares))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return join_on_keys(salted, repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def restrict_to_keys(df: DataFrame, keyed: DataFrame, on: Sequence[str]) -> DataFrame:
     """Every row of ``keyed``, with the columns of the rows of ``df`` that have its key, if any do."""
     added = other_columns(keyed, on)

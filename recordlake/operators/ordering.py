@@ -91,7 +91,7 @@ def _sum_by_group_size(
         df,
         keys,
         small=lambda rows: _sum_in_window(rows, keys, order_by, weights),
-        hot=lambda rows: _sum_in_slices(rows, keys, order_by, weights),
+        hot=lambda rows: with_sliced_running_totals(rows, keys, order_by, weights),
     )
 
 
@@ -108,10 +108,10 @@ def _sum_in_window(
     )
 
 
-def _sum_in_slices(
+def with_sliced_running_totals(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], weights: Sequence[str]
 ) -> DataFrame:
-    """Cut the groups into ordered slices, sum inside each, and add what the slices before it hold."""
+    """`with_running_totals` for large groups: range-sort into slices, sum inside each, add the slices before."""
     # Range bounds come from a sample, so the slices are pinned for both passes to see the same ones.
     sliced = pin(df.repartitionByRange(*keys, *order_by).withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
