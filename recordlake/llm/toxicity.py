@@ -29,9 +29,9 @@ THRESHOLD = 0.5
 _CUE_LENGTHS = (WHOLE_WORD, 4, 5, 6, 7)
 # A cue must be this many times as frequent in toxic documents as in clean ones, with this log likelihood ratio.
 _MIN_RATE_RATIO = 3.0
-_MIN_EVIDENCE = 5.0
+_MIN_EVIDENCE = 6.0
 # The log odds that a sentence's cues have to overcome.
-_SENTENCE_BIAS = -6.0
+_SENTENCE_BIAS = -2.0
 _RESULT_TYPE = "score double, sentences array<struct<start: bigint, sentence: string, score: double>>"
 
 
@@ -63,12 +63,12 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", penalty: float = 0.2, bound: SampleBound = SAMPLE_BOUND
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", penalty: float = 0.1, bound: SampleBound = SAMPLE_BOUND
 ) -> ToxicityModel:
     """Fit on a `labelled_sample`, where ``labels`` has a ``doc_id`` and a ``label`` of 1 (toxic) or 0.
 
-    Each unit of weight costs ``penalty`` in log likelihood, so that few cues explain the toxic documents.
-    Without any labelled document, the model scores every text 0.
+    Each unit of weight costs ``penalty`` times the root of the number of toxic documents in log likelihood, so
+    that few cues explain them. Without any labelled document, the model scores every text 0.
     """
     sample = labelled_sample(docs, labels.select("doc_id", F.col(label).cast("int").alias("toxic")), "toxic", bound)
     cues = _screen_cues(sample)
@@ -138,7 +138,7 @@ def _fit(bags: pa.Table, cues: np.ndarray, penalty: float) -> ToxicityModel:
     is_toxic, importance = bags["label"].to_numpy() == 1, class_weights(bags)
     found, _ = list_values(bags["cues"])
     counts, bounds = list_values(bags["counts"])
-    cue_bounds, document = bounds_of(counts), owners(bounds)
+    cue_bounds, document, cost = bounds_of(counts), owners(bounds), penalty * np.sqrt(importance @ is_toxic)
 
     def gradient(values: np.ndarray) -> np.ndarray:
         leak, cue_weight = np.exp(-values[-1]), run_sums(values[found], cue_bounds)
@@ -146,7 +146,7 @@ def _fit(bags: pa.Table, cues: np.ndarray, penalty: float) -> ToxicityModel:
         by_document = importance * np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_sentence = by_document[document] * sigmoid(_SENTENCE_BIAS + cue_weight)
         by_cue = np.bincount(found, np.repeat(by_sentence, counts), len(cues))
-        return np.append(by_cue + penalty, -leak * by_document.sum())
+        return np.append(by_cue + cost, -leak * by_document.sum())
 
     values = minimise(gradient, np.append(np.zeros(len(cues)), 3.0), steps=400, rate=0.1, floor=0.0)
     used = np.flatnonzero(values[:-1])
