@@ -14,10 +14,9 @@ in the whole corpus.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +35,7 @@ from recordlake.llm.storage import (
     write_manifest,
 )
 from recordlake.llm.tasks import text_chunks, valid_text
-from recordlake.llm.tokenizer import Encoder
+from recordlake.llm.tokenizer import Encoder, encoder_for_tasks
 from recordlake.operators.ordering import with_running_totals
 
 SHARD_TOKENS = 2**28
@@ -94,9 +93,9 @@ def write_token_shards(
     another shard once one holds ``shard_tokens``; no document is split. Only this process reads ``tokenizer_file``.
     """
     folder = unused_folder(docs.sparkSession, folder)
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    get_encoder = encoder_for_tasks(docs.sparkSession, tokenizer_file)
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text(), F.xxhash64("text").alias("text_hash"))
-    write = partial(_write_shards, folder=folder, definition=definition, end_id=end_id, shard_tokens=shard_tokens)
+    write = partial(_write_shards, folder=folder, get_encoder=get_encoder, end_id=end_id, shard_tokens=shard_tokens)
     shards = texts.orderBy(F.asc_nulls_last("doc_id"), "text_hash").mapInArrow(
         write, "file string, n_documents bigint, n_tokens bigint"
     )
@@ -115,9 +114,9 @@ def read_token_shards(spark: SparkSession, folder: str, as_bytes: bool = False)
 
 
 def _write_shards(
-    batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int, shard_tokens: int
+    batches: Iterator[pa.RecordBatch], folder: str, get_encoder: Callable[[], Encoder], end_id: int, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, chunks = Encoder(definition), text_chunks(batches, _TEXT_BYTES_AT_ONCE)
+    encoder, chunks = get_encoder(), text_chunks(batches, _TEXT_BYTES_AT_ONCE)
     width = 2 if max(encoder.largest_id, end_id) < 2**16 else 4
     for number, first_chunk in enumerate(chunks):
         name, doc_ids, lengths, n_tokens = new_file_name(number, ".tokens"), [], [], 0

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from itertools import chain
+import os
+from collections.abc import Callable
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 from recordlake.llm.arrays import binary_array, binary_values, bounds_of, portions, ranges
 
 # What is remembered is forgotten when its pieces take more bytes than this.
-_MEMORY_BYTES = 16 * 2**20
-_BYTES_PER_CALL = 2**15
+_MEMORY_BYTES = 32 * 2**20
+_BYTES_PER_CALL = 2**12
 
 
 class Encoder:
@@ -54,13 +57,14 @@ class Encoder:
         new = pieces.filter(numbers < 0)
         numbers[numbers < 0] = len(self._pieces) + np.arange(len(new))
 
-        spellings, encoded = new.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), []
+        spellings, ids, ends = new.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), [], []
         for some in portions(pc.binary_length(new).to_numpy(), _BYTES_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(spellings[some], add_special_tokens=False)
-            encoded += [encoding.ids for encoding in encodings]
+            for encoding in self._tokenizer.encode_batch_fast(spellings[some], add_special_tokens=False):
+                ids += encoding.ids
+                ends.append(len(ids))
         self._pieces = pa.concat_arrays([self._pieces, new])
-        self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(list(map(len, encoded)), dtype=np.int64))
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), np.uint32))
+        self._bounds = np.append(self._bounds, len(self._ids) + np.array(ends, np.int64))
+        self._ids = np.append(self._ids, np.array(ids, np.uint32))
         return numbers
 
     def _forget(self) -> None:
@@ -68,6 +72,20 @@ class Encoder:
         self._bounds, self._ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
 
 
+def encoder_for_tasks(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
+    """A function that gives a task its worker's encoder, which keeps its memory from one task to the next."""
+    held = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+
+    def get_encoder() -> Encoder:
+        if "encoder" not in held.value:
+            # Spark runs a task on every core already, and each further thread would keep a cache of its own.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            held.value["encoder"] = Encoder(held.value["definition"])
+        return held.value["encoder"]
+
+    return get_encoder
+
+
 def _splits_into_words(tokenizer: Tokenizer) -> bool:
     """Whether the tokenizer itself always splits at the `_word_starts`, and gives a piece the same ids anywhere."""
     splitter = tokenizer.pre_tokenizer
