@@ -85,6 +85,18 @@ def variant_keys(line: np.ndarray, max_edits: int) -> Iterator[np.ndarray]:
                 yield np.add.outer(variants + own_gaps, gap_hashes[others].sum(axis=1)).ravel().view(np.int64)
 
 
+def edit_distance(a: np.ndarray, b: np.ndarray, limit: int) -> int:
+    """The Levenshtein distance between two lines of code points, or some number above ``limit`` if it is."""
+    shorter = min(len(a), len(b))
+    differences = np.flatnonzero(a[:shorter] != b[:shorter])
+    if not len(differences):
+        return abs(len(a) - len(b))
+    if not limit:
+        return 1
+    a, b = a[differences[0] :], b[differences[0] :]
+    return 1 + min(edit_distance(*rest, limit - 1) for rest in ((a[1:], b[1:]), (a[1:], b), (a, b[1:])))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Each ``line`` that is not blank, with its ``place`` in the order of the corpus."""
     texts = docs.select(document_key(), valid_text())
@@ -143,8 +155,19 @@ def _near_earlier_lines(lines: DataFrame, max_edits: int) -> DataFrame:
 
     earlier = ranked.selectExpr("rank AS earlier", "place AS first", "line AS earlier_line")
     compared = join_summary(pairs, earlier, ["earlier"]).join(ranked, "rank")
-    verified = compared.withColumn("edits", F.levenshtein("line", "earlier_line", max_edits)).where("edits >= 0")
-    return verified.groupBy("place").agg(F.min(F.struct("first", "edits")).alias("best")).select("place", "best.*")
+    measured = compared.withColumn("edits", _edits_between("line", "earlier_line", max_edits))
+    best = F.min(F.when(F.col("edits") <= max_edits, F.struct("first", "edits")))
+    return measured.groupBy("place").agg(best.alias("best")).select("place", "best.*")
+
+
+def _edits_between(left: str, right: str, max_edits: int) -> Column:
+    """Spark's own ``levenshtein`` takes time in the square of a line's length, even with a threshold."""
+
+    def distances(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        pairs = (map(code_points, pair) for pair in zip(lefts.to_pylist(), rights.to_pylist()))
+        return pa.array([edit_distance(*pair, max_edits) for pair in pairs], pa.int32())
+
+    return F.arrow_udf(distances, "int")(F.col(left).cast("binary"), F.col(right).cast("binary"))
 
 
 def _emit_variants(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[pa.RecordBatch]:
