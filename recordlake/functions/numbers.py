@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from recordlake.functions.columns import ColumnOrName, as_column
 
-AMOUNT_TYPE = "decimal(24,6)"
+# Twelve places hold every digit that a double of 10,000 or more has. A mean must fit a bigint.
+AMOUNT_TYPE = DecimalType(31, 12)
+TOTAL_TYPE = DecimalType(38, AMOUNT_TYPE.scale)
+_AMOUNT_LIMIT = 9e18
 
 
 def total(weight: ColumnOrName, where: Column | None = None) -> Column:
@@ -23,9 +27,11 @@ def is_finite(number: ColumnOrName) -> Column:
 def exact(amount: ColumnOrName) -> Column:
     """An amount as a decimal, so that its sum does not depend on the order of addition.
 
-    NaN, infinities and values beyond the eighteen digits of a bigint are not amounts, and become null.
+    NaN, infinities and values too large for a bigint raise an error, rather than drop out of a mean unnoticed.
     """
-    return as_column(amount).try_cast(AMOUNT_TYPE)
+    amount = as_column(amount)
+    complaint = F.concat(F.lit("cannot take an exact mean of the amount "), amount.cast("string"))
+    return F.when(F.abs(amount) > _AMOUNT_LIMIT, F.raise_error(complaint)).otherwise(amount.cast(AMOUNT_TYPE))
 
 
 def rounded_quotient(exact_total: Column, count: Column) -> Column:
@@ -33,8 +39,10 @@ def rounded_quotient(exact_total: Column, count: Column) -> Column:
 
     The division is integral, so nothing is rounded twice.
     """
-    magnitude = F.call_function("div", F.abs(exact_total) * 2 + count, F.nullif(count * 2, F.lit(0)))
-    return F.when(exact_total < 0, -magnitude).otherwise(magnitude)
+    size, divisor = F.abs(exact_total), F.nullif(count, F.lit(0))
+    magnitude = F.call_function("div", size, divisor) + (size % divisor * 2 >= divisor).cast("bigint")
+    overflow = F.when(exact_total.isNull() & (count > 0), F.raise_error("a total of amounts is too large"))
+    return overflow.when(exact_total < 0, -magnitude).otherwise(magnitude)
 
 
 def rounded_mean(amount: ColumnOrName) -> Column:

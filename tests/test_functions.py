@@ -107,6 +107,8 @@ def test_key_hash_knows_where_a_null_is(spark):
         ([-2.0, -3.0], -3),
         ([0.1] * 9 + [4.1], 1),
         ([1.0, 1.0, 2.0], 1),
+        ([229_999.4999996], 229_999),
+        ([3e18, 1.0], 1_500_000_000_000_000_001),
         ([None], None),
     ],
 )
@@ -114,6 +116,12 @@ def test_rounded_mean_takes_halves_away_from_zero(spark, prices, mean):
     assert apply(spark, "double", prices, rounded_mean("v")) == [mean]
 
 
+@pytest.mark.parametrize("price", [1e19, -1e300, float("inf"), float("nan")])
+def test_no_price_drops_out_of_a_mean_unnoticed(spark, price):
+    with pytest.raises(Exception, match="exact mean"):
+        apply(spark, "double", [1.0, price], rounded_mean("v"))
+
+
 def test_bins_hold_the_maximum_and_survive_an_empty_range(spark):
     wide, empty = (equal_width_bin(F.col("v"), F.lit(0.0), F.lit(high), 5) for high in (10.0, 0.0))
     assert apply(spark, "double", [0.0, 1.99, 2.0, 10.0, None], wide) == [0, 0, 1, 4, None]
