@@ -8,13 +8,14 @@ with the logarithm of the largest component, even for a long chain. Finished com
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.operators.groups import with_group_aggregates
-from recordlake.operators.joins import broadcast_if_small
-from recordlake.workspace import pin_and_measure
+from recordlake.operators.joins import join_summary
+from recordlake.workspace import Measured, pin_and_measure
 
 
 def links_by_shared_key(memberships: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -28,10 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named by one of its nodes, the same one on every run.
     """
-    merges: list[DataFrame] = []
+    merges: list[Measured] = []
     remaining = pin_and_measure(_simple_edges(edges))
     while remaining.n_rows:
-        merge = broadcast_if_small(_first_neighbours(remaining.frame, seed=len(merges)))
+        merge = pin_and_measure(_first_neighbours(remaining.frame, seed=len(merges)))
         merges.append(merge)
         contracted = remaining.frame
         for end in ("a", "b"):
@@ -42,14 +43,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Composing from the last, smallest step backwards keeps the total work linear in the graph's size.
     labels = merges.pop()
     while merges:
-        labels = _follow(merges.pop(), "target", broadcast_if_small(labels))
-    return labels.selectExpr("node", "target AS component")
+        labels = pin_and_measure(_follow(merges.pop().frame, "target", labels))
+    return labels.frame.selectExpr("node", "target AS component")
 
 
 def with_component(df: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add each row's ``component``. A node without edges is a component of its own."""
-    labels = broadcast_if_small(connected_components(edges).withColumnRenamed("node", node))
-    return df.join(labels, node, "left").select(*df.columns, F.coalesce("component", node).alias("component"))
+    labelled = join_summary(df, connected_components(edges).withColumnRenamed("node", node), [node], "left")
+    return labelled.select(*df.columns, F.coalesce("component", node).alias("component"))
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("first")["node"].alias("target"))
 
 
-def _follow(df: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _follow(df: DataFrame, column: str, merge: Measured) -> DataFrame:
     """Replace the nodes in ``column`` by those they merged into, where they did."""
-    moves = merge.selectExpr(f"node AS {column}", "target AS _target")
-    return df.join(moves, column, "left").withColumn(column, F.coalesce("_target", column)).drop("_target")
+    moves = replace(merge, frame=merge.frame.selectExpr(f"node AS {column}", "target AS _target"))
+    return join_summary(df, moves, [column], "left").withColumn(column, F.coalesce("_target", column)).drop("_target")

@@ -40,18 +40,16 @@ def attach_columns(df: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataF
     return join_on_keys(df.drop(*other_columns(lookup, on)), lookup, on, "left")
 
 
-def join_summary(
-    df: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner", allowance: int = 1
-) -> DataFrame:
+def join_summary(df: DataFrame, summary: DataFrame | Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
     """`join_on_keys` with a derived table of one row per key, safe for any size and any hot key.
 
-    A summary within ``allowance`` times the broadcast limit is broadcast, and ``df`` is not shuffled at
-    all. Of a larger one, only the rows for the hot keys of ``df`` are, and the other keys are shuffled.
+    A summary within the broadcast limit is broadcast, and ``df`` is not shuffled at all. Of a larger one,
+    only the rows for the hot keys of ``df`` are, and the other keys are shuffled.
     """
-    measured = pin_and_measure(summary)
-    if _fits(measured, allowance):
+    measured = summary if isinstance(summary, Measured) else pin_and_measure(summary)
+    if _fits(measured):
         return join_on_keys(df, measured.frame.hint("broadcast"), on, how)
-    hashes = hot_key_hashes(df, on)
+    hashes = [] if df.isStreaming else hot_key_hashes(df, on)
     is_hot = has_key_among(hashes, [F.col(key).cast(df.schema[key].dataType) for key in on])
     ordinary = join_on_keys(df.where(~is_hot), measured.frame.hint("merge"), on, how)
     if not hashes:
@@ -90,6 +88,6 @@ def discarded_rows(before: DataFrame, after: DataFrame, on: Sequence[str]) -> Da
     return join_on_keys(before, after.select(*on), on, "anti")
 
 
-def _fits(measured: Measured, allowance: int = 1) -> bool:
+def _fits(measured: Measured) -> bool:
     limit = measured.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return measured.n_bytes <= int(limit) * allowance
+    return measured.n_bytes <= int(limit)

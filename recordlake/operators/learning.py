@@ -4,44 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordlake.functions.columns import constant_array
 from recordlake.operators.frames import stack_columns
-from recordlake.operators.groups import top_per_group
+from recordlake.operators.joins import join_summary
+from recordlake.operators.ordering import with_place_in_group, with_row_index
 from recordlake.operators.summaries import count_by
-from recordlake.workspace import pin
-
-# A category's commonest values get a coefficient each. All others, and null, share one more.
-LEVELS_PER_CATEGORY = 250
-MAX_CLASSES = 1_000
+from recordlake.workspace import Measured, pin, pin_and_measure
 
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """Turns text categories into a one-hot ``features`` vector of bounded length."""
+    """Turns text categories into a sparse one-hot ``features`` vector, with a place for every level it has seen.
+
+    Levels are looked up by joins. Null and unseen values share place 0 of their category.
+    """
 
-    levels: dict[str, list[str]]
+    levels: dict[str, Measured]
     vectorizer: PipelineModel
 
     @classmethod
     def fit(cls, df: DataFrame, categories: Sequence[str]) -> FeatureEncoder:
-        """Learn the levels from rows that carry a ``weight``."""
-        counts = stack_columns(df, categories, ["weight"]).where(F.isnotnull("value"))
-        counts = counts.groupBy("column_name", "value").agg(F.sum("weight").alias("n"))
-        common = top_per_group(counts, ["column_name"], [F.desc("n"), "value"], LEVELS_PER_CATEGORY).collect()
-        common.sort(key=lambda row: row.place)
-        levels = {name: [row.value for row in common if row.column_name == name] for name in categories}
-        indexes, vectors = [f"_{name}_index" for name in levels], [f"_{name}_vector" for name in levels]
+        values = pin(stack_columns(df, categories).where(F.isnotnull("value")).distinct())
+        numbered = pin(with_place_in_group(values, ["column_name"], ["value"], "place"))
+        indexes, vectors = [f"_{name}_index" for name in categories], [f"_{name}_vector" for name in categories]
+        levels = {
+            name: pin_and_measure(numbered.where(F.col("column_name") == name).drop("column_name").toDF(name, index))
+            for name, index in zip(categories, indexes)
+        }
         steps = [
             OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False),
             VectorAssembler(inputCols=vectors, outputCol="features"),
@@ -52,21 +50,26 @@ class FeatureEncoder:
         return self.vectorizer.transform(_with_level_indexes(df, self.levels)).select(*df.columns, "features")
 
 
-def fit_additive_model(df: DataFrame, target: Column, categories: Sequence[str]) -> Column:
-    """Fit ``target`` as a sum of one effect per category by least squares, and return it as an expression.
+@dataclass(frozen=True)
+class AdditiveModel:
+    """A number as the sum of one effect per category, fitted by least squares."""
+
+    encoder: FeatureEncoder
+    model: LinearRegressionModel
 
-    Fitting the weighted means of each combination of categories gives the same as fitting the rows.
-    """
-    cells = pin(df.groupBy(*categories).agg(F.count("*").alias("weight"), F.avg(target).alias("label")))
-    encoder = FeatureEncoder.fit(cells, categories)
-    # A trace of ridge makes the normal equations solvable, though each category's levels add up to one.
-    model = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4).fit(encoder.encode(cells))
-    coefficients = iter(model.coefficients.toArray().tolist())
-    prediction = F.lit(model.intercept)
-    for name, values in encoder.levels.items():
-        effects = constant_array(islice(coefficients, len(values) + 1), "double")
-        prediction += F.get(effects, _level_index(name, values))
-    return prediction
+    @classmethod
+    def fit(cls, df: DataFrame, target: Column, categories: Sequence[str]) -> AdditiveModel:
+        """Fitting the weighted means of each combination of categories gives the same as fitting the rows.
+
+        MLlib solves the normal equations while they are small, and beyond that iterates on the sparse vectors.
+        """
+        cells = pin(df.groupBy(*categories).agg(F.count("*").alias("weight"), F.avg(target).alias("label")))
+        encoder = FeatureEncoder.fit(cells, categories)
+        # A trace of ridge makes the solution unique, though each category's levels add up to one.
+        return cls(encoder, LinearRegression(weightCol="weight", regParam=1e-4).fit(encoder.encode(cells)))
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        return self.model.transform(self.encoder.encode(df)).select(*df.columns, "prediction")
 
 
 @dataclass(frozen=True)
@@ -75,25 +78,27 @@ class CategoryClassifier:
 
     encoder: FeatureEncoder
     model: NaiveBayesModel
-    classes: list[str]
+    classes: DataFrame
 
     @classmethod
     def fit(cls, df: DataFrame, label: str, categories: Sequence[str]) -> CategoryClassifier:
         rows = pin(count_by(df.where(F.isnotnull(label)), [label, *categories], "weight"))
-        classes = sorted(row[0] for row in rows.select(label).distinct().take(MAX_CLASSES + 1))
-        if not 0 < len(classes) <= MAX_CLASSES:
-            raise ValueError(f"{label} must take between 1 and {MAX_CLASSES} values in the training rows")
+        if rows.isEmpty():
+            raise ValueError(f"no training row has a {label}")
+        classes = with_row_index(rows.select(label).distinct(), [label], "_class")
         encoder = FeatureEncoder.fit(rows, categories)
-        encoded = encoder.encode(rows).withColumn("_class", _level_index(label, classes) - 1)
-        return cls(encoder, NaiveBayes(labelCol="_class", weightCol="weight", smoothing=0.05).fit(encoded), classes)
+        encoded = encoder.encode(join_summary(rows, classes, [label]))
+        model = NaiveBayes(labelCol="_class", weightCol="weight", smoothing=0.05).fit(encoded)
+        return cls(encoder, model, classes.toDF("prediction", "_class"))
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the likeliest class as ``prediction``, and its probability as ``confidence``."""
-        return self.model.transform(self.encoder.encode(df)).select(
+        scored = self.model.transform(self.encoder.encode(df)).select(
             *df.columns,
-            F.get(constant_array(self.classes, "string"), F.col("prediction").cast("int")).alias("prediction"),
+            F.col("prediction").cast("bigint").alias("_class"),
             F.array_max(vector_to_array("probability")).alias("confidence"),
         )
+        return join_summary(scored, self.classes, ["_class"], "left").select(*df.columns, "prediction", "confidence")
 
 
 def with_segments(df: DataFrame, coordinates: Sequence[Column], k: int, seed: int, name: str = "segment") -> DataFrame:
@@ -110,16 +115,11 @@ def with_segments(df: DataFrame, coordinates: Sequence[Column], k: int, seed: in
     return model.transform(points).select(*df.columns, name)
 
 
-def _level_index(name: str, values: Sequence[str]) -> Column:
-    """The place of a known value from 1, and 0 for anything else."""
-    return F.coalesce(F.array_position(constant_array(values, "string"), F.col(name)), F.lit(0)).cast("int")
-
-
-def _with_level_indexes(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
-    """Declaring the number of levels saves the encoder a pass to count them."""
-
-    def index(name: str, values: list[str]) -> Column:
-        metadata = {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
-        return _level_index(name, values).cast("double").alias(f"_{name}_index", metadata=metadata)
-
-    return df.select("*", *(index(name, values) for name, values in levels.items()))
+def _with_level_indexes(df: DataFrame, levels: dict[str, Measured]) -> DataFrame:
+    for name, known in levels.items():
+        index = f"_{name}_index"
+        # Declaring the number of levels saves the encoder a pass to count them.
+        metadata = {"ml_attr": {"type": "nominal", "num_vals": known.n_rows + 1}}
+        place = F.zeroifnull(index).cast("double").alias(index, metadata=metadata)
+        df = join_summary(df, known, [name], "left").select(*df.columns, place)
+    return df

@@ -11,7 +11,7 @@ from recordlake.functions.columns import all_positive, all_present
 from recordlake.functions.months import Period, is_month, month_number
 from recordlake.operators.frames import scope_period
 from recordlake.operators.joins import attach_summary
-from recordlake.operators.learning import CategoryClassifier, fit_additive_model, with_segments
+from recordlake.operators.learning import AdditiveModel, CategoryClassifier, with_segments
 from recordlake.operators.quantiles import group_medians, ranked_values
 from recordlake.operators.rules import dictionary_rules, rule_not_null, with_verdict
 from recordlake.plans.prices import price_per_sqm
@@ -32,14 +32,15 @@ def price_anomalies(sales: DataFrame, cutoff: str, tolerance: float = 0.5) -> Da
     newest = usable.where(is_history).agg(month_number(F.max("month"))).first()[0]
     features = _price_features(newest or 0)
     described = usable.withColumns(features)
+    later = described.where(~is_history)
     if newest is not None:
-        expected = F.col(AREA) * F.exp(_fit_log_rate(described.where(is_history), list(features)))
+        later = _fit_log_rate(described.where(is_history), list(features)).predict(later)
+        expected = F.col(AREA) * F.exp("prediction")
     elif usable.isEmpty():
         expected = F.col(PRICE)
     else:
         raise ValueError(f"there are no sales before {cutoff} to learn prices from")
     is_anomaly = ~F.col(PRICE).between(expected * (1 - tolerance), expected * (1 + tolerance))
-    later = described.where(~is_history)
     return later.select(RECORD_ID, PRICE, expected.alias("predicted_price"), is_anomaly.alias("is_anomaly"))
 
 
@@ -91,13 +92,13 @@ def _price_features(newest_month: int) -> dict[str, Column]:
     }
 
 
-def _fit_log_rate(history: DataFrame, features: list[str]) -> Column:
+def _fit_log_rate(history: DataFrame, features: list[str]) -> AdditiveModel:
     """Slips are given no say, since a few of them would pull a least-squares fit far off."""
     log_rate = F.log(PRICE) - F.log(AREA)
     rates = ranked_values(history, ["years_ago"], F.rint(log_rate * 100) / 100)
     usual = rates.groupBy("years_ago").agg(F.expr("min(IF(2 * running_n >= total_n, value, NULL))").alias("usual"))
     sound = attach_summary(history, usual, ["years_ago"]).where(F.abs(log_rate - F.col("usual")) < log(_SLIP_FACTOR))
-    return fit_additive_model(sound, log_rate, features)
+    return AdditiveModel.fit(sound, log_rate, features)
 
 
 def _folded(column: str) -> Column:

@@ -23,8 +23,9 @@ from recordlake.operators.joins import join_summary
 
 # A quoted or a bare field, then its comma. Possessive repeats keep matching linear on very long fields.
 _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+),'
-# Broadcasting the headers of a million files still costs far less than shuffling their lines.
-_HEADER_ALLOWANCE = 16
+# The column that maps the names of a line's undeclared fields to their text.
+ADDED_FIELDS = "added_fields"
+_HEADER_COLUMNS = ("header", "names", "places", "added_places")
 
 
 def split_fields(line: Column) -> Column:
@@ -40,7 +41,14 @@ def field_value(field: Column) -> Column:
 
 
 def field_names(header: Column) -> Column:
-    return F.transform(split_fields(header), field_value)
+    """The names in a header. An empty or repeated name gets its place from 1, as in ``column_3`` or ``note_7``."""
+    names = F.transform(split_fields(header), field_value)
+
+    def distinct_name(name: Column, place: Column) -> Column:
+        numbered = F.concat_ws("_", F.coalesce(name, F.lit("column")), (place + 1).cast("string"))
+        return F.when(F.array_position(names, name) == place + 1, name).otherwise(numbered)
+
+    return F.transform(names, distinct_name)
 
 
 def with_headers(
@@ -48,24 +56,35 @@ def with_headers(
 ) -> DataFrame:
     """Give each line its file's ``header``, the field ``names`` in it, and the ``places`` of ``columns``.
 
-    Any columns that ``first_lines`` has beside the key and its ``line_text`` are passed on too.
+    ``added_places`` maps the other names to their places. Any columns that ``first_lines`` has beside the key and
+    its ``line_text`` are passed on too. Many files share a header, so a file is joined only to a digest of its own.
     """
-    headers = first_lines.withColumnRenamed("line_text", "header").withColumn("names", field_names(F.col("header")))
-    places = F.transform(constant_array(columns, "string"), lambda name: F.array_position("names", name) - 1)
-    headers = headers.withColumn("places", places.cast("array<int>"))
-    return join_summary(lines, headers, file_key, "left", _HEADER_ALLOWANCE)
+
+    def places_of(names: Column) -> Column:
+        return F.transform(names, lambda name: F.array_position("names", name) - 1).cast("array<int>")
+
+    declared = constant_array(columns, "string")
+    added = F.array_except("names", declared)
+    files = first_lines.withColumn("_header_id", F.unhex(F.md5("line_text")))
+    headers = files.selectExpr("_header_id", "line_text AS header").distinct()
+    headers = headers.withColumn("names", field_names(F.col("header")))
+    headers = headers.withColumns(
+        {"places": places_of(declared), "added_places": F.map_from_arrays(added, places_of(added))}
+    )
+    identified = join_summary(lines, files.drop("line_text"), file_key, "left")
+    return join_summary(identified, headers, ["_header_id"], "left").drop("_header_id")
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Turn lines from `with_headers` into the typed columns of ``schema``.
 
-    Columns that a file lacks are null, and those that ``schema`` lacks are skipped. ``reason`` is null
+    Columns that a file lacks are null, and those that ``schema`` lacks go to `ADDED_FIELDS`. ``reason`` is null
     for a sound line, else the first of ``blank``, ``header``, ``field_count`` and ``bad_number`` that
     applies. For the last, ``bad_column`` names the leftmost offending field.
     """
-    if taken := {*lines.columns, "fields", "reason", "bad_column"}.intersection(schema.names):
+    if taken := {*lines.columns, "fields", "reason", "bad_column", ADDED_FIELDS}.intersection(schema.names):
         raise SchemaError(f"the parser needs these column names itself: {', '.join(sorted(taken))}")
-    kept = [column for column in lines.columns if column not in ("header", "names", "places")]
+    kept = [column for column in lines.columns if column not in _HEADER_COLUMNS]
     place = {field.name: F.get("places", index) for index, field in enumerate(schema)}
     raw = _with_fields(lines).withColumns({name: F.get("fields", at) for name, at in place.items()})
     text = raw.withColumns({name: field_value(F.col(name)) for name in place})
@@ -81,6 +100,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
         F.coalesce("reason", F.when(F.isnotnull("bad_column"), "bad_number")).alias("reason"),
         "bad_column",
         *(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema),
+        F.transform_values("added_places", lambda _, at: field_value(F.get("fields", at))).alias(ADDED_FIELDS),
     )
 
 
