@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from recordlake.errors import SchemaError
@@ -36,7 +36,7 @@ def require_schema(df: DataFrame, expected: StructType, strict: bool = False) ->
         raise SchemaError("; ".join(map(str, mismatches)))
 
 
-def describe_schema(df: DataFrame) -> DataFrame:
+def describe_schema(spark: SparkSession, schema: StructType) -> DataFrame:
     """The columns and their types as a table, sorted by type."""
-    by_type = sorted(df.dtypes, key=lambda column: column[1])
-    return literal_rows(df.sparkSession, by_type, {"column_name": "string", "data_type": "string"})
+    by_type = sorted(((field.name, field.dataType.simpleString()) for field in schema), key=lambda column: column[1])
+    return literal_rows(spark, by_type, {"column_name": "string", "data_type": "string"})

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from recordlake.operators.frames import union_all
 from recordlake.operators.groups import top_per_group
+from recordlake.operators.schemas import describe_schema
 from recordlake.profiling.counts import HAS_VALUE, ValueCounts
 from recordlake.workspace import pin
 
 
 def profile_columns(counts: ValueCounts) -> DataFrame:
     """Each column's type, nulls and exact distinct values; for text also its first and last value."""
-    type_names = [field.dataType.simpleString() for field in counts.schema]
-    types = F.map_from_arrays(F.lit(counts.schema.names), F.lit(type_names))
+    types = describe_schema(counts.frame.sparkSession, counts.schema)
     return (
         counts.frame.groupBy("column_name")
         .agg(
@@ -25,7 +25,7 @@ def profile_columns(counts: ValueCounts) -> DataFrame:
             F.min("text_value").alias("min_text"),
             F.max("text_value").alias("max_text"),
         )
-        .withColumn("data_type", types[F.col("column_name")])
+        .join(F.broadcast(types), "column_name")
         .selectExpr(
             "column_name",
             "data_type",

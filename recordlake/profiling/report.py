@@ -17,9 +17,6 @@ from recordlake.profiling.rows import profile_duplicates, profile_missing, profi
 from recordlake.profiling.text import audit_categoricals, profile_text_lengths, profile_text_tokens
 from recordlake.sources.zones import store
 
-# A text column with more distinct values than this is free text rather than a category.
-MAX_CATEGORY_LEVELS = 1_000
-
 _PAIR = ("column_a", "column_b")
 # The columns that say what a row of each report table is about.
 REPORT_SUBJECTS = {
@@ -66,8 +63,7 @@ def write_profile(df: DataFrame, folder: str, row_id: str | None = None) -> dict
     if len(numbers := numeric_columns(content.schema)) > 1:
         add("rank_correlations", pairs.rank_correlations(df, numbers))
         add("interactions", pairs.interactions(df, numbers))
-    levels = dict(tables["columns"].select("column_name", "n_distinct").collect())
-    if len(categories := [c for c in text_columns(content.schema) if levels[c] <= MAX_CATEGORY_LEVELS]) > 1:
+    if len(categories := text_columns(content.schema)) > 1:
         add("associations", pairs.associations(df, categories))
     add("alerts", profile_alerts(counts, tables.get("rank_correlations")))
     return tables

@@ -67,5 +67,5 @@ def test_check_schema_allows_extra_columns_unless_strict(spark):
 
 
 def test_describe_schema_sorts_by_type(spark):
-    described = describe_schema(frame(spark, "s string, d double, n long", []))
+    described = describe_schema(spark, frame(spark, "s string, d double, n long", []).schema)
     assert described.collect() == [("n", "bigint"), ("d", "double"), ("s", "string")]
