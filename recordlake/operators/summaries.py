@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from recordlake.functions.columns import ColumnOrName
 from recordlake.functions.numbers import rounded_mean, total
-from recordlake.operators.frames import other_columns, stack_columns
+from recordlake.operators.frames import other_columns, stack_columns, union_all
 from recordlake.operators.joins import attach_summary
 from recordlake.operators.ordering import with_running_totals
 from recordlake.operators.quantiles import QUARTILES, quantile, ranked_values
@@ -77,7 +77,23 @@ def describe_column(df: DataFrame, column: str) -> DataFrame:
 
 def key_multiplicity(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How many key values (``n_keys``) occur exactly ``nb_rows`` times. ``pcnt`` is a share of keys."""
-    sizes = count_by(count_by(df, keys, "nb_rows"), ["nb_rows"], "n_keys")
+    return _multiplicity(count_by(df, keys, "nb_rows"))
+
+
+def nested_key_multiplicity(df: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """`key_multiplicity` by ``key_name``, for keys that each lie within the next longer one.
+
+    The table is scanned once, for the longest key. Each shorter key is rolled up from the counts before it.
+    """
+    counts, reports = df.withColumn("nb_rows", F.lit(1)), []
+    for name in sorted(keys, key=lambda name: -len(keys[name])):
+        counts = counts.groupBy(*keys[name]).agg(F.sum("nb_rows").alias("nb_rows"))
+        reports.append(_multiplicity(counts).select(F.lit(name).alias("key_name"), "*"))
+    return union_all(reports)
+
+
+def _multiplicity(counts: DataFrame) -> DataFrame:
+    sizes = count_by(counts, ["nb_rows"], "n_keys")
     # N rows allow at most sqrt(2N) different sizes, so this window stays small.
     everything = Window.partitionBy()
     return sizes.withColumns(

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.columns import ColumnOrName, as_column
 from recordlake.functions.months import is_month, year_text
+from recordlake.functions.numbers import total
 from recordlake.operators.frames import stack_columns, union_all
 from recordlake.operators.outliers import outlier_summary
 from recordlake.operators.periods import year_coverage
 from recordlake.plans.lake import Lake
 from recordlake.plans.schema import PRICE, SOURCE
 from recordlake.sources.zones import store
+from recordlake.workspace import pin
 
 # Prices move over the years and grow with the size of the flat, so they are compared within both.
 PRICE_COHORT = ("year", "flat_type")
@@ -27,16 +29,19 @@ def health_report(raw: DataFrame) -> DataFrame:
     """For each ``section`` and ``item``, how many things were looked at and how many were flagged.
 
     ``source`` flags rows without a good month, ``year`` months without rows, ``column`` nulls, and
-    ``outlier`` prices outside their cohort's fences.
+    ``outlier`` prices outside their cohort's fences. The first three share one scan.
     """
-    sources = raw.groupBy(SOURCE).agg(F.count("*").alias("n"), F.count_if(is_month("month")).alias("n_good"))
-    nulls = raw.agg(F.count("*").alias("n"), *(F.count_if(F.isnull(name)).alias(name) for name in raw.columns))
-    years = year_coverage(raw, "month")
+    null_counts = {name: f"_nulls_{place}" for place, name in enumerate(raw.columns)}
+    tallies = (F.count_if(F.isnull(name)).alias(alias) for name, alias in null_counts.items())
+    monthly = pin(raw.groupBy(SOURCE, "month").agg(F.count("*").alias("_n"), *tallies))
+    sources = monthly.groupBy(SOURCE).agg(total("_n").alias("n"), total("_n", is_month("month")).alias("n_good"))
+    nulls = monthly.agg(total("_n").alias("_n"), *(total(alias).alias(name) for name, alias in null_counts.items()))
+    years = year_coverage(monthly, "month")
     outliers = outlier_summary(with_year_text(raw), PRICE, PRICE_COHORT, ["year"]).where("is_total")
     sections = [
         _section("source", sources, SOURCE, "n", F.expr("n - n_good")),
         _section("year", years, "year", "months_expected", F.expr("months_expected - months_present")),
-        _section("column", stack_columns(nulls, raw.columns, ["n"]), "column_name", "n", F.col("value")),
+        _section("column", stack_columns(nulls, raw.columns, ["_n"]), "column_name", "_n", F.col("value")),
         _section("outlier", outliers, F.lit("all"), "n", F.col("n_outlier")),
     ]
     return union_all(sections).withColumn("share", F.try_divide("n_flagged", "n"))

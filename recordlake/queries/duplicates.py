@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.columns import all_present
 from recordlake.operators import changes, dedup, similarity, summaries
-from recordlake.operators.frames import scope_period, union_all
+from recordlake.operators.frames import scope_period
 from recordlake.plans.schema import BUILDING, PRICE, RECORD_ID, SALE_KEY, SOURCE
 from recordlake.queries import inputs
 
@@ -16,11 +16,7 @@ CANDIDATE_KEYS = {"sale": SALE_KEY, "sale_and_price": (*SALE_KEY, PRICE), "build
 
 def key_multiplicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether three candidate keys are unique, and how many of their values occur once, twice and so on."""
-    sales = inputs.raw_sales(spark, data_dir)
-    return union_all(
-        summaries.key_multiplicity(sales, key).select(F.lit(name).alias("key_name"), "*")
-        for name, key in CANDIDATE_KEYS.items()
-    )
+    return summaries.nested_key_multiplicity(inputs.raw_sales(spark, data_dir), CANDIDATE_KEYS)
 
 
 def duplicate_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from recordlake.operators.dedup import dedup_keep_best, highest_first
 from recordlake.operators.frames import scope_period
 from recordlake.operators.joins import BROADCAST_BYTES_SETTING, attach_summary, broadcast_if_small
 from recordlake.operators.unify import with_record_id
+from recordlake.plans.health import health_report
 from recordlake.plans.settings import PUBLISHED_PERIOD
-from recordlake.queries import coverage, prices, profiles, samples, validation
+from recordlake.queries import coverage, duplicates, inputs, prices, profiles, samples, validation
 from recordlake.sources.zones import store
 from tests.builders import final_plan, raw_frame, session_with
 
@@ -67,6 +68,22 @@ def test_a_period_prunes_partitions(spark, tmp_path):
     assert re.search(r"PartitionFilters: \[.*>= 2012-01", final_plan(scope_period(stored, "month", PUBLISHED_PERIOD)))
 
 
+def test_nested_keys_share_one_scan(spark, small_tables):
+    assert final_plan(duplicates.key_multiplicity(spark, small_tables)).count("FileScan") == 1
+
+
+def test_the_health_report_reads_its_table_twice(spark, small_tables):
+    raw, rows_read = inputs.raw_sales(spark, small_tables), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    health_report(raw.mapInArrow(counted, raw.schema)).collect()
+    assert rows_read.value == 2 * raw.count()
+
+
 @pytest.mark.parametrize(
     "query, present, absent",
     [
