@@ -7,9 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordlake.functions.columns import all_present
 from recordlake.functions.lease import LEASE_TERM_YEARS, lease_expired, lease_months_left, remaining_lease
 from recordlake.functions.months import year_of
-from recordlake.plans.schema import RECORD_ID
+from recordlake.operators.joins import attach_summary
+from recordlake.plans.schema import BUILDING, RECORD_ID, SALE_KEY
+from recordlake.plans.settings import RunSettings
 
 
 def leases_as_of(raw: DataFrame, as_of: date) -> DataFrame:
@@ -40,3 +43,33 @@ def audit_reported_leases(raw: DataFrame) -> DataFrame:
         .otherwise("mismatch")
     )
     return compared.withColumn("difference", F.expr("reported_years - expected_years")).withColumn("verdict", verdict)
+
+
+def lease_register(raw: DataFrame) -> DataFrame:
+    """Every building with its ``n_votes``, and the ``agreed_year`` that has over half of them and at least two.
+
+    Each sale with a lease year votes once, however often and at whatever prices it was reported.
+    """
+    year = "lease_commence_date"
+    sales = raw.where(all_present(*BUILDING)).select(*SALE_KEY).distinct()
+    tallies = sales.groupBy(*BUILDING, year).agg(F.count(year).alias("votes"))
+    is_settled = F.expr("max(votes) >= 2 AND 2 * max(votes) > sum(votes)")
+    return tallies.groupBy(*BUILDING).agg(
+        F.sum("votes").alias("n_votes"), F.when(is_settled, F.max_by(year, "votes")).alias("agreed_year")
+    )
+
+
+def check_lease_years(cleaned: DataFrame, register: DataFrame, settings: RunSettings) -> DataFrame:
+    """Hold each cleaned sale's lease year against its building's, and state the lease that the latter gives."""
+    own_year = F.col("lease_commence_year")
+    verdict = (
+        F.when(~all_present(*BUILDING), "no_building")
+        .when(F.isnull("agreed_year"), "unsettled")
+        .when(own_year.isNull(), "missing")
+        .when(own_year != F.col("agreed_year"), "conflict")
+        .otherwise("agrees")
+    )
+    agreed_lease = remaining_lease("agreed_year", settings.run_date, mode=settings.lease_mode)
+    return attach_summary(cleaned.select(RECORD_ID, *BUILDING, own_year), register, BUILDING).withColumns(
+        {"n_votes": F.zeroifnull("n_votes"), "verdict": verdict, "agreed_remaining_lease": agreed_lease}
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordlake.operators import domains, rules
 from recordlake.operators.frames import drop_incomplete
-from recordlake.plans.leases import audit_reported_leases, leases_as_of
+from recordlake.plans.leases import audit_reported_leases, check_lease_years, lease_register, leases_as_of
 from recordlake.plans.repairs import repair_sales
 from recordlake.plans.schema import CATEGORY_COLUMNS, RECORD_ID, SALE_TYPES, SOURCE
 from recordlake.plans.validation import OPTIONAL_COLUMNS, fault_drill, sale_rules
@@ -72,3 +72,10 @@ def remaining_lease_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame
 def reported_lease_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each reported remaining lease with the implied one, before cleaning overwrites it."""
     return audit_reported_leases(inputs.raw_sales(spark, data_dir))
+
+
+def building_lease_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each building's lease year as its sales agree on it, and find cleaned sales that lack or contradict it."""
+    flow = inputs.flow(spark, data_dir)
+    register = store(lease_register(flow.raw), inputs.output_path(spark, "lease_register"))
+    return check_lease_years(flow.cleaned, register, inputs.SETTINGS)

@@ -1,6 +1,6 @@
 """What the queries of `recordlake.queries.validation` return, in DuckDB's SQL."""
 
-from recordlake.queries.inputs_sql import IS_COMPLETE, PASSES, YEAR, cells, ticket
+from recordlake.queries.inputs_sql import IS_COMPLETE, KEY, PASSES, YEAR, all_stages, cells, ticket
 
 _CHECKS = " UNION ALL ".join(
     f"SELECT record_id, tabling_version, '{column}' AS column_name, {column} AS value, NOT {passes} AS failed "
@@ -75,3 +75,21 @@ SELECT record_id, remaining_lease AS reported_years, lease_commence_date + 99 -
             WHEN difference IN (-1, 0, 1) THEN 'consistent' ELSE 'mismatch' END AS verdict
 FROM resale_raw WHERE remaining_lease IS NOT NULL
 """
+
+BUILDING_LEASE_REGISTER_SQL = f"""
+WITH {all_stages()},
+    votes AS (
+        SELECT *, count(lease_commence_date) OVER (PARTITION BY town, street_name, block) AS n_votes,
+               count(lease_commence_date) OVER (PARTITION BY town, street_name, block, lease_commence_date) AS n_alike
+        FROM (SELECT DISTINCT {KEY} FROM resale_raw)),
+    register AS (
+        SELECT town, street_name, block, n_votes,
+               max(lease_commence_date) FILTER (n_alike > n_votes / 2 AND n_alike > 1) AS agreed_year
+        FROM votes GROUP BY ALL)
+SELECT record_id, town, street_name, block, lease_commence_year, coalesce(n_votes, 0) AS n_votes, agreed_year,
+       CASE WHEN town || street_name || block IS NULL THEN 'no_building' WHEN agreed_year IS NULL THEN 'unsettled'
+            WHEN lease_commence_year IS NULL THEN 'missing' WHEN lease_commence_year <> agreed_year THEN 'conflict'
+            ELSE 'agrees' END AS verdict,
+       (agreed_year + 99 - 2027) || ' years, 4 months' AS agreed_remaining_lease
+FROM priced LEFT JOIN register USING (town, street_name, block)
+"""
