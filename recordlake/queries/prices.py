@@ -10,6 +10,7 @@ from recordlake.operators import outliers, sketches
 from recordlake.operators.trimming import trim_outliers
 from recordlake.plans import models, prices
 from recordlake.plans.health import PRICE_COHORT, with_year_text
+from recordlake.plans.price_index import like_for_like_index
 from recordlake.plans.schema import PRICE, RECORD_ID
 from recordlake.queries import inputs
 
@@ -65,6 +66,11 @@ def monthly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_trend(inputs.raw_sales(spark, data_dir))
 
 
+def like_for_like_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index monthly prices by comparing flats of one building and type, beside the index of the plain mean."""
+    return like_for_like_index(inputs.flow(spark, data_dir).cleaned)
+
+
 def merge_model_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge variant flat models into their families, and compare the families' prices by age of lease."""
     return prices.model_group_prices(inputs.raw_sales(spark, data_dir), inputs.dictionary(spark, data_dir))

@@ -4,13 +4,16 @@ import math
 from statistics import median
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from recordlake.operators.learning import CategoryClassifier
 from recordlake.plans import models
+from recordlake.plans.price_index import LIKE_FLATS, like_for_like_index
 from recordlake.plans.settings import PUBLISHED_PERIOD
 from recordlake.queries import inputs, prices
-from tests.builders import dictionary_frame, raw_frame, values
+from tests.builders import dictionary_frame, mapping, raw_frame, values
 from tests.comparison import assert_matches_sql
 
 UNKNOWN = dict.fromkeys(["town", "flat_type", "storey_range", "flat_model", "lease_commence_date"])
@@ -35,6 +38,30 @@ def test_a_prediction_ignores_slips_and_later_prices(spark):
     assert all(0 < row.predicted_price < math.inf for row in found)
 
 
+@pytest.mark.parametrize("n_towns", [600, 4_500])
+def test_every_town_gets_an_effect_of_its_own(spark, n_towns):
+    towns = [{"town": f"TOWN {n}", "resale_price": 200e3 + 400e3 * n / n_towns} for n in range(n_towns)]
+    sales = raw_frame(spark, *towns, *({"month": "2016-05", **town} for town in towns))
+    found = models.price_anomalies(sales, "2016-01").collect()
+    assert max(abs(row.predicted_price / row.resale_price - 1) for row in found) < 0.01
+
+
+def test_the_classifier_takes_any_number_of_classes_and_levels(spark):
+    rows = spark.range(1_200).selectExpr("concat('class ', id) AS kind", "string(id) AS clue")
+    assert CategoryClassifier.fit(rows, "kind", ["clue"]).predict(rows).where("kind = prediction").count() == 1_200
+
+
+def test_the_price_index_is_the_least_squares_fit(spark, small_tables):
+    usable = "resale_price > 0 AND floor_area_sqm > 0 AND street_name IS NOT NULL AND block IS NOT NULL"
+    sales = inputs.flow(spark, small_tables).cleaned.where(usable).toPandas()
+    months = pd.get_dummies(sales.month, drop_first=True)
+    design = np.hstack([months, pd.get_dummies(sales.groupby(list(LIKE_FLATS)).ngroup())], dtype=float)
+    effects = np.linalg.lstsq(design, np.log(sales.resale_price / sales.floor_area_sqm))[0]
+    index = mapping(prices.like_for_like_price_index(spark, small_tables), "month", "price_index")
+    assert index == pytest.approx({sales.month.min(): 100} | dict(zip(months.columns, 100 * np.exp(effects))))
+    assert like_for_like_index(raw_frame(spark)).collect() == []
+
+
 def test_prices_cannot_be_learned_from_nothing(spark):
     assert models.price_anomalies(raw_frame(spark), "2016-01").collect() == []
     with pytest.raises(ValueError):
