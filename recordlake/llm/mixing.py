@@ -64,7 +64,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFr
     rows = attach_summary(packed(docs, "source", _random_key(mix)), cuts, ["source"])
     whole, n_words = _whole_copies().cast("int"), _words_of_cut_copy().cast("int")
     is_cut = F.concat(F.array_repeat(F.lit(False), whole), F.array_repeat(F.lit(True), (n_words > 0).cast("int")))
-    copies = rows.where(F.col("row.text").rlike(r"\S")).select("row", n_words.alias("n"), F.explode(is_cut).alias("cut"))
+    worded = rows.where(F.col("row.text").rlike(r"\S"))
+    copies = worded.select("row", n_words.alias("n"), F.explode(is_cut).alias("cut"))
     first_words = F.array_join(F.slice(F.split("row.text", r"(?<=\S)(?=\s)"), 1, F.col("n")), "")
     text = F.when(F.col("cut"), first_words).otherwise(F.col("row.text"))
     return unpacked(copies.select(F.col("row").withField("text", text).alias("row")))
