@@ -70,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     docs = table(spark, sf_dir, "documents")
     for _, stage in filters:
         docs = pin_columnar(stage(spark, docs, sf_dir))
-    return write(spark, docs, sf_dir, folder) if folder else write(spark, docs, sf_dir)
+    return write(spark, docs, sf_dir, folder)
 
 
 def main() -> None:
