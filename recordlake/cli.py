@@ -14,17 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordlake.functions.lease import LEASE_MODES
 from recordlake.functions.months import Period
+from recordlake.operators.rule_sets import read_rule_set
 from recordlake.plans import stages
 from recordlake.plans.etl import run_stages
 from recordlake.plans.flow import dry_run
 from recordlake.plans.health import check_raw_zone
 from recordlake.plans.lake import Lake, Receipt
 from recordlake.plans.loading import load_csv_folder
-from recordlake.plans.schema import NOTICE_SCHEMA, RECORD_ID, SOURCE
+from recordlake.plans.schema import NOTICE_SCHEMA, RECORD_ID
 from recordlake.plans.settings import PUBLISHED_PERIOD, RunSettings
+from recordlake.plans.validation import RULE_SETS
 from recordlake.profiling.report import write_profile
 from recordlake.queries.registry import all_queries
 from recordlake.session import build_session
+from recordlake.sources.arrivals import BATCH_BYTES, watch_folder
 from recordlake.sources.catalog import publish_table
 from recordlake.sources.landing import watch_landing
 from recordlake.streaming.hashed_zone import HashedZone
@@ -44,18 +47,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     load = partial(load_csv_folder, folder=options.input) if options.input else None
-    lake = _lake(spark, options)
-    _print(*run_stages(lake, load, _dictionary(spark, options), _settings(options), options.run_id, options.stop_after))
+    lake, settings = _lake(spark, options), _settings(spark, options)
+    _print(*run_stages(lake, load, _dictionary(spark, options), settings, options.run_id, options.stop_after))
 
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> None:
-    stage = stages.later_stages(_dictionary(spark, options), _settings(options))[options.name]
+    stage = stages.later_stages(_dictionary(spark, options), _settings(spark, options))[options.name]
     _print(stage(_lake(spark, options)))
 
 
 def _dry_run(spark: SparkSession, options: argparse.Namespace) -> None:
     valid = _lake(spark, options).read("validated")
-    dry_run(valid, _settings(options), options.rows_per_source, options.seed).show(_SHOWN_ROWS)
+    dry_run(valid, _settings(spark, options), options.rows_per_source, options.seed).show(_SHOWN_ROWS)
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -71,13 +74,13 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.job == "ingest":
-        job, stream = CsvIngest(spark, options.output), watch_landing(spark, options.input, SOURCE)
+        job, stream = CsvIngest(spark, options.output), watch_landing(spark, options.input, options.batch_bytes)
     else:
         dictionary = _dictionary(spark, options)
         if dictionary is None:
             raise SystemExit("notices can be validated only against a --dictionary")
-        job = HashedZone(spark, options.output, dictionary, _settings(options))
-        stream = spark.readStream.schema(NOTICE_SCHEMA).parquet(options.input)
+        job = HashedZone(spark, options.output, dictionary, _settings(spark, options))
+        stream = watch_folder(spark, options.input, NOTICE_SCHEMA, batch_bytes=options.batch_bytes)
     if options.every:
         job.start(stream, processingTime=options.every).awaitTermination()
     else:
@@ -101,9 +104,11 @@ def _dictionary(spark: SparkSession, options: argparse.Namespace) -> DataFrame |
     return spark.read.parquet(options.dictionary) if options.dictionary else None
 
 
-def _settings(options: argparse.Namespace) -> RunSettings:
+def _settings(spark: SparkSession, options: argparse.Namespace) -> RunSettings:
     salt = options.salt_file.read_text().rstrip("\n") if options.salt_file else None
-    return RunSettings(options.run_date, Period(*options.period), options.lease_mode, salt)
+    kind = "json" if options.rules.endswith(".json") else "parquet"
+    rule_set = RULE_SETS.get(options.rules) or read_rule_set(spark.read.load(options.rules, kind, multiLine=True))
+    return RunSettings(options.run_date, Period(*options.period), options.lease_mode, salt, rule_set)
 
 
 def _print(*receipts: Receipt) -> None:
@@ -118,6 +123,11 @@ def _parser() -> argparse.ArgumentParser:
 
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--dictionary", help="Parquet table of field_name and allowed_value (default: learn it)")
+    rules.add_argument(
+        "--rules",
+        default="standard",
+        help=f"{' or '.join(RULE_SETS)}, or a .json file or Parquet table of column_name, rule and parameter",
+    )
     rules.add_argument("--period", nargs=2, metavar="YYYY-MM", default=(PUBLISHED_PERIOD.first, PUBLISHED_PERIOD.last))
     rules.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="default: today")
     rules.add_argument("--lease-mode", choices=LEASE_MODES, default=RunSettings.lease_mode)
@@ -155,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--input", required=True, help="the watched folder")
     stream.add_argument("--output", required=True, help="the folder for the job's checkpoint and tables")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or so")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="how much of a backlog to take at once")
     stream.set_defaults(action=_stream)
 
     query = commands.add_parser("query", help="run a ready-made query over a folder of Parquet tables")

@@ -11,3 +11,7 @@ class AuditError(RuntimeError):
 
 class UnfinishedZoneError(RuntimeError):
     """A zone was asked for that no stage has finished writing."""
+
+
+class StaleZoneError(UnfinishedZoneError):
+    """A zone was asked for whose input has been rewritten since its stage ran."""

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Container
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +41,13 @@ class Files:
         finally:
             stream.close()
 
+    def read_json(self, path: str) -> dict | None:
+        """What a marker file says, or None if it is absent, blank or half-written."""
+        try:
+            return json.loads(self.read_text(path)) if self.exists(path) else None
+        except json.JSONDecodeError:
+            return None
+
     def write_text(self, path: str, text: str) -> None:
         system, location = self._locate(path)
         stream = system.create(location, True)
@@ -60,25 +67,31 @@ class Files:
 
     def temporary_folder(self, parent: str, label: str) -> str:
         """Make a folder with a new name inside ``parent``, which goes away when the application ends."""
-        folder = self._new_folder(parent, label)
-        system, location = self._locate(folder)
-        system.deleteOnExit(location)
-        return folder
-
-    @contextmanager
-    def folder_kept_on_failure(self, parent: str, label: str) -> Iterator[str]:
-        """Make a folder with a new name inside ``parent``, which goes away if the block ends without an error."""
-        folder = self._new_folder(parent, label)
-        yield folder
-        system, location = self._locate(folder)
-        system.delete(location, True)
-
-    def _new_folder(self, parent: str, label: str) -> str:
         folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
         system, location = self._locate(folder)
         system.mkdirs(location)
+        system.deleteOnExit(location)
         return folder
 
     def _locate(self, path: str):
         location = self._path_type(path)
         return location.getFileSystem(self._settings), location
+
+
+class OwnFolder(Files):
+    """A new temporary folder. All that lies in it was made by this run, which may therefore remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark)
+        self._path = self.temporary_folder(parent, label)
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove_entries(self, unwanted: Container[str]) -> None:
+        """Remove those of the folder's own entries that are ``unwanted``. No other path can be named."""
+        for name in self.names(self._path):
+            if name in unwanted:
+                system, location = self._locate(f"{self._path}/{name}")
+                system.delete(location, True)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordlake.functions.columns import ColumnOrName
+from recordlake.functions.columns import ColumnOrName, all_present
 from recordlake.functions.digests import key_hash
 from recordlake.functions.numbers import total
 from recordlake.operators.frames import literal_rows, stack_columns, union_all
@@ -64,15 +64,16 @@ def reconcile_stages(source: DataFrame, stages: Mapping[str, DataFrame], id_colu
     )
 
 
-def count_rows_and_keys(df: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
+def count_rows_and_keys(df: DataFrame, keys: Sequence[str], nullable: bool = True) -> tuple[int, int]:
     """The exact numbers of rows and of distinct keys, which are equal when the key is unique.
 
     If all rows have different 128-bit fingerprints, that proves it at a fraction of the shuffle. The
-    keys themselves are counted only otherwise.
+    keys themselves are counted only otherwise. Unless ``nullable``, a key with a null in it does not count.
     """
 
     def count_distinct(grouping: Sequence[ColumnOrName]) -> tuple[int, int]:
-        return tuple(count_by(df, grouping, "_n").agg(total("_n"), F.count("*")).first())
+        counts = count_by(df, [*grouping, (F.lit(nullable) | all_present(*keys)).alias("_is_key")], "_n")
+        return tuple(counts.agg(total("_n"), F.count_if("_is_key")).first())
 
     n_rows, n_fingerprints = count_distinct([key_hash(keys, seed) for seed in (0, 1)])
     return (n_rows, n_rows) if n_rows == n_fingerprints else count_distinct(keys)

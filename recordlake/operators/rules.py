@@ -15,24 +15,26 @@ from pyspark.sql import functions as F
 from recordlake.functions.columns import any_of, names_where
 from recordlake.functions.text import matches_whole
 from recordlake.operators.frames import Split, split_by
-from recordlake.operators.joins import broadcast_if_small
+from recordlake.operators.joins import join_summary
 from recordlake.operators.sampling import sample_n
+from recordlake.workspace import Measured, pin_and_measure
 
 # A dictionary with more entries than this is joined to the rows instead of being written into the plan.
 MAX_INLINE_VALUES = 1_000
+_CASE_TYPE = "struct<column_name: string, check_name: string, failure_value: string>"
 
 
 @dataclass(frozen=True, eq=False)
 class Rule:
     """A named check of one column. ``fails`` is never null, and a null value fails only `rule_not_null`.
 
-    ``lookup`` is a one-column table of distinct values that ``fails`` needs to have joined to the rows.
+    ``lookup`` is a table of the column's allowed values that ``fails`` needs to have joined to the rows.
     """
 
     column: str
     check: str
     fails: Column
-    lookup: DataFrame | None = None
+    lookup: Measured | None = None
 
 
 def rule_not_null(column: str) -> Rule:
@@ -48,7 +50,7 @@ def rule_in(column: str, domain: Collection[str] | DataFrame) -> Rule:
     """The value must equal one of a list, or a value of a one-column table of any size."""
     if isinstance(domain, DataFrame):
         listed = f"_listed_{uuid.uuid4().hex}"
-        lookup = broadcast_if_small(domain.toDF(listed).distinct())
+        lookup = pin_and_measure(domain.toDF(column).distinct().withColumn(listed, F.lit(True)))
         return Rule(column, "membership", F.isnotnull(column) & F.isnull(listed), lookup)
     allowed = sorted(set(domain) - {None})
     return Rule(column, "membership", F.isnotnull(column) & ~F.col(column).isin(allowed))
@@ -87,15 +89,11 @@ def failure_cases(df: DataFrame, rules: Sequence[Rule], id_column: str) -> DataF
     """One row per broken rule, with the row's id, the column, the check and the offending value."""
 
     def case(rule: Rule) -> Column:
-        details = F.struct(
-            F.lit(rule.column).alias("column_name"),
-            F.lit(rule.check).alias("check_name"),
-            F.col(rule.column).cast("string").alias("failure_value"),
-        )
-        return F.when(rule.fails, details)
+        return F.when(rule.fails, F.struct(F.lit(rule.column), F.lit(rule.check), F.col(rule.column).cast("string")))
 
     failing = _with_lookups(df, rules).where(any_of(rule.fails for rule in rules))
-    return failing.select(id_column, F.inline(F.array(*map(case, rules)))).where(F.isnotnull("column_name"))
+    cases = F.array(*map(case, rules)).cast(f"array<{_CASE_TYPE}>")
+    return failing.select(id_column, F.inline(cases)).where(F.isnotnull("column_name"))
 
 
 def failure_summary(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
@@ -151,5 +149,5 @@ def _failures_by_column(rules: Sequence[Rule]) -> dict[str, Column]:
 def _with_lookups(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for rule in rules:
         if rule.lookup is not None:
-            df = df.join(rule.lookup, F.col(rule.column) == F.col(rule.lookup.columns[0]), "left")
+            df = join_summary(df, rule.lookup, [rule.column], "left")
     return df

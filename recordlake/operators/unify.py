@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.errors import SchemaError
+from recordlake.functions.columns import quoted
 from recordlake.functions.text import zero_pad
 from recordlake.operators.frames import literal_rows, union_all
 from recordlake.operators.ordering import with_load_index
@@ -48,6 +50,15 @@ def union_diagonal(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
+def with_disputed_columns_as_text(frames: Sequence[DataFrame]) -> list[DataFrame]:
+    """The frames with every column whose type they disagree on as text, which can hold the values of all."""
+    n_types = Counter(name for name, _ in {column for frame in frames for column in frame.dtypes})
+    return [
+        frame.withColumns({name: F.col(quoted(name)).cast("string") for name in frame.columns if n_types[name] > 1})
+        for frame in frames
+    ]
+
+
 def append_matching(
     sources: Mapping[int, DataFrame], master: int, tag: str
 ) -> tuple[DataFrame, dict[int, list[str]]]:

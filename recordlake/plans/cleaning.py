@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 
 from recordlake.functions.lease import remaining_lease
 from recordlake.operators.dedup import dedup_keep_best, highest_first
-from recordlake.operators.frames import Split, reshape_columns, scope_period
-from recordlake.plans.schema import CLEANED_KEY, PRICE, RECORD_ID
+from recordlake.operators.frames import Split, other_columns, reshape_columns, scope_period
+from recordlake.plans.schema import CLEANED_KEY, CLEANED_SCHEMA, NOTICE_SCHEMA, PRICE, RECORD_ID
 from recordlake.plans.settings import RunSettings
 
 SALE_KEY_DUPLICATE = "sale_key_duplicate"
@@ -27,6 +27,14 @@ def prepare_sales(valid: DataFrame, settings: RunSettings) -> DataFrame:
     return sales.withColumn("remaining_lease", lease)
 
 
+def sale_key(prepared: DataFrame) -> list[str]:
+    """Every column that describes the sale, added ones included: all but the price and what traces the row.
+
+    The remaining lease follows from the lease year by now, and so need not be compared.
+    """
+    return [*CLEANED_KEY, *other_columns(prepared, CLEANED_SCHEMA.names + NOTICE_SCHEMA.names)]
+
+
 def dedup_by_sale_key(prepared: DataFrame, row_id: str = RECORD_ID) -> Split:
     """Keep the best report of each sale, also where the reports come from different sources."""
-    return dedup_keep_best(prepared, CLEANED_KEY, price_rank(row_id), SALE_KEY_DUPLICATE)
+    return dedup_keep_best(prepared, sale_key(prepared), price_rank(row_id), SALE_KEY_DUPLICATE)

@@ -14,9 +14,9 @@ from recordlake.functions.months import Period
 from recordlake.operators.frames import union_all
 from recordlake.plans.lake import Lake, Receipt
 from recordlake.plans.loading import load_csv_folder
-from recordlake.plans.schema import PRICE, RECORD_ID, SOURCE
+from recordlake.plans.schema import IDENTIFIER, PRICE, RECORD_ID, SOURCE
 from recordlake.plans.settings import RunSettings
-from recordlake.plans.stages import STAGE_ZONES, Stage, later_stages
+from recordlake.plans.stages import STAGE_ZONES, Stage, later_stages, was_hashed_with
 
 
 def run_stages(
@@ -31,8 +31,8 @@ def run_stages(
 
     ``load`` fills the raw zone, as those of `recordlake.plans.loading` do; None uses the stored one.
     A ``run_id`` stands for one set of inputs. Given the same id and settings again, the stages that have
-    finished are skipped and the run goes on from the first that has not. Any other id, or none, is a
-    full refresh that replaces every zone.
+    finished are skipped and the run goes on from the first that has not; another salt only hashes anew.
+    Any other id, or none, is a full refresh that replaces every zone.
     """
     if stop_after not in (None, *STAGE_ZONES):
         raise ValueError(f"stop_after must be one of {list(STAGE_ZONES)}, not {stop_after!r}")
@@ -41,8 +41,8 @@ def run_stages(
     for stage, step in {"load": load, **later_stages(dictionary, settings)}.items():
         if step is not None:
             earlier = _receipt_of_this_run(lake, stage) if resuming else None
-            resuming = earlier is not None
-            receipts.append(earlier or step(lake))
+            resuming = earlier is not None and (stage != "hash" or was_hashed_with(lake, settings.salt))
+            receipts.append(earlier if resuming else step(lake))
         if stage == stop_after:
             break
     return receipts
@@ -71,6 +71,17 @@ def lake_inventory(lake: Lake) -> DataFrame:
     )
 
 
+def final_places(lake: Lake, period: Period) -> DataFrame:
+    """Every raw row from the last ``zone`` that holds it, with the columns that all zones share, and any digest."""
+    ends = {name: lake.read(name) for name in ("failed_validation", "failed_sale_key", "failed_identifier", "hashed")}
+    ends["validated"] = lake.read("validated").where(~period.contains("month").eqNullSafe(True))
+    shared = [column[0] for column in ends["hashed"].dtypes if column in ends["validated"].dtypes]
+    digests = {name: F.col(IDENTIFIER) if name == "hashed" else F.lit(None) for name in ends}
+    return union_all(
+        rows.select(*shared, F.lit(name).alias("zone"), digests[name].alias(IDENTIFIER)) for name, rows in ends.items()
+    )
+
+
 def partition_totals(hashed: DataFrame) -> DataFrame:
     """The rows and the sum of prices in each partition of the hashed zone."""
     return hashed.groupBy(SOURCE, "month").agg(F.count("*").alias("rows"), F.sum(PRICE).alias("price_sum"))
@@ -86,6 +97,24 @@ def compare_refresh(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.select(SOURCE, "month", "rows_before", "rows_after", "price_sum_before", "price_sum_after")
 
 
+def record_outcomes(lake: Lake) -> DataFrame:
+    """For each record that broke a rule or was published: its ``checks`` as ``column:check``, or its ``digest``."""
+    checks = F.array_join(F.sort_array(F.collect_list(F.concat_ws(":", "column_name", "check_name"))), ",")
+    failed = lake.read("failure_cases").groupBy(RECORD_ID).agg(checks.alias("checks"))
+    published = lake.read("hashed").select(RECORD_ID, F.col(IDENTIFIER).alias("digest"))
+    return failed.unionByName(published, allowMissingColumns=True)
+
+
+def compare_outcomes(raw: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every raw record with its `record_outcomes` of two runs side by side."""
+    records = raw.select(RECORD_ID, SOURCE)
+    for side, outcomes in (("before", before), ("after", after)):
+        records = records.join(outcomes.toDF(RECORD_ID, f"checks_{side}", f"digest_{side}"), RECORD_ID, "left")
+    checks = ["checks_before", "checks_after"]
+    return records.fillna("", checks).select(RECORD_ID, SOURCE, *checks, "digest_before", "digest_after")
+
+
 def _receipt_of_this_run(lake: Lake, stage: str) -> Receipt | None:
     receipts = [lake.receipt(name) for name in STAGE_ZONES[stage]]
-    return receipts[0] if all(receipt is not None and receipt.run == lake.run for receipt in receipts) else None
+    finished = all(receipt is not None and receipt.run == lake.run for receipt in receipts)
+    return receipts[0] if finished and lake.is_current(receipts[0]) else None

@@ -8,15 +8,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from recordlake.operators.dedup import best_rows
-from recordlake.operators.frames import Split, drop_incomplete, scope_period
+from recordlake.operators.frames import Split, drop_incomplete, other_columns, scope_period
 from recordlake.operators.hashing import pseudonymize
+from recordlake.operators.rule_sets import build_rules
 from recordlake.operators.rules import split_valid
 from recordlake.operators.sampling import sample_per_stratum
-from recordlake.plans.cleaning import dedup_by_sale_key, prepare_sales, price_rank
+from recordlake.plans.cleaning import dedup_by_sale_key, prepare_sales, price_rank, sale_key
 from recordlake.plans.identifiers import best_per_identifier, dedup_by_identifier, with_resale_identifier
-from recordlake.plans.schema import CLEANED_KEY, GROUP_MEAN, IDENTIFIER, RECORD_ID, SOURCE
+from recordlake.plans.schema import GROUP_MEAN, IDENTIFIER, RAW_SCHEMA, RECORD_ID, SOURCE
 from recordlake.plans.settings import RunSettings
-from recordlake.plans.validation import OPTIONAL_COLUMNS, sale_rules
+from recordlake.plans.validation import OPTIONAL_COLUMNS
 from recordlake.workspace import pin, pin_columnar
 
 
@@ -36,7 +37,7 @@ class ResaleFlow:
 
     @cached_property
     def validation(self) -> Split:
-        return split_valid(self.raw, sale_rules(self.dictionary))
+        return split_valid(self.raw, build_rules(self.settings.rule_set, self.dictionary))
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -46,7 +47,7 @@ class ResaleFlow:
     @cached_property
     def cleaned(self) -> DataFrame:
         """One row per sale."""
-        return self._as_stage(best_rows(self.prepared, CLEANED_KEY, price_rank(self.row_id)))
+        return self._as_stage(best_rows(self.prepared, sale_key(self.prepared), price_rank(self.row_id)))
 
     @cached_property
     def identified(self) -> DataFrame:
@@ -84,8 +85,10 @@ def dry_run(valid: DataFrame, settings: RunSettings, rows_per_source: int, seed:
 
     Every drawn row is returned. One that loses on its sale key has no identifier and is not ``kept``.
     """
-    candidates = drop_incomplete(scope_period(valid, "month", settings.period), OPTIONAL_COLUMNS)
+    optional = [*OPTIONAL_COLUMNS, *other_columns(valid, RAW_SCHEMA.names)]
+    candidates = drop_incomplete(scope_period(valid, "month", settings.period), optional)
     sample = pin(sample_per_stratum(candidates, [SOURCE], rows_per_source, seed, [RECORD_ID]))
-    cleaning = dedup_by_sale_key(prepare_sales(sample, settings))
+    cleaning = dedup_by_sale_key(prepare_sales(sample.select(*valid.columns), settings))
     identification = dedup_by_identifier(with_resale_identifier(cleaning.kept))
-    return Split(identification.rows.unionByName(cleaning.rejected, allowMissingColumns=True)).flagged()
+    judged = Split(identification.rows.unionByName(cleaning.rejected, allowMissingColumns=True)).flagged()
+    return judged.join(sample.select(RECORD_ID, *other_columns(sample, valid.columns)), RECORD_ID)

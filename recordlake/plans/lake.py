@@ -1,26 +1,35 @@
-"""The lake: where each zone lies, and which of them have been written to the end."""
+"""The lake: where each zone lies, and which of them are finished and up to date."""
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField
 
-from recordlake.errors import UnfinishedZoneError
+from recordlake.errors import StaleZoneError, UnfinishedZoneError
 from recordlake.filesystem import Files
-from recordlake.plans.schema import CLEANED_SCHEMA, IDENTIFIED_SCHEMA, MALFORMED_LINE_SCHEMA, RAW_SCHEMA, SOURCE
+from recordlake.plans.schema import (
+    CLEANED_SCHEMA,
+    FAILURE_CASE_SCHEMA,
+    IDENTIFIED_SCHEMA,
+    MALFORMED_LINE_SCHEMA,
+    RAW_SCHEMA,
+    SOURCE,
+)
 from recordlake.sources.zones import Zone, read_zone
 
 log = logging.getLogger(__name__)
 
 _BY_SOURCE = (SOURCE,)
 _BY_MONTH = (SOURCE, "month")
-ZONES = {
-    "malformed_lines": Zone("quarantine/malformed_lines", MALFORMED_LINE_SCHEMA, _BY_SOURCE, rebalance=True),
+# The eight datasets of sales. Each also carries the columns that the publisher has added.
+SALE_ZONES = {
     "raw": Zone("raw", RAW_SCHEMA, _BY_SOURCE),
     "validated": Zone("validated", RAW_SCHEMA, _BY_SOURCE),
     "failed_validation": Zone("failed/validation", RAW_SCHEMA, _BY_SOURCE, rebalance=True).for_rejects(),
@@ -30,16 +39,28 @@ ZONES = {
     "failed_identifier": Zone("failed/identifier", IDENTIFIED_SCHEMA, _BY_SOURCE).for_rejects(),
     "hashed": Zone("hashed", IDENTIFIED_SCHEMA, _BY_MONTH, rebalance=True),
 }
+ZONES = {
+    **SALE_ZONES,
+    "malformed_lines": Zone("quarantine/malformed_lines", MALFORMED_LINE_SCHEMA, _BY_SOURCE, rebalance=True),
+    "failure_cases": Zone("reports/failure_cases", FAILURE_CASE_SCHEMA),
+}
 _RECEIPT = "_RECEIPT.json"
 
 
 @dataclass(frozen=True)
 class Receipt:
-    """What a stage leaves in each of its zones once all are written and checked."""
+    """What a stage leaves in each of its zones once all are written and checked.
+
+    ``inputs`` has the ``id`` of the receipt of each zone that the stage read, and ``added_fields`` the columns
+    that its sales have beyond the declared ones.
+    """
 
     stage: str
     run: str | None
     counts: dict[str, int | float | None] = field(default_factory=dict)
+    id: str | None = None
+    inputs: dict[str, str | None] = field(default_factory=dict)
+    added_fields: list[dict] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -54,42 +75,58 @@ class Lake:
     mounted: Mapping[str, str] = field(default_factory=dict)
     run: str | None = None
 
-    def zone(self, name: str) -> Zone:
-        """A zone to write to."""
+    def zone(self, name: str, added: Sequence[StructField] = ()) -> Zone:
+        """A zone to write to, with the ``added`` columns if it holds sales."""
         if name in self.mounted:
             raise ValueError(f"the {name} zone is mounted from {self.mounted[name]} and cannot be written")
-        return replace(ZONES[name], path=f"{self.root}/{ZONES[name].path}")
+        zone = replace(ZONES[name], path=f"{self.root}/{ZONES[name].path}")
+        return zone.with_fields(*added) if name in SALE_ZONES else zone
 
     def finished_zone(self, name: str) -> Zone:
-        """A zone to read from, but only if its stage has finished. A half-written zone is never read."""
+        """A zone to read from, unless it is half-written or some zone before it has been rewritten since."""
         if name in self.mounted:
             return replace(ZONES[name], path=self.mounted[name])
-        if self.receipt(name) is None:
+        receipt = self.receipt(name)
+        if receipt is None:
             raise UnfinishedZoneError(f"no stage has finished writing {self.zone(name).path}")
-        return self.zone(name)
+        if not self.is_current(receipt):
+            raise StaleZoneError(f"{self.zone(name).path} was made from rows that have been replaced since")
+        return self.zone(name, [StructField.fromJson(described) for described in receipt.added_fields])
 
     def read(self, name: str) -> DataFrame:
         return read_zone(self.spark, self.finished_zone(name))
 
     def receipt(self, name: str) -> Receipt | None:
-        files, path = Files(self.spark), self._receipt_path(name)
-        try:
-            return Receipt(**json.loads(files.read_text(path))) if files.exists(path) else None
-        except json.JSONDecodeError:
-            return None
+        stored = None if name in self.mounted else Files(self.spark).read_json(self._receipt_path(name))
+        return stored and Receipt(**stored)
+
+    def is_current(self, receipt: Receipt) -> bool:
+        """Whether the zones that a stage read, and those that they were made from, are still the same."""
+        upstream = ((self.receipt(name), read_id) for name, read_id in receipt.inputs.items())
+        return all(found and found.id == read_id and self.is_current(found) for found, read_id in upstream)
 
     @contextmanager
-    def writing(self, stage: str, *names: str) -> Iterator[Receipt]:
+    def writing(
+        self, stage: str, *names: str, reads: str | None = None, added: Sequence[StructField] = ()
+    ) -> Iterator[Receipt]:
         """Treat zones as unfinished until the block ends without an error. The block fills in the counts."""
         files = Files(self.spark)
+        source = reads and self.receipt(reads)
+        inputs = {reads: source.id} if source else {}
+        receipt = Receipt(stage, self.run, {}, uuid.uuid4().hex, inputs, [column.jsonValue() for column in added])
         paths = [self._receipt_path(name) for name in names]
         for path in filter(files.exists, paths):
             files.write_text(path, "")
-        receipt = Receipt(stage, self.run)
         yield receipt
         for path in paths:
             files.write_text(path, json.dumps(asdict(receipt)))
         log.info("%s: %s", stage, receipt.counts)
 
+    def mark_changed(self, name: str) -> None:
+        """Make the zones after a finished zone stale, ahead of a change to some of its partitions."""
+        self.finished_zone(name)
+        renewed = replace(self.receipt(name), id=uuid.uuid4().hex)
+        Files(self.spark).write_text(self._receipt_path(name), json.dumps(asdict(renewed)))
+
     def _receipt_path(self, name: str) -> str:
         return f"{self.zone(name).path}/{_RECEIPT}"

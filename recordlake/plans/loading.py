@@ -2,26 +2,41 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
+import re
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.operators.domains import respell_case
+from recordlake.operators.frames import REJECT_REASON
 from recordlake.operators.schemas import require_schema
 from recordlake.operators.summaries import count_by
 from recordlake.operators.unify import tag_source, union_diagonal, with_record_id
 from recordlake.plans.lake import Lake, Receipt
-from recordlake.plans.schema import CSV_TYPE_OVERRIDES, ROW_POSITION, SALE_SCHEMA, SALE_TYPES, SOURCE
+from recordlake.plans.schema import (
+    CSV_TYPE_OVERRIDES,
+    GROUP_MEAN,
+    IDENTIFIED_SCHEMA,
+    NOTICE_SCHEMA,
+    ROW_POSITION,
+    SALE_SCHEMA,
+    SALE_TYPES,
+    SOURCE,
+)
 from recordlake.plans.validation import OPTIONAL_COLUMNS
 from recordlake.sources.csv_files import LINE_ORDER, load_csv
+from recordlake.sources.csv_lines import ADDED_FIELDS
 from recordlake.sources.landing import read_landing
 from recordlake.sources.zones import overwrite_partitions, read_zone, write_zone
 
-log = logging.getLogger(__name__)
-
-_NAMES_IN_A_WARNING = 20
+# Names that the stages give a meaning of their own, which a column from a file must not take.
+_RESERVED_NAMES = {
+    *IDENTIFIED_SCHEMA.names,
+    *NOTICE_SCHEMA.names,
+    *(GROUP_MEAN, REJECT_REASON, "failed_columns", "passed", "kept", "draw_no", "n_candidates"),
+    *("block_digits", "price_total", "n_priced"),
+}
 
 
 def unify_sources(sources: Mapping[int, DataFrame]) -> DataFrame:
@@ -34,7 +49,7 @@ def unify_sources(sources: Mapping[int, DataFrame]) -> DataFrame:
 def load_rows(lake: Lake, raw: DataFrame) -> Receipt:
     """Replace the raw zone with rows that have their record ids already. Extra columns are kept."""
     require_schema(raw, lake.zone("raw").schema)
-    with lake.writing("load", "raw") as receipt:
+    with lake.writing("load", "raw", added=lake.zone("raw").undeclared(raw)) as receipt:
         _write_raw(lake, raw, receipt)
     return receipt
 
@@ -45,12 +60,15 @@ def load_sources(lake: Lake, sources: Mapping[int, DataFrame]) -> Receipt:
 
 
 def load_csv_folder(lake: Lake, folder: str) -> Receipt:
-    """Replace the raw zone with the CSV files of a landing folder, and quarantine their malformed lines."""
-    load = load_csv(read_landing(lake.spark, folder, SOURCE), SOURCE, SALE_SCHEMA)
-    if skipped := load.undeclared_columns().take(_NAMES_IN_A_WARNING):
-        log.warning("the raw zone has no place for columns such as %s", sorted(row.column_name for row in skipped))
-    with lake.writing("load", "malformed_lines", "raw") as receipt:
-        _write_raw(lake, with_record_id(load.rows, SOURCE, LINE_ORDER).drop(*LINE_ORDER), receipt)
+    """Replace the raw zone with the CSV files of a landing folder, and quarantine their malformed lines.
+
+    Every field that some header has beyond the sale columns becomes a text column, null for the other files.
+    """
+    load = load_csv(read_landing(lake.spark, folder), SOURCE, SALE_SCHEMA)
+    added = (F.col(ADDED_FIELDS)[heading].alias(name) for heading, name in _column_names(load.added_names).items())
+    raw = with_record_id(load.rows, SOURCE, LINE_ORDER).select(*lake.zone("raw").schema.names, *added)
+    with lake.writing("load", "malformed_lines", "raw", added=lake.zone("raw").undeclared(raw)) as receipt:
+        _write_raw(lake, raw, receipt)
         quarantine = lake.zone("malformed_lines")
         write_zone(load.malformed(), quarantine)
         receipt.counts["rejected"] = read_zone(lake.spark, quarantine).count()
@@ -65,10 +83,23 @@ def backfill_source(lake: Lake, legacy: DataFrame, version: int, dictionary: Dat
     """
     retyped = legacy.withColumns({name: F.col(name).cast(kind) for name, kind in CSV_TYPE_OVERRIDES.items()})
     rows = respell_case(unify_sources({version: retyped}), "flat_model", dictionary)
-    require_schema(rows, lake.finished_zone("raw").schema, strict=True)
+    require_schema(rows, lake.zone("raw").schema, strict=True)
+    lake.mark_changed("raw")
     overwrite_partitions(rows, lake.zone("raw"))
 
 
+def _column_names(headings: Iterable[str]) -> dict[str, str]:
+    """Name added fields' columns in letters, digits and underscores, with ``added_`` before a name that is taken."""
+    names, taken = {}, set(_RESERVED_NAMES)
+    for heading in headings:
+        name = re.sub(r"\W+", "_", heading)
+        while name.lower() in taken or not name[0].isalpha():
+            name = f"added_{name}"
+        names[heading] = name
+        taken.add(name.lower())
+    return names
+
+
 def _write_raw(lake: Lake, raw: DataFrame, receipt: Receipt) -> None:
     zone = lake.zone("raw").with_fields(*raw.schema)
     write_zone(raw, zone)

@@ -67,6 +67,7 @@ IDENTIFIED_SCHEMA = schema_of(_TRACE_TYPES, CLEANED_SALE_TYPES, {IDENTIFIER: Str
 NOTICE_SCHEMA = schema_of(
     {NOTICE_ID: LongType(), "published_at": TimestampType(), "registered_at": TimestampType()}, SALE_TYPES
 )
+FAILURE_CASE_SCHEMA = schema_of(dict.fromkeys((RECORD_ID, "column_name", "check_name", "failure_value"), StringType()))
 MALFORMED_LINE_SCHEMA = schema_of(
     {
         "file_name": StringType(),

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 from datetime import date
 
 from recordlake.functions.lease import LEASE_MODES
 from recordlake.functions.months import Period
+from recordlake.operators.rule_sets import RuleSpec
+from recordlake.plans.validation import STANDARD_RULES
 
 PUBLISHED_PERIOD = Period("2012-01", "2016-12")
 
@@ -16,13 +19,14 @@ class RunSettings:
     """No job reads the clock, so a rerun with the same settings gives the same rows.
 
     ``run_date`` is the day as of which leases are stated, in the given ``lease_mode``. A ``salt`` goes
-    into the digests and is never stored.
+    into the digests and is never stored. Validation applies the ``rule_set``.
     """
 
     run_date: date
     period: Period = PUBLISHED_PERIOD
     lease_mode: str = "year_end"
     salt: str | None = field(default=None, repr=False)
+    rule_set: tuple[RuleSpec, ...] = STANDARD_RULES
 
     def __post_init__(self) -> None:
         if self.lease_mode not in LEASE_MODES:
@@ -30,4 +34,5 @@ class RunSettings:
 
     def __str__(self) -> str:
         leases = f"{self.lease_mode} leases as of {self.run_date}"
-        return f"{self.period.first} to {self.period.last}, {leases}, {'salted' if self.salt else 'unsalted'}"
+        rules = f"rule set {hashlib.sha256(repr(self.rule_set).encode()).hexdigest()[:16]}"
+        return f"{self.period.first} to {self.period.last}, {leases}, {rules}"

@@ -1,6 +1,7 @@
 """The stages after loading. Each reads one stored zone, replaces the next, and can be run alone.
 
-Counts and checks are taken from what was stored, and a stage whose check fails leaves no receipt.
+Counts and checks are taken from what was stored, and a stage whose check fails leaves no receipt. Columns
+beyond the declared ones pass through every stage. Once a stage has run, the zones after it are stale.
 """
 
 from __future__ import annotations
@@ -11,27 +12,29 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlake.errors import AuditError
+from recordlake.errors import AuditError, SchemaError
+from recordlake.functions.columns import all_of
 from recordlake.functions.digests import sha256_hex
 from recordlake.functions.numbers import total
-from recordlake.operators.audits import count_rows_and_keys, hash_collision_audit
+from recordlake.operators.audits import count_rows_and_keys
 from recordlake.operators.domains import learn_domains
 from recordlake.operators.frames import REJECT_REASON, Split
 from recordlake.operators.hashing import pseudonymize
-from recordlake.operators.rules import split_valid
+from recordlake.operators.rule_sets import RuleSpec, build_rules, dictionary_columns
+from recordlake.operators.rules import failure_cases, split_valid
 from recordlake.operators.schemas import require_schema
-from recordlake.plans.cleaning import dedup_by_sale_key, prepare_sales
+from recordlake.plans.cleaning import dedup_by_sale_key, prepare_sales, sale_key
 from recordlake.plans.identifiers import dedup_by_identifier, with_resale_identifier
 from recordlake.plans.lake import Lake, Receipt
-from recordlake.plans.schema import CATEGORY_COLUMNS, CLEANED_KEY, IDENTIFIER
+from recordlake.plans.schema import GROUP_MEAN, IDENTIFIER, RECORD_ID, SOURCE
 from recordlake.plans.settings import RunSettings
-from recordlake.plans.validation import CHECKED_SCHEMA, sale_rules
+from recordlake.plans.validation import CHECKED_SCHEMA, STANDARD_RULES
 from recordlake.sources.zones import read_as_stored, read_zone, write_split, write_zone
 from recordlake.workspace import pin
 
 Stage = Callable[[Lake], Receipt]
 
-# The zones that each stage writes: for its kept rows, then for its rejected ones.
+# The zones of sales that each stage writes: for its kept rows, then for its rejected ones.
 STAGE_ZONES = {
     "load": ("raw",),
     "validate": ("validated", "failed_validation"),
@@ -44,27 +47,32 @@ STAGE_ZONES = {
 def later_stages(dictionary: DataFrame | None, settings: RunSettings) -> dict[str, Stage]:
     """The stages of this module in their order, each ready to be called with a lake."""
     return {
-        "validate": partial(validate, dictionary=dictionary),
+        "validate": partial(validate, dictionary=dictionary, rule_set=settings.rule_set),
         "clean": partial(clean, settings=settings),
         "identify": identify,
         "hash": partial(hash_identifiers, salt=settings.salt),
     }
 
 
-def validate(lake: Lake, dictionary: DataFrame | None) -> Receipt:
-    """Store the raw rows that pass every rule apart from those that do not. Extra columns are carried along.
+def validate(lake: Lake, dictionary: DataFrame | None, rule_set: Sequence[RuleSpec] = STANDARD_RULES) -> Receipt:
+    """Store the raw rows that pass every rule apart from those that do not, and each broken rule as a failure case.
 
     Without a dictionary, every category value that the raw zone has is taken to be allowed.
     """
     raw = read_as_stored(lake.spark, lake.finished_zone("raw"))
     require_schema(raw, CHECKED_SCHEMA)
-    if dictionary is None:
-        dictionary = pin(learn_domains(raw, CATEGORY_COLUMNS))
-    names = STAGE_ZONES["validate"]
-    zone, failed_zone = (lake.zone(name).with_fields(*raw.schema) for name in names)
-    with lake.writing("validate", *names) as receipt:
-        write_split(split_valid(raw, sale_rules(dictionary)), zone, failed_zone, reuse=False)
-        failures = read_zone(lake.spark, failed_zone).agg(
+    if absent := {spec.column_name for spec in rule_set} - set(raw.columns):
+        raise SchemaError(f"the rules name columns that the raw zone lacks: {', '.join(sorted(absent))}")
+    if dictionary is None and dictionary_columns(rule_set):
+        dictionary = pin(learn_domains(raw, dictionary_columns(rule_set)))
+    rules = build_rules(rule_set, dictionary)
+    names, added = (*STAGE_ZONES["validate"], "failure_cases"), lake.zone("validated").undeclared(raw)
+    zone, failed_zone, cases_zone = (lake.zone(name, added) for name in names)
+    with lake.writing("validate", *names, reads="raw", added=added) as receipt:
+        write_split(split_valid(raw, rules), zone, failed_zone, reuse=False)
+        failed = read_zone(lake.spark, failed_zone)
+        write_zone(failure_cases(failed, rules, RECORD_ID), cases_zone)
+        failures = failed.agg(
             F.count("*").alias("rejected"), total(F.size(F.split(REJECT_REASON, ","))).alias("field_failures")
         )
         receipt.counts.update(kept=read_zone(lake.spark, zone).count(), **failures.first().asDict())
@@ -73,33 +81,46 @@ def validate(lake: Lake, dictionary: DataFrame | None) -> Receipt:
 
 def clean(lake: Lake, settings: RunSettings) -> Receipt:
     """Store one row for each sale of the period. Rows outside the period are dropped, not quarantined."""
-    split = dedup_by_sale_key(prepare_sales(lake.read("validated"), settings))
-    return _store_unique(lake, "clean", split, CLEANED_KEY)
+    prepared = prepare_sales(lake.read("validated"), settings)
+    return _store_unique(lake, "clean", "validated", dedup_by_sale_key(prepared), sale_key(prepared))
 
 
-def identify(lake: Lake) -> Receipt:
-    """Give each cleaned sale its identifier, and store one sale for each identifier."""
-    split = dedup_by_identifier(with_resale_identifier(lake.read("cleaned")))
-    return _store_unique(lake, "identify", split, [IDENTIFIER])
+def identify(lake: Lake, keep_mean: bool = False) -> Receipt:
+    """Store one cleaned sale for each identifier; with ``keep_mean``, beside the group mean that went into it."""
+    identified = with_resale_identifier(lake.read("cleaned"))
+    split = dedup_by_identifier(identified if keep_mean else identified.drop(GROUP_MEAN))
+    return _store_unique(lake, "identify", "cleaned", split, [IDENTIFIER])
 
 
 def hash_identifiers(lake: Lake, salt: str | None = None) -> Receipt:
     """Store the transformed rows with a digest in place of each identifier, if no two digests are alike."""
     transformed = lake.read("transformed")
-    digested = transformed.withColumn("digest", sha256_hex(IDENTIFIER, salt))
-    audit = hash_collision_audit(digested, IDENTIFIER, "digest").first()
-    if not audit.is_sound:
-        raise AuditError(f"hashing needs one identifier and one digest per row, but found {audit.asDict()}")
-    with lake.writing("hash", "hashed") as receipt:
-        write_zone(pseudonymize(transformed, IDENTIFIER, salt), lake.zone("hashed"))
-        receipt.counts.update(kept=audit.n_rows, rejected=0)
+    added = lake.zone("hashed").undeclared(transformed)
+    zone = lake.zone("hashed", added)
+    with lake.writing("hash", "hashed", reads="transformed", added=added) as receipt:
+        write_zone(pseudonymize(transformed, IDENTIFIER, salt), zone)
+        kept, n_digests = count_rows_and_keys(read_zone(lake.spark, zone), [IDENTIFIER], nullable=False)
+        if kept != n_digests:
+            raise AuditError(f"{zone.path} has {kept} rows for {n_digests} digests")
+        receipt.counts.update(kept=kept, rejected=0)
     return receipt
 
 
-def _store_unique(lake: Lake, stage: str, split: Split, key: Sequence[str]) -> Receipt:
+def was_hashed_with(lake: Lake, salt: str | None) -> bool:
+    """Whether the hashed zone has this salt's digests. Recomputing one tells, so nothing about a salt is stored."""
+    witness = lake.read("transformed").first()
+    if witness is None:
+        return True
+    same_row = all_of(F.col(column).eqNullSafe(witness[column]) for column in (SOURCE, "month", RECORD_ID))
+    same_digest = F.col(IDENTIFIER) == sha256_hex(F.lit(witness[IDENTIFIER]), salt)
+    return not lake.read("hashed").where(same_row & same_digest).isEmpty()
+
+
+def _store_unique(lake: Lake, stage: str, reads: str, split: Split, key: Sequence[str]) -> Receipt:
     names = STAGE_ZONES[stage]
-    zone, failed_zone = map(lake.zone, names)
-    with lake.writing(stage, *names) as receipt:
+    added = lake.zone(names[0]).undeclared(split.kept)
+    zone, failed_zone = (lake.zone(name, added) for name in names)
+    with lake.writing(stage, *names, reads=reads, added=added) as receipt:
         write_split(split, zone, failed_zone)
         kept, n_keys = count_rows_and_keys(read_zone(lake.spark, zone), key)
         if kept != n_keys:

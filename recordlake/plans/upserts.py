@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
+from recordlake.filesystem import Files, OwnFolder
 from recordlake.functions.months import Period, is_month
 from recordlake.operators.dedup import best_rows
 from recordlake.operators.frames import scope_period
 from recordlake.operators.groups import group_by_wide_key
 from recordlake.plans.cleaning import price_rank
 from recordlake.plans.schema import NOTICE_ID, PRICE, RECORD_ID, SALE_KEY, SALE_KEY_TYPES, SALE_TYPES, schema_of
-from recordlake.sources.updates import merge_into_partitions, sync_partitions
-from recordlake.sources.zones import Zone, read_zone, write_zone
+from recordlake.sources.live_table import LiveTable
+from recordlake.sources.updates import sync_partitions
+from recordlake.sources.zones import Zone, write_zone
 
 
 class MonthlyCopy:
-    """A download stored by ``month_key``: its month if that is good, else ``invalid``."""
+    """A download stored by ``month_key``: its month if that is good, else ``invalid``.
 
-    def __init__(self, path: str) -> None:
+    In a folder of its own, a month that a reissue withdraws is removed. At a given path it is left empty.
+    """
+
+    def __init__(self, place: OwnFolder | str) -> None:
+        self.own_folder, path = (None, place) if isinstance(place, str) else (place, place.path)
         self.zone = Zone(path, schema_of(SALE_TYPES, {"month_key": StringType()}), ("month_key",), rebalance=True)
 
     def create(self, download: DataFrame) -> None:
@@ -27,7 +33,7 @@ class MonthlyCopy:
 
     def update(self, reissue: DataFrame) -> DataFrame:
         """Rewrite only the months in which the reissue differs, and say what happened to each month."""
-        return sync_partitions(self.zone, self._keyed(reissue))
+        return sync_partitions(self.zone, self._keyed(reissue), self.own_folder)
 
     @staticmethod
     def _keyed(download: DataFrame) -> DataFrame:
@@ -39,29 +45,34 @@ class BestPriceTable:
 
     def __init__(self, path: str, period: Period) -> None:
         schema = schema_of(SALE_KEY_TYPES, {PRICE: DoubleType(), RECORD_ID: StringType(), NOTICE_ID: LongType()})
-        self.zone = Zone(path, schema, ("month",), rebalance=True)
+        self.table = LiveTable(path, schema, SALE_KEY, partition="month")
         self.period = period
 
     def create(self, raw: DataFrame) -> None:
+        """Start the table, in a folder that is new or empty."""
+        if Files(raw.sparkSession).names(self.table.path):
+            raise FileExistsError(self.table.path)
         rows = self._in_period(raw.withColumn(NOTICE_ID, F.lit(None).cast("bigint")))
-        write_zone(best_rows(rows, SALE_KEY, price_rank(RECORD_ID)), self.zone)
+        self.table.apply(best_rows(rows, SALE_KEY, price_rank(RECORD_ID)))
 
     def merge(self, notices: DataFrame) -> None:
-        """Apply a batch to the months it touches. Neither the order of batches nor repeating one matters."""
+        """Read a batch's months once, and write only the sales that it changes. Order and repeats do not matter."""
         batch = self._in_period(notices.withColumn(RECORD_ID, F.lit(None).cast("string")))
-        merge_into_partitions(self.zone, batch, SALE_KEY, self._best_per_sale)
+        held = self.table.look_up(batch, SALE_KEY).withColumn("is_held", F.lit(True))
+        self.table.apply(self._improvements(held.unionByName(batch, allowMissingColumns=True)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table, with a ``status`` that says whether a notice left, beat or added each sale."""
         status = F.when(F.isnull(NOTICE_ID), "unchanged").when(F.isnull(RECORD_ID), "inserted").otherwise("updated")
-        return read_zone(spark, self.zone).withColumn("status", status)
+        return self.table.read(spark).withColumn("status", status)
 
     def _in_period(self, rows: DataFrame) -> DataFrame:
-        return scope_period(rows, "month", self.period).select(*self.zone.schema.names)
+        return scope_period(rows, "month", self.period).select(*self.table.schema.names)
 
     @staticmethod
-    def _best_per_sale(rivals: DataFrame) -> DataFrame:
-        # The registry's row has a null notice id, which sorts first and so wins a tie.
-        winner = F.min_by(F.struct(PRICE, NOTICE_ID), price_rank(NOTICE_ID))
+    def _improvements(rivals: DataFrame) -> DataFrame:
+        # The registry's row has a null notice id, which sorts first and so wins a tie. A held notice beats its copy.
+        rank = F.struct(price_rank(NOTICE_ID), F.isnull("is_held"))
+        winner = F.min_by(F.struct(PRICE, NOTICE_ID, "is_held"), rank)
         merged = group_by_wide_key(rivals, SALE_KEY).agg(winner.alias("winner"), F.max(RECORD_ID).alias(RECORD_ID))
-        return merged.select(*SALE_KEY, "winner.*", RECORD_ID)
+        return merged.select(*SALE_KEY, "winner.*", RECORD_ID).where(F.isnull("is_held"))

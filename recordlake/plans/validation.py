@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.functions.months import MONTH_PATTERN
 from recordlake.operators.domains import learn_domains
 from recordlake.operators.frames import REJECT_REASON, literal_rows
-from recordlake.operators.rules import (
-    Rule,
-    dictionary_rules,
-    draw_fault_targets,
-    inject_faults,
-    rule_matches,
-    rule_not_null,
-    split_valid,
-)
+from recordlake.operators.rule_sets import RuleSpec, build_rules
+from recordlake.operators.rules import Rule, draw_fault_targets, inject_faults, split_valid
 from recordlake.plans.schema import CATEGORY_COLUMNS, RECORD_ID, SALE_TYPES, schema_of
 from recordlake.sources.zones import Zone, read_zone, write_zone
 from recordlake.workspace import pin
@@ -30,6 +21,20 @@ CHECKED_SCHEMA = schema_of({name: SALE_TYPES[name] for name in CHECKED_COLUMNS})
 # Only one source reports the remaining lease, so a row is complete without it.
 OPTIONAL_COLUMNS = ("remaining_lease",)
 
+# Two formats, three closed sets of values, and no nulls in those five columns. Nothing is trimmed or
+# normalised first: a padded or differently cased value fails.
+STANDARD_RULES = (
+    *(RuleSpec(column, "not_null") for column in CHECKED_COLUMNS),
+    *(RuleSpec(column, "pattern", pattern) for column, pattern in FORMATS.items()),
+    *(RuleSpec(column, "membership") for column in CATEGORY_COLUMNS),
+)
+# The same, and no nulls in any other column that every source reports.
+COMPLETE_RULES = (
+    *STANDARD_RULES,
+    *(RuleSpec(column, "not_null") for column in SALE_TYPES if column not in (*CHECKED_COLUMNS, *OPTIONAL_COLUMNS)),
+)
+RULE_SETS = {"standard": STANDARD_RULES, "complete": COMPLETE_RULES}
+
 # The bad value that the drill plants in each checked column.
 DRILL_FAULTS = {
     "month": "2025 January",
@@ -48,16 +53,8 @@ _DRILL_TYPES = {
 }
 
 
-def sale_rules(dictionary: DataFrame, required: Sequence[str] = CHECKED_COLUMNS) -> list[Rule]:
-    """Two formats, three closed sets of values, and no nulls in the ``required`` columns.
-
-    Nothing is trimmed or normalised first: a padded or differently cased value fails.
-    """
-    return [
-        *map(rule_not_null, required),
-        *(rule_matches(column, pattern) for column, pattern in FORMATS.items()),
-        *dictionary_rules(dictionary, CATEGORY_COLUMNS),
-    ]
+def sale_rules(dictionary: DataFrame) -> list[Rule]:
+    return build_rules(STANDARD_RULES, dictionary)
 
 
 def fault_drill(raw: DataFrame, failed_zone: Zone, seed: int) -> DataFrame:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordlake.functions.months import MONTH_PATTERN, is_month
 from recordlake.functions.numbers import total
-from recordlake.functions.text import ascii_upper
+from recordlake.functions.text import digits_of
 from recordlake.operators.frames import union_all
-from recordlake.operators.joins import attach_columns, broadcast_if_small
-from recordlake.operators.rules import Rule, rule_in, rule_matches, rule_not_null
-from recordlake.profiling.counts import HAS_VALUE, ValueCounts
+from recordlake.operators.joins import attach_summary, join_summary
+from recordlake.operators.rule_sets import build_rules, read_rule_set
+from recordlake.operators.rules import Rule
+from recordlake.operators.similarity import edit_distance_join
+from recordlake.profiling.counts import HAS_VALUE, ValueCounts, text_columns
+from recordlake.workspace import pin
 
 # Text that stands in for a missing value, in upper case. It is never proposed as an allowed value.
 PLACEHOLDERS = ("", "-", "?", "N/A", "NA", "NONE", "NULL", "UNKNOWN")
@@ -21,83 +24,134 @@ PLACEHOLDERS = ("", "-", "?", "N/A", "NA", "NONE", "NULL", "UNKNOWN")
 
 @dataclass(frozen=True)
 class ProposalPolicy:
-    """How much evidence a rule needs. Shares are of a column's non-null rows unless they say otherwise."""
+    """How much evidence a rule needs. Shares are of a column's non-null rows unless they say otherwise.
+
+    A value is common from ``common_share`` and ``common_rows`` on. A rarer one is taken for a slip if it has the
+    same digits as, and is within ``slip_edits`` of, a value that is ``slip_ratio`` times as frequent.
+    """
 
     max_null_share_of_rows: float = 0.05
     min_coverage: float = 0.97
     min_shape_share: float = 0.01
-    min_value_share: float = 0.0005
-    min_value_rows: int = 5
+    common_share: float = 0.0005
+    common_rows: int = 5
+    slip_edits: int = 2
+    slip_ratio: float = 10.0
     max_values: int = 100
 
 
 def propose_rules(counts: ValueCounts, policy: ProposalPolicy = ProposalPolicy()) -> DataFrame:
-    """One row per proposed ``rule``, with its ``parameter`` and how many rows it checks and would fail.
+    """One row for every ``rule`` that was weighed. ``withheld`` is null if it is proposed, and else says why not.
 
-    * ``not_null`` for a column that is seldom null.
-    * ``pattern``, with a regular expression, for text that nearly always has one of a few formats
-      with digits in them, such as dates and codes. New values of such a column are to be expected.
-    * ``membership``, with a JSON list, for other text that nearly always is one of a few values. Of
-      spellings that differ only in case or padding, the commonest is proposed.
+    A proposed rule has its ``parameter``, and the rows that it checks and would fail.
+
+    * ``not_null`` is for a column that is seldom null.
+    * ``pattern``, with a regular expression, is for text that nearly always has one of a few formats with
+      digits in them, such as months and codes. New values of such a column are to be expected.
+    * ``membership``, with a JSON list, is for other text that nearly always is a common value. Rare values are
+      listed too, but for placeholders and slips. Of spellings that differ in case or spacing, the commonest is.
     """
     counts = counts.pinned()
-    sizes = broadcast_if_small(
+    sizes = pin(
         counts.frame.groupBy("column_name").agg(
             F.sum("n").alias("n_rows"), total("n", where=F.expr(HAS_VALUE)).alias("n_checked")
         )
     )
-    not_null = sizes.selectExpr(
+    text_sizes = sizes.where(F.col("column_name").isin(text_columns(counts.schema))).drop("n_rows")
+    values = join_summary(counts.frame.where(HAS_VALUE), text_sizes, ["column_name"])
+    patterns = pin(_patterns(values, text_sizes, policy))
+    formatted = patterns.select("column_name", "n_checked", F.isnull("withheld").alias("has_format"))
+    weighed = union_all([_not_nulls(sizes, policy), patterns, _memberships(values, formatted, policy)])
+    n_failing = F.when(F.isnull("withheld"), F.col("n_checked") - F.col("n_passing"))
+    return weighed.select(
         "column_name",
-        "'not_null' AS rule",
-        "CAST(NULL AS STRING) AS parameter",
-        "n_rows AS n_checked",
-        "n_rows - n_checked AS n_failing",
-    ).where(F.try_divide("n_failing", "n_checked") <= policy.max_null_share_of_rows)
-    values = attach_columns(counts.texts().frame.where(HAS_VALUE), sizes, ["column_name"])
-    candidates = union_all([_patterns(values, policy), _memberships(values, policy)])
-    covering = candidates.where(1 - F.col("n_failing") / F.col("n_checked") >= policy.min_coverage)
-    chosen = covering.groupBy("column_name").agg(
-        F.max_by(F.struct("rule", "parameter", "n_checked", "n_failing"), F.col("rule") == "pattern").alias("best")
+        "rule",
+        F.when(F.isnull("withheld"), F.col("parameter")).alias("parameter"),
+        "n_checked",
+        n_failing.alias("n_failing"),
+        F.try_divide(n_failing, "n_checked").alias("failing_share"),
+        "withheld",
     )
-    proposals = not_null.unionByName(chosen.select("column_name", "best.*"))
-    return proposals.withColumn("failing_share", F.col("n_failing") / F.col("n_checked"))
 
 
 def accept_proposals(proposals: DataFrame) -> list[Rule]:
-    """The rows of `propose_rules`, at most two per column, as rules that validation can run."""
-    makers = {
-        "not_null": lambda column, _: rule_not_null(column),
-        "pattern": rule_matches,
-        "membership": lambda column, values: rule_in(column, json.loads(values)),
-    }
-    return [makers[row.rule](row.column_name, row.parameter) for row in proposals.collect()]
+    """The proposed rows of `propose_rules`, at most two per column, as rules that validation can run."""
+    return build_rules(read_rule_set(proposals))
+
 
+def _not_nulls(sizes: DataFrame, policy: ProposalPolicy) -> DataFrame:
+    figures = sizes.selectExpr("column_name", "n_rows AS n_checked", "n_checked AS n_passing")
+    withheld = F.when(~_covers("n_passing", 1 - policy.max_null_share_of_rows), "too few rows have a value")
+    return _weighed(figures, "not_null", F.lit(None), withheld)
 
-def _patterns(values: DataFrame, policy: ProposalPolicy) -> DataFrame:
+
+def _patterns(values: DataFrame, columns: DataFrame, policy: ProposalPolicy) -> DataFrame:
     shapes = values.groupBy("column_name", "n_checked", F.regexp_replace("text_value", "[0-9]", "9").alias("shape"))
-    common = shapes.agg(F.sum("n").alias("n")).where(F.col("n") >= F.col("n_checked") * policy.min_shape_share)
-    # A single digit allows so few values that listing them is the sharper rule.
-    numbered = common.where(F.col("shape").contains("9"))
-    expression = F.array_join(F.sort_array(F.collect_list(_shape_expression(F.col("shape")))), "|")
-    return _candidate(numbered, "pattern", expression, F.bool_or(F.col("shape").contains("99")))
+    shapes = shapes.agg(F.sum("n").alias("n"), total("n", where=is_month("text_value")).alias("n_months"))
+    common = shapes.where(_covers("n", policy.min_shape_share) & F.col("shape").contains("9"))
+    are_months = F.col("n_months") >= F.col("n") * policy.min_coverage
+    expression = F.when(are_months, MONTH_PATTERN).otherwise(_shape_expression(F.col("shape")))
+    formats = common.groupBy("column_name").agg(
+        F.array_join(F.sort_array(F.collect_list(expression)), "|").alias("expression"),
+        F.sum(F.when(are_months, F.col("n_months")).otherwise(F.col("n"))).alias("n_passing"),
+        F.bool_or(F.col("shape").contains("99")).alias("has_numbers"),
+    )
+    withheld = F.when(~_covers("n_passing", policy.min_coverage), "no few formats with digits cover the column").when(
+        ~F.col("has_numbers"), "single digits allow so few values that listing them is sharper"
+    )
+    return _weighed(columns.join(formats, "column_name", "left"), "pattern", F.col("expression"), withheld)
 
 
-def _memberships(values: DataFrame, policy: ProposalPolicy) -> DataFrame:
-    spellings = values.groupBy("column_name", "n_checked", ascii_upper(F.trim("text_value")).alias("folded")).agg(
+def _memberships(values: DataFrame, columns: DataFrame, policy: ProposalPolicy) -> DataFrame:
+    folded = F.upper(F.trim(F.regexp_replace("text_value", r"[\s\h]+", " ")))
+    spellings = values.groupBy("column_name", "n_checked", folded.alias("text")).agg(
         F.max("n").alias("n"), F.min_by("text_value", F.struct(F.negative("n"), "text_value")).alias("value")
     )
-    enough = F.greatest(F.col("n_checked") * policy.min_value_share, F.lit(policy.min_value_rows))
-    common = spellings.where((F.col("n") >= enough) & ~F.col("folded").isin(*PLACEHOLDERS))
-    listed = F.to_json(F.sort_array(F.collect_list("value")))
-    return _candidate(common, "membership", listed, F.count("*") <= policy.max_values)
+    is_common = _covers("n", policy.common_share) & (F.col("n") >= policy.common_rows)
+    spellings = pin(spellings.where(~F.col("text").isin(*PLACEHOLDERS)).withColumn("is_common", is_common))
+    common = spellings.where("is_common").groupBy("column_name").agg(
+        F.sum("n").alias("n_common"), F.bool_and(_has_letter()).alias("is_worded")
+    )
+    not_closed = F.when(F.col("has_format"), "the column has a format, so new values are to be expected").when(
+        ~_covers("n_common", policy.min_coverage), "too many rows have rare values"
+    )
+    columns = pin(columns.join(common, "column_name", "left").withColumn("not_closed", not_closed))
+
+    closed = columns.where(F.isnull("not_closed")).select("column_name", "is_worded")
+    genuine = pin(_without_slips(join_summary(spellings, closed, ["column_name"]), policy))
+    sizes = genuine.groupBy("column_name").agg(F.count("*").alias("n_values"), F.sum("n").alias("n_passing"))
+    fits = F.col("n_values") <= policy.max_values
+    lists = attach_summary(genuine, sizes, ["column_name"]).groupBy(*sizes.columns).agg(
+        F.to_json(F.sort_array(F.collect_list(F.when(fits, F.col("value"))))).alias("listed")
+    )
+    too_long = F.when(~fits, F.format_string("%d values are too many to list; use a dictionary", "n_values"))
+    figures = columns.join(lists, "column_name", "left")
+    return _weighed(figures, "membership", F.col("listed"), F.coalesce("not_closed", too_long))
+
+
+def _without_slips(spellings: DataFrame, policy: ProposalPolicy) -> DataFrame:
+    """Drop rare values that misspell a far commoner one, or lack a letter where all common values have one."""
+    rare = spellings.where("NOT is_common")
+    models = spellings.where(F.col("n") >= policy.slip_ratio).selectExpr("column_name", "text AS entry", "n AS model_n")
+    near = edit_distance_join(rare, models, ["column_name"], policy.slip_edits)
+    nearest = near.where(digits_of("text") == digits_of("entry")).groupBy("column_name", "text").agg(
+        F.max("model_n").alias("model_n")
+    )
+    is_slip = (F.zeroifnull("model_n") >= F.col("n") * policy.slip_ratio) | (F.col("is_worded") & ~_has_letter())
+    return spellings.join(nearest, ["column_name", "text"], "left").where(F.col("is_common") | ~is_slip)
 
 
-def _candidate(accepted: DataFrame, rule: str, parameter: Column, is_sensible: Column) -> DataFrame:
-    """Sum up what a rule accepts. Each accepted item has a least share, which bounds the lists gathered."""
-    summary = accepted.groupBy("column_name", "n_checked").agg(
-        parameter.alias("parameter"), F.expr("n_checked - sum(n)").alias("n_failing"), is_sensible.alias("sensible")
-    )
-    return summary.where("sensible").drop("sensible").withColumn("rule", F.lit(rule))
+def _weighed(figures: DataFrame, rule: str, parameter: Column, withheld: Column) -> DataFrame:
+    verdict = {"rule": F.lit(rule), "parameter": parameter.cast("string"), "withheld": withheld}
+    return figures.withColumns(verdict).select("column_name", "n_checked", "n_passing", *verdict)
+
+
+def _covers(rows: str, share: float) -> Column:
+    return F.zeroifnull(F.try_divide(rows, "n_checked")) >= share
+
+
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
 
 
 def _shape_expression(shape: Column) -> Column:

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import uuid
-from functools import partial
+import hashlib
+from dataclasses import replace
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.operators.frames import REJECT_REASON, Split
-from recordlake.operators.summaries import with_group_mean
 from recordlake.plans import etl, stages
 from recordlake.plans.flow import dry_run
 from recordlake.plans.lake import Lake
 from recordlake.plans.loading import load_rows, load_sources
 from recordlake.plans.prices import monthly_summary
 from recordlake.plans.schema import GROUP_MEAN, IDENTIFIER, PRICE, PRICE_GROUP, RECORD_ID, SOURCE
+from recordlake.plans.validation import COMPLETE_RULES
 from recordlake.queries import inputs
 from recordlake.queries.inputs import SETTINGS
 from recordlake.sources.catalog import publish_table
 from recordlake.sources.landing import land_lines
-from recordlake.workspace import pin
+from recordlake.workspace import pin, pin_columnar, scratch_folder
 
 
 def resale_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +51,8 @@ def clean_resales(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_resales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each cleaned sale its identifier, and mark the best sale of each identifier as kept."""
     lake = inputs.scratch_lake(spark, cleaned=inputs.flow(spark, data_dir).cleaned)
-    stages.identify(lake)
-    sales = with_group_mean(_stored_split(lake, "identify").flagged(), PRICE, PRICE_GROUP, GROUP_MEAN)
+    stages.identify(lake, keep_mean=True)
+    sales = _stored_split(lake, "identify").flagged()
     return sales.select(RECORD_ID, SOURCE, *PRICE_GROUP, "block", PRICE, GROUP_MEAN, IDENTIFIER, "kept")
 
 
@@ -62,10 +63,13 @@ def hash_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read("hashed")
 
 
-def publish_hashed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_hashed_table(
+    spark: SparkSession, data_dir: str, table: str | None = None, lake_folder: str | None = None
+) -> DataFrame:
     """Expose the hashed zone alone as an SQL table, and summarise each month from it as a dashboard would."""
-    lake = inputs.scratch_lake(spark, hashed=inputs.flow(spark, data_dir).hashed)
-    name = f"hashed_resales_{uuid.uuid4().hex}"
+    lake = Lake(spark, lake_folder or _publishing_folder(spark, data_dir))
+    inputs.import_zone(lake, "hashed", inputs.flow(spark, data_dir).hashed)
+    name = table or f"hashed_resales_{hashlib.sha256(lake.root.encode()).hexdigest()[:12]}"
     return monthly_summary(publish_table(spark, lake.finished_zone("hashed"), name))
 
 
@@ -94,12 +98,27 @@ def scheduled_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.compare_refresh(before, refresh(sources | {max(sources): reissue}))
 
 
+def roll_out_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Switch a lake to the rules that forbid all gaps, and show each record's failures and digest before and after."""
+    lake, dictionary = inputs.scratch_lake(spark), inputs.dictionary(spark, data_dir)
+    etl.run_stages(lake, partial(load_rows, raw=inputs.raw_sales(spark, data_dir)), dictionary, SETTINGS)
+    before = pin_columnar(etl.record_outcomes(lake))
+    etl.run_stages(lake, None, dictionary, replace(SETTINGS, rule_set=COMPLETE_RULES))
+    return etl.compare_outcomes(lake.read("raw"), before, etl.record_outcomes(lake))
+
+
 def sampled_dry_run(spark: SparkSession, data_dir: str, n: int = 5, seed: int = inputs.TRIAL_SEED) -> DataFrame:
     """Try the cleaning and identifier rules on a few rows from each source, without writing to any zone."""
     trial = dry_run(inputs.flow(spark, data_dir).validation.kept, SETTINGS, rows_per_source=n, seed=seed)
     return trial.select(SOURCE, "draw_no", "n_candidates", RECORD_ID, "remaining_lease", IDENTIFIER, "kept")
 
 
+@cache
+def _publishing_folder(spark: SparkSession, data_dir: str) -> str:
+    """One scratch lake for each session and input, so that publishing again finds the same table."""
+    return scratch_folder(spark, "published")
+
+
 def _stored_split(lake: Lake, stage: str) -> Split:
     kept, rejected = map(lake.read, stages.STAGE_ZONES[stage])
     return Split(kept.unionByName(rejected, allowMissingColumns=True))

@@ -7,6 +7,8 @@ from recordlake.queries.inputs_sql import (
     FAILED_COLUMNS,
     IN_PERIOD,
     IS_COMPLETE,
+    KEY,
+    PASSES,
     all_stages,
     cleaning_stages,
     ticket,
@@ -87,3 +89,25 @@ SELECT c.tabling_version, c.draw_no, c.n_candidates, record_id, c.remaining_leas
        coalesce(i.winner = record_id, false) AS kept
 FROM cleaning c LEFT JOIN identification i USING (record_id)
 """
+
+
+def _broken_checks(required: list[str]) -> str:
+    def first_broken(column: str) -> str:
+        check = "pattern" if column in ("month", "storey_range") else "membership"
+        return f"""CASE WHEN {column} IS NULL THEN '{column}:not_null'
+                        WHEN NOT {PASSES.get(column, "true")} THEN '{column}:{check}' END"""
+
+    return f"concat_ws(',', {', '.join(map(first_broken, sorted(required)))})"
+
+
+ROLL_OUT_RULE_SET_SQL = f"""
+WITH judged AS (
+        SELECT *, {_broken_checks(list(PASSES))} AS checks_before,
+               {_broken_checks([*KEY.split(", "), "resale_price"])} AS checks_after
+        FROM resale_raw),
+    first_run AS (WITH {cleaning_stages("(FROM judged WHERE checks_before = '')")} FROM hashed),
+    second_run AS (WITH {cleaning_stages("(FROM judged WHERE checks_after = '')")} FROM hashed)
+SELECT record_id, j.tabling_version, j.checks_before, j.checks_after,
+       a.resale_identifier AS digest_before, b.resale_identifier AS digest_after
+FROM judged j LEFT JOIN first_run a USING (record_id) LEFT JOIN second_run b USING (record_id)
+"""

@@ -66,6 +66,12 @@ def scratch_lake(spark: SparkSession, **zones: DataFrame) -> Lake:
     """A new lake that holds only the given zones, for a stage to start from."""
     lake = Lake(spark, scratch_folder(spark, "lake"))
     for name, rows in zones.items():
-        with lake.writing("import", name):
-            write_zone(rows, lake.zone(name))
+        import_zone(lake, name, rows)
     return lake
+
+
+def import_zone(lake: Lake, name: str, rows: DataFrame) -> None:
+    """Store rows that were computed outside the lake as one of its zones."""
+    added = lake.zone(name).undeclared(rows)
+    with lake.writing("import", name, added=added):
+        write_zone(rows, lake.zone(name, added))

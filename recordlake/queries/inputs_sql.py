@@ -49,13 +49,13 @@ def cells(columns: tuple[str, ...], kind: str, beside: str = "NULL AS nothing")
     return f"({' UNION ALL '.join(selects)})"
 
 
-def cleaning_stages(valid: str, row_id: str = "record_id") -> str:
+def cleaning_stages(valid: str, row_id: str = "record_id", key: str = KEY) -> str:
     """Common table expressions from valid rows to ``cleaning``, ``identification`` and ``hashed``."""
     return f"""
     cleaning AS (
         SELECT * EXCLUDE (lease_commence_date, remaining_lease), lease_commence_date AS lease_commence_year,
                (lease_commence_date + 99 - 2027) || ' years, 4 months' AS remaining_lease,
-               first({row_id}) OVER (PARTITION BY {KEY} ORDER BY resale_price DESC NULLS LAST, {row_id}) AS sale_winner
+               first({row_id}) OVER (PARTITION BY {key} ORDER BY resale_price DESC NULLS LAST, {row_id}) AS sale_winner
         FROM {valid} WHERE {IN_PERIOD}),
     priced AS (
         SELECT *, round(avg(resale_price) OVER (PARTITION BY month, town, flat_type))::BIGINT AS avg_price_group
@@ -69,20 +69,20 @@ def cleaning_stages(valid: str, row_id: str = "record_id") -> str:
     hashed AS (SELECT * REPLACE (sha256(resale_identifier) AS resale_identifier) FROM transformed)"""
 
 
-def all_stages(raw: str = "resale_raw", row_id: str = "record_id") -> str:
+def all_stages(raw: str = "resale_raw", row_id: str = "record_id", key: str = KEY) -> str:
     """`cleaning_stages`, preceded by ``validation`` and ``valid``."""
     return f"""
     validation AS (SELECT *, {FAILED_COLUMNS} AS failed_columns FROM {raw}),
     valid AS (SELECT * EXCLUDE (failed_columns) FROM validation WHERE failed_columns = ''),
-    {cleaning_stages("valid", row_id)}"""
+    {cleaning_stages("valid", row_id, key)}"""
 
 
-def with_record_ids(rows: str, order: str) -> str:
+def with_record_ids(rows: str, order: str, columns: str = SALE) -> str:
     return f"""(
         SELECT lpad(tabling_version::VARCHAR, 3, '0') || '-' || lpad(
                    (row_number() OVER (ORDER BY tabling_version, {order}) - 1)::VARCHAR,
                    length((count(*) OVER () - 1)::VARCHAR)::INT, '0') AS record_id,
-               tabling_version, {SALE}
+               tabling_version, {columns}
         FROM {rows})"""
 
 

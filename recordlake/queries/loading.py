@@ -6,21 +6,18 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordlake.filesystem import OwnFolder
 from recordlake.operators.changes import changed_keys, row_crosswalk
-from recordlake.operators.frames import literal_rows
-from recordlake.operators.unify import append_matching, schema_diff, tag_source, union_strict
-from recordlake.plans.loading import backfill_source, load_csv_folder, load_sources
-from recordlake.plans.schema import (
-    AREA,
-    CSV_TYPE_OVERRIDES,
-    PRICE,
-    RAW_SCHEMA,
-    ROW_POSITION,
-    SALE_KEY,
-    SALE_SCHEMA,
-    SOURCE,
-    TEXT_COLUMNS,
+from recordlake.operators.frames import literal_rows, other_columns
+from recordlake.operators.unify import (
+    append_matching,
+    schema_diff,
+    tag_source,
+    union_diagonal,
+    with_disputed_columns_as_text,
 )
+from recordlake.plans.loading import backfill_source, load_csv_folder, load_sources
+from recordlake.plans.schema import CSV_TYPE_OVERRIDES, PRICE, RAW_SCHEMA, ROW_POSITION, SALE_KEY, SALE_SCHEMA, SOURCE
 from recordlake.plans.upserts import BestPriceTable, MonthlyCopy
 from recordlake.queries import inputs
 from recordlake.queries.inputs import CURRENT_SOURCES, LEGACY_SOURCE, SETTINGS
@@ -29,6 +26,7 @@ from recordlake.sources.csv_lines import infer_column_types, rejected_lines
 from recordlake.sources.landing import land_lines, source_folders
 from recordlake.sources.zones import read_zone, write_zone
 from recordlake.streaming.replay import split_into_deliveries
+from recordlake.workspace import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -41,16 +39,16 @@ def csv_to_raw_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take a first look at each source's files with Spark's lenient reader: text columns, area and price."""
-    landing = land_lines(inputs.csv_lines(spark, data_dir), SOURCE)
-    types = {name: RAW_SCHEMA[name].dataType.simpleString() for name in (SOURCE, *TEXT_COLUMNS, AREA, PRICE)}
-
-    def read(version: int, folder: str) -> DataFrame:
-        rows = tag_source(csv_files.read_csv_typed(spark, folder, CSV_TYPE_OVERRIDES), SOURCE, version)
-        return rows.select(*(rows[name].cast(kind) for name, kind in types.items()))
-
-    sources = (read(version, folder) for version, folder in source_folders(spark, landing).items())
-    return union_strict([literal_rows(spark, [], types), *sources])
+    """Take a first look at all columns of each source's files, with inferred types and Spark's lenient reader."""
+    folders = source_folders(spark, land_lines(inputs.csv_lines(spark, data_dir), SOURCE))
+    if not folders:
+        return literal_rows(spark, [], {field.name: field.dataType.simpleString() for field in RAW_SCHEMA[1:]})
+    sources = [
+        tag_source(csv_files.read_csv_typed(spark, folder, CSV_TYPE_OVERRIDES), SOURCE, version)
+        for version, folder in folders.items()
+    ]
+    stacked = union_diagonal(with_disputed_columns_as_text(sources))
+    return stacked.select(SOURCE, *other_columns(stacked, [SOURCE]))
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +107,7 @@ def row_crosswalk_after_reissue(spark: SparkSession, data_dir: str) -> DataFrame
 def replace_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a month-partitioned copy of a download up to its reissue, rewriting only months that changed."""
     download, reissue = inputs.download_and_reissue(spark, data_dir)
-    copy = MonthlyCopy(inputs.output_path(spark, "monthly_copy"))
+    copy = MonthlyCopy(OwnFolder(spark, shared_folder(spark), "monthly-copy"))
     copy.create(download)
     return copy.update(reissue)
 

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from recordlake.errors import SchemaError
 from recordlake.filesystem import Files
 from recordlake.functions.columns import quoted
 from recordlake.operators.schemas import require_schema
+from recordlake.operators.skew import spread
 from recordlake.sources.zones import Zone, read_as_stored
 
 
 def publish_table(spark: SparkSession, zone: Zone, name: str) -> DataFrame:
     """Register an external table over a zone, with exactly the partitions that it has now.
 
-    Refuses unless the files have just the declared columns, types and partition keys. Publishing again
+    Refuses unless every file has just the declared columns, types and partition keys. Publishing again
     picks up a rewritten zone. A table of that name over anything else is never altered or dropped.
     """
-    stored = read_as_stored(spark, zone)
-    require_schema(stored, zone.schema, strict=True)
-    _require_partition_keys(stored, zone)
     location = Files(spark).qualified(zone.path)
+    _require_declared_layout(spark, zone, location)
     table = ".".join(map(quoted, name.split(".")))
     if spark.catalog.tableExists(table):
         _require_same_table(spark, table, zone, location)
@@ -37,13 +41,27 @@ def publish_table(spark: SparkSession, zone: Zone, name: str) -> DataFrame:
     return spark.table(table).select(*zone.schema.names)
 
 
-def _require_partition_keys(stored: DataFrame, zone: Zone) -> None:
-    files = Files(stored.sparkSession)
-    for (uri,) in stored.select("_metadata.file_path").take(1):
-        inside = files.qualified(unquote(uri)).removeprefix(files.qualified(zone.path))
-        keys = tuple(folder.partition("=")[0] for folder in inside.split("/")[1:-1])
+def _require_declared_layout(spark: SparkSession, zone: Zone, location: str) -> None:
+    """Tasks read every footer. One file of each kind that they find is then held against the declaration."""
+
+    def with_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schemas = (pq.read_schema(uri) for uri in batch["arrow_uri"].to_pylist())
+            yield batch.append_column("footer", pa.array([f"{schema.names} {schema.types}" for schema in schemas]))
+
+    uri = F.col("_metadata.file_path")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(zone.path)
+    files = listing.select(uri.alias("uri"), F.regexp_replace(uri, "^s3[an]:", "s3:").alias("arrow_uri"))
+    described = spread(files, ["uri"]).mapInArrow(with_footers, "uri string, arrow_uri string, footer string")
+    folders_without_values = F.regexp_replace("uri", "=[^/]*|/[^/]*$", "")
+    in_files = StructType([field for field in zone.schema if field.name not in zone.partition_by])
+    for *_, example in described.groupBy("footer", folders_without_values).agg(F.min("uri")).toLocalIterator():
+        path = Files(spark).qualified(unquote(example))
+        keys = tuple(folder.partition("=")[0] for folder in path.removeprefix(location).split("/")[1:-1])
         if keys != zone.partition_by:
-            raise SchemaError(f"{zone.path} is partitioned by {keys}, not by {zone.partition_by}")
+            raise SchemaError(f"{path} is partitioned by {keys}, not by {zone.partition_by}")
+        require_schema(spark.read.parquet(path), in_files, strict=True)
+    require_schema(read_as_stored(spark, zone), zone.schema, strict=True)
 
 
 def _require_same_table(spark: SparkSession, table: str, zone: Zone, location: str) -> None:

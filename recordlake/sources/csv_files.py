@@ -5,64 +5,65 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from recordlake.functions.columns import quoted
+from recordlake.errors import SchemaError
+from recordlake.functions.columns import all_of, quoted
+from recordlake.functions.digests import key_hash
+from recordlake.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, matches_whole
 from recordlake.operators.joins import attach_summary
 from recordlake.operators.ordering import with_running_totals
-from recordlake.sources.csv_lines import field_names, parse_lines, with_headers
-from recordlake.sources.landing import download_of
+from recordlake.sources.csv_lines import ADDED_FIELDS, field_names, parse_lines, with_headers
+from recordlake.sources.landing import origin_of
 from recordlake.workspace import pin, pin_columnar
 
 # Within a source, these columns of `CsvLoad.lines` give the order of files and of the lines in each.
-LINE_ORDER = ("file_name", "piece", "split_start", "ordinal")
+LINE_ORDER = ("file_name", "part", "split_start", "ordinal")
+
+# The types that can be inferred, narrowest first, with what every value of such a column must look like.
+_TYPE_PATTERNS = {"bigint": INTEGER_PATTERN, "double": DECIMAL_PATTERN, "boolean": "(?i)true|false"}
 
 
 def read_csv_typed(spark: SparkSession, paths: str | Sequence[str], overrides: Mapping[str, str]) -> DataFrame:
     """Read files that share one header with Spark's own reader, inferring the types not in ``overrides``.
 
-    This is the quick way to look at a new source. A field that does not fit its type becomes null, and a
-    file with another header raises. Use `load_csv` when every line must be accounted for.
+    This is the quick way to look at a new source. Every column is kept, and repeats of the header are not.
+    A field that does not fit its overridden type becomes null, and a file with another header raises. Use
+    `load_csv` when every line must be accounted for.
     """
-    options = {"header": True, "escape": '"', "enforceSchema": False}
     paths = [paths] if isinstance(paths, str) else list(paths)
-    inferred = spark.read.csv(paths, inferSchema=True, **options).dtypes
-    # Spark takes text such as 2012-01 for a point in time. Only numbers and booleans are trusted.
-    trusted = {"int": "bigint", "bigint": "bigint", "double": "double", "boolean": "boolean"}
-    types = {name: overrides.get(name, trusted.get(kind, "string")) for name, kind in inferred}
-    return spark.read.csv(paths, ", ".join(f"{quoted(name)} {kind}" for name, kind in types.items()), **options)
+    lines = spark.read.csv(paths, header=True, escape='"', enforceSchema=False, recursiveFileLookup=True)
+    fields = {name: F.col(quoted(name)) for name in lines.columns}
+    rows = lines.where(~all_of(field.eqNullSafe(name) for name, field in fields.items()))
+    types = rows.agg(*(_narrowest_type(field).alias(name) for name, field in fields.items())).first().asDict()
+    return rows.select(*(field.try_cast((types | overrides)[name]).alias(name) for name, field in fields.items()))
 
 
 @dataclass(frozen=True)
 class CsvLoad:
-    """Every line of some files, parsed once and stored."""
+    """Every line of some files, parsed once and stored, and the sorted names that only their headers have."""
 
     lines: DataFrame
-    headers: DataFrame
+    added_names: list[str]
     source: str
     schema: StructType
 
     @property
     def rows(self) -> DataFrame:
-        """The sound lines as typed rows, with their source and `LINE_ORDER`."""
-        return self.lines.where(F.isnull("reason")).select(self.source, *LINE_ORDER, *self.schema.names)
-
-    def undeclared_columns(self) -> DataFrame:
-        """Each ``column_name`` that some header has but the schema lacks, and that was therefore skipped."""
-        names = self.headers.select(F.explode(field_names(F.col("line_text"))).alias("column_name"))
-        return names.where(~F.col("column_name").isin(self.schema.names)).distinct()
+        """The sound lines as typed rows, with their source, `LINE_ORDER` and `ADDED_FIELDS`."""
+        return self.lines.where(F.isnull("reason")).select(self.source, *LINE_ORDER, *self.schema.names, ADDED_FIELDS)
 
     def malformed(self) -> DataFrame:
         """The other lines below the headers, each with its ``line_no`` in its file and its ``reason``."""
         file_key = [self.source, "file_name"]
-        split_key = [*file_key, "piece", "split_start"]
+        split_key = [*file_key, "part", "split_start"]
         holds_header = F.expr("IF(split_start = 0, 1, 0)")
         splits = self.lines.groupBy(*split_key).agg(
             (F.min("ordinal") + holds_header).alias("first_ordinal"), (F.count("*") - holds_header).alias("n")
         )
-        splits = with_running_totals(splits, file_key, ["piece", "split_start"], ["n"])
+        splits = with_running_totals(splits, file_key, ["part", "split_start"], ["n"])
         placed = attach_summary(self.lines.where(F.isnotnull("reason")), splits, split_key)
         return placed.where("ordinal >= first_ordinal").select(
             "file_name",
@@ -83,10 +84,20 @@ def load_csv(
     counter that rises within the split, so no file has to pass through one task. ``keep`` stores the
     parsed lines, which fixes that counter for all who read them.
     """
-    file_key = [source, "stored_name"]
-    counted = landed.withColumn("ordinal", F.monotonically_increasing_id())
+    # Sixteen bytes stand for a file's long URI, so that the table of files stays small enough to broadcast.
+    file_id = {f"file_id_{half}": key_hash(["uri"], half) for half in (0, 1)}
+    counted = landed.withColumns({"ordinal": F.monotonically_increasing_id(), **file_id})
     first_line = F.min_by("line_text", "ordinal").alias("line_text")
-    headers = pin(counted.where("split_start = 0").groupBy(*file_key).agg(first_line))
-    headed = with_headers(counted, headers.withColumns(download_of(F.col("stored_name"))), file_key, schema.names)
+    files = counted.where("split_start = 0").groupBy(*file_id, "uri").agg(first_line)
+    files = pin(files.withColumns(origin_of(F.col("uri"), source)).drop("uri"))
+    named = files.select(source, F.explode(field_names(F.col("line_text"))).alias("name")).distinct().collect()
+    if any(row[source] is None for row in named):
+        raise SchemaError(f"landed files must lie in folders named {source}=<number>")
+    headed = with_headers(counted.drop("uri"), files, list(file_id), schema.names).drop(*file_id)
     parsed = parse_lines(headed, schema).withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
-    return CsvLoad(keep(parsed.drop("stored_name")), headers, source, schema)
+    return CsvLoad(keep(parsed), sorted({row.name for row in named} - set(schema.names)), source, schema)
+
+
+def _narrowest_type(field: Column) -> Column:
+    fitting = (F.when(F.bool_and(matches_whole(field, pattern)), kind) for kind, pattern in _TYPE_PATTERNS.items())
+    return F.coalesce(*fitting, F.lit("string"))

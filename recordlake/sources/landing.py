@@ -1,116 +1,98 @@
-"""The landing folder, where CSV downloads lie as ``<source column>=<source>/<file name>``.
+"""The landing folder, where each CSV download is one entry in a folder named ``<source column>=<source>``.
 
-Characters that a file system may not take are percent-escaped in a name. A very long download may lie
-in pieces, ``name``, ``name@1``, ``name@2`` and so on, each of which repeats the header.
+An entry is a plain file, as a publisher hands it out, or a folder ``download=<name>`` of numbered parts that each
+begin with the header, as this module writes downloads of every size. Source folders may lie at any depth, so that
+a whole delivery can be moved in at once.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from posixpath import basename, dirname
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordlake.errors import SchemaError
 from recordlake.filesystem import Files
+from recordlake.sources.arrivals import BATCH_BYTES, watch_folder
 from recordlake.workspace import scratch_folder
 
-LINES_PER_PIECE = 500_000
-_PARALLEL_MOVES = 16
+LINES_PER_PART = 500_000
 
+_PART = r"/download=([^/]*)/part=([0-9]{1,9})/[^/]*\z"
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_landing(spark: SparkSession, folder: str, source: str) -> DataFrame:
-    """Each ``line_text`` of a landing folder, with its source, ``stored_name`` and ``split_start``.
 
-    A split is the part of a file that one task reads from end to end, and starts at a byte offset.
+def read_landing(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Each ``line_text`` of a landing folder or of some entries, with its file's ``uri`` and its ``split_start``.
+
+    A split is the stretch of a file that one task reads from end to end, and starts at a byte offset.
     """
-    files = spark.read.text(folder)
-    if source in files.columns:
-        return _with_origin(files, source)
-    if not files.isEmpty():
-        raise SchemaError(f"the files in {folder} must lie in folders named {source}=<number>")
-    return _with_origin(files.withColumn(source, F.lit(None).cast("int")), source)
+    files = spark.read.text(paths if isinstance(paths, str) else list(paths), recursiveFileLookup=True)
+    return files.selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_block_start AS split_start", "value AS line_text"
+    )
 
 
-def watch_landing(spark: SparkSession, folder: str, source: str, **options: str) -> DataFrame:
-    """`read_landing` as a stream. ``options`` go to the file source, such as ``maxBytesPerTrigger``."""
-    files = spark.readStream.schema(f"value string, {source} int").options(**options).text(folder)
-    return _with_origin(files, source)
+def watch_landing(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream that names each ``entry`` once, for `read_entries`. So no batch ends inside a download."""
+    uri = F.col("_metadata.file_path")
+    files = watch_folder(spark, folder, _LISTING_SCHEMA, "binaryFile", batch_bytes)
+    return files.where(_part_of(uri) == 0).select(F.regexp_replace(uri, _PART, "/download=$1").alias("entry"))
 
 
-def source_folders(spark: SparkSession, folder: str) -> dict[int, str]:
-    """The sources that have files in a landing folder, each with the path of its own folder."""
-    return {int(name.partition("=")[2]): f"{folder}/{name}" for name in Files(spark).names(folder)}
+def read_entries(batch: DataFrame) -> DataFrame:
+    """`read_landing` for one batch of `watch_landing`, whose size in bytes bounds the list of its entries."""
+    paths = (re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(row.entry)) for row in batch.collect())
+    return read_landing(batch.sparkSession, list(paths))
 
 
-def download_of(stored_name: Column) -> dict[str, Column]:
-    """The ``file_name`` and ``piece`` that a stored name stands for. Spark reports it as part of a URI."""
-    name = _percent_decode(stored_name)
-    suffix = r"@([0-9]{1,9})\z"
+def origin_of(uri: Column, source: str) -> dict[str, Column]:
+    """The source (null if no folder names one), ``file_name`` and ``part`` that a file's URI stands for."""
+    # A name was form-encoded here, escaped by Spark to make a folder of it, and escaped again in the URI.
+    in_folder = F.try_url_decode(_unescaped(_unescaped(F.regexp_extract(uri, _PART, 1))))
     return {
-        "file_name": _percent_decode(F.regexp_replace(name, suffix, "")),
-        "piece": F.coalesce(F.regexp_extract(name, suffix, 1).try_cast("int"), F.lit(0)),
+        source: F.regexp_extract(uri, f".*/{re.escape(source)}=([^/]*)/", 1).try_cast("int"),
+        "file_name": F.when(uri.rlike(_PART), in_folder).otherwise(_unescaped(F.substring_index(uri, "/", -1))),
+        "part": _part_of(uri),
     }
 
 
-def stage_files(numbered: DataFrame, source: str, lines_per_piece: int = LINES_PER_PIECE) -> list[tuple[str, str]]:
-    """Write numbered lines back into CSV files, out of sight.
+def source_folders(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The sources whose folders lie directly in a landing folder, each with its path."""
+    return {int(name.partition("=")[2]): f"{folder}/{name}" for name in Files(spark).names(folder)}
+
+
+def land_lines(
+    numbered: DataFrame, source: str, lines_per_part: int = LINES_PER_PART, grouped_by: Sequence[str] = ()
+) -> str:
+    """Restore an archive of numbered lines as downloads in a new landing folder, and return its path.
 
-    Returns each file's present path with the relative path that `deliver_files` will give it.
+    Tasks write the parts in their final places. ``grouped_by`` names columns that make folders above the sources.
     """
-    spark = numbered.sparkSession
-    piece = F.greatest(F.floor((F.col("line_no") - 2) / lines_per_piece), F.lit(0))
-    lines = numbered.select(source, "file_name", "line_no", "line_text", piece.alias("piece"))
-    later_pieces = lines.where(F.col("line_no") > lines_per_piece + 1).select("file_name", "piece").distinct()
-    repeated_headers = lines.where("line_no = 1").drop("piece").join(later_pieces, "file_name")
-    name = F.concat_ws("@", _percent_encode(F.col("file_name")), F.nullif(F.col("piece"), F.lit(0)))
-    staging = f"{scratch_folder(spark, 'staged-files')}/files"
+    download = [*grouped_by, source, "download"]
+    part = F.greatest(F.floor((F.col("line_no") - 2) / lines_per_part), F.lit(0))
+    lines = numbered.withColumns({"download": F.url_encode("file_name"), "part": part})
+    lines = lines.select(*download, "part", "line_no", "line_text")
+    later_parts = lines.where(F.col("line_no") > lines_per_part + 1).select(*download, "part").distinct()
+    repeated_headers = lines.where("line_no = 1").drop("part").join(later_parts, download)
+    folder = f"{scratch_folder(numbered.sparkSession, 'landing')}/downloads"
     (
         lines.unionByName(repeated_headers)
-        .withColumn("target", F.concat(F.lit(f"{source}="), F.col(source), F.lit("/"), name))
-        .repartition("target")
-        .sortWithinPartitions("target", "line_no")
-        .select("target", "line_text")
-        .write.partitionBy("target")
+        .repartition(*download, "part")
+        .sortWithinPartitions(*download, "part", "line_no")
+        .drop("line_no")
+        .write.partitionBy(*download, "part")
         .option("maxRecordsPerFile", 0)
-        .text(staging)
+        .text(folder)
     )
-    paths = sorted(map(unquote, spark.read.text(staging).inputFiles()))
-    return [(path, unquote(basename(dirname(path)).removeprefix("target="))) for path in paths]
-
-
-def deliver_files(spark: SparkSession, staged: Sequence[tuple[str, str]], folder: str) -> None:
-    """Move staged files into a landing folder, where each appears whole."""
-    files = Files(spark)
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        for move in [pool.submit(files.move, path, f"{folder}/{relative}") for path, relative in staged]:
-            move.result()
-
-
-def land_lines(numbered: DataFrame, source: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
-    """Restore an archive of numbered lines as CSV files in a new landing folder, and return its path."""
-    folder = scratch_folder(numbered.sparkSession, "landing")
-    deliver_files(numbered.sparkSession, stage_files(numbered, source, lines_per_piece), folder)
     return folder
 
 
-def _with_origin(text_files: DataFrame, source: str) -> DataFrame:
-    return text_files.selectExpr(
-        source, "_metadata.file_name AS stored_name", "_metadata.file_block_start AS split_start", "value AS line_text"
-    )
-
-
-def _percent_encode(name: Column) -> Column:
-    """Form encoding, mended where it leaves a plus, a wildcard or the start of a hidden file's name."""
-    encoded = F.url_encode(name)
-    for pattern, escape in ((r"\+", "%20"), (r"\*", "%2A"), (r"\A\.", "%2E"), (r"\A_", "%5F")):
-        encoded = F.regexp_replace(encoded, pattern, escape)
-    return encoded
+def _part_of(uri: Column) -> Column:
+    return F.coalesce(F.regexp_extract(uri, _PART, 2).try_cast("int"), F.lit(0))
 
 
-def _percent_decode(name: Column) -> Column:
-    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.when(name.contains("%"), decoded), name)
+def _unescaped(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

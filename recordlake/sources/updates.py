@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from posixpath import basename
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordlake.filesystem import Files
+from recordlake.filesystem import OwnFolder
 from recordlake.operators.changes import changed_partitions
-from recordlake.operators.joins import broadcast_if_small, join_on_keys
 from recordlake.sources.zones import Zone, overwrite_partitions, partition_folders, read_zone
 from recordlake.workspace import pin
 
-# While a merge is being swapped in, this file names the folder of its rows. Both start with an
-# underscore, so readers of the zone skip them.
-_PENDING_MERGE = "_PENDING_MERGE"
 
-
-def sync_partitions(zone: Zone, fresh: DataFrame) -> DataFrame:
+def sync_partitions(zone: Zone, fresh: DataFrame, own_folder: OwnFolder | None = None) -> DataFrame:
     """Make a zone with one partition column hold exactly the rows of ``fresh``, and report what it took.
 
-    Only partitions whose rows differ are written. One that ``fresh`` lacks is rewritten with no rows.
+    Only partitions whose rows differ are written. One that ``fresh`` lacks is removed if the zone lies in an
+    ``own_folder``. The library deletes nothing anywhere else, so there the partition is rewritten with no rows.
     """
+    if own_folder is not None and own_folder.path != zone.path:
+        raise ValueError(f"{zone.path} is not the folder that was made for it")
     spark = fresh.sparkSession
     (key,) = zone.partition_by
     fresh = fresh.select(*zone.schema.names)
@@ -33,45 +30,16 @@ def sync_partitions(zone: Zone, fresh: DataFrame) -> DataFrame:
     if rewritten := [row[key] for row in changes if row.action != "dropped"]:
         overwrite_partitions(_in_partitions(fresh, key, rewritten), zone)
     if dropped := [row[key] for row in changes if row.action == "dropped"]:
-        for partition in _in_partitions(partition_folders(spark, zone), key, dropped).collect():
-            fresh.drop(key).limit(0).write.mode("overwrite").parquet(unquote(partition.folder))
+        stored = _in_partitions(partition_folders(spark, zone), key, dropped)
+        folders = [unquote(row.folder) for row in stored.collect()]
+        if own_folder is not None:
+            own_folder.remove_entries(set(map(basename, folders)))
+        else:
+            for folder in folders:
+                fresh.drop(key).limit(0).write.mode("overwrite").parquet(folder)
     return actions
 
 
-def merge_into_partitions(
-    zone: Zone, batch: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Replace the stored rows that share a ``key`` with the batch by ``combine`` of those and the batch's rows.
-
-    The key includes the partition column, and only the partitions that the batch touches are rewritten.
-    ``combine`` must give the same rows when a batch is applied twice. Swapping partitions is not atomic,
-    so the merged rows are first saved beside them; the next merge completes a swap that was cut short.
-    """
-    spark = batch.sparkSession
-    (partition,) = zone.partition_by
-    finish_pending_merge(spark, zone)
-    batch_keys = broadcast_if_small(batch.select(*key).distinct())
-    touched = [row[partition] for row in batch.select(partition).distinct().collect()]
-    if not touched:
-        return
-    stored = _in_partitions(read_zone(spark, zone), partition, touched)
-    rivals, bystanders = (join_on_keys(stored, batch_keys, key, how) for how in ("semi", "anti"))
-    merged = bystanders.unionByName(combine(rivals.unionByName(batch)))
-    files = Files(spark)
-    with files.folder_kept_on_failure(zone.path, "_merge") as folder:
-        merged.write.parquet(f"{folder}/rows")
-        files.write_text(f"{zone.path}/{_PENDING_MERGE}", basename(folder))
-        finish_pending_merge(spark, zone)
-
-
-def finish_pending_merge(spark: SparkSession, zone: Zone) -> None:
-    """Swap in the saved rows of a merge, if that has not been done yet."""
-    files, marker = Files(spark), f"{zone.path}/{_PENDING_MERGE}"
-    if files.exists(marker) and (folder := files.read_text(marker)):
-        overwrite_partitions(spark.read.schema(zone.schema).parquet(f"{zone.path}/{folder}/rows"), zone)
-        files.write_text(marker, "")
-
-
 def _in_partitions(df: DataFrame, key: str, values: list) -> DataFrame:
     listed = F.col(key).isin([value for value in values if value is not None])
     return df.where(listed | F.isnull(key) if None in values else listed)

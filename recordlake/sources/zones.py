@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from recordlake.errors import SchemaError
 from recordlake.operators.frames import REJECT_REASON, Split
 from recordlake.operators.schemas import require_schema
 from recordlake.session import temporary_settings
@@ -34,6 +36,10 @@ class Zone:
         added = [field for field in fields if field.name not in self.schema.names]
         return replace(self, schema=StructType([*self.schema, *added]))
 
+    def undeclared(self, df: DataFrame) -> list[StructField]:
+        """The columns of a frame that the zone lacks."""
+        return [StructField(field.name, field.dataType) for field in df.schema if field.name not in self.schema.names]
+
     def for_rejects(self) -> Zone:
         return self.with_fields(StructField(REJECT_REASON, StringType()))
 
@@ -44,9 +50,13 @@ def read_zone(spark: SparkSession, zone: Zone) -> DataFrame:
 
 
 def read_as_stored(spark: SparkSession, zone: Zone) -> DataFrame:
-    """The zone's rows with whatever columns and types its files have, so that these can be checked."""
+    """The zone's rows with every column that any of its files has, so that these can be checked."""
     try:
-        return spark.read.parquet(zone.path)
+        return spark.read.parquet(zone.path, mergeSchema=True)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaError(f"the files of {zone.path} disagree on the type of a column") from error
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

@@ -8,17 +8,22 @@ tables let a batch follow that through without regrouping the history:
   Its size is bounded by the period and the dictionary, not by the number of notices.
 
 Each step reads its own table as it was before the batch, so a batch that is run again gives the same.
+A batch reads and writes only the sales of its own months. Identifiers compete across years, so the two
+bounded tables are partitioned by the month of the year.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, LongType, StringType
+from pyspark.sql.types import DoubleType, LongType, StringType
 
+from recordlake.functions.months import month_digits
+from recordlake.functions.numbers import TOTAL_TYPE
 from recordlake.operators.dedup import best_rows
 from recordlake.operators.hashing import pseudonymize
 from recordlake.operators.joins import attach_columns
+from recordlake.operators.rule_sets import build_rules
 from recordlake.operators.rules import split_valid
 from recordlake.plans.cleaning import prepare_sales, price_rank
 from recordlake.plans.identifiers import BLOCK_KEY, as_block_entries, merge_blocks, resale_identifier
@@ -34,11 +39,11 @@ from recordlake.plans.schema import (
     schema_of,
 )
 from recordlake.plans.settings import RunSettings
-from recordlake.plans.validation import sale_rules
+from recordlake.sources.live_table import IS_DELETED, LiveTable
 from recordlake.sources.zones import Zone
 from recordlake.streaming.job import StreamJob
 from recordlake.streaming.notices import first_deliveries
-from recordlake.streaming.sinks import IS_DELETED, AppendedZone, LiveTable
+from recordlake.streaming.sinks import AppendedZone
 from recordlake.workspace import pin
 
 _WINNER_TYPES = {NOTICE_ID: LongType(), **CLEANED_SALE_TYPES}
@@ -46,7 +51,7 @@ _SALES_SCHEMA = schema_of(CLEANED_KEY_TYPES, {NOTICE_ID: LongType(), PRICE: Doub
 _HASHED_SCHEMA = schema_of(_WINNER_TYPES, {IDENTIFIER: StringType()})
 _BLOCKS_SCHEMA = schema_of(
     _WINNER_TYPES,
-    {"block_digits": StringType(), "price_total": DecimalType(38, 6), "n_priced": LongType(), IDENTIFIER: StringType()},
+    {"block_digits": StringType(), "price_total": TOTAL_TYPE, "n_priced": LongType(), IDENTIFIER: StringType()},
 )
 
 
@@ -55,12 +60,12 @@ class HashedZone(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, dictionary: DataFrame, settings: RunSettings) -> None:
         super().__init__(spark, folder)
-        self.rules = sale_rules(dictionary)
+        self.rules = build_rules(settings.rule_set, dictionary)
         self.settings = settings
         self.failed = AppendedZone(Zone(f"{folder}/failed", NOTICE_SCHEMA).for_rejects())
-        self.sales = LiveTable(f"{folder}/sales", _SALES_SCHEMA, CLEANED_KEY)
-        self.blocks = LiveTable(f"{folder}/blocks", _BLOCKS_SCHEMA, BLOCK_KEY)
-        self.hashed = LiveTable(f"{folder}/hashed", _HASHED_SCHEMA, (IDENTIFIER,))
+        self.sales = LiveTable(f"{folder}/sales", _SALES_SCHEMA, CLEANED_KEY, partition="month")
+        self.blocks = LiveTable(f"{folder}/blocks", _BLOCKS_SCHEMA, BLOCK_KEY, partition=month_digits("month"))
+        self.hashed = LiveTable(f"{folder}/hashed", _HASHED_SCHEMA, (IDENTIFIER,), partition="month_digits")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(stream)
@@ -96,7 +101,8 @@ class HashedZone(StreamJob):
 
     def _new_winners(self, changed: DataFrame, batch_id: int) -> DataFrame:
         """The best sale of every identifier that a changed block has or had, or a deletion if none is left."""
-        mentioned = changed.select(F.explode(F.array(IDENTIFIER, "old_identifier")).alias(IDENTIFIER))
+        identifiers = F.explode(F.array(IDENTIFIER, "old_identifier")).alias(IDENTIFIER)
+        mentioned = changed.select(identifiers, month_digits("month").alias("month_digits"))
         contested = mentioned.where(F.isnotnull(IDENTIFIER)).distinct()
         all_but_the_mean = resale_identifier(block_digits=F.col("block_digits"), avg_price_digits=F.lit(""))
         rivals = self.blocks.look_up(changed, [all_but_the_mean], before=batch_id + 1)

@@ -4,36 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, MapType, StringType
 
 from recordlake.plans.schema import MALFORMED_LINE_SCHEMA, PRICE, SALE_SCHEMA, SALE_TYPES, SOURCE, schema_of
 from recordlake.sources.csv_files import load_csv
+from recordlake.sources.csv_lines import ADDED_FIELDS
+from recordlake.sources.landing import read_entries
 from recordlake.sources.zones import Zone
 from recordlake.streaming.job import StreamJob
 from recordlake.streaming.sinks import AppendedZone
 from recordlake.workspace import pin
 
 _FILE_TYPES = {"file_name": StringType(), SOURCE: IntegerType()}
+_RAW_SCHEMA = schema_of(_FILE_TYPES, SALE_TYPES, {ADDED_FIELDS: MapType(StringType(), StringType())})
 _TALLY_TYPES = {"n_loaded": LongType(), "n_malformed": LongType(), "price_sum": DoubleType()}
 
 
 class CsvIngest(StreamJob):
-    """Loads each file of `recordlake.sources.landing.watch_landing` once, and keeps a ledger of them."""
+    """Loads each download of `recordlake.sources.landing.watch_landing` once, and keeps a ledger of them.
+
+    Fields beyond the sale columns are kept by name in a map, so that all batches share one schema.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.raw = AppendedZone(Zone(f"{folder}/raw", schema_of(_FILE_TYPES, SALE_TYPES), (SOURCE,)))
+        self.raw = AppendedZone(Zone(f"{folder}/raw", _RAW_SCHEMA, (SOURCE,)))
         self.quarantine = AppendedZone(Zone(f"{folder}/quarantine", MALFORMED_LINE_SCHEMA, (SOURCE,)))
         self.ledger = AppendedZone(Zone(f"{folder}/ledger", schema_of(_FILE_TYPES, _TALLY_TYPES)))
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A checkpoint can be cleaned up while the stream runs on, whereas scratch folders last until it ends.
-        load = load_csv(batch, SOURCE, SALE_SCHEMA, keep=pin)
+        load = load_csv(read_entries(batch), SOURCE, SALE_SCHEMA, keep=pin)
         self.raw.append(load.rows, batch_id)
         self.quarantine.append(load.malformed(), batch_id)
         is_loaded = F.isnull("reason")
-        # Each piece of a download has one header, which is neither loaded nor malformed.
-        tallies = load.lines.groupBy(*_FILE_TYPES, "piece").agg(
+        # Each part of a download has one header, which is neither loaded nor malformed.
+        tallies = load.lines.groupBy(*_FILE_TYPES, "part").agg(
             F.count_if(is_loaded).alias("n_loaded"),
             (F.count("reason") - 1).alias("n_malformed"),
             F.sum(F.when(is_loaded, F.col(PRICE))).alias("price_sum"),

@@ -32,9 +32,10 @@ from recordlake.plans.schema import (
     schema_of,
 )
 from recordlake.plans.validation import sale_rules
+from recordlake.sources.live_table import LiveTable
 from recordlake.sources.zones import Zone
 from recordlake.streaming.job import StreamJob
-from recordlake.streaming.sinks import AppendedZone, LiveTable
+from recordlake.streaming.sinks import AppendedZone
 from recordlake.workspace import pin
 
 
@@ -120,7 +121,8 @@ class LiveAggregate(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = LiveTable(f"{folder}/table", self.schema, self.key)
+        year = F.coalesce(year_of("month").cast("string"), F.lit("unknown")) if "month" in self.key else None
+        self.table = LiveTable(f"{folder}/table", self.schema, self.key, partition=year)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.apply(batch, batch_id)

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordlake.filesystem import Files
+from recordlake.operators.joins import attach_summary
+from recordlake.operators.ordering import with_row_index
 from recordlake.operators.schemas import require_schema
 from recordlake.operators.skew import shuffle_partitions
-from recordlake.sources.landing import deliver_files, stage_files, watch_landing
+from recordlake.sources.arrivals import watch_folder
+from recordlake.sources.landing import land_lines, watch_landing
 from recordlake.streaming.job import StreamJob
 from recordlake.workspace import scratch_folder
 
@@ -36,8 +39,7 @@ def replay_table(job: StreamJob, table: DataFrame, schema: StructType, deliverie
     state_partitions = min(shuffle_partitions(spark), 2 + table.count() // _MIN_ROWS_PER_STATE_PARTITION)
     for number, delivery in enumerate(split_into_deliveries(table.select(*schema.names), deliveries)):
         Files(spark).move(delivery, f"{watched}/{number}")
-        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(watched)
-        job.catch_up(stream, state_partitions)
+        job.catch_up(watch_folder(spark, watched, schema), state_partitions)
     return job.read()
 
 
@@ -45,8 +47,10 @@ def replay_files(job: StreamJob, numbered_lines: DataFrame, source: str, deliver
     """Land an archive of CSV lines as whole files in a watched folder, and return what the job stored."""
     spark = job.spark
     watched = scratch_folder(spark, "landing")
-    staged = stage_files(numbered_lines, source)
-    for number in range(min(deliveries, len(staged))):
-        deliver_files(spark, staged[number::deliveries], watched)
-        job.catch_up(watch_landing(spark, watched, source))
+    downloads = with_row_index(numbered_lines.select("file_name").distinct(), ["file_name"])
+    turns = downloads.select("file_name", (F.col("row_index") % deliveries).alias("delivery"))
+    staged = land_lines(attach_summary(numbered_lines, turns, ["file_name"]), source, grouped_by=["delivery"])
+    for delivery in Files(spark).names(staged):
+        Files(spark).move(f"{staged}/{delivery}", f"{watched}/{delivery}")
+        job.catch_up(watch_landing(spark, watched))
     return job.read()

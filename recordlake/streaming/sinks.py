@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField
 
 from recordlake.filesystem import Files
-from recordlake.functions.columns import ColumnOrName, as_column
-from recordlake.operators.dedup import best_rows
-from recordlake.operators.joins import join_summary
+from recordlake.sources.live_table import BATCH_ID
 from recordlake.sources.zones import Zone, overwrite_partitions, read_zone
 
-BATCH_ID = "batch_id"
-IS_DELETED = "is_deleted"
-_COMPLETE = "_COMPLETE"
-
 
 @dataclass(frozen=True)
 class AppendedZone:
@@ -37,62 +30,3 @@ class AppendedZone:
     def _by_batch(self) -> Zone:
         zone = self.zone.with_fields(StructField(BATCH_ID, LongType()))
         return replace(zone, partition_by=(*zone.partition_by, BATCH_ID))
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A table with one row per ``key``, which batches insert into, update and delete from.
-
-    A batch writes only its changes, and reading takes each key's newest row, so a batch costs what it
-    changes rather than what the table holds. Every ``snapshot_every`` batches the whole table is written
-    instead. Folders older than the last snapshot but one are never read again, and may be expired.
-    """
-
-    path: str
-    schema: StructType
-    key: tuple[str, ...]
-    snapshot_every: int = 25
-
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Upsert one row per key. A row with a true ``is_deleted``, if there is that column, deletes."""
-        spark = changes.sparkSession
-        is_deleted = F.col(IS_DELETED) if IS_DELETED in changes.columns else F.lit(False)
-        rows = changes.select(
-            *(F.col(field.name).cast(field.dataType) for field in self.schema),
-            is_deleted.alias(IS_DELETED),
-            F.lit(batch_id).cast("bigint").alias(BATCH_ID),
-        )
-        kind = "snapshot" if (batch_id + 1) % self.snapshot_every == 0 else "changes"
-        if kind == "snapshot":
-            rows = self._newest(self._versions(spark, batch_id).unionByName(rows))
-        folder = f"{self.path}/{batch_id:012d}-{kind}"
-        rows.write.mode("overwrite").parquet(folder)
-        Files(spark).write_text(f"{folder}/{_COMPLETE}", "")
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the batch ``before``."""
-        return self._newest(self._versions(spark, before)).select(*self.schema.names)
-
-    def look_up(self, rows: DataFrame, traits: Sequence[ColumnOrName], before: int | None = None) -> DataFrame:
-        """`read` only the rows that agree with one of ``rows`` in ``traits``, which must follow from the key.
-
-        The other rows are dropped as they are scanned, before any versions are compared.
-        """
-        named = {f"_trait_{place}": as_column(trait) for place, trait in enumerate(traits)}
-        wanted = rows.withColumns(named).select(*named).distinct()
-        versions = self._versions(rows.sparkSession, before).withColumns(named)
-        return self._newest(join_summary(versions, wanted, list(named), "semi").drop(*named)).select(*self.schema.names)
-
-    def _versions(self, spark: SparkSession, before: int | None) -> DataFrame:
-        files, folders = Files(spark), []
-        for name in reversed(files.names(self.path)):
-            batch_id, kind = name.split("-")
-            if (before is None or int(batch_id) < before) and files.exists(f"{self.path}/{name}/{_COMPLETE}"):
-                folders.append(f"{self.path}/{name}")
-                if kind == "snapshot":
-                    break
-        bookkeeping = [StructField(IS_DELETED, BooleanType()), StructField(BATCH_ID, LongType())]
-        return spark.read.schema(StructType([*self.schema, *bookkeeping])).parquet(*folders)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return best_rows(versions, self.key, F.negative(BATCH_ID)).where(~F.col(IS_DELETED))

@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="recordlake-"))
+        context.setCheckpointDir(configured or Files(spark).temporary_folder(tempfile.gettempdir(), "recordlake"))
     return configured or context.getCheckpointDir()
 
 

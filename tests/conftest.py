@@ -38,10 +38,17 @@ def either_spark(request, spark, crowded_spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_tables(sample_tables) -> str:
+    return os.path.join(sample_tables, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_tables(sample_tables) -> str:
+    return os.path.join(sample_tables, "sf0.01")

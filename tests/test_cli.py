@@ -35,6 +35,10 @@ def test_from_a_landed_file_to_a_published_table(spark, tmp_path, capsys):
     main(["profile", "--output", str(tmp_path / "report"), *lake])
     assert spark.read.parquet(str(tmp_path / "report" / "health")).where("section = 'source'").first().n == 2
 
+    (tmp_path / "rules.json").write_text(json.dumps([{"column_name": "remaining_lease", "rule": "not_null"}], indent=1))
+    main(["stage", "validate", "--rules", str(tmp_path / "rules.json"), *lake])
+    assert json.loads(capsys.readouterr().out.splitlines()[-1])["counts"]["rejected"] == 2
+
 
 def test_listing_and_running_a_query(spark, small_tables, tmp_path, capsys):
     main(["list"])

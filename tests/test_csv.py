@@ -4,11 +4,13 @@ import csv
 import io
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
 from recordlake.errors import SchemaError
+from recordlake.plans.schema import RAW_SCHEMA
 from recordlake.queries import loading
 from recordlake.queries.loading_sql import CSV_REJECTED_LINES_SQL, CSV_TO_RAW_ZONE_SQL
 from recordlake.sources import csv_lines
@@ -28,7 +30,7 @@ def archive(spark, files):
 
 
 def load(spark, folder):
-    return load_csv(read_landing(spark, str(folder), "source"), "source", SCHEMA)
+    return load_csv(read_landing(spark, str(folder)), "source", SCHEMA)
 
 
 def in_load_order(loaded):
@@ -70,16 +72,17 @@ def test_whatever_a_csv_writer_quotes_is_read_back(spark, tmp_path):
     assert rows == [("a b+c.csv", name or None, n, None) for n, name in enumerate(names)]
 
 
-@pytest.mark.parametrize("lines_per_piece", [10_000, 70])
-def test_order_and_line_numbers_survive_splits_and_pieces(spark, lines_per_piece):
+@pytest.mark.parametrize("lines_per_part", [10_000, 70])
+def test_order_and_line_numbers_survive_splits_and_parts(spark, lines_per_part):
     splitting = session_with(spark, TINY_SPLITS)
     files = {
         ".first/../é*.csv": ["year,name", *("" if n % 37 == 0 else f"{n},x" for n in range(300))],
         "second.csv": ["name,price,year", "y,1.5,300", ""],
     }
-    folder = land_lines(archive(splitting, files), "source", lines_per_piece)
+    folder = land_lines(archive(splitting, files), "source", lines_per_part)
+    assert [entry.is_dir() for entry in Path(folder.removeprefix("file:"), "source=2").iterdir()] == [True, True]
     loaded = load(splitting, folder)
-    assert loaded.lines.select("piece", "split_start").distinct().count() > 3
+    assert loaded.lines.select("part", "split_start").distinct().count() > 3
     assert values(in_load_order(loaded), "year") == [n for n in range(301) if n % 37]
     blank = [(name, n) for name, lines in files.items() for n, text in enumerate(lines, start=1) if not text]
     assert_same_rows(loaded.malformed().select("file_name", "line_no").collect(), blank)
@@ -92,10 +95,12 @@ def test_a_landing_folder_may_be_empty_but_its_files_need_a_source(spark, tmp_pa
         load(spark, tmp_path)
 
 
-def test_undeclared_columns_are_skipped_and_named(spark):
-    loaded = load(spark, land_lines(archive(spark, {"a.csv": ['"agent",year', "x,1999"]}), "source"))
-    assert values(loaded.undeclared_columns()) == ["agent"]
-    assert loaded.rows.select(*SCHEMA.names).collect() == [(None, 1999, None)]
+def test_undeclared_fields_are_kept_even_with_an_empty_or_repeated_name(spark):
+    files = {"a.csv": ['"agent",year,,agent', "x,1999,y,"], "b.csv": ["year", "2000"]}
+    loaded = load(spark, land_lines(archive(spark, files), "source"))
+    assert loaded.added_names == ["agent", "agent_4", "column_3"]
+    added = {"agent": "x", "column_3": "y", "agent_4": None}
+    assert in_load_order(loaded).select("year", "added_fields").collect() == [(1999, added), (2000, {})]
 
 
 def test_a_column_named_like_one_of_the_parser_s_is_refused(spark):
@@ -116,7 +121,8 @@ def test_types_are_inferred_from_every_value(spark):
 
 
 def test_the_quick_reader_applies_overrides_and_keeps_months_as_text(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('month,block,price,year,street\n2012-01,019,5,1986,"A, ""B"""\n')
+    header = "month,block,price,year,street"
+    (tmp_path / "a.csv").write_text("\n".join([header, '2012-01,019,5,1986,"A, ""B"""', header]))
     table = read_csv_typed(spark, str(tmp_path), {"block": "string", "price": "double"})
     assert [kind for _, kind in table.dtypes] == ["string", "string", "double", "bigint", "string"]
     assert table.collect() == [("2012-01", "019", 5.0, 1986, 'A, "B"')]
@@ -131,8 +137,10 @@ def test_the_quick_reader_refuses_a_file_with_another_header(spark, tmp_path):
 
 def test_the_quick_reader_has_every_sound_line_of_the_sample_files(spark, small_tables):
     lenient = loading.read_csv_typed(spark, small_tables)
+    assert set(lenient.columns) == set(RAW_SCHEMA.names[1:])
     with connect(small_tables) as connection:
         sound = connection.sql(f"SELECT {', '.join(lenient.columns)} FROM ({CSV_TO_RAW_ZONE_SQL})").fetchall()
-        broken = connection.sql(f"FROM ({CSV_REJECTED_LINES_SQL}) WHERE reason <> 'blank'").fetchall()
-    found = Counter(map(tuple, lenient.collect()))
+        broken = connection.sql(f"FROM ({CSV_REJECTED_LINES_SQL}) WHERE reason NOT IN ('blank', 'header')").fetchall()
+    as_declared = lenient.select(*(lenient[name].try_cast(RAW_SCHEMA[name].dataType) for name in lenient.columns))
+    found = Counter(map(tuple, as_declared.collect()))
     assert Counter(sound) <= found and found.total() == len(sound) + len(broken)

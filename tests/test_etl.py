@@ -8,18 +8,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from recordlake.errors import AuditError, SchemaError, UnfinishedZoneError
+from recordlake.errors import AuditError, SchemaError, StaleZoneError, UnfinishedZoneError
 from recordlake.operators.frames import split_by
+from recordlake.operators.rule_sets import RuleSpec
 from recordlake.plans import identifier_audits, stages
-from recordlake.plans.etl import run_stages
+from recordlake.plans.etl import final_places, run_stages
 from recordlake.plans.flow import ResaleFlow, dry_run
 from recordlake.plans.identifiers import with_resale_identifier
-from recordlake.plans.lake import Lake
+from recordlake.plans.lake import SALE_ZONES, Lake
 from recordlake.plans.lineage import record_lineage
-from recordlake.plans.loading import backfill_source, load_rows
+from recordlake.plans.loading import backfill_source, load_csv_folder, load_rows
+from recordlake.plans.validation import COMPLETE_RULES
 from recordlake.queries.inputs import scratch_lake
 from recordlake.sources.zones import store, write_zone
-from tests.builders import SETTINGS, data_files, dictionary_frame, mapping, raw_frame, values
+from tests.builders import SALE, SETTINGS, data_files, dictionary_frame, mapping, raw_frame, values
 from tests.comparison import assert_same_rows
 
 # One row for each way in which a row can end.
@@ -140,7 +142,60 @@ def test_validation_carries_extra_columns_and_can_learn_its_dictionary(lake, flo
     load_rows(lake, flow.raw.withColumn("agent", F.lit("x")))
     stages.validate(lake, None)
     assert mapping(lake.read("failed_validation"), "record_id", "reject_reason") == {"r5": "storey_range"}
-    assert "agent" in lake.spark.read.parquet(lake.zone("validated").path).columns
+    assert values(lake.read("validated"), "agent") == ["x"] * 5
+
+
+def test_validation_keeps_a_column_that_only_the_last_partition_has(lake, flow, tmp_path):
+    rows = flow.raw.where("record_id = 'r0'").drop("tabling_version")
+    rows.write.parquet(f"{tmp_path}/raw/tabling_version=2")
+    rows.withColumn("agent", F.lit("x")).write.parquet(f"{tmp_path}/raw/tabling_version=3")
+    mounted = replace(lake, mounted={"raw": f"{tmp_path}/raw"})
+    stages.validate(mounted, flow.dictionary)
+    assert mapping(lake.read("validated"), "tabling_version", "agent") == {2: None, 3: "x"}
+    rows.withColumn("town", F.lit(7)).write.parquet(f"{tmp_path}/raw/tabling_version=4")
+    with pytest.raises(SchemaError):
+        stages.validate(mounted, flow.dictionary)
+
+
+def test_columns_that_the_publisher_adds_reach_every_zone_and_tell_sales_apart(lake, flow, tmp_path):
+    landing = tmp_path / "landing" / "tabling_version=2"
+    landing.mkdir(parents=True)
+    header, line = ",".join(SALE), ",".join("" if value is None else str(value) for value in SALE.values())
+    (landing / "a.csv").write_text(f"unit no.,{header},Record_ID\nU1,{line},x\nU2,{line},x\nU2,{line},x\n")
+    (landing / "b.csv").write_text(f"{header}\n{line}\n")
+    run_stages(lake, partial(load_csv_folder, folder=str(landing.parent)), flow.dictionary, SETTINGS)
+    assert all({"unit_no_", "added_Record_ID"} < set(lake.read(name).columns) for name in SALE_ZONES)
+    places = final_places(lake, SETTINGS.period).orderBy("record_id").select("unit_no_", "zone").collect()
+    zones = ["hashed", "failed_identifier", "failed_sale_key", "failed_identifier"]
+    assert places == list(zip(["U1", "U2", "U2", None], zones))
+
+
+def test_another_rule_set_rebuilds_the_lake_and_its_failure_cases(lake, flow):
+    standard = [("r5", "storey_range", "not_null", None), ("r5", "town", "membership", "alder")]
+    run(lake, flow, run_id="night", stop_after="validate")
+    assert_same_rows(lake.read("failure_cases").collect(), standard)
+    rule_set = (*COMPLETE_RULES, RuleSpec("block", "pattern", "[0-9]+"))
+    stricter = replace(flow, settings=replace(SETTINGS, rule_set=rule_set))
+    run(lake, stricter, run_id="night")
+    added = [("r2", "block", "pattern", "19A"), ("r3", "block", "not_null", None)]
+    assert_same_rows(lake.read("failure_cases").collect(), standard + added)
+    with pytest.raises(SchemaError, match="agent"):
+        stages.validate(lake, flow.dictionary, [RuleSpec("agent", "not_null")])
+    assert_lake_equals(lake, stricter)
+    assert stages.validate(lake, None, []).counts["kept"] == len(SALES)
+
+
+def test_another_salt_hashes_anew_and_a_stage_run_alone_makes_later_zones_stale(lake, flow):
+    # The salts are made up for the test.
+    first, again, resalted = (
+        run(lake, replace(flow, settings=replace(SETTINGS, salt=salt)), run_id="night") for salt in ("a", "a", "b")
+    )
+    assert first == again and first[:-1] == resalted[:-1]
+    assert values(lake.read("hashed"), "resale_identifier") == [hashlib.sha256(b"bS0192301A").hexdigest()]
+    stages.clean(lake, SETTINGS)
+    for name in ("transformed", "failed_identifier", "hashed"):
+        with pytest.raises(StaleZoneError):
+            lake.finished_zone(name)
 
 
 def test_a_refused_load_leaves_the_raw_zone_readable(lake, flow):
@@ -171,7 +226,7 @@ def test_repeated_identifiers_are_not_hashed(spark, flow):
 
 
 def test_a_backfill_touches_only_its_own_partition_and_adds_nothing_twice(spark, lake, flow):
-    load_rows(lake, flow.raw)
+    run(lake, flow, stop_after="validate")
     before = data_files(lake.root)
     whole_numbers = {"row_pos": 7, "block": 19, "floor_area_sqm": 90, "resale_price": 12_000_000}
     legacy = raw_frame(spark, {"flat_model": "SLAB"}).drop("record_id", "tabling_version", "remaining_lease")
@@ -181,6 +236,8 @@ def test_a_backfill_touches_only_its_own_partition_and_adds_nothing_twice(spark,
     assert before < data_files(lake.root)
     added = lake.read("raw").where("tabling_version = 1").select("record_id", "block", "flat_model", "resale_price")
     assert added.collect() == [("001-0", "19", "Slab", 12e6)]
+    with pytest.raises(StaleZoneError):
+        lake.read("validated")
 
 
 def test_a_dry_run_returns_every_drawn_row(flow):

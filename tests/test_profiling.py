@@ -1,6 +1,7 @@
 """The profile works on a table that has nothing to do with resales."""
 
 import json
+import re
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from recordlake.operators.rules import failure_cases
 from recordlake.profiling import pairs
 from recordlake.profiling.columns import profile_columns
 from recordlake.profiling.counts import count_values
-from recordlake.profiling.proposals import accept_proposals, propose_rules
+from recordlake.profiling.proposals import ProposalPolicy, accept_proposals, propose_rules
 from recordlake.profiling.report import REPORT_SUBJECTS, profile_facts, write_profile
 from recordlake.queries import inputs, profiles, profiles_sql, validation
 from tests.builders import column_of, frame, mapping, values
@@ -76,6 +77,11 @@ def test_the_full_profile_of_the_sample_tables(spark, small_tables):
     assert_same_rows(facts.where("report = 'numeric'").select("subject", "measure", "number").collect(), expected)
 
 
+def test_a_column_of_many_values_is_associated_too(spark, tmp_path):
+    table = spark.range(1_500).selectExpr("string(id) AS street", "string(id % 3) AS town")
+    assert values(write_profile(table, str(tmp_path))["associations"], "cramers_v") == [pytest.approx(1)]
+
+
 def test_large_whole_numbers_stay_distinct(spark):
     counts = count_values(column_of(spark, "long", [2**62, 2**62 + 1]))
     assert profile_columns(counts).first().n_distinct == 2
@@ -92,7 +98,10 @@ def test_proposals_tell_formats_from_sets_and_from_free_text(spark):
     rows = [(f"[{n:03}].{n % 10}", colours[n % 3], f"remark {'x' * n}", n if n % 2 else None) for n in range(400)]
     # These spoilt rows are made up for the test.
     rows += [("7", "Red ", None, None), ("[123].4", "gren", "", None), *[("[123].4", "n/a", "", None)] * 6]
-    proposals = propose_rules(count_values(frame(spark, "code string, colour string, remark string, rare int", rows)))
+    weighed = propose_rules(count_values(frame(spark, "code string, colour string, remark string, rare int", rows)))
+    withheld = mapping(weighed.where("column_name IN ('remark', 'rare') AND withheld IS NOT NULL"), "rule", "withheld")
+    assert set(withheld) == {"not_null", "pattern", "membership"}
+    proposals = weighed.where("withheld IS NULL")
     assert sorted(values(proposals.where("rule = 'not_null'"))) == ["code", "colour", "remark"]
     others = {row.column_name: row for row in proposals.where("rule <> 'not_null'").collect()}
     assert set(others) == {"code", "colour"}
@@ -101,12 +110,30 @@ def test_proposals_tell_formats_from_sets_and_from_free_text(spark):
 
 
 def test_accepted_proposals_reject_as_many_rows_as_they_said(spark, medium_tables):
-    proposals = validation.propose_validation_rules(spark, medium_tables)
+    weighed = validation.propose_validation_rules(spark, medium_tables)
+    proposals = weighed.where("withheld IS NULL")
     assert mapping(proposals.where("rule <> 'not_null' AND column_name <> 'block'"), "column_name", "rule") == {
         **dict.fromkeys(["month", "storey_range"], "pattern"),
         **dict.fromkeys(["town", "flat_type", "flat_model"], "membership"),
     }
     assert "remaining_lease" not in values(proposals)
-    cases = failure_cases(inputs.raw_sales(spark, medium_tables), accept_proposals(proposals), "record_id")
+    cases = failure_cases(inputs.raw_sales(spark, medium_tables), accept_proposals(weighed), "record_id")
     promised = proposals.where(F.col("n_failing") > 0).select("column_name", "rule", "n_failing")
     assert_same_rows(cases.groupBy("column_name", "check_name").count().collect(), promised.collect())
+
+
+def test_proposals_keep_rare_real_values_and_know_months(spark, sample_tables):
+    data_dir = f"{sample_tables}/sf0.1"
+    proposals = validation.propose_validation_rules(spark, data_dir).where("parameter IS NOT NULL")
+    parameters = mapping(proposals, "column_name", "parameter")
+    assert re.fullmatch(parameters["month"], "2013-12") and not re.fullmatch(parameters["month"], "2013-13")
+    in_use = validation.learn_domains(spark, data_dir).where("status = 'listed'").collect()
+    for column in ("town", "flat_type", "flat_model"):
+        listed, proposed = {row.value for row in in_use if row.column_name == column}, json.loads(parameters[column])
+        assert listed <= set(proposed) and len(set(proposed) - listed) <= 3
+
+
+def test_a_list_that_would_be_too_long_is_withheld_with_the_reason(spark):
+    counts = count_values(column_of(spark, "string", ["red", "green", "blue"] * 9))
+    membership = propose_rules(counts, ProposalPolicy(max_values=2)).where("rule = 'membership'").first()
+    assert membership.parameter is None and membership.withheld.startswith("3 values")

@@ -1,9 +1,9 @@
 import pytest
 
 from recordlake.operators import rules
+from recordlake.operators.rule_sets import build_rules
 from recordlake.plans.lake import Lake
-from recordlake.plans.schema import SALE_TYPES
-from recordlake.plans.validation import DRILL_FAULTS, OPTIONAL_COLUMNS, fault_drill, sale_rules
+from recordlake.plans.validation import COMPLETE_RULES, DRILL_FAULTS, fault_drill, sale_rules
 from recordlake.sources.zones import read_zone
 from tests.builders import dictionary_frame, mapping, raw_frame, values
 from tests.comparison import assert_same_rows
@@ -52,8 +52,7 @@ def test_each_row_is_rejected_once_and_each_fault_reported_once(either_spark, ch
 
 
 def test_more_columns_can_be_required(spark):
-    required = [column for column in SALE_TYPES if column not in OPTIONAL_COLUMNS]
-    split = rules.split_valid(raw_frame(spark, *CHANGES), sale_rules(dictionary_frame(spark), required))
+    split = rules.split_valid(raw_frame(spark, *CHANGES), build_rules(COMPLETE_RULES, dictionary_frame(spark)))
     assert values(split.kept) == ["r0"]
 
 

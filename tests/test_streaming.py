@@ -1,4 +1,7 @@
+import os
 import random
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -6,13 +9,14 @@ from pyspark.sql.types import StructType
 
 from recordlake.plans.flow import ResaleFlow
 from recordlake.plans.schema import NOTICE_SCHEMA, SOURCE
-from recordlake.sources.landing import watch_landing
+from recordlake.sources.arrivals import watch_folder
+from recordlake.sources.landing import land_lines, watch_landing
+from recordlake.sources.live_table import LiveTable
 from recordlake.streaming.hashed_zone import HashedZone
 from recordlake.streaming.ingest import CsvIngest
 from recordlake.streaming.job import STATE_SETTINGS
 from recordlake.streaming.notices import BestPrices, FeedHealth, GroupMeans, NoticeValidation, PriceAlerts
-from recordlake.streaming.sinks import LiveTable
-from tests.builders import SETTINGS, dictionary_frame, frame, notice_frame, raw_frame, values
+from tests.builders import SETTINGS, data_files, dictionary_frame, frame, notice_frame, raw_frame, values
 from tests.comparison import assert_same_rows
 
 FIRST = [{"notice_id": 1}, {"notice_id": 2, "town": "alder"}]
@@ -52,7 +56,11 @@ JOBS = {
 def deliver(spark, folder, notices):
     """Add notices to a watched folder, and return the stream over it."""
     notice_frame(spark, *notices).coalesce(1).write.mode("append").parquet(str(folder / "arrivals"))
-    return spark.readStream.schema(NOTICE_SCHEMA).parquet(str(folder / "arrivals"))
+    return watch_folder(spark, str(folder / "arrivals"), NOTICE_SCHEMA)
+
+
+def make_a_month_old(path):
+    os.utime(path, (time.time() - 30 * 86_400,) * 2)
 
 
 def stop_after_writing(job, stream):
@@ -116,20 +124,65 @@ def test_after_every_batch_the_hashed_table_is_that_of_a_full_run(spark, tmp_pat
 def test_each_landed_file_is_loaded_once(spark, tmp_path):
     landing = tmp_path / "landing" / f"{SOURCE}=2"
     landing.parent.mkdir()
-    stream = watch_landing(spark, str(landing.parent), SOURCE)
+    stream = watch_landing(spark, str(landing.parent))
     job = CsvIngest(spark, str(tmp_path / "job"))
     job.catch_up(stream)
     landing.mkdir()
-    (landing / "a.csv").write_text("month,resale_price\n2012-01,5\n\n2012-02,7\n")
+    (landing / "a.csv").write_text("month,resale_price,unit\n2012-01,5,U1\n\n2012-02,7,\n")
     job.catch_up(stream)
-    (landing / "b.csv").write_text("resale_price\nwithheld\n")
+    (landing / "b [1].csv").write_text("resale_price\nwithheld\n")
+    make_a_month_old(landing / "b [1].csv")
     stop_after_writing(job, stream)
     restarted = CsvIngest(spark, job.folder)
     restarted.catch_up(stream)
-    assert sorted(restarted.read().collect()) == [("a.csv", 2, 2, 1, 12.0), ("b.csv", 2, 0, 1, None)]
-    assert sorted(values(restarted.raw.read(spark), "month")) == ["2012-01", "2012-02"]
+    assert sorted(restarted.read().collect()) == [("a.csv", 2, 2, 1, 12.0), ("b [1].csv", 2, 0, 1, None)]
+    loaded = restarted.raw.read(spark).select("month", "added_fields.unit")
+    assert sorted(loaded.collect()) == [("2012-01", "U1"), ("2012-02", None)]
     quarantined = restarted.quarantine.read(spark).select("file_name", "line_no")
-    assert sorted(quarantined.collect()) == [("a.csv", 3), ("b.csv", 2)]
+    assert sorted(quarantined.collect()) == [("a.csv", 3), ("b [1].csv", 2)]
+
+
+def test_a_long_download_is_loaded_whole_however_small_the_batches(spark, tmp_path):
+    lines = [(2, "long.csv", n, "resale_price" if n == 1 else "x" if n == 8 else "1") for n in range(1, 10)]
+    archive = frame(spark, f"{SOURCE} int, file_name string, line_no long, line_text string", lines)
+    job = CsvIngest(spark, str(tmp_path / "job"))
+    job.catch_up(watch_landing(spark, land_lines(archive, SOURCE, lines_per_part=3), batch_bytes=1))
+    assert job.read().collect() == [("long.csv", 2, 7, 1, 7.0)]
+    assert values(job.quarantine.read(spark), "line_no") == [8]
+    assert len({Path(path).parent for path in data_files(job.raw.zone.path)}) == 1
+
+
+def test_notices_in_an_old_file_are_not_skipped(spark, tmp_path):
+    job = NoticeValidation(spark, str(tmp_path / "job"), dictionary_frame(spark))
+    job.catch_up(deliver(spark, tmp_path, FIRST))
+    earlier = data_files(tmp_path / "arrivals")
+    stream = deliver(spark, tmp_path, SECOND)
+    for name in data_files(tmp_path / "arrivals") - earlier:
+        make_a_month_old(tmp_path / "arrivals" / name)
+    for _ in range(2):
+        job.catch_up(stream)
+    assert sorted(values(job.read())) == [1, 2, 3]
+
+
+def test_a_batch_of_one_month_touches_no_other_partition(spark, tmp_path):
+    job = HashedZone(spark, str(tmp_path / "job"), dictionary_frame(spark), SETTINGS)
+    months = ["2012-01", "2013-01", "2012-02"]
+    job.catch_up(deliver(spark, tmp_path, [{"notice_id": n, "month": month} for n, month in enumerate(months)]))
+    before, needed = data_files(job.folder), {"part=2012-01", "part=01"}
+    for path in before:
+        if Path(path).parent.name not in needed:
+            # Deliberately destroyed, so that any read of it would fail.
+            Path(job.folder, path).write_text("not Parquet")
+    job.catch_up(deliver(spark, tmp_path, [{"notice_id": 9, "resale_price": 900e3}]))
+    assert {Path(path).parent.name for path in data_files(job.folder) - before} == needed
+
+
+def test_a_snapshot_rewrites_only_the_partition_that_needs_it(spark, tmp_path):
+    table = LiveTable(str(tmp_path), StructType.fromDDL("k string, v int"), ("k",), "k", snapshot_every=2)
+    for changes in ([("a", 1), ("b", 1)], [("a", 2)]):
+        table.apply(frame(spark, table.schema, changes))
+    assert_same_rows(table.read(spark).collect(), [("a", 2), ("b", 1)])
+    assert [path.name for path in tmp_path.glob("*-snapshot/part=*")] == ["part=a"]
 
 
 def test_a_live_table_reads_the_same_across_snapshots(spark, tmp_path):
@@ -140,4 +193,4 @@ def test_a_live_table_reads_the_same_across_snapshots(spark, tmp_path):
         table.apply(frame(spark, "k string, v int, is_deleted boolean", changes), batch_id)
     for before, state in enumerate(states):
         assert_same_rows(table.read(spark, before).collect(), state)
-    assert all("3-snapshot" in path for path in table.read(spark).inputFiles())
+    assert all("2-snapshot" in path for path in table.read(spark).inputFiles())

@@ -2,10 +2,10 @@ from pathlib import Path
 
 import pytest
 
+from recordlake.filesystem import Files, OwnFolder
 from recordlake.plans.schema import SALE_TYPES
 from recordlake.plans.settings import PUBLISHED_PERIOD
 from recordlake.plans.upserts import BestPriceTable, MonthlyCopy
-from recordlake.sources import updates
 from recordlake.sources.zones import read_zone
 from tests.builders import data_files, mapping, notice_frame, raw_frame, values
 from tests.comparison import assert_same_rows
@@ -29,11 +29,12 @@ def untouched_folders(before, after):
     return {str(Path(path).parent) for path in before & after}
 
 
-def test_only_the_months_that_changed_are_rewritten(spark, tmp_path):
+@pytest.mark.parametrize("in_own_folder", [True, False])
+def test_only_the_months_that_changed_are_rewritten(spark, tmp_path, in_own_folder):
     def download(*months):
         return raw_frame(spark, *({"month": month} for month in months)).select(*SALE_TYPES)
 
-    copy = MonthlyCopy(str(tmp_path / "a copy"))
+    copy = MonthlyCopy(OwnFolder(spark, str(tmp_path), "a copy") if in_own_folder else str(tmp_path / "a copy"))
     copy.create(download("2015-01", "2015-02", "2015-03", None))
     before = data_files(copy.zone.path)
     reissue = download("2015-01", "2015-02", "2015-02", "2015-04", None)
@@ -45,6 +46,7 @@ def test_only_the_months_that_changed_are_rewritten(spark, tmp_path):
         "invalid": "unchanged",
     }
     after = data_files(copy.zone.path)
+    assert Path(copy.zone.path, "month_key=2015-03").exists() != in_own_folder
     assert untouched_folders(before, after) == {"month_key=2015-01", "month_key=invalid"}
     assert_same_rows(read_zone(spark, copy.zone).drop("month_key").collect(), reissue.collect())
     assert values(copy.update(reissue), "action") == ["unchanged"] * 4
@@ -64,20 +66,23 @@ def outcome(spark, sales):
 
 @pytest.mark.parametrize("batches", [[NOTICES], [NOTICES[2:], NOTICES[:2], NOTICES[2:]]])
 def test_batch_order_and_repeats_do_not_matter(spark, sales, batches):
-    before = data_files(sales.zone.path)
+    before = data_files(sales.table.path)
     for batch in batches:
         sales.merge(notice_frame(spark, *batch))
     assert_same_rows(outcome(spark, sales), MERGED)
-    assert untouched_folders(before, data_files(sales.zone.path)) == {"month=2013-03"}
+    assert before < data_files(sales.table.path)
+    written = data_files(sales.table.path) - before
+    assert sorted(Path(path).parent.name for path in written) == ["part=2012-01", "part=2014-04"]
 
 
-def test_a_merge_that_stops_while_swapping_loses_nothing(spark, sales, monkeypatch):
-    def lose_a_partition(rows, zone):
-        rows.drop("month").limit(0).write.mode("overwrite").parquet(f"{zone.path}/month=2012-01")
+def test_a_merge_that_stops_before_its_end_changes_nothing(spark, sales, monkeypatch):
+    def stop(*_):
         raise OSError("stopped for the test")
 
+    before = outcome(spark, sales)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(updates, "overwrite_partitions", lose_a_partition)
+        patch.setattr(Files, "write_text", stop)
         sales.merge(notice_frame(spark, *NOTICES))
+    assert_same_rows(outcome(spark, sales), before)
     sales.merge(notice_frame(spark, *NOTICES))
     assert_same_rows(outcome(spark, sales), MERGED)

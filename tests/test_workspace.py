@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from recordlake import workspace
-from recordlake.filesystem import Files
+from recordlake.filesystem import Files, OwnFolder
 from tests.builders import frame
 
 
@@ -20,7 +20,8 @@ def test_a_cluster_uses_the_folder_that_it_names():
     assert workspace.shared_folder(session) == session.sparkContext.folder == "hdfs:///shared"
 
 
-def test_only_a_local_session_falls_back_to_a_temporary_folder():
+def test_only_a_local_session_falls_back_to_a_temporary_folder(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "Files", lambda _: Files(spark))
     assert workspace.shared_folder(stand_in_session("local[2]", {}))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(stand_in_session("yarn", {}))
@@ -33,9 +34,11 @@ def test_scratch_folders_are_new_and_shared(spark):
 
 def test_only_a_folder_of_its_own_making_is_removed(spark, tmp_path):
     (tmp_path / "work").mkdir()
-    with Files(spark).folder_kept_on_failure(str(tmp_path), "work"):
-        assert len(list(tmp_path.iterdir())) == 2
-    assert list(tmp_path.iterdir()) == [tmp_path / "work"]
+    own = OwnFolder(spark, str(tmp_path), "work")
+    for name in ("goes", "stays"):
+        own.write_text(f"{own.path}/{name}/file", "")
+    own.remove_entries({"goes", "../work", str(tmp_path / "work"), "", "."})
+    assert own.names(own.path) == ["stays"] and (tmp_path / "work").exists()
 
 
 def test_nothing_is_moved_onto_a_path_that_exists(spark, tmp_path):

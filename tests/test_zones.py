@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from recordlake.errors import SchemaError
 from recordlake.operators.frames import split_by
+from recordlake.queries.etl import publish_hashed_table
 from recordlake.sources.catalog import publish_table
 from recordlake.sources.zones import Zone, read_zone, write_split, write_zone
 from tests.builders import data_files, frame
@@ -79,6 +80,25 @@ def test_files_that_differ_from_the_declaration_are_not_published(spark, zone, t
     assert not spark.catalog.tableExists(name)
 
 
+@pytest.mark.parametrize("columns", [["1D AS price", "1 AS n", "1 AS extra"], ["'x' AS price", "1 AS n"], ["1 AS n"]])
+def test_one_odd_partition_blocks_publishing(spark, zone, table, name, columns):
+    rows = table.withColumn("n", F.lit(1))
+    zone = zone.with_fields(*rows.schema)
+    write_zone(rows, zone)
+    spark.range(1).selectExpr(*columns).write.parquet(f"{zone.path}/source=9/month=2016-12")
+    with pytest.raises(SchemaError):
+        publish_table(spark, zone, name)
+    assert not spark.catalog.tableExists(name)
+
+
+def test_the_query_publishes_one_table_however_often_it_runs(spark, small_tables):
+    def published():
+        publish_hashed_table(spark, small_tables)
+        return {table.name for table in spark.catalog.listTables()}
+
+    assert published() == published()
+
+
 def test_another_table_of_the_same_name_is_left_alone(spark, zone, table, name):
     spark.range(2).write.saveAsTable(name)
     write_zone(table, zone)
