@@ -69,9 +69,7 @@ def load_csv_folder(lake: Lake, folder: str) -> Receipt:
     raw = with_record_id(load.rows, SOURCE, LINE_ORDER).select(*lake.zone("raw").schema.names, *added)
     with lake.writing("load", "malformed_lines", "raw", added=lake.zone("raw").undeclared(raw)) as receipt:
         _write_raw(lake, raw, receipt)
-        quarantine = lake.zone("malformed_lines")
-        write_zone(load.malformed(), quarantine)
-        receipt.counts["rejected"] = read_zone(lake.spark, quarantine).count()
+        receipt.counts.update(write_zone(load.malformed(), lake.zone("malformed_lines"), rejected=F.count("*")))
     return receipt
 
 

@@ -1,6 +1,6 @@
 """The stages after loading. Each reads one stored zone, replaces the next, and can be run alone.
 
-Counts and checks are taken from what was stored, and a stage whose check fails leaves no receipt. Columns
+Keys are checked on what was stored, and a stage whose check fails leaves no receipt. Columns
 beyond the declared ones pass through every stage. Once a stage has run, the zones after it are stale.
 """
 
@@ -69,13 +69,10 @@ def validate(lake: Lake, dictionary: DataFrame | None, rule_set: Sequence[RuleSp
     names, added = (*STAGE_ZONES["validate"], "failure_cases"), lake.zone("validated").undeclared(raw)
     zone, failed_zone, cases_zone = (lake.zone(name, added) for name in names)
     with lake.writing("validate", *names, reads="raw", added=added) as receipt:
-        write_split(split_valid(raw, rules), zone, failed_zone, reuse=False)
-        failed = read_zone(lake.spark, failed_zone)
-        write_zone(failure_cases(failed, rules, RECORD_ID), cases_zone)
-        failures = failed.agg(
-            F.count("*").alias("rejected"), total(F.size(F.split(REJECT_REASON, ","))).alias("field_failures")
-        )
-        receipt.counts.update(kept=read_zone(lake.spark, zone).count(), **failures.first().asDict())
+        n_fields = total(F.size(F.split(REJECT_REASON, ",")))
+        counts = write_split(split_valid(raw, rules), zone, failed_zone, reuse=False, field_failures=n_fields)
+        write_zone(failure_cases(read_zone(lake.spark, failed_zone), rules, RECORD_ID), cases_zone)
+        receipt.counts.update(counts)
     return receipt
 
 
@@ -121,11 +118,10 @@ def _store_unique(lake: Lake, stage: str, reads: str, split: Split, key: Sequenc
     added = lake.zone(names[0]).undeclared(split.kept)
     zone, failed_zone = (lake.zone(name, added) for name in names)
     with lake.writing(stage, *names, reads=reads, added=added) as receipt:
-        write_split(split, zone, failed_zone)
+        rejected = write_split(split, zone, failed_zone)["rejected"]
         kept, n_keys = count_rows_and_keys(read_zone(lake.spark, zone), key)
         if kept != n_keys:
             raise AuditError(f"{zone.path} has {kept} rows for {n_keys} values of ({', '.join(key)})")
-        rejected = read_zone(lake.spark, failed_zone).count()
         received = kept + rejected
         ratio = kept / received if received else None
         receipt.counts.update(received=received, kept=kept, rejected=rejected, kept_ratio=ratio)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import dataclass, replace
+from threading import Thread
 
-from py4j.protocol import Py4JJavaError
+from py4j.protocol import Py4JError, Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -16,6 +18,7 @@ from recordlake.operators.schemas import require_schema
 from recordlake.session import temporary_settings
 
 _COALESCE_WHEN_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_OBSERVATION_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -63,29 +66,37 @@ def read_as_stored(spark: SparkSession, zone: Zone) -> DataFrame:
         return read_zone(spark, zone)
 
 
-def write_zone(df: DataFrame, zone: Zone) -> None:
-    """Replace the whole zone, so that no partition of an earlier run is left."""
-    _writer(df, zone, "static").parquet(zone.path)
+def write_zone(df: DataFrame, zone: Zone, **figures: Column) -> dict:
+    """Replace the whole zone, so that no partition of an earlier run is left.
+
+    Returns ``figures``, aggregates that are taken over the rows as they are written.
+    """
+    rows, observation = _arranged(df, zone), Observation()
+    named = [figure.alias(name) for name, figure in figures.items()]
+    _write(rows.observe(observation, *named) if named else rows, zone, "static")
+    if not named:
+        return {}
+    return _observed(observation) or read_zone(df.sparkSession, zone).agg(*named).first().asDict()
 
 
 def overwrite_partitions(df: DataFrame, zone: Zone) -> None:
     """Replace the partitions that ``df`` has rows for, and leave the files of the others as they are."""
-    _writer(df, zone, "dynamic").parquet(zone.path)
+    _write(_arranged(df, zone), zone, "dynamic")
 
 
-def write_split(split: Split, zone: Zone, failed_zone: Zone, reuse: bool = True) -> None:
+def write_split(split: Split, zone: Zone, failed_zone: Zone, reuse: bool = True, **of_rejected: Column) -> dict:
     """Replace ``zone`` with the kept rows and ``failed_zone`` with the rejected ones.
 
     The rows are computed once for both. Turn ``reuse`` off where they come straight from a scan, which
-    is cheaper to repeat than to keep.
+    is cheaper to repeat than to keep. Returns how many were ``kept`` and ``rejected``, and any further figures.
     """
     if reuse:
         # Without this, caching would keep every small shuffle partition, and each would become a file.
         with temporary_settings(split.rows.sparkSession, {_COALESCE_WHEN_CACHING: "true"}):
             split.rows.persist()
     try:
-        write_zone(split.rejected, failed_zone)
-        write_zone(split.kept, zone)
+        rejected = write_zone(split.rejected, failed_zone, rejected=F.count("*"), **of_rejected)
+        return write_zone(split.kept, zone, kept=F.count("*")) | rejected
     finally:
         if reuse:
             split.rows.unpersist()
@@ -104,10 +115,26 @@ def partition_folders(spark: SparkSession, zone: Zone) -> DataFrame:
     return spark.read.schema(zone.schema).parquet(zone.path).select(*zone.partition_by, folder).distinct()
 
 
-def _writer(df: DataFrame, zone: Zone, overwrite_mode: str) -> DataFrameWriter:
+def _arranged(df: DataFrame, zone: Zone) -> DataFrame:
     require_schema(df, zone.schema)
     rows = df.select(*zone.schema.names)
-    if zone.rebalance:
-        rows = rows.hint("rebalance", *zone.partition_by)
+    return rows.hint("rebalance", *zone.partition_by) if zone.rebalance else rows
+
+
+def _write(rows: DataFrame, zone: Zone, overwrite_mode: str) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    return writer.partitionBy(*zone.partition_by)
+    writer.partitionBy(*zone.partition_by).parquet(zone.path)
+
+
+def _observed(observation: Observation) -> dict:
+    """The figures, or none if they do not come: a busy application may drop the event that carries them."""
+    figures = {}
+
+    def wait() -> None:
+        with suppress(Py4JError):
+            figures.update(observation.get)
+
+    waiter = Thread(target=wait, daemon=True)
+    waiter.start()
+    waiter.join(_OBSERVATION_SECONDS)
+    return figures

@@ -99,7 +99,7 @@ def test_a_run_that_stops_mid_write_is_resumed_from_that_stage(lake, flow, monke
         if zone.path.endswith("transformed"):
             write_zone(split.rejected, zone)
             raise OSError("stopped for the test")
-        write_split(split, zone, failed_zone, **options)
+        return write_split(split, zone, failed_zone, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(stages, "write_split", stop_during_identification)

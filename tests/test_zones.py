@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from recordlake.errors import SchemaError
 from recordlake.operators.frames import split_by
 from recordlake.queries.etl import publish_hashed_table
+from recordlake.sources import zones
 from recordlake.sources.catalog import publish_table
 from recordlake.sources.zones import Zone, read_zone, write_split, write_zone
 from tests.builders import data_files, frame
@@ -40,6 +41,14 @@ def test_a_zone_reads_back_with_its_declared_types_and_order(spark, zone, table)
     assert len(data_files(zone.path)) == 3
 
 
+@pytest.mark.parametrize("event_is_lost", [False, True])
+def test_a_write_reports_figures_of_its_rows(zone, table, monkeypatch, event_is_lost):
+    if event_is_lost:
+        monkeypatch.setattr(zones, "_observed", lambda _: {})
+    assert write_zone(table, zone, n=F.count("*"), total=F.sum("price")) == {"n": 3, "total": -1.0}
+    assert write_zone(table.limit(0), zone, n=F.count("*")) == {"n": 0}
+
+
 def test_rows_of_another_type_are_not_written(zone, table):
     with pytest.raises(SchemaError):
         write_zone(table.withColumn("price", F.lit("dear")), zone)
