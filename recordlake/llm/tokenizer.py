@@ -22,6 +22,8 @@ _BYTES_PER_CALL = 2**12
 class Encoder:
     """Gives exactly the tokenizer's ids, with no special tokens added and nothing truncated or padded.
 
+    A special token that is spelt out in a text gets that token's id, as it does by default in the library.
+
     A plain byte-level tokenizer never merges across certain places, such as a space before a word. Texts are cut
     there, and each distinct piece goes through the tokenizer once, which is several times faster. Any other
     tokenizer is given whole texts.
