@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.llm.arrays import list_array, ranges, struct_array, window_hashes
+from recordlake.llm.bloom import BloomFilter, build_bloom_filter
 from recordlake.llm.corpus import document_key, packed, unpacked
 from recordlake.llm.string_tiling import greedy_tiles
 from recordlake.llm.tasks import over_texts, text_chunks, valid_text
@@ -29,8 +30,6 @@ from recordlake.workspace import pin, pin_columnar
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
 
-# The Bloom filter has at most this many 64-bit words (32 MiB). A fuller one only lets more seeds on to the join.
-_MAX_FILTER_WORDS = 2**22
 # A seed that occurs more often in the benchmark is part of a template, such as a question's fixed opening.
 _TEMPLATE_SEED_COUNT = 8
 _TILE_FIELDS = ("item_start", "doc_start", "length")
@@ -81,7 +80,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("a match needs a token or more, and a coverage above 0 and up to 1")
     items = _tokenised_items(benchmark, min_match)
-    excerpts = _excerpts(docs, _bloom_filter(items.select(F.explode("seeds").alias("seed"))), min_match)
+    excerpts = _excerpts(docs, build_bloom_filter(items.select(F.explode("seeds"))), min_match)
 
     doc_seeds = excerpts.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
     shared = join_summary(doc_seeds, _joining_seeds(items, min_match, min_coverage), ["seed"])
@@ -130,33 +129,14 @@ def _joining_seeds(items: DataFrame, min_match: int, min_coverage: float) -> Dat
     return by_item.select("item", "n_tokens", "template_tokens", F.inline("seeds")).where(needed).drop("in_template")
 
 
-def _filter_bits(seeds: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of a blocked Bloom filter that each seed belongs to, and its three bits there."""
-    return (seeds >> 32) & (n_words - 1), 1 << (seeds >> 26 & 63) | 1 << (seeds >> 20 & 63) | 1 << (seeds >> 14 & 63)
-
-
-def _bloom_filter(seeds: DataFrame) -> np.ndarray:
-    n_words = min(1 << (8 * seeds.count()).bit_length(), _MAX_FILTER_WORDS)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(list(_filter_bits(batch["seed"].to_numpy(), n_words)), ["word", "bits"])
-
-    filled = seeds.mapInArrow(place, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits")).toArrow()
-    bloom = np.zeros(n_words, np.int64)
-    bloom[filled[0].to_numpy()] = filled[1].to_numpy()
-    return bloom
-
-
-def _excerpts(docs: DataFrame, bloom: np.ndarray, min_match: int) -> DataFrame:
+def _excerpts(docs: DataFrame, bloom: BloomFilter, min_match: int) -> DataFrame:
     """For each document with ``seeds`` that pass the filter: the ``tokens`` under them, and their ``places``."""
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             tokens, bounds = _tokens(chunk["text"])
             seeds, seed_bounds = window_hashes(tokens, bounds, min_match)
-            word, bits = _filter_bits(seeds, len(bloom))
-            passed = np.flatnonzero(bloom[word] & bits == bits)
+            passed = np.flatnonzero(bloom.contains(seeds))
             passed_bounds = np.searchsorted(passed, seed_bounds)
             starts = passed + np.repeat((bounds - seed_bounds)[:-1], np.diff(passed_bounds))
             kept = sorted_set(ranges(starts, np.full(len(starts), min_match)))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.llm.arrays import HASH_BASE
+from recordlake.llm.bloom import build_bloom_filter
 from recordlake.llm.corpus import document_key, packed
 from recordlake.llm.tasks import valid_text
 from recordlake.llm.text import code_points
@@ -105,6 +106,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     return filled.select(F.struct("key", "line_no").alias("place"), "line")
 
 
+def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The `_lines` at some places, each once. A filter spares the other lines the shuffle."""
+    bloom = build_bloom_filter(places.select(F.xxhash64("place")))
+    return _lines(docs).where(bloom.may_hold(F.xxhash64("place"))).distinct().join(places.hint("merge"), "place")
+
+
 def _repeats(docs: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of each repeated line, that of the ``first`` line near it, and the ``edits`` between them."""
     if max_edits < 0:
@@ -118,8 +125,8 @@ def _repeats(docs: DataFrame, max_edits: int) -> DataFrame:
     )
     pieces = distinct.select("place", F.explode("pieces").alias("piece"))
     shared = pieces.groupBy("piece").count().where("count > 1").select("piece")
-    suspects = join_summary(pieces, shared, ["piece"], "semi").select("place").distinct()
-    near = _near_earlier_lines(join_summary(_lines(docs), suspects, ["place"], "semi").distinct(), max_edits)
+    suspects = pin(join_summary(pieces, shared, ["piece"], "semi").select("place").distinct())
+    near = _near_earlier_lines(_lines_at(docs, suspects), max_edits)
 
     repeated = attach_summary(distinct.drop("pieces"), near, ["place"]).where("copies > 1 OR first IS NOT NULL")
     firsts = repeated.selectExpr("digest", "coalesce(first, place) AS first", "coalesce(edits, 0) AS edits")
