@@ -50,7 +50,8 @@ def join_summary(df: DataFrame, summary: DataFrame | Measured, on: Sequence[str]
     if _fits(measured):
         return join_on_keys(df, measured.frame.hint("broadcast"), on, how)
     hashes = [] if df.isStreaming else hot_key_hashes(df, on)
-    is_hot = has_key_among(hashes, [F.col(key).cast(df.schema[key].dataType) for key in on])
+    types = df.schema.toNullable()
+    is_hot = has_key_among(hashes, [F.col(key).cast(types[key].dataType) for key in on])
     ordinary = join_on_keys(df.where(~is_hot), measured.frame.hint("merge"), on, how)
     if not hashes:
         return ordinary

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recordlake.operators.dedup import dedup_keep_best, highest_first
 from recordlake.operators.frames import scope_period
-from recordlake.operators.joins import BROADCAST_BYTES_SETTING, attach_summary, broadcast_if_small
+from recordlake.operators.joins import BROADCAST_BYTES_SETTING, attach_summary, broadcast_if_small, join_salted
 from recordlake.operators.unify import with_record_id
 from recordlake.plans.health import health_report
 from recordlake.plans.settings import PUBLISHED_PERIOD
@@ -40,6 +40,18 @@ def test_of_a_large_summary_only_the_hot_keys_are_broadcast(spark):
     assert largest_partition_share(joined.where("count = 200000")) < 0.2
 
 
+def test_a_large_summary_may_have_a_struct_key_that_was_stored(crowded_spark, tmp_path):
+    rows = skewed(crowded_spark, 90).withColumn("k", F.struct("k"))
+    summary = store(rows.groupBy("k").count(), str(tmp_path / "summary"))
+    assert attach_summary(rows, summary, ["k"]).where("count = 30").count() == 30
+
+
+def test_a_salted_join_spreads_a_hot_key_and_doubles_no_row(crowded_spark):
+    rows = skewed(crowded_spark, 3_000)
+    joined = join_salted(rows, rows.groupBy("k").count(), ["k"], spread_by="id")
+    assert joined.count() == 3_000 and largest_partition_share(joined.where("count = 1000")) < 0.8
+
+
 def test_adaptive_execution_can_split_a_join_with_a_large_pinned_side(spark):
     settings = {
         BROADCAST_BYTES_SETTING: "1000",
