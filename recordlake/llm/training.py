@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from recordlake.llm.tasks import text_chunks, valid_text
 from recordlake.llm.text import ngram_hashes, split_words
 from recordlake.operators.joins import join_summary
 from recordlake.operators.ordering import top_rows
-from recordlake.workspace import pin
+from recordlake.workspace import pin, pin_and_measure
 
 
 @dataclass(frozen=True)
@@ -34,10 +35,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     exceeds the bound by itself. An id counts once for each label that it has.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna()
-    sized = join_summary(known, known.groupBy("label").agg(F.count("*").alias("class_size")), ["label"])
+    classes = pin_and_measure(known.groupBy("label").agg(F.count("*").alias("class_size")))
+    quota = _quota(classes.frame.toArrow()["class_size"].to_numpy(), bound.max_rows)
     # A row's expected place in its class. The lowest places of all hold as many rows of each class.
     place = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("class_size")
-    drawn = top_rows(sized.withColumn("place", place), ["place", "doc_id", "label"], bound.max_rows)
+    # Without this filter, every task would send its own lowest rows on to be merged.
+    likely = join_summary(known, classes, ["label"]).withColumn("place", place).where(F.col("place") < 2 * quota + 20)
+    drawn = top_rows(likely, ["place", "doc_id", "label"], bound.max_rows)
     texts = docs.select("doc_id", valid_text()).join(F.broadcast(drawn), "doc_id")
     once = texts.groupBy(*drawn.columns).agg(F.max("text").alias("text"))
     sample = pin(once.where(F.octet_length("text") <= bound.max_bytes))
@@ -98,6 +102,11 @@ def sigmoid(log_odds: np.ndarray | float) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def _quota(class_sizes: np.ndarray, n_rows: int) -> int:
+    """The fewest rows a class for which all classes together give ``n_rows``, if they have that many."""
+    return bisect_left(range(n_rows), n_rows, key=lambda quota: np.minimum(class_sizes, quota).sum())
+
+
 def _summed(**columns: np.ndarray | pa.Array) -> list[pa.RecordBatch]:
     """Add up ``n`` over the rows that agree in the other columns."""
     keys = [name for name in columns if name != "n"]
