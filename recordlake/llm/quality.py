@@ -27,6 +27,7 @@ THRESHOLD = 0.7
 
 _N_LINE_FEATURES = len(KINDS) + 7
 _SHORT_WORD = 3
+_LINES_AT_ONCE = 2**15
 _PERTURBATION = 1e-6
 _RESULT_TYPE = "score double, line_scores array<float>, bad_lines array<int>"
 
@@ -41,7 +42,9 @@ class QualityModel:
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         features, lengths, bounds = _describe_lines(texts)
-        good = marginals(_with_neighbours(features, bounds) @ self.weights + self.bias, self.coupling, bounds)
+        # Weighing first leaves three numbers a line to pass between neighbours, rather than all the features.
+        shares = _with_neighbours(features @ self.weights.reshape(3, -1).T, bounds).reshape(-1, 3, 3)
+        good = marginals(np.trace(shares, axis1=1, axis2=2) + self.bias, self.coupling, bounds)
         bad = np.flatnonzero(good < 0.5)
         line_numbers = (bad - bounds[owners(bounds)[bad]]).astype(np.int32)
         return struct_array(
@@ -84,6 +87,12 @@ def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """The features and the length of every line, and each text's bounds among the lines."""
     split = pc.split_pattern(texts, "\n")
     lines = split.flatten()
+    described = (_line_features(lines[at : at + _LINES_AT_ONCE]) for at in range(0, len(lines), _LINES_AT_ONCE))
+    features, lengths = map(np.concatenate, zip(*described))
+    return features, lengths, bounds_of(split.value_lengths().to_numpy())
+
+
+def _line_features(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, edges = binary_values(lines)
     kinds = byte_kinds(data)
     cells = (owners(edges) * len(KINDS) + kinds)[begins_character(data)]
@@ -104,7 +113,7 @@ def _describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
         (lengths > 0) & (padded_kinds[edges[1:] - 1] == STOP),
         lengths > by_kind[:, SPACE],
     ]
-    return np.column_stack(features).astype(np.float32), lengths, bounds_of(split.value_lengths().to_numpy())
+    return np.column_stack(features).astype(np.float32), lengths
 
 
 def _lines_by_text(texts: pa.Array) -> pa.StructArray:
