@@ -20,6 +20,7 @@ from recordlake.llm.language import identify_languages, train_language_model
 from recordlake.llm.line_dedup import drop_repeated_lines
 from recordlake.llm.mixing import plan_mix, repeating_weights
 from recordlake.llm.simhash import near_duplicate_groups
+from recordlake.llm.tasks import use_small_batches
 from recordlake.llm.token_shards import read_token_shards, write_token_shards
 from recordlake.llm.warc import PAGE_ID_FIELD, head_field, page_records
 from recordlake.queries.inputs import output_path, table
@@ -32,49 +33,49 @@ CRAWL_TIME = datetime(2026, 7, 17, tzinfo=timezone.utc)
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; the others are ``held_out``."""
-    docs, held_out = table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    docs, held_out = documents(spark, data_dir), _in_fold(2, of=4)
     found = identify_languages(docs, train_language_model(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
 
 
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token shards, and describe each from what is read back."""
-    return written_token_ids(table(spark, data_dir, "documents"), output_path(spark, "tokens"))
+    return written_token_ids(documents(spark, data_dir), output_path(spark, "tokens"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of 3-word shingles, and its group of fingerprints linked within 3 bits."""
-    return near_duplicate_groups(table(spark, data_dir, "documents"))
+    return near_duplicate_groups(documents(spark, data_dir))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity and offending sentences, learned from the labels that are not ``held_out``."""
-    docs, held_out = table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    docs, held_out = documents(spark, data_dir), _in_fold(0, of=5)
     model = toxicity.train_toxicity_model(docs, table(spark, data_dir, "labels").where(~held_out))
     return _with_prediction(toxicity.score_toxicity(docs, model), held_out, toxicity.THRESHOLD, "sentences")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds half of a benchmark item or more, in runs of four words in any order."""
-    return flag_contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return flag_contaminated(documents(spark, data_dir), table(spark, data_dir, "benchmark"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality and bad lines, learned from the labels that are not ``held_out``."""
-    docs, held_out = table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    docs, held_out = documents(spark, data_dir), _in_fold(2, of=4)
     model = quality.train_quality_model(docs, table(spark, data_dir, "labels").where(~held_out))
     return _with_prediction(quality.score_quality(docs, model), held_out, quality.THRESHOLD, "bad_lines")
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that are within one edit of an earlier line of the corpus."""
-    cleaned = drop_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = drop_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.select("doc_id", "text", F.size("removed_lines").alias("n_removed"), "removed_lines")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from every document when sources weigh 5, 2, 1, 5 and so on, within three epochs."""
-    docs = table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     planned = plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS))
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
 
@@ -97,6 +98,12 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(table(spark, data_dir, "embeddings"))
 
 
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus, in a session that is set up for its long texts."""
+    use_small_batches(spark)
+    return table(spark, data_dir, "documents")
+
+
 def written_token_ids(docs: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token shards to ``folder``, and give each stored document's place, length and checksum."""
     write_token_shards(docs, folder, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))

@@ -6,13 +6,22 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from recordlake.llm.arrays import portions
 
 # Array code needs some tens of bytes for each byte of text. A longer text is still taken whole, alone.
 CHUNK_BYTES = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have it send texts to Python 4 MiB at a time instead of 64.
+
+    Each task holds several copies of a batch outside the heap. No result depends on this.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "4m"))
 
 
 def valid_text() -> Column:
