@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from recordlake.llm.decontamination import drop_contaminated
 from recordlake.llm.mixing import mix_sources, repeating_weights
-from recordlake.llm.queries import SOURCE_WEIGHTS, written_token_ids
+from recordlake.llm.queries import SOURCE_WEIGHTS, documents, written_token_ids
 from recordlake.llm.simhash import drop_near_duplicates
 from recordlake.llm.toxicity import drop_toxic, train_toxicity_model
 from recordlake.queries.inputs import output_path, table
@@ -26,7 +26,7 @@ from recordlake.workspace import pin_columnar
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of all labelled documents finds toxic."""
-    return drop_toxic(docs, train_toxicity_model(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")))
+    return drop_toxic(docs, train_toxicity_model(documents(spark, sf_dir), table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     The shards go to ``folder``, or else to a scratch folder that lasts as long as the application.
     """
     *filters, (_, write) = STAGES
-    docs = table(spark, sf_dir, "documents")
+    docs = documents(spark, sf_dir)
     for _, stage in filters:
         docs = pin_columnar(stage(spark, docs, sf_dir))
     return write(spark, docs, sf_dir, folder)
