@@ -18,6 +18,9 @@ from recordlake.operators.joins import join_summary
 from recordlake.operators.ordering import top_rows
 from recordlake.workspace import pin, pin_and_measure
 
+# A text is long if it takes more than this share of a sample's bytes.
+_LONG_TEXT_SHARE = 1 / 16
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -32,20 +35,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
 
     Classes get equal shares, and what a small class leaves goes to the others. Rows are drawn by a hash of
     their id, so a rerun draws the same ones. Null ids and null labels teach nothing, nor does a text that
-    exceeds the bound by itself. An id counts once for each label that it has.
+    exceeds the bound by itself. Long texts get only the room that the others leave, so that a few of them cannot
+    crowd out the rest. An id counts once for each label that it has.
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna()
     classes = pin_and_measure(known.groupBy("label").agg(F.count("*").alias("class_size")))
     quota = _quota(classes.frame.toArrow()["class_size"].to_numpy(), bound.max_rows)
     # A row's expected place in its class. The lowest places of all hold as many rows of each class.
     place = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * F.col("class_size")
-    # Without this filter, every task would send its own lowest rows on to be merged.
-    likely = join_summary(known, classes, ["label"]).withColumn("place", place).where(F.col("place") < 2 * quota + 20)
+    # Without a last place, every task would send its own lowest rows on to be merged.
+    last_place = 2 * quota + 20
+    likely = join_summary(known, classes, ["label"]).withColumn("place", place).where(F.col("place") < last_place)
     drawn = top_rows(likely, ["place", "doc_id", "label"], bound.max_rows)
     texts = docs.select("doc_id", valid_text()).join(F.broadcast(drawn), "doc_id")
     once = texts.groupBy(*drawn.columns).agg(F.max("text").alias("text"))
-    sample = pin(once.where(F.octet_length("text") <= bound.max_bytes))
-    sizes = sample.select("place", F.octet_length("text").alias("n_bytes")).toArrow().sort_by("place")
+    n_bytes = F.octet_length("text")
+    wait = F.when(n_bytes > bound.max_bytes * _LONG_TEXT_SHARE, last_place).otherwise(0)
+    sample = pin(once.where(n_bytes <= bound.max_bytes).withColumn("place", F.col("place") + wait))
+    sizes = sample.select("place", n_bytes.alias("n_bytes")).toArrow().sort_by("place")
     beyond = sizes["place"].to_numpy()[np.cumsum(sizes["n_bytes"].to_numpy(), dtype=np.int64) > bound.max_bytes]
     return sample.where(F.col("place") < float(beyond.min(initial=np.inf))).drop("place")
 

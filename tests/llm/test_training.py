@@ -30,3 +30,9 @@ def test_nulls_teach_nothing_and_repeated_rows_count_once(spark):
     labels = labels_of(spark, [(1, 1), (1, 1), (2, 0), (3, None), (None, 1), (9, 1)])
     sample = labelled_sample(docs, labels, "kind", SampleBound(10, 100))
     assert sorted(map(tuple, sample.select("doc_id", "text").collect())) == [(1, "a"), (2, "")]
+
+
+def test_long_texts_get_only_the_room_that_the_others_leave(spark):
+    docs, labels = corpus(spark, ["x" * 400] * 50 + ["short"] * 50), labels_of(spark, [(n, 0) for n in range(100)])
+    sample = labelled_sample(docs, labels, "kind", SampleBound(100, 1000))
+    assert Counter(values(sample, "text")) == {"short": 50, "x" * 400: 1}
