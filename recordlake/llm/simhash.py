@@ -94,9 +94,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ri
     Null ids come last, a hash of the text decides between equal ids, and of repeated rows one stays.
     """
     rows = _with_groups(docs, shingle_words, ring).where("has_company")
-    verdicts = pin(rows.groupBy("key", F.expr("key = group_first AS stays")).count())
-    kept = join_summary(packed(docs, document_key()), verdicts.where("NOT stays").select("key"), ["key"], "anti")
-    return unpacked(kept if verdicts.where("stays AND count > 1").isEmpty() else kept.dropDuplicates(["key"]))
+    verdicts = pin(rows.groupBy("key", F.expr("key = group_first AS stays")).count().where("count > 1 OR NOT stays"))
+    keyed, repeated = packed(docs, document_key()), verdicts.where("stays").select("key")
+    kept = join_summary(keyed, verdicts.select("key"), ["key"], "anti")
+    if repeated.isEmpty():
+        return unpacked(kept)
+    # Only a shuffle can choose one of several equal rows. All other texts are spared it.
+    return unpacked(kept.union(join_summary(keyed, repeated, ["key"], "semi").dropDuplicates(["key"])))
 
 
 def _fingerprints(shingle_words: int) -> Column:

@@ -9,11 +9,13 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from recordlake.llm.queries import document_near_duplicates
 from recordlake.llm.simhash import Ring, drop_near_duplicates, fingerprint, link_fingerprints, near_duplicate_groups
 from recordlake.llm.tiles import into_tiles, map_tiles
 from recordlake.queries.inputs import table
+from recordlake.workspace import pin
 from tests.builders import column_of, frame
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
@@ -101,6 +103,14 @@ def test_exactly_one_row_of_each_group_stays_whatever_the_ids(either_spark):
     assert_clashing_columns_kept(kept)
 
 
+def test_a_repeated_row_does_not_make_the_other_texts_move(spark):
+    rows = [(n, prose(n, 20)) for n in (0, *range(40))]
+    docs = pin(documents(spark, rows).repartition(5).withColumn("home", F.spark_partition_id()))
+    kept = drop_near_duplicates(docs).withColumn("moved", F.spark_partition_id() != F.col("home")).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(40))
+    assert {row.doc_id for row in kept if row.moved} <= {0}
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(corpus(spark, [])).collect() == drop_near_duplicates(corpus(spark, [])).collect() == []
 
