@@ -43,18 +43,20 @@ def greedy_tiles(item: Sequence[int], text: Sequence[int | None], min_match: int
 
 
 def _maximal_matches(item: Tokens, text: Tokens, width: int) -> Iterator[tuple[int, int, int]]:
-    """The unmarked common runs of ``width`` tokens or more that cannot be extended, with negated lengths."""
-    starts = defaultdict(list)
+    """The unmarked common runs of ``width`` tokens or more that cannot be extended, with negated lengths.
+
+    The item's windows are filed by the token before them. In repetitive texts nearly all equal windows continue a
+    run that began earlier, and those are passed over together.
+    """
+    starts = defaultdict(dict)
     for start, window in _running_hashes(item, width):
-        starts[window].append(start)
+        starts[window].setdefault(_token_before(item, start), []).append(start)
     for text_start, window in _running_hashes(text, width):
-        for item_start in starts.get(window, ()):
-            if not _same_token(item, item_start - 1, text, text_start - 1):
-                length = 0
-                while _same_token(item, item_start + length, text, text_start + length):
-                    length += 1
-                if length >= width:
-                    yield -length, item_start, text_start
+        for before, item_starts in starts.get(window, {}).items():
+            if before is None or before != _token_before(text, text_start):
+                for item_start in item_starts:
+                    if (length := _common_length(item, item_start, text, text_start, width)) >= width:
+                        yield -length, item_start, text_start
 
 
 def _running_hashes(tokens: Tokens, width: int) -> Iterator[tuple[int, int]]:
@@ -70,9 +72,20 @@ def _running_hashes(tokens: Tokens, width: int) -> Iterator[tuple[int, int]]:
             yield place - width + 1, window
 
 
-def _same_token(item: Tokens, item_place: int, text: Tokens, text_place: int) -> bool:
-    inside = 0 <= item_place < len(item) and 0 <= text_place < len(text)
-    return inside and item[item_place] is not None and item[item_place] == text[text_place]
+def _token_before(tokens: Tokens, place: int) -> int | None:
+    return tokens[place - 1] if place else None
+
+
+def _common_length(item: Tokens, item_start: int, text: Tokens, text_start: int, step: int) -> int:
+    """How far two runs agree, compared ``step`` tokens at a time and then in ever smaller steps."""
+    length = 0
+    while step:
+        ours = item[item_start + length : item_start + length + step]
+        if ours and ours == text[text_start + length : text_start + length + len(ours)] and None not in ours:
+            length += len(ours)
+        else:
+            step = len(ours) // 2
+    return length
 
 
 def _true_runs(flags: list[bool]) -> Iterator[tuple[int, int]]:
