@@ -17,6 +17,11 @@ def document_key() -> Column:
     return F.struct(*fields).alias("key")
 
 
+def wide_hash(*columns: ColumnOrName) -> Column:
+    """128 bits that stand for some values, even among many billions of rows."""
+    return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")))
+
+
 def packed(docs: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The working ``columns`` beside the whole ``row``, whose names then cannot clash with any of ours."""
     return docs.select(F.struct("*").alias("row"), *columns)

@@ -2,13 +2,15 @@
 
 Tokens are lower-cased runs of letters and digits, so case, punctuation and spacing do not matter. A seed is a run
 of ``min_match`` tokens. Documents are read once and cut down to the tokens under seeds that pass a Bloom filter of
-the benchmark; no tile can lie elsewhere. Seeds are joined with the benchmark's, and each pair of a document and
-an item that shares enough of them is tiled. Neither side has to fit in memory.
+the benchmark; no tile can lie elsewhere. Equal excerpts then collapse, and so do items of equal wording, so that
+a passage that many documents share is tiled once, however many items repeat it. Seeds are joined with the
+benchmark's, and each pair that shares enough of them is tiled. Neither side has to fit in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from recordlake.llm.arrays import list_array, ranges, struct_array, window_hashes
 from recordlake.llm.bloom import BloomFilter, build_bloom_filter
-from recordlake.llm.corpus import document_key, packed, unpacked
+from recordlake.llm.corpus import document_key, packed, unpacked, wide_hash
 from recordlake.llm.string_tiling import greedy_tiles
 from recordlake.llm.tasks import over_texts, text_chunks, valid_text
 from recordlake.llm.text import sorted_set, split_words, word_hashes
@@ -33,6 +35,22 @@ MIN_COVERAGE = 0.5
 # A seed that occurs more often in the benchmark is part of a template, such as a question's fixed opening.
 _TEMPLATE_SEED_COUNT = 8
 _TILE_FIELDS = ("item_start", "doc_start", "length")
+_PAIR_COLUMNS = ("excerpt", "item", "item_id", "n_items")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The ``matches`` between distinct excerpts and wordings, and the rows that those stand for."""
+
+    matches: DataFrame
+    excerpts: DataFrame
+    items: DataFrame
+
+    def by_document(self, findings: DataFrame) -> DataFrame:
+        """Hand what was found in an ``excerpt`` to the ``key`` of each document that has it, with its own places."""
+        rows = join_summary(self.excerpts.select("key", "excerpt", "places"), findings, ["excerpt"])
+        tiles = F.transform("tiles", lambda tile: tile.withField("doc_start", F.get("places", tile["doc_start"])))
+        return rows.withColumn("tiles", tiles).drop("excerpt", "places").distinct()
 
 
 def find_benchmark_items(
@@ -44,7 +62,10 @@ def find_benchmark_items(
     from 0. Whole texts are searched. A text of fewer than ``min_match`` tokens, null and empty ones included,
     matches nothing, on either side. Ids may be null, and repeated rows of either table count once.
     """
-    return _matches(docs, benchmark, min_match, min_coverage).select("key.doc_id", "item_id", "coverage", "tiles")
+    search = _search(docs, benchmark, min_match, min_coverage)
+    found = pin(search.by_document(search.matches.select("excerpt", "item", "coverage", "tiles")))
+    named = join_summary(found, search.items.select("item", "item_id"), ["item"])
+    return named.select("key.doc_id", "item_id", "coverage", "tiles")
 
 
 def flag_contaminated(
@@ -56,15 +77,16 @@ def flag_contaminated(
     They are 0 and null for a clean document.
     """
     best = F.min(F.struct((-F.col("coverage")).alias("order"), "item_id", "coverage", "tiles"))
-    matches = _matches(docs, benchmark, min_match, min_coverage)
-    found = matches.groupBy("key").agg(F.count("*").alias("n_items"), best.alias("best"))
+    search = _search(docs, benchmark, min_match, min_coverage)
+    by_excerpt = search.matches.groupBy("excerpt").agg(F.sum("n_items").alias("n_items"), best.alias("best"))
+    found = search.by_document(by_excerpt.select("excerpt", "n_items", "best.*"))
     return attach_summary(docs.select(document_key()), found, ["key"]).selectExpr(
         "key.doc_id",
         "n_items IS NOT NULL AS contaminated",
         "coalesce(n_items, 0) AS n_items",
-        "coalesce(best.coverage, 0D) AS coverage",
-        "best.item_id",
-        "best.tiles",
+        "coalesce(coverage, 0D) AS coverage",
+        "item_id",
+        "tiles",
     )
 
 
@@ -72,27 +94,38 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH, min_coverage: float = MIN_COVERAGE
 ) -> DataFrame:
     """The rows in which `find_benchmark_items` finds nothing, with all their columns."""
-    contaminated = _matches(docs, benchmark, min_match, min_coverage).select("key").distinct()
-    return unpacked(join_summary(packed(docs, document_key()), contaminated, ["key"], "anti"))
+    search = _search(docs, benchmark, min_match, min_coverage)
+    leaked = search.matches.select("excerpt").distinct()
+    contaminated = join_summary(search.excerpts.select("key", "excerpt"), leaked, ["excerpt"], "semi")
+    return unpacked(join_summary(packed(docs, document_key()), contaminated.select("key").distinct(), ["key"], "anti"))
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+def _search(docs: DataFrame, benchmark: DataFrame, min_match: int, min_coverage: float) -> _Search:
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("a match needs a token or more, and a coverage above 0 and up to 1")
     items = _tokenised_items(benchmark, min_match)
-    excerpts = _excerpts(docs, build_bloom_filter(items.select(F.explode("seeds"))), min_match)
+    shared_columns = (F.any_value(name).alias(name) for name in ("tokens", "seeds"))
+    wordings = pin_columnar(
+        items.groupBy("item").agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"), *shared_columns)
+    )
+    excerpts = _excerpts(docs, build_bloom_filter(wordings.select(F.explode("seeds"))), min_match)
+    distinct = pin_columnar(excerpts.drop("key", "places").dropDuplicates(["excerpt"]))
+    return _Search(_matches(distinct, wordings, min_match, min_coverage), excerpts, items)
 
-    doc_seeds = excerpts.select("key", F.explode(F.array_distinct("seeds")).alias("seed"))
+
+def _matches(excerpts: DataFrame, items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
+    """The pairs whose ``tiles`` reach the coverage. A tile's ``doc_start`` still counts within the excerpt."""
+    doc_seeds = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
     shared = join_summary(doc_seeds, _joining_seeds(items, min_match, min_coverage), ["seed"])
     at_most = (F.count("*") * min_match + F.max("template_tokens")) / F.max("n_tokens")
-    pairs = shared.groupBy("key", "item").agg(at_most.alias("at_most")).where(F.col("at_most") >= min_coverage)
+    pairs = shared.groupBy("excerpt", "item").agg(at_most.alias("at_most")).where(F.col("at_most") >= min_coverage)
 
-    texts = join_summary(pin(pairs), excerpts.select("key", "tokens", "places").dropDuplicates(["key"]), ["key"])
-    both = join_summary(texts, items.selectExpr("item", "item_id", "tokens AS item_tokens"), ["item"])
-    key_type, id_type = (both.schema[name].dataType.simpleString() for name in ("key", "item_id"))
+    texts = join_summary(pin(pairs), excerpts.drop("seeds"), ["excerpt"])
+    both = join_summary(texts, items.drop("seeds").withColumnRenamed("tokens", "item_tokens"), ["item"])
     tile_type = ", ".join(f"{name}: int" for name in _TILE_FIELDS)
-    schema = f"key {key_type}, item_id {id_type}, coverage double, tiles array<struct<{tile_type}>>"
-    tiled = spread(both, ["key", "item"]).mapInArrow(partial(_tile_pairs, min_match=min_match), schema)
+    pair_schema = ", ".join(map(" ".join, both.select(*_PAIR_COLUMNS).dtypes))
+    schema = f"{pair_schema}, coverage double, tiles array<struct<{tile_type}>>"
+    tiled = spread(both, ["excerpt", "item"]).mapInArrow(partial(_tile_pairs, min_match=min_match), schema)
     return tiled.where(F.col("coverage") >= min_coverage)
 
 
@@ -102,13 +135,15 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _tokenised_items(benchmark: DataFrame, min_match: int) -> DataFrame:
+    """Each ``item_id`` with its ``tokens`` and ``seeds``. Those of equal wording share their ``item``."""
+
     def tokenise(texts: pa.Array) -> pa.StructArray:
         tokens = _tokens(texts)
         return struct_array(tokens=list_array(*tokens), seeds=list_array(*window_hashes(*tokens, min_match)))
 
     tokenised = over_texts(tokenise, "tokens array<bigint>, seeds array<bigint>").alias("tokenised")
     items = benchmark.select("item_id", "text").distinct().select("item_id", tokenised)
-    return pin_columnar(items.select(F.monotonically_increasing_id().alias("item"), "item_id", "tokenised.*"))
+    return pin_columnar(items.select(F.xxhash64("tokenised.tokens").alias("item"), "item_id", "tokenised.*"))
 
 
 def _joining_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
@@ -130,7 +165,10 @@ def _joining_seeds(items: DataFrame, min_match: int, min_coverage: float) -> Dat
 
 
 def _excerpts(docs: DataFrame, bloom: BloomFilter, min_match: int) -> DataFrame:
-    """For each document with ``seeds`` that pass the filter: the ``tokens`` under them, and their ``places``."""
+    """For each document with ``seeds`` that pass the filter: the ``tokens`` under them, and their ``places``.
+
+    Documents have the same ``excerpt`` if they agree in those tokens, and in which of them come ``after_gap``.
+    """
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -142,33 +180,36 @@ def _excerpts(docs: DataFrame, bloom: BloomFilter, min_match: int) -> DataFrame:
             kept = sorted_set(ranges(starts, np.full(len(starts), min_match)))
             kept_bounds = np.searchsorted(kept, bounds)
             places = kept - np.repeat(bounds[:-1], np.diff(kept_bounds))
+            after_gap = np.append(np.diff(kept, prepend=0) > 1, True)
+            after_gap[kept_bounds] = True
             columns = {
                 "key": chunk["key"],
                 "seeds": list_array(seeds[passed], passed_bounds),
                 "tokens": list_array(tokens[kept], kept_bounds),
+                "after_gap": list_array(after_gap[:-1], kept_bounds),
                 "places": list_array(places.astype(np.int32), kept_bounds),
             }
             yield pa.record_batch(columns).filter(np.diff(passed_bounds) > 0)
 
     texts = docs.select(document_key(), valid_text())
     key_type = texts.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, seeds array<bigint>, tokens array<bigint>, places array<int>"
-    return pin_columnar(texts.mapInArrow(excerpt, schema))
+    schema = f"key {key_type}, seeds array<bigint>, tokens array<bigint>, after_gap array<boolean>, places array<int>"
+    return pin_columnar(texts.mapInArrow(excerpt, schema).withColumn("excerpt", wide_hash("tokens", "after_gap")))
 
 
 def _tile_pairs(batches: Iterator[pa.RecordBatch], min_match: int) -> Iterator[pa.RecordBatch]:
     tiles_type = pa.list_(pa.struct([(name, pa.int32()) for name in _TILE_FIELDS]))
     for batch in batches:
-        rows = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("item_tokens", "tokens", "places")))
+        rows = zip(*(batch[name].to_numpy(zero_copy_only=False) for name in ("item_tokens", "tokens", "after_gap")))
         tiles = [_tile_excerpt(*row, min_match) for row in rows]
         covered = np.array([sum(length for _, _, length in of_pair) for of_pair in tiles])
         coverage = pa.array(covered / batch["item_tokens"].value_lengths().to_numpy())
-        pairs = batch.select(["key", "item_id"])
+        pairs = batch.select(_PAIR_COLUMNS)
         yield pairs.append_column("coverage", coverage).append_column("tiles", pa.array(tiles, tiles_type))
 
 
-def _tile_excerpt(item: np.ndarray, tokens: np.ndarray, places: np.ndarray, min_match: int) -> list[tuple]:
-    gaps = np.flatnonzero(np.diff(places) > 1) + 1
-    text, places = np.insert(tokens.astype(object), gaps, None), np.insert(places, gaps, -1)
+def _tile_excerpt(item: np.ndarray, tokens: np.ndarray, after_gap: np.ndarray, min_match: int) -> list[tuple]:
+    gaps = np.flatnonzero(after_gap)
+    text, offsets = np.insert(tokens.astype(object), gaps, None), np.insert(np.arange(len(tokens)), gaps, -1)
     tiles = greedy_tiles(item.tolist(), text, min_match)
-    return sorted((item_start, int(places[text_start]), length) for item_start, text_start, length in tiles)
+    return sorted((item_start, int(offsets[text_start]), length) for item_start, text_start, length in tiles)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.llm.arrays import binary_array, binary_values, list_array, list_values
+from recordlake.llm.corpus import wide_hash
 from recordlake.llm.graph import lowest_reachable, with_group_first
 from recordlake.llm.rotated_codes import Quantiser
 from recordlake.llm.tiles import BLOCK_ROWS, Tiles, into_tiles, map_tiles
@@ -161,8 +162,7 @@ def _digest_if_comparable() -> Column:
     """128 bits that stand for a label and a vector, or null for a row that links with nothing."""
     finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
     comparable = F.isnotnull("label") & finite & F.exists("vector", lambda component: component != 0)
-    halves = (F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in ("high", "low"))
-    return F.when(comparable, F.struct(*halves))
+    return F.when(comparable, wide_hash("label", "vector"))
 
 
 def _confirmed_links(classes: DataFrame, search: _Search, block_rows: int) -> DataFrame:

@@ -88,6 +88,21 @@ def test_a_text_of_one_repeated_word_is_tiled_once(spark):
     assert values(found, "tiles") == [[(0, 0, 40)]]
 
 
+def test_a_passage_shared_by_many_documents_and_many_items_is_not_tiled_for_every_pair(spark):
+    passage, n_copies = prose(1, 30), 3_000
+    docs = corpus(spark, [f"{'filler ' * (n % 7)}{passage} end{n}" for n in range(n_copies)])
+    flagged = flag_contaminated(docs, benchmark_of(spark, [(n + 5, passage) for n in range(n_copies)]))
+    expected = [(n, n_copies, 5, [(0, n % 7, 30)]) for n in range(n_copies)]
+    assert sorted(flagged.select("doc_id", "n_items", "item_id", "tiles").collect()) == expected
+
+
+def test_a_tile_does_not_bridge_words_that_were_put_in_between(spark):
+    a, b = prose(1, 6), prose(2, 6)
+    docs, benchmark = corpus(spark, [f"{a} {b}", f"{a} or else {b}"]), benchmark_of(spark, [(0, f"{a} {b}")])
+    flagged = by_id(flag_contaminated(docs, benchmark))
+    assert [flagged[n].tiles for n in range(2)] == [[(0, 0, 12)], [(0, 0, 6), (6, 8, 6)]]
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(corpus(spark, []), benchmark_of(spark, [(0, prose(1, 9))])).collect() == []
     assert values(drop_contaminated(corpus(spark, [prose(1, 9)]), benchmark_of(spark, []))) == [0]
