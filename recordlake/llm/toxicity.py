@@ -3,7 +3,7 @@
 A sentence's probability of being toxic is a logistic function of its cues: words and character n-grams with
 weights that are never negative. A document is toxic if any of its sentences is (noisy-or; Viola, Platt and
 Zhang, 2005), or for a reason that no sentence shows (the leak). The weights maximise the likelihood of the
-documents' labels. A sentence without a cue has probability 0, so length alone makes no document toxic.
+documents' labels. A sentence with no cue, or only faint ones, has probability 0, so length alone is not toxic.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ _MIN_RATE_RATIO = 3.0
 _MIN_EVIDENCE = 6.0
 # The log odds that a sentence's cues have to overcome.
 _SENTENCE_BIAS = -2.0
+# What a unit of weight earns in log likelihood on a cue with overwhelming evidence; nothing at the least evidence.
+_MAX_CREDIT = 0.3
+# A fainter sentence is taken for noise, which would otherwise add up over a long text.
+_MIN_HAZARD = 0.05
 _RESULT_TYPE = "score double, sentences array<struct<start: bigint, sentence: string, score: double>>"
 
 
@@ -47,6 +51,7 @@ class ToxicityModel:
         sentences, bounds = split_sentences(texts)
         cues, cue_bounds = _find_cues(sentences, self.cues)
         hazards = _hazard(run_sums(self.weights[cues], cue_bounds))
+        hazards[hazards < _MIN_HAZARD] = 0
         scores, sentence_scores = -np.expm1(-self.leak - run_sums(hazards, bounds)), -np.expm1(-hazards)
 
         document, worst = owners(bounds), np.zeros(len(texts))
@@ -63,18 +68,20 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", penalty: float = 0.1, bound: SampleBound = SAMPLE_BOUND
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", penalty: float = 0.15, bound: SampleBound = SAMPLE_BOUND
 ) -> ToxicityModel:
     """Fit on a `labelled_sample`, where ``labels`` has a ``doc_id`` and a ``label`` of 1 (toxic) or 0.
 
-    Each unit of weight costs ``penalty`` times the root of the number of toxic documents in log likelihood, so
-    that few cues explain them. Without any labelled document, the model scores every text 0.
+    The weights have a Gaussian prior, as strong as ``penalty`` times the root of the number of toxic documents.
+    Each cue is also credited for its own evidence, so that one seen only beside others still counts without them.
+    More labels outweigh that credit. Without any labelled document, the model scores every text 0.
     """
     sample = labelled_sample(docs, labels.select("doc_id", F.col(label).cast("int").alias("toxic")), "toxic", bound)
-    cues = _screen_cues(sample)
+    cues, evidence = _screen_cues(sample)
     found = over_texts(partial(_cues_by_sentence, cues=cues), "cues array<int>, counts array<bigint>")
     bags = sample.select("doc_id", "label", "class_size", found.alias("found")).select("*", "found.*").drop("found")
-    return _fit(bags.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")]), cues, penalty)
+    credits = _MAX_CREDIT * (1 - _MIN_EVIDENCE / evidence)
+    return _fit(bags.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")]), cues, credits, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -117,22 +124,24 @@ def _cues_by_sentence(texts: pa.Array, cues: np.ndarray) -> pa.StructArray:
     return struct_array(cues=list_array(found, cue_bounds[bounds]), counts=counts)
 
 
-def _screen_cues(sample: DataFrame) -> np.ndarray:
-    """The words and n-grams that toxic documents use clearly more often than clean ones."""
+def _screen_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The words and n-grams that toxic documents use clearly more often than clean ones, and the evidence of each."""
     counts = pin_columnar(count_ngrams(sample, _CUE_LENGTHS, with_digits=True, once_per_text=True))
     by_class = F.expr("sum(IF(label = 1, n, 0)) AS toxic"), F.expr("sum(IF(label = 1, 0, n)) AS clean")
     totals = counts.agg(*by_class).first()
     if not totals.toxic or not totals.clean:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0)
     toxic, clean = F.col("toxic"), F.col("clean")
     common_rate = (toxic + clean) / (totals.toxic + totals.clean)
     toxic_rate, clean_rate = toxic / totals.toxic, clean / totals.clean
     evidence = toxic * F.log(toxic_rate / common_rate) + F.zeroifnull(clean * F.log(clean_rate / common_rate))
     telling = (toxic_rate >= _MIN_RATE_RATIO * clean_rate) & (evidence >= _MIN_EVIDENCE)
-    return np.sort(counts.groupBy("ngram").agg(*by_class).where(telling).select("ngram").toArrow()[0].to_numpy())
+    cues = counts.groupBy("ngram").agg(*by_class).where(telling).select("ngram", evidence.alias("evidence"))
+    ordered = cues.toArrow().sort_by("ngram")
+    return ordered["ngram"].to_numpy(), ordered["evidence"].to_numpy()
 
 
-def _fit(bags: pa.Table, cues: np.ndarray, penalty: float) -> ToxicityModel:
+def _fit(bags: pa.Table, cues: np.ndarray, credits: np.ndarray, penalty: float) -> ToxicityModel:
     if not bags.num_rows:
         return ToxicityModel(cues, np.zeros(len(cues)), 0.0)
     is_toxic, importance = bags["label"].to_numpy() == 1, class_weights(bags)
@@ -146,8 +155,8 @@ def _fit(bags: pa.Table, cues: np.ndarray, penalty: float) -> ToxicityModel:
         by_document = importance * np.where(is_toxic, np.exp(-hazards) / np.expm1(-hazards), 1.0)
         by_sentence = by_document[document] * sigmoid(_SENTENCE_BIAS + cue_weight)
         by_cue = np.bincount(found, np.repeat(by_sentence, counts), len(cues))
-        return np.append(by_cue + cost, -leak * by_document.sum())
+        return np.append(by_cue + cost * values[:-1] - credits, -leak * by_document.sum())
 
-    values = minimise(gradient, np.append(np.zeros(len(cues)), 3.0), steps=400, rate=0.1, floor=0.0)
+    values = minimise(gradient, np.append(np.zeros(len(cues)), 3.0), steps=150, rate=0.1, floor=0.0)
     used = np.flatnonzero(values[:-1])
     return ToxicityModel(cues[used], values[used], float(np.exp(-values[-1])))

@@ -48,6 +48,15 @@ def test_sentences_combine_by_noisy_or_and_cues_within_one_do_not():
     assert second < first < leak and apart / leak == pytest.approx(first / leak * second / leak) and together < apart
 
 
+def test_insults_that_were_only_seen_beside_a_commoner_one_count_without_it(spark):
+    toxic = [f"{text_of(n, 3, 'yzzurwax')} {text_of(300 + n, 3, INSULTS[n % 3])}" for n in range(45)]
+    texts = toxic + [text_of(n, 6) for n in range(45, 240)]
+    model = train_toxicity_model(corpus(spark, texts), labels_of(spark, [(n, int(n < 45)) for n in range(240)]))
+    insulting = " ".join(text_of(800 + n, 2, insult) for n, insult in enumerate(INSULTS))
+    caught, clean = model.judge(pa.array([insulting, text_of(900, 6)])).field("score").to_pylist()
+    assert clean < 0.1 and caught >= 0.5
+
+
 def test_length_alone_is_not_toxic_and_the_end_of_a_long_text_is_read(spark, model):
     long_text = text_of(700, 40_000)
     clean, toxic = score_toxicity(corpus(spark, [long_text, f"{long_text} A {INSULTS[0]}"]), model).collect()
