@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from recordlake.llm.arrays import ranges, run_sums, struct_array
+from recordlake.llm.arrays import owners, ranges, run_sums, struct_array
 from recordlake.llm.tasks import over_texts
 from recordlake.llm.text import WHOLE_WORD, ngram_hashes, split_words
 from recordlake.llm.training import SampleBound, count_ngrams, labelled_sample
@@ -65,15 +65,19 @@ class LanguageModel:
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
         if not self.languages:
-            return struct_array(language=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))
+            nothing = np.zeros(len(texts))
+            return struct_array(language=pa.repeat(UNDETERMINED, len(texts)), score=nothing, word_share=nothing)
         words = split_words(texts, with_digits=False)
         by_language = self.score_words(words.vocabulary).T
         totals = np.stack([run_sums(scores[words.numbers], words.bounds) for scores in by_language])
-        posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+        best, posterior = totals.argmax(axis=0), 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
+        speaks_for = (by_language == by_language.max(axis=0)) & (by_language > 0)
+        n_agreeing = run_sums(speaks_for[best[owners(words.bounds)], words.numbers], words.bounds)
         has_letter = pc.match_substring_regex(texts, r"\pL")
-        best = pa.array(self.languages).take(totals.argmax(axis=0))
         return struct_array(
-            language=pc.if_else(has_letter, best, UNDETERMINED), score=pc.if_else(has_letter, posterior, 0.0)
+            language=pc.if_else(has_letter, pa.array(self.languages).take(best), UNDETERMINED),
+            score=pc.if_else(has_letter, posterior, 0.0),
+            word_share=pc.if_else(has_letter, n_agreeing / np.maximum(np.diff(words.bounds), 1), 0.0),
         )
 
 
@@ -89,12 +93,13 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For every row, also a repeated one or one without an id: ``doc_id``, ``language`` and ``score``.
+    """For every row, also a repeated one or one without an id: ``doc_id``, ``language``, ``score``, ``word_share``.
 
     The whole text counts. The score is the language's posterior probability; a tie goes to the first name.
-    A text that is null or has no letter gets ``und`` and 0, as does any text if the model learned nothing.
+    It is near 1 for any text of some length, so tell mixed texts by the share of words that speak for the language.
+    A text that is null or has no letter gets ``und`` and zeros, as does any text if the model learned nothing.
     """
-    found = over_texts(model.identify, "language string, score double")
+    found = over_texts(model.identify, "language string, score double, word_share double")
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 

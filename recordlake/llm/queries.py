@@ -35,7 +35,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of them; the others are ``held_out``."""
     docs, held_out = documents(spark, data_dir), _in_fold(2, of=4)
     found = identify_languages(docs, train_language_model(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+    predicted = F.col("language").alias("lang_pred")
+    return found.select("doc_id", held_out.alias("held_out"), predicted, "score", "word_share")
 
 
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

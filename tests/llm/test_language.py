@@ -56,7 +56,7 @@ def test_odd_rows_get_defined_results(spark, model):
 
 def test_a_tie_goes_to_the_first_name(spark):
     twins = frame(spark, "doc_id bigint, text string, lang string", [(0, "same", "zz"), (1, "same", "mm")])
-    assert tuple(identify_languages(twins, train_language_model(twins)).first()) == (0, "mm", 0.5)
+    assert tuple(identify_languages(twins, train_language_model(twins)).first()) == (0, "mm", 0.5, 1)
 
 
 def test_empty_tables(spark, model):
@@ -68,3 +68,10 @@ def test_empty_tables(spark, model):
 def test_held_out_documents_are_identified(spark, medium_tables):
     found = document_languages(spark, medium_tables).join(table(spark, medium_tables, "documents"), "doc_id")
     assert found.where("held_out").agg(F.avg(F.expr("int(lang = lang_pred)"))).first()[0] >= 0.98
+
+
+def test_a_mixed_text_has_a_low_word_share(spark):
+    docs = frame(spark, "doc_id bigint, text string, lang string", [(0, "aba bab", "ab"), (1, "xyx yxy", "xy")])
+    texts = ["aba bab", "aba xyx bab aba", "12", None]
+    found = identify_languages(corpus(spark, texts), train_language_model(docs)).select("language", "word_share")
+    assert found.collect() == [("ab", 1), ("ab", 0.75), ("und", 0), ("und", 0)]
