@@ -25,22 +25,34 @@ from recordlake.workspace import pin_columnar
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of all labelled documents finds toxic."""
+    """Drop what a model of the labelled documents finds toxic, judging each row by its whole text alone.
+
+    Null and empty texts get the score of a text without a cue. Without labels every row stays.
+    """
     return drop_toxic(docs, train_toxicity_model(documents(spark, sf_dir), table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes of 3-word shingles link within 3 bits."""
+    """Keep the first document of each group whose SimHashes of 3-word shingles link within 3 bits.
+
+    Null and wordless texts form one group. Null ids come last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item or more."""
+    """Drop the documents that hold half of a benchmark item or more, anywhere in their text and in any order.
+
+    Null and empty texts stay, and repeated rows go or stay together. With an empty benchmark every row stays.
+    """
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words. Copies keep their id."""
+    """Repeat or leave out documents until each source has its share of the words. Copies keep their id.
+
+    A null source is the last source, and rows without a word are left out. ``n_chars`` follows a text that is cut.
+    """
     mixed = mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS))
     if "n_chars" not in docs.columns:
         return mixed
@@ -48,7 +60,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write token shards, and return each stored document's ``start``, ``n_tokens`` and ``ids_crc32``."""
+    """Write token shards, and return each stored document's ``start``, ``n_tokens`` and ``ids_crc32``.
+
+    A null or empty text is just the end id. Every copy is written, null ids come last, and no rows give no shard.
+    """
     return written_token_ids(docs, folder or output_path(spark, "tokens"))
 
 
