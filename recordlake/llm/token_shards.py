@@ -43,7 +43,6 @@ SHARD_TOKENS = 2**28
 _FOOTER = "<qIIB8s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _SIGNATURE = b"TOKENS01"
-_TEXT_BYTES_AT_ONCE = 2**21
 _TOKENS_AT_ONCE = 2**20
 _DOCUMENTS_AT_ONCE = 2**13
 
@@ -116,7 +115,7 @@ def read_token_shards(spark: SparkSession, folder: str, as_bytes: bool = False)
 def _write_shards(
     batches: Iterator[pa.RecordBatch], folder: str, get_encoder: Callable[[], Encoder], end_id: int, shard_tokens: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, chunks = get_encoder(), text_chunks(batches, _TEXT_BYTES_AT_ONCE)
+    encoder, chunks = get_encoder(), text_chunks(batches)
     width = 2 if max(encoder.largest_id, end_id) < 2**16 else 4
     for number, first_chunk in enumerate(chunks):
         name, doc_ids, lengths, n_tokens = new_file_name(number, ".tokens"), [], [], 0
@@ -127,6 +126,8 @@ def _write_shards(
                 doc_ids.append(chunk["doc_id"].drop_null().to_numpy().copy())
                 lengths.append(np.diff(bounds) + 1)
                 n_tokens += len(ids) + chunk.num_rows
+                # Arrow would keep what it has freed for as long as the worker lives.
+                pa.default_memory_pool().release_unused()
                 if n_tokens >= shard_tokens:
                     break
             offsets = bounds_of(np.concatenate(lengths))
