@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordlake.operators.frames import Split, other_columns, split_by
 from recordlake.operators.groups import group_by_wide_key, with_group_aggregates
+from recordlake.operators.skew import deal, route_by_group_size
 
 
 def highest_first(value: str, row_id: str) -> Column:
@@ -21,10 +22,20 @@ def highest_first(value: str, row_id: str) -> Column:
 def best_rows(df: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     """The row with the least ``rank`` of each key. Use this when the other rows are not needed.
 
-    It is an aggregate, so each task sends on one row per key however often the key is repeated.
+    Ordinary keys are dealt out before they are sorted, once. Hot keys are aggregated where their rows lie, so
+    each task sends on one row for them. ``df`` is read more than once, so it should be stored or pinned.
     """
-    best = F.min_by(F.struct(*other_columns(df, keys)), rank).alias("_best")
-    return group_by_wide_key(df, keys).agg(best).select(*keys, "_best.*").select(*df.columns)
+
+    def by_aggregate(rows: DataFrame) -> DataFrame:
+        best = F.min_by(F.struct(*other_columns(df, keys)), rank).alias("_best")
+        return group_by_wide_key(rows, keys).agg(best).select(*keys, "_best.*").select(*df.columns)
+
+    return route_by_group_size(df, keys, lambda rows: _first_rows(rows, keys, rank), by_aggregate, [F.xxhash64(*keys)])
+
+
+def best_of_few(df: DataFrame, keys: Sequence[str], rank: Column, n_rows: int) -> DataFrame:
+    """`best_rows` in a single pass over about ``n_rows`` rows, where no key can be hot."""
+    return _first_rows(deal(df, [F.xxhash64(*keys)], n_rows), keys, rank)
 
 
 def with_winner(df: DataFrame, keys: Sequence[str], rank: Column, name: str) -> DataFrame:
@@ -53,3 +64,10 @@ def keep_max_ties(df: DataFrame, keys: Sequence[str], value: str, reason: str =
 def duplicate_key_rows(df: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
     """Every row whose key occurs more than once, with the key's ``nb_rows`` and any further aggregates."""
     return with_group_aggregates(df, keys, {"nb_rows": F.count("*"), **figures}).where("nb_rows > 1")
+
+
+def _first_rows(df: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
+    # Leading with the hash lets the sort decide almost every comparison on one number.
+    rivals = Window.partitionBy("_key_hash", *keys).orderBy(rank.asc_nulls_last())
+    placed = df.withColumn("_key_hash", F.xxhash64(*keys)).withColumn("_place", F.row_number().over(rivals))
+    return placed.where("_place = 1").drop("_key_hash", "_place")

@@ -1,7 +1,8 @@
 """Keeping the work of tasks even.
 
 Groups that are too large for one task are looked for in a thin sample, so that they can take another
-route. The sample only chooses the route: every route gives the same, exact result.
+route. The sample also tells how many tasks the other groups need. It only chooses the route and the
+number of tasks: every choice gives the same, exact result.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ from recordlake.functions.columns import ColumnOrName
 HOT_GROUP_SETTING = "spark.recordlake.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 MAX_LISTED_GROUPS = 1_000
+TASK_ROWS_SETTING = "spark.recordlake.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
+# With more partitions than this, a task buffers its whole shuffle output instead of streaming it to files.
+_MAX_STREAMED_PARTITIONS = 200
 
 # A group at the limit is expected to put this many rows in the sample, and counts as hot from half as
 # many. The chance of overlooking a group of twice the limit is then below one in 10**14.
@@ -33,13 +39,32 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int | None:
+    """How many tasks should share the sorting or grouping of ``n_rows``; None if any task could hold them all.
+
+    Spark sizes tasks by compressed bytes, and a row in memory can take fifty times what it takes in Parquet.
+    """
+    needed = -(-n_rows // int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    if needed <= 2:
+        return None
+    most = max(_MAX_STREAMED_PARTITIONS, shuffle_partitions(spark))
+    return max(min(needed, most), spark.sparkContext.defaultParallelism)
+
+
+def deal(df: DataFrame, keys: Sequence[ColumnOrName], n_rows: int, in_order: bool = False) -> DataFrame:
+    """Bring each key's rows together in `tasks_for` about ``n_rows``, so that grouping needs no further shuffle.
+
+    With ``in_order``, each task gets a range of keys. Without it, a small frame is left as it is.
+    """
+    n_tasks = tasks_for(df.sparkSession, n_rows)
+    if in_order:
+        return df.repartitionByRange(n_tasks, *keys) if n_tasks else df.repartitionByRange(*keys)
+    return df.repartition(n_tasks, *keys) if n_tasks else df
+
+
 def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hot keys; of the hottest `MAX_LISTED_GROUPS` if there are more."""
-    limit = hot_group_rows(df.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    sampled = df.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hottest = sampled.where(F.col("count") > limit * fraction / 2).orderBy(F.desc("count"))
-    return [row.key_hash for row in hottest.take(MAX_LISTED_GROUPS)]
+    return _sample_groups(df, keys)[0]
 
 
 def has_key_among(hashes: list[int], keys: Sequence[ColumnOrName]) -> Column:
@@ -47,19 +72,28 @@ def has_key_among(hashes: list[int], keys: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(*keys).isin(hashes)
 
 
-def route_by_group_size(df: DataFrame, keys: Sequence[str], small: Route, hot: Route) -> DataFrame:
+def route_by_group_size(
+    df: DataFrame,
+    keys: Sequence[str],
+    small: Route,
+    hot: Route,
+    deal_by: Sequence[ColumnOrName] | None = None,
+    in_order: bool = False,
+    growth: int = 1,
+) -> DataFrame:
     """Send ordinary groups through ``small`` and hot ones through ``hot``, and stack the results.
 
-    ``hot`` must be right for groups of any size: when there are too many hot groups to list, it gets
-    all the rows. ``df`` is read more than once, so it should be stored or pinned.
+    ``small`` gets its rows from `deal`, by the keys or by ``deal_by``, which must follow from them, and with
+    room for each row to become ``growth`` rows. ``hot`` gets its rows where they lie, and must be right for
+    groups of any size: when there are too many hot groups to list, it gets all the rows. ``df`` is read more
+    than once, so it should be stored or pinned.
     """
-    hashes = hot_key_hashes(df, keys)
-    if not hashes:
-        return small(df)
+    hashes, n_ordinary = _sample_groups(df, keys)
     if len(hashes) == MAX_LISTED_GROUPS:
         return hot(df)
     is_hot = has_key_among(hashes, keys)
-    return small(df.where(~is_hot)).unionByName(hot(df.where(is_hot)))
+    ordinary = small(deal(df.where(~is_hot) if hashes else df, deal_by or keys, n_ordinary * growth, in_order))
+    return ordinary.unionByName(hot(df.where(is_hot))) if hashes else ordinary
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -71,3 +105,14 @@ def in_long_tasks(df: DataFrame) -> DataFrame:
     """Read many splits in each task, where every task leaves a sizeable partial result for one task to merge."""
     spark = df.sparkSession
     return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
+def _sample_groups(df: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
+    """The hashes of the hot keys, and roughly how many rows the other keys have."""
+    limit = hot_group_rows(df.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    sampled = df.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
+    sizes = sampled.rollup("key_hash").count().where(F.col("count") > limit * fraction / 2)
+    hottest = dict(sizes.orderBy(F.desc("count")).take(MAX_LISTED_GROUPS + 1))
+    n_sampled = hottest.pop(None, 0)
+    return list(hottest), round((n_sampled - sum(hottest.values())) / fraction)

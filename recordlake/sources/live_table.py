@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from recordlake.filesystem import Files
 from recordlake.functions.columns import ColumnOrName, as_column
-from recordlake.operators.dedup import best_rows
+from recordlake.operators.dedup import best_of_few
 from recordlake.operators.joins import join_summary
 from recordlake.sources.zones import Zone, write_zone
 
@@ -57,14 +57,16 @@ class LiveTable:
             contents.setdefault(part, []).append(logged)
         if crowded := {part: folders for part, folders in contents.items() if len(folders) >= self.snapshot_every}:
             part_of_file = F.regexp_extract("_metadata.file_path", "/part=([^/]*)/[^/]*$", 1)
-            newest = self._newest(self._versions(spark, crowded, crowded).withColumn("part", part_of_file))
+            versions = self._versions(spark, crowded, crowded)
+            newest = self._newest(versions.withColumn("part", part_of_file), versions.count())
             contents |= dict.fromkeys(crowded, []) | dict.fromkeys(self._write(newest, snapshot), [snapshot])
         files.write_text(f"{self.path}/{logged}/{_CONTENTS}", json.dumps(contents))
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the batch ``before``."""
         _, contents = self._contents(spark, before)
-        return self._newest(self._versions(spark, contents, contents)).select(*self.schema.names)
+        versions = self._versions(spark, contents, contents)
+        return self._newest(versions, versions.count()).select(*self.schema.names)
 
     def look_up(self, rows: DataFrame, traits: Sequence[ColumnOrName], before: int | None = None) -> DataFrame:
         """`read` only the rows that agree with one of ``rows`` in ``traits``, which must follow from the key.
@@ -73,10 +75,14 @@ class LiveTable:
         """
         spark = rows.sparkSession
         named = {f"_trait_{place}": as_column(trait) for place, trait in enumerate(traits)}
+        _, contents = self._contents(spark, before)
+        if not contents:
+            return self._versions(spark, contents, ()).select(*self.schema.names)
         parts = [f"part={name}" for (name,) in rows.select(self._partition_name()).distinct().collect()]
-        versions = self._versions(spark, self._contents(spark, before)[1], parts).withColumns(named)
+        versions = self._versions(spark, contents, parts)
         wanted = rows.withColumns(named).select(*named).distinct()
-        return self._newest(join_summary(versions, wanted, list(named), "semi").drop(*named)).select(*self.schema.names)
+        found = join_summary(versions.withColumns(named), wanted, list(named), "semi").drop(*named)
+        return self._newest(found, versions.count()).select(*self.schema.names)
 
     def _partition_name(self) -> Column:
         return F.lit("all") if self.partition is None else as_column(self.partition)
@@ -101,5 +107,6 @@ class LiveTable:
         folders = (f"{self.path}/{folder}/{part}" for part in parts for folder in contents.get(part, ()))
         return spark.read.schema(StructType([*self.schema, *_BOOKKEEPING])).parquet(*folders)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return best_rows(versions, self.key, F.negative(BATCH_ID)).where(~F.col(IS_DELETED))
+    def _newest(self, versions: DataFrame, n_rows: int) -> DataFrame:
+        """A key has at most one version in each folder of its partition, so none is hot."""
+        return best_of_few(versions, self.key, F.negative(BATCH_ID), n_rows).where(~F.col(IS_DELETED))

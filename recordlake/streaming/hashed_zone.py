@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
+from recordlake.functions.digests import key_hash
 from recordlake.functions.months import month_digits
 from recordlake.functions.numbers import TOTAL_TYPE
-from recordlake.operators.dedup import best_rows
+from recordlake.operators.dedup import best_of_few, best_rows
 from recordlake.operators.hashing import pseudonymize
-from recordlake.operators.joins import attach_columns
+from recordlake.operators.joins import attach_columns, broadcast_if_small
 from recordlake.operators.rule_sets import build_rules
 from recordlake.operators.rules import split_valid
 from recordlake.plans.cleaning import prepare_sales, price_rank
@@ -85,15 +86,17 @@ class HashedZone(StreamJob):
     def _improved_sales(self, notices: DataFrame, batch_id: int) -> DataFrame:
         """The notices that are now the best of their sale, each with the ``beaten_price``, if any."""
         rank = price_rank(NOTICE_ID)
-        held = self.sales.look_up(notices, CLEANED_KEY, before=batch_id)
+        # A sale that merely shares a notice's hash finds no partner in the join on the whole key.
+        held = self.sales.look_up(notices, [key_hash(CLEANED_KEY)], before=batch_id)
         holders = held.select(*CLEANED_KEY, rank.alias("held_rank"), F.col(PRICE).alias("beaten_price"))
-        rivals = attach_columns(best_rows(notices.select(*_WINNER_TYPES), CLEANED_KEY, rank), holders, CLEANED_KEY)
+        challengers = best_rows(notices.select(*_WINNER_TYPES), CLEANED_KEY, rank)
+        rivals = attach_columns(challengers, broadcast_if_small(holders), CLEANED_KEY)
         return rivals.where(F.isnull("held_rank") | (rank < F.col("held_rank"))).drop("held_rank")
 
     def _changed_blocks(self, improved: DataFrame, batch_id: int) -> DataFrame:
         """The blocks that gained a sale or a price, or whose identifier moved from ``old_identifier``."""
         increments = as_block_entries(improved, F.col("beaten_price")).withColumn("is_new", F.lit(True))
-        known = self.blocks.look_up(improved, PRICE_GROUP, before=batch_id)
+        known = pin(self.blocks.look_up(improved, PRICE_GROUP, before=batch_id))
         entries = known.unionByName(increments, allowMissingColumns=True)
         history = (F.max(IDENTIFIER).alias("old_identifier"), F.bool_or("is_new").alias("is_new"))
         blocks = merge_blocks(entries, _WINNER_TYPES, NOTICE_ID, *history)
@@ -106,5 +109,5 @@ class HashedZone(StreamJob):
         contested = mentioned.where(F.isnotnull(IDENTIFIER)).distinct()
         all_but_the_mean = resale_identifier(block_digits=F.col("block_digits"), avg_price_digits=F.lit(""))
         rivals = self.blocks.look_up(changed, [all_but_the_mean], before=batch_id + 1)
-        winners = best_rows(rivals.select(*_HASHED_SCHEMA.names), [IDENTIFIER], price_rank(NOTICE_ID))
+        winners = best_of_few(rivals, [IDENTIFIER], price_rank(NOTICE_ID), changed.count()).select(_HASHED_SCHEMA.names)
         return contested.join(winners, IDENTIFIER, "left").withColumn(IS_DELETED, F.isnull(NOTICE_ID))

@@ -17,6 +17,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 class StreamJob(ABC):
@@ -49,7 +50,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.store_batch)
+            .foreachBatch(self._store_adaptively)
         )
         settings = {key: self.spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
         if state_partitions:
@@ -61,3 +62,11 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(stream, state_partitions, availableNow=True).awaitTermination()
+
+    def _store_adaptively(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch with the session's own choice of adaptive execution, which a stateful stream turns off.
+
+        Without it no write is rebalanced, and every state partition leaves a file in every folder of a table.
+        """
+        with temporary_settings(batch.sparkSession, {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}):
+            self.store_batch(batch, batch_id)
