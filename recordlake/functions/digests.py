@@ -21,6 +21,14 @@ def key_hash(columns: Sequence[str], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({seed}, {parts})")
 
 
+def grouping_hash(keys: Sequence[str]) -> Column:
+    """A 64-bit hash to sort by, under which keys that agree in their first three columns stay side by side.
+
+    Rows in that order compress far better, in files and in later shuffles, than rows in the order of a plain hash.
+    """
+    return F.shiftleft(F.xxhash64(*keys[:3]), 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*keys), 32))
+
+
 def lottery_ticket(seed: int, columns: Sequence[str]) -> Column:
     """A pseudo-random sort key that depends on nothing but the seed and the columns' values."""
     values = (F.coalesce(F.col(column).cast("string"), F.lit("\x1e")) for column in columns)

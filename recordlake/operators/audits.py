@@ -67,16 +67,19 @@ def reconcile_stages(source: DataFrame, stages: Mapping[str, DataFrame], id_colu
 def count_rows_and_keys(df: DataFrame, keys: Sequence[str], nullable: bool = True) -> tuple[int, int]:
     """The exact numbers of rows and of distinct keys, which are equal when the key is unique.
 
-    If all rows have different 128-bit fingerprints, that proves it at a fraction of the shuffle. The
-    keys themselves are counted only otherwise. Unless ``nullable``, a key with a null in it does not count.
+    If all rows have different fingerprints, of 64 bits or else of 128, that proves it at a fraction of the shuffle.
+    The keys themselves are counted only otherwise. Unless ``nullable``, a key with a null in it does not count.
     """
 
     def count_distinct(grouping: Sequence[ColumnOrName]) -> tuple[int, int]:
         counts = count_by(df, [*grouping, (F.lit(nullable) | all_present(*keys)).alias("_is_key")], "_n")
         return tuple(counts.agg(total("_n"), F.count_if("_is_key")).first())
 
-    n_rows, n_fingerprints = count_distinct([key_hash(keys, seed) for seed in (0, 1)])
-    return (n_rows, n_rows) if n_rows == n_fingerprints else count_distinct(keys)
+    for seeds in ((0,), (0, 1)):
+        n_rows, n_fingerprints = count_distinct([key_hash(keys, seed) for seed in seeds])
+        if n_rows == n_fingerprints:
+            return n_rows, n_rows
+    return count_distinct(keys)
 
 
 def hash_collision_audit(df: DataFrame, plain: str, hashed: str, by: Sequence[str] = ()) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordlake.functions.digests import grouping_hash
 from recordlake.operators.frames import Split, other_columns, split_by
 from recordlake.operators.groups import group_by_wide_key, with_group_aggregates
 from recordlake.operators.skew import deal, route_by_group_size
@@ -30,12 +32,13 @@ def best_rows(df: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
         best = F.min_by(F.struct(*other_columns(df, keys)), rank).alias("_best")
         return group_by_wide_key(rows, keys).agg(best).select(*keys, "_best.*").select(*df.columns)
 
-    return route_by_group_size(df, keys, lambda rows: _first_rows(rows, keys, rank), by_aggregate, [F.xxhash64(*keys)])
+    by_window = partial(_first_rows, keys=keys, rank=rank)
+    return route_by_group_size(df, keys, by_window, by_aggregate, [grouping_hash(keys)])
 
 
 def best_of_few(df: DataFrame, keys: Sequence[str], rank: Column, n_rows: int) -> DataFrame:
     """`best_rows` in a single pass over about ``n_rows`` rows, where no key can be hot."""
-    return _first_rows(deal(df, [F.xxhash64(*keys)], n_rows), keys, rank)
+    return _first_rows(deal(df, [grouping_hash(keys)], n_rows), keys, rank)
 
 
 def with_winner(df: DataFrame, keys: Sequence[str], rank: Column, name: str) -> DataFrame:
@@ -43,9 +46,14 @@ def with_winner(df: DataFrame, keys: Sequence[str], rank: Column, name: str) ->
     return with_group_aggregates(df, keys, {name: F.min(rank)}).withColumn(name, F.col(name)["row_id"])
 
 
-def dedup_keep_best(df: DataFrame, keys: Sequence[str], rank: Column, reason: str = "duplicate_key") -> Split:
-    """Keep the row with the least ``rank`` of each key and reject the others. Ranks must not tie."""
-    judged = with_group_aggregates(df, keys, {"_best": F.min(rank)})
+def dedup_keep_best(
+    df: DataFrame, keys: Sequence[str], rank: Column, reason: str = "duplicate_key", arrange_by: Column | None = None
+) -> Split:
+    """Keep the row with the least ``rank`` of each key and reject the others. Ranks must not tie.
+
+    ``arrange_by`` is that of `with_group_aggregates`, and can spare a partitioned write its own shuffle.
+    """
+    judged = with_group_aggregates(df, keys, {"_best": F.min(rank)}, arrange_by=arrange_by)
     return Split(split_by(judged, rank == F.col("_best"), reason).rows.drop("_best"))
 
 
@@ -69,5 +77,5 @@ def duplicate_key_rows(df: DataFrame, keys: Sequence[str], **figures: Column) ->
 def _first_rows(df: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     # Leading with the hash lets the sort decide almost every comparison on one number.
     rivals = Window.partitionBy("_key_hash", *keys).orderBy(rank.asc_nulls_last())
-    placed = df.withColumn("_key_hash", F.xxhash64(*keys)).withColumn("_place", F.row_number().over(rivals))
+    placed = df.withColumn("_key_hash", grouping_hash(keys)).withColumn("_place", F.row_number().over(rivals))
     return placed.where("_place = 1").drop("_key_hash", "_place")

@@ -12,23 +12,30 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from recordlake.functions.columns import ColumnOrName
+from recordlake.functions.digests import grouping_hash
 from recordlake.operators.joins import attach_summary
 from recordlake.operators.skew import route_by_group_size, shuffle_partitions
 
 
-def with_group_aggregates(df: DataFrame, keys: Sequence[str], *layers: Mapping[str, Column]) -> DataFrame:
+def with_group_aggregates(
+    df: DataFrame, keys: Sequence[str], *layers: Mapping[str, Column], arrange_by: Column | None = None
+) -> DataFrame:
     """Give each row aggregates over its group. A later layer may use the columns of earlier ones.
 
     Ordinary groups cost one shuffle. Hot groups are aggregated where their rows lie and joined back.
+    With ``arrange_by``, which must follow from the keys, that shuffle leaves each task with few of its values.
     """
+    key_hash = grouping_hash(keys)
+    in_order = arrange_by is not None
     # Leading with the hash lets the sort decide almost every comparison on one number.
-    group = Window.partitionBy("_key_hash", *keys)
+    helpers = {"_key_hash": key_hash, "_arranged": arrange_by} if in_order else {"_key_hash": key_hash}
+    group = Window.partitionBy(*helpers, *keys)
 
     def by_window(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("_key_hash", F.xxhash64(*keys))
+        rows = rows.withColumns(helpers)
         for layer in layers:
             rows = rows.withColumns({name: aggregate.over(group) for name, aggregate in layer.items()})
-        return rows.drop("_key_hash")
+        return rows.drop(*helpers)
 
     def by_join(rows: DataFrame) -> DataFrame:
         for layer in layers:
@@ -36,7 +43,8 @@ def with_group_aggregates(df: DataFrame, keys: Sequence[str], *layers: Mapping[s
             rows = attach_summary(rows, summary, keys)
         return rows
 
-    return route_by_group_size(df, keys, by_window, by_join)
+    deal_by = [arrange_by, key_hash] if in_order else [key_hash]
+    return route_by_group_size(df, keys, by_window, by_join, deal_by, in_order)
 
 
 def group_by_wide_key(df: DataFrame, keys: Sequence[str]) -> GroupedData:

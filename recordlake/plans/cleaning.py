@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from recordlake.functions.lease import remaining_lease
 from recordlake.operators.dedup import dedup_keep_best, highest_first
@@ -36,5 +37,8 @@ def sale_key(prepared: DataFrame) -> list[str]:
 
 
 def dedup_by_sale_key(prepared: DataFrame, row_id: str = RECORD_ID) -> Split:
-    """Keep the best report of each sale, also where the reports come from different sources."""
-    return dedup_keep_best(prepared, sale_key(prepared), price_rank(row_id), SALE_KEY_DUPLICATE)
+    """Keep the best report of each sale, also where the reports come from different sources.
+
+    Each task is left with few months, ready to be stored by month.
+    """
+    return dedup_keep_best(prepared, sale_key(prepared), price_rank(row_id), SALE_KEY_DUPLICATE, F.col("month"))

@@ -109,9 +109,12 @@ def compare_outcomes(raw: DataFrame, before: DataFrame, after: DataFrame) -> Dat
     """Every raw record with its `record_outcomes` of two runs side by side."""
     records = raw.select(RECORD_ID, SOURCE)
     for side, outcomes in (("before", before), ("after", after)):
-        records = records.join(outcomes.toDF(RECORD_ID, f"checks_{side}", f"digest_{side}"), RECORD_ID, "left")
+        # Digests do not compress, so they are shuffled as bytes, at half the size of their text.
+        packed = outcomes.withColumn("digest", F.unhex("digest"))
+        records = records.join(packed.toDF(RECORD_ID, f"checks_{side}", f"digest_{side}"), RECORD_ID, "left")
     checks = ["checks_before", "checks_after"]
-    return records.fillna("", checks).select(RECORD_ID, SOURCE, *checks, "digest_before", "digest_after")
+    digests = (F.lower(F.hex(name)).alias(name) for name in ("digest_before", "digest_after"))
+    return records.fillna("", checks).select(RECORD_ID, SOURCE, *checks, *digests)
 
 
 def _receipt_of_this_run(lake: Lake, stage: str) -> Receipt | None:

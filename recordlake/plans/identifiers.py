@@ -51,8 +51,12 @@ def with_resale_identifier(cleaned: DataFrame, separator: str = "") -> DataFrame
 
 
 def dedup_by_identifier(identified: DataFrame, row_id: str = RECORD_ID) -> Split:
-    """Keep the best sale of each identifier across all years. A sale without an identifier is rejected."""
-    judged = dedup_keep_best(identified, [IDENTIFIER], price_rank(row_id), IDENTIFIER_DUPLICATE).rows
+    """Keep the best sale of each identifier across all years. A sale without an identifier is rejected.
+
+    Each task is left with few months of the year, ready to be stored by month.
+    """
+    month_of_year = F.substring(IDENTIFIER, -3, 2)
+    judged = dedup_keep_best(identified, [IDENTIFIER], price_rank(row_id), IDENTIFIER_DUPLICATE, month_of_year).rows
     reason = F.when(F.isnull(IDENTIFIER), NO_IDENTIFIER).otherwise(F.col(REJECT_REASON))
     return Split(judged.withColumn(REJECT_REASON, reason))
 

@@ -95,7 +95,7 @@ def hash_identifiers(lake: Lake, salt: str | None = None) -> Receipt:
     added = lake.zone("hashed").undeclared(transformed)
     zone = lake.zone("hashed", added)
     with lake.writing("hash", "hashed", reads="transformed", added=added) as receipt:
-        write_zone(pseudonymize(transformed, IDENTIFIER, salt), zone)
+        write_zone(pseudonymize(transformed, IDENTIFIER, salt), zone.for_arranged_rows())
         kept, n_digests = count_rows_and_keys(read_zone(lake.spark, zone), [IDENTIFIER], nullable=False)
         if kept != n_digests:
             raise AuditError(f"{zone.path} has {kept} rows for {n_digests} digests")
@@ -118,7 +118,7 @@ def _store_unique(lake: Lake, stage: str, reads: str, split: Split, key: Sequenc
     added = lake.zone(names[0]).undeclared(split.kept)
     zone, failed_zone = (lake.zone(name, added) for name in names)
     with lake.writing(stage, *names, reads=reads, added=added) as receipt:
-        rejected = write_split(split, zone, failed_zone)["rejected"]
+        rejected = write_split(split, zone.for_arranged_rows(), failed_zone)["rejected"]
         kept, n_keys = count_rows_and_keys(read_zone(lake.spark, zone), key)
         if kept != n_keys:
             raise AuditError(f"{zone.path} has {kept} rows for {n_keys} values of ({', '.join(key)})")

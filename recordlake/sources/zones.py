@@ -19,6 +19,8 @@ from recordlake.session import temporary_settings
 
 _COALESCE_WHEN_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _OBSERVATION_SECONDS = 5
+# A task that may keep a file open for each of its partitions need not sort, and so spill, its rows first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,10 @@ class Zone:
     def for_rejects(self) -> Zone:
         return self.with_fields(StructField(REJECT_REASON, StringType()))
 
+    def for_arranged_rows(self) -> Zone:
+        """The same zone, written without a shuffle, for rows of which each task has few partitions already."""
+        return replace(self, rebalance=False)
+
 
 def read_zone(spark: SparkSession, zone: Zone) -> DataFrame:
     """The zone's rows with its declared types and column order, also when it is empty."""
@@ -123,7 +129,8 @@ def _arranged(df: DataFrame, zone: Zone) -> DataFrame:
 
 def _write(rows: DataFrame, zone: Zone, overwrite_mode: str) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    writer.partitionBy(*zone.partition_by).parquet(zone.path)
+    with temporary_settings(rows.sparkSession, _UNSORTED_WRITE if zone.partition_by and not zone.rebalance else {}):
+        writer.partitionBy(*zone.partition_by).parquet(zone.path)
 
 
 def _observed(observation: Observation) -> dict:

@@ -2,15 +2,18 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from recordlake.operators import dedup
 from recordlake.operators.skew import HOT_GROUP_SETTING, TASK_ROWS_SETTING, tasks_for
 from recordlake.plans.schema import NOTICE_SCHEMA
+from recordlake.queries.registry import all_queries, sql_for
 from recordlake.streaming.hashed_zone import HashedZone
 from recordlake.streaming.replay import replay_table
-from tests.builders import SETTINGS, data_files, dictionary_frame, notice_frame, session_with, values
+from tests.builders import SETTINGS, data_files, dictionary_frame, notice_frame, raw_frame, session_with, values
+from tests.comparison import assert_matches_sql
 
 SALES = [
     {
@@ -24,6 +27,19 @@ SALES = [
 NOTICES = [{**sale, "notice_id": n, "resale_price": 300_000.0 + n} for n, sale in enumerate(SALES[:50])]
 
 
+@pytest.fixture(scope="module")
+def tables(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("tables")
+    frames = {
+        "resale_raw": raw_frame(spark, *SALES),
+        "resale_feed": notice_frame(spark, *NOTICES),
+        "allowed_values": dictionary_frame(spark),
+    }
+    for name, rows in frames.items():
+        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def small_tasks(spark):
     """Tasks are meant for five rows, groups of up to 20 are ordinary, and plans are final before they run."""
@@ -90,3 +106,9 @@ def test_a_stream_batch_leaves_one_file_in_each_month_not_one_for_each_task(spar
     job = HashedZone(spark, str(tmp_path), dictionary_frame(spark), SETTINGS)
     replay_table(job, notice_frame(spark, *NOTICES), NOTICE_SCHEMA, deliveries=1)
     assert len(data_files(tmp_path / "sales")) == len({notice["month"] for notice in NOTICES})
+
+
+def test_no_stage_shuffles_its_rows_again_to_store_them_by_month(spark, tables, plans):
+    query = all_queries()["roll_out_rule_set"]
+    assert_matches_sql(query(spark, tables), sql_for(query), tables)
+    assert not re.search("month.*REBALANCE", "".join(plans))
