@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.columns import ColumnOrName, constant_array
 from recordlake.operators.joins import attach_summary, broadcast_if_small
-from recordlake.operators.skew import hot_group_rows, in_long_tasks, route_by_group_size
+from recordlake.operators.skew import deal, hot_group_rows, in_long_tasks, route_by_group_size
 from recordlake.workspace import pin, pin_and_measure
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
@@ -30,14 +30,16 @@ def top_rows(
 
 
 def with_row_index(
-    df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "row_index", start: int = 0
+    df: DataFrame, order_by: Sequence[ColumnOrName], name: str = "row_index", start: int = 0, n_rows: int = 0
 ) -> DataFrame:
     """Number all rows without gaps in the order of ``order_by``, which must break every tie.
 
     The table is range-sorted and pinned, and each partition counts on from the size of those before
-    it. The result is still in that order, so writing it gives sorted files.
+    it. The result is still in that order, so writing it gives sorted files. Give the rough ``n_rows`` of
+    a large table to size the sorting tasks by rows rather than by compressed bytes.
     """
-    placed = pin(df.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
+    ordered = deal(df, order_by, n_rows, in_order=True).sortWithinPartitions(*order_by)
+    placed = pin(ordered.withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0)))

@@ -99,7 +99,8 @@ def review_sheet(identified: DataFrame) -> DataFrame:
         *(part.alias(name) for name, part in parts.items()),
         resale_identifier("-").alias("resale_identifier_validate"),
     )
-    return with_row_index(sheet, [*PRICE_GROUP, RECORD_ID], "sort_no", start=1).select("sort_no", *sheet.columns)
+    numbered = with_row_index(sheet, [*PRICE_GROUP, RECORD_ID], "sort_no", start=1, n_rows=identified.count())
+    return numbered.select("sort_no", *sheet.columns)
 
 
 def spot_check(sales: DataFrame, period: Period, seed: int, n_groups: int = 1) -> DataFrame:

@@ -112,3 +112,17 @@ def test_no_stage_shuffles_its_rows_again_to_store_them_by_month(spark, tables,
     query = all_queries()["roll_out_rule_set"]
     assert_matches_sql(query(spark, tables), sql_for(query), tables)
     assert not re.search("month.*REBALANCE", "".join(plans))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "identifier_review_export",
+    ],
+)
+def test_no_task_holds_all_the_sales_that_it_reads(small_tasks, tables, plans, name):
+    query = all_queries()[name]
+    result = query(small_tasks, tables)
+    assert not [scan for scan in held_scans([*plans, plan_of(result)]) if re.search("record_id|street_name", scan)]
+    if statement := sql_for(query):
+        assert_matches_sql(result, statement, tables)
