@@ -52,12 +52,12 @@ class ResaleFlow:
     @cached_property
     def identified(self) -> DataFrame:
         """Every cleaned sale with its group mean and its identifier, which may be null or shared."""
-        return with_resale_identifier(self.cleaned if self.pin_stages else pin_columnar(self.cleaned))
+        return with_resale_identifier(self._pinned_sales)
 
     @cached_property
     def transformed(self) -> DataFrame:
         """One row per identifier."""
-        return self._as_stage(best_per_identifier(self.cleaned, self.row_id))
+        return self._as_stage(best_per_identifier(self._pinned_sales, self.row_id))
 
     @cached_property
     def hashed(self) -> DataFrame:
@@ -76,6 +76,10 @@ class ResaleFlow:
             "hashed": self.hashed,
         }
 
+    @cached_property
+    def _pinned_sales(self) -> DataFrame:
+        return self.cleaned if self.pin_stages else pin_columnar(self.cleaned)
+
     def _as_stage(self, rows: DataFrame) -> DataFrame:
         return pin_columnar(rows) if self.pin_stages else rows
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordlake.functions.months import month_digits
 from recordlake.functions.numbers import exact, rounded_quotient
 from recordlake.functions.text import digit_code, leading_digits
-from recordlake.operators.dedup import best_rows, dedup_keep_best
+from recordlake.operators.dedup import best_of_few, dedup_keep_best
 from recordlake.operators.frames import REJECT_REASON, Split
 from recordlake.operators.groups import group_by_wide_key
 from recordlake.operators.skew import route_by_group_size
@@ -62,10 +62,11 @@ def dedup_by_identifier(identified: DataFrame, row_id: str = RECORD_ID) -> Split
 
 
 def best_per_identifier(cleaned: DataFrame, row_id: str = RECORD_ID) -> DataFrame:
-    """The sales that `dedup_by_identifier` would keep, in one pass over the cleaned sales and with no join."""
+    """The sales that `dedup_by_identifier` would keep, with no join. ``cleaned`` should be stored or pinned."""
     blocks = merge_blocks(as_block_entries(cleaned), cleaned.columns, row_id)
     contenders = blocks.where(F.isnotnull(IDENTIFIER)).select(*cleaned.columns, IDENTIFIER)
-    return best_rows(contenders, [IDENTIFIER], price_rank(row_id))
+    # An identifier has at most one contender for each year, town and flat type.
+    return best_of_few(contenders, [IDENTIFIER], price_rank(row_id), cleaned.count())
 
 
 def as_block_entries(sales: DataFrame, replaced_price: Column | None = None) -> DataFrame:
