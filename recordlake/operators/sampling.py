@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.functions.digests import lottery_ticket
+from recordlake.functions.numbers import total
+from recordlake.operators.frames import other_columns
 from recordlake.operators.groups import top_per_group
 from recordlake.operators.joins import attach_summary, join_summary
 from recordlake.operators.ordering import top_rows
 from recordlake.workspace import pin
 
+# So many hex digits of a ticket fit a double exactly.
+_TICKET_DIGITS = 13
+
 
 def sample_n(df: DataFrame, n: int, seed: int, id_columns: Sequence[str]) -> DataFrame:
     """``n`` rows without replacement, or all if there are fewer, numbered from 1 in ``draw_no``."""
@@ -24,7 +29,7 @@ def sample_per_stratum(
     df: DataFrame, strata: Sequence[str], n: int, seed: int, id_columns: Sequence[str]
 ) -> DataFrame:
     """``n`` rows from each stratum, or all it has, with ``draw_no`` and the stratum's ``n_candidates``."""
-    return _draw(df, strata, _stratum_sizes(df, strata), n, seed, id_columns)
+    return _draw(df, strata, pin(_stratum_sizes(df, strata)), n, seed, id_columns)
 
 
 def sample_stratified(
@@ -48,5 +53,19 @@ def _stratum_sizes(df: DataFrame, strata: Sequence[str]) -> DataFrame:
 def _draw(
     df: DataFrame, strata: Sequence[str], sizes: DataFrame, n: int, seed: int, id_columns: Sequence[str]
 ) -> DataFrame:
-    drawn = top_per_group(df, strata, [lottery_ticket(seed, id_columns), *id_columns], n, "draw_no")
-    return attach_summary(drawn, sizes, strata)
+    """The ``n`` lowest tickets of each stratum, found by sorting only a shortlist of low tickets.
+
+    Tickets are uniform, so a stratum's size tells below which ticket to look. If a stratum comes up short, as
+    when many rows share an id, the shortlist is widened. The result is always that of sorting every row.
+    """
+    ticket = lottery_ticket(seed, id_columns)
+    share_below = F.conv(F.substring(ticket, 1, _TICKET_DIGITS), 16, 10).cast("double") / 16**_TICKET_DIGITS
+    entrants = attach_summary(df, sizes, strata)
+    n_due, n_entrants = sizes.agg(total(F.least("n_candidates", F.lit(n))), total("n_candidates")).first()
+    length = 2 * n + 100
+    while True:
+        shortlist = entrants.where(share_below * F.col("n_candidates") <= length)
+        drawn = pin(top_per_group(shortlist, strata, [ticket, *id_columns], n, "draw_no"))
+        if length >= n_entrants or drawn.count() >= n_due:
+            return drawn.select(*other_columns(drawn, ["n_candidates"]), "n_candidates")
+        length *= 100

@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from recordlake.operators import dedup
+from recordlake.functions.digests import lottery_ticket
+from recordlake.operators import dedup, sampling
+from recordlake.operators.groups import top_per_group
 from recordlake.operators.skew import HOT_GROUP_SETTING, TASK_ROWS_SETTING, tasks_for
 from recordlake.plans.schema import NOTICE_SCHEMA
 from recordlake.queries.registry import all_queries, sql_for
@@ -65,6 +67,19 @@ def plans(spark, monkeypatch):
     return seen
 
 
+@pytest.fixture
+def shortlists(monkeypatch):
+    """The numbers of rows that are sorted to draw samples during a test."""
+    sizes = []
+
+    def noting(df, *arguments):
+        sizes.append(df.count())
+        return top_per_group(df, *arguments)
+
+    monkeypatch.setattr(sampling, "top_per_group", noting)
+    return sizes
+
+
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -128,3 +143,11 @@ def test_no_task_holds_all_the_sales_that_it_reads(small_tasks, tables, plans, n
     assert not [scan for scan in held_scans([*plans, plan_of(result)]) if re.search("record_id|street_name", scan)]
     if statement := sql_for(query):
         assert_matches_sql(result, statement, tables)
+
+
+def test_a_draw_sorts_only_a_shortlist_and_gives_the_lowest_tickets(spark, shortlists):
+    rows = spark.range(20_000).selectExpr("id", "IF(id < 2, NULL, id % 2) AS k")
+    drawn = sampling.sample_per_stratum(rows, ["k"], 5, 4, ["id"])
+    expected = top_per_group(rows, ["k"], [lottery_ticket(4, ["id"])], 5)
+    assert set(drawn.drop("n_candidates").collect()) == set(expected.collect())
+    assert sum(shortlists) < 400
