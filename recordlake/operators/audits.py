@@ -11,6 +11,7 @@ from recordlake.functions.columns import ColumnOrName, all_present
 from recordlake.functions.digests import key_hash
 from recordlake.functions.numbers import total
 from recordlake.operators.frames import literal_rows, stack_columns, union_all
+from recordlake.operators.skew import deal
 from recordlake.operators.summaries import count_by
 
 
@@ -41,7 +42,8 @@ def reconcile_stages(source: DataFrame, stages: Mapping[str, DataFrame], id_colu
     """
     frames = [source, *stages.values()]
     visits = union_all(frame.select(id_column, F.lit(step).alias("_step")) for step, frame in enumerate(frames))
-    per_row = visits.groupBy(id_column).agg(
+    dealt = deal(visits, [id_column], source.count())
+    per_row = dealt.groupBy(id_column).agg(
         *(F.count_if(F.col("_step") == step).alias(f"_at_{step}") for step in range(len(frames)))
     )
 

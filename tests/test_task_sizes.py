@@ -135,6 +135,7 @@ def test_no_stage_shuffles_its_rows_again_to_store_them_by_month(spark, tables,
         "identifier_review_export",
         "identify_resales",
         "row_ratio",
+        "stage_reconciliation",
     ],
 )
 def test_no_task_holds_all_the_sales_that_it_reads(small_tasks, tables, plans, name):
