@@ -152,3 +152,10 @@ def test_a_draw_sorts_only_a_shortlist_and_gives_the_lowest_tickets(spark, short
     expected = top_per_group(rows, ["k"], [lottery_ticket(4, ["id"])], 5)
     assert set(drawn.drop("n_candidates").collect()) == set(expected.collect())
     assert sum(shortlists) < 400
+
+
+def test_a_shortlist_is_widened_when_many_rows_share_a_ticket(spark, shortlists):
+    rows = spark.range(20_000).selectExpr("id % 2 AS id", "id % 2 AS k")
+    drawn = sampling.sample_stratified(rows, ["k"], 6, 4, ["id"])
+    assert sorted(drawn.collect()) == [(k, k, draw_no, 10_000) for k in (0, 1) for draw_no in (1, 2, 3)]
+    assert shortlists[0] < shortlists[-1]
