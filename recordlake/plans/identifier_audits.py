@@ -21,6 +21,7 @@ from recordlake.operators.joins import attach_columns, attach_summary, join_summ
 from recordlake.operators.ordering import with_row_index
 from recordlake.operators.quantiles import mean_of_values, quantile, ranked_values
 from recordlake.operators.sampling import spot_check_group
+from recordlake.operators.skew import route_by_group_size
 from recordlake.plans.cleaning import price_rank
 from recordlake.plans.identifiers import identifier_parts, resale_identifier
 from recordlake.plans.schema import GROUP_MEAN, IDENTIFIER, PRICE, PRICE_GROUP, RECORD_ID, SALE_KEY
@@ -49,9 +50,14 @@ def identifier_collisions(identified: DataFrame) -> DataFrame:
 def identifier_extensions(identified: DataFrame, extensions: Sequence[str] = EXTENSIONS) -> DataFrame:
     """How many sales would be published if the identifier also held the first one, two or more ``extensions``."""
     sales = identified.where(F.isnotnull(IDENTIFIER)).withColumn("year", year_text("month"))
-    keys = sales.groupingSets(
-        [[IDENTIFIER, *extensions[:size]] for size in range(len(extensions) + 1)], IDENTIFIER, *extensions
-    ).agg((len(extensions) - F.bit_count(F.grouping_id())).alias("n_added"), F.count("*").alias("n"))
+
+    def count_keys(rows: DataFrame) -> DataFrame:
+        # Unlike grouping sets, exploding keeps an identifier's rows in their task, so the copies are not shuffled.
+        copies = rows.withColumn("n_added", F.explode(F.sequence(F.lit(0), F.lit(len(extensions)))))
+        parts = (F.when(F.col("n_added") > place, F.col(name)).alias(name) for place, name in enumerate(extensions))
+        return copies.groupBy(IDENTIFIER, "n_added", *parts).agg(F.count("*").alias("n")).select("n_added", "n")
+
+    keys = route_by_group_size(sales, [IDENTIFIER], count_keys, count_keys, growth=len(extensions) + 1)
     designs = keys.groupBy("n_added").agg(
         F.sum("n").alias("n_sales"), F.count("*").alias("n_published"), F.max("n").alias("most_sharing_one")
     )
