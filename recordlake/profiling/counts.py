@@ -1,4 +1,4 @@
-"""The value counts of many columns in one frame, taken in one scan and one shuffle."""
+"""The value counts of many columns in one frame, taken with one shuffle of each column."""
 
 from __future__ import annotations
 
@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recordlake.functions.columns import quoted
-from recordlake.operators.frames import literal_rows
+from recordlake.operators.frames import literal_rows, union_all
+from recordlake.operators.groups import aggregate_by_wide_key
+from recordlake.operators.skew import tasks_for
 from recordlake.workspace import pin
 
+_CELL = ("place", "text_value", "number_value", "whole_value")
+
 
 def numeric_columns(schema: T.StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, T.NumericType)]
@@ -28,11 +32,13 @@ class ValueCounts:
 
     A number is in ``number_value`` and anything else in ``text_value``. Rows in which both are null
     count the column's nulls; every column has at least one such row, if only with an ``n`` of 0.
+    ``rough_size`` is about how many rows a large frame has, for sizing the tasks that regroup it.
     """
 
     frame: DataFrame
     schema: T.StructType
     is_pinned: bool = False
+    rough_size: int = 0
 
     def pinned(self) -> ValueCounts:
         """The same counts, computed once for several readers."""
@@ -53,19 +59,38 @@ HAS_VALUE = "(text_value IS NOT NULL OR number_value IS NOT NULL)"
 
 
 def count_values(df: DataFrame, columns: Sequence[str] | None = None) -> ValueCounts:
-    """Count the values of the given columns, or of all."""
+    """Count the values of the given columns, or of all. ``df`` should be stored or pinned.
+
+    Columns of few values are counted where their rows lie. Those of more than a task should hold are dealt out first.
+    """
     schema = df.schema if columns is None else T.StructType([df.schema[name] for name in columns])
-    cells = ", ".join(f"{place}, {_cell_sql(field)}" for place, field in enumerate(schema))
-    counts = (
-        df.selectExpr(f"stack({len(schema)}, {cells}) AS (place, text_value, number_value, whole_value)")
-        .groupBy("place", "text_value", "number_value", "whole_value")
-        .agg(F.count("*").alias("n"))
-    )
+    sizes = _rough_distinct_counts(df, schema)
+    varied = [place for place, size in enumerate(sizes) if tasks_for(df.sparkSession, size)]
+    parts = []
+    if plain := [place for place in range(len(schema)) if place not in varied]:
+        parts.append(_cells(df, schema, plain).groupBy(*_CELL).agg(F.count("*").alias("n")))
+    if varied:
+        parts.append(aggregate_by_wide_key(_cells(df, schema, varied), _CELL, F.count("*").alias("n")))
+    counts = union_all(parts)
     every_column = literal_rows(df.sparkSession, ((p, 0) for p in range(len(schema))), {"place": "int", "n": "bigint"})
     frame = counts.unionByName(every_column, allowMissingColumns=True).select(
         F.get(F.lit(schema.names), "place").alias("column_name"), "text_value", "number_value", "n"
     )
-    return ValueCounts(frame, schema)
+    return ValueCounts(frame, schema, rough_size=sum(sizes))
+
+
+def _rough_distinct_counts(df: DataFrame, schema: T.StructType) -> list[int]:
+    """About how many values each column has; 0 for all if the table is too small for that to matter."""
+    if not tasks_for(df.sparkSession, df.count()):
+        return [0] * len(schema)
+    numbers = numeric_columns(schema)
+    values = (quoted(name) if name in numbers else f"CAST({quoted(name)} AS STRING)" for name in schema.names)
+    return list(df.selectExpr(*(f"approx_count_distinct({value}, 0.15)" for value in values)).first())
+
+
+def _cells(df: DataFrame, schema: T.StructType, places: Sequence[int]) -> DataFrame:
+    cells = ", ".join(f"{place}, {_cell_sql(schema[place])}" for place in places)
+    return df.selectExpr(f"stack({len(places)}, {cells}) AS ({', '.join(_CELL)})")
 
 
 def _cell_sql(field: T.StructField) -> str:

@@ -12,6 +12,7 @@ from recordlake.functions.months import MONTH_PATTERN
 from recordlake.functions.numbers import total
 from recordlake.functions.text import ascii_lower, format_shape, matches_whole
 from recordlake.operators.quantiles import mean_of_values, quantile, rank_counts
+from recordlake.operators.skew import deal
 from recordlake.operators.summaries import with_share
 from recordlake.profiling.counts import ValueCounts
 
@@ -81,10 +82,11 @@ def audit_categoricals(counts: ValueCounts) -> DataFrame:
 
     A value's *folded* form has its outer spaces removed and its ASCII letters in lower case.
     """
+    spellings = counts.texts().frame.withColumn("folded", ascii_lower(F.trim("text_value")))
     forms = (
-        counts.texts()
-        .frame.groupBy("column_name", ascii_lower(F.trim("text_value")).alias("folded"))
-        .agg(total("n", where=F.isnotnull("text_value")).alias("n"), F.count("text_value").alias("spellings"))
+        deal(spellings, ["column_name", "folded"], counts.rough_size)
+        .groupBy("column_name", "folded")
+        .agg(total("n", where=F.isnotnull("folded")).alias("n"), F.count("folded").alias("spellings"))
     )
     n_values, n_distinct = F.sum("n"), F.sum("spellings")
     numbers = total("n", where=matches_whole("folded", r"-?[0-9]+(\.[0-9]+)?"))
