@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.functions.columns import ColumnOrName, as_column
-from recordlake.operators.frames import stack_columns
 from recordlake.operators.ordering import with_running_totals
+from recordlake.operators.skew import route_by_group_size
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 PROFILE_QUANTILES = {"p05": 0.05, **QUARTILES, "p95": 0.95}
@@ -60,8 +60,15 @@ def mean_of_values() -> Column:
 def group_medians(df: DataFrame, keys: Sequence[str], measures: Mapping[str, ColumnOrName]) -> DataFrame:
     """One row per group with its ``n_rows`` and the median of each measure, under the measure's name."""
     named = df.select(*keys, *(as_column(value).cast("double").alias(name) for name, value in measures.items()))
-    cells = stack_columns(named, list(measures), keys)
-    return medians_of_counts(value_counts(cells, [*keys, "column_name"], "value"), keys, list(measures))
+
+    def count(rows: DataFrame) -> DataFrame:
+        # Unlike unpivoting, exploding keeps a group's rows in their task, so the cells are not shuffled.
+        cells = F.create_map(*(part for name in measures for part in (F.lit(name), F.col(name))))
+        stacked = rows.select(*keys, F.explode(cells).alias("column_name", "value"))
+        return value_counts(stacked, [*keys, "column_name"], "value")
+
+    counts = route_by_group_size(named, keys, count, count, growth=len(measures)) if keys else count(named)
+    return medians_of_counts(counts, keys, list(measures))
 
 
 def medians_of_counts(counts: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
