@@ -16,7 +16,7 @@ from recordlake.functions.months import Period, year_of, year_text
 from recordlake.functions.numbers import rounded_mean
 from recordlake.functions.text import leading_digits, zero_pad
 from recordlake.operators.frames import scope_period
-from recordlake.operators.groups import group_by_wide_key
+from recordlake.operators.groups import aggregate_by_wide_key
 from recordlake.operators.joins import attach_columns, attach_summary, join_summary
 from recordlake.operators.ordering import with_row_index
 from recordlake.operators.quantiles import mean_of_values, quantile, ranked_values
@@ -122,7 +122,9 @@ def remapped_identifiers(raw: DataFrame, notices: DataFrame, period: Period) ->
     registered = raw.select(*SALE_KEY, PRICE, RECORD_ID)
     reports = registered.unionByName(notices.select(*SALE_KEY, PRICE), allowMissingColumns=True)
     usable = scope_period(reports, "month", period).where(all_present("town", "block"))
-    sales = group_by_wide_key(usable, SALE_KEY).agg(
+    sales = aggregate_by_wide_key(
+        usable,
+        SALE_KEY,
         F.min(RECORD_ID).alias(RECORD_ID),
         F.max(F.when(F.isnotnull(RECORD_ID), F.col(PRICE))).alias("old"),
         F.max(PRICE).alias("new"),

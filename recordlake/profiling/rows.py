@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recordlake.functions.columns import names_where
 from recordlake.functions.numbers import total
 from recordlake.operators.frames import other_columns
-from recordlake.operators.groups import group_by_wide_key
+from recordlake.operators.groups import aggregate_by_wide_key
 from recordlake.operators.summaries import count_by, with_share
 from recordlake.profiling.counts import numeric_columns, text_columns
 
@@ -44,8 +44,8 @@ def profile_missing(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 def profile_duplicates(df: DataFrame, row_id: str | None = None) -> DataFrame:
     """Each set of rows that are equal in all but ``row_id``, with ``n_copies`` and its lowest id."""
     first_id = [F.min(row_id).alias(f"first_{row_id}")] if row_id else []
-    copies = group_by_wide_key(df, other_columns(df, [row_id])).agg(F.count("*").alias("n_copies"), *first_id)
-    return copies.where("n_copies > 1").drop("_key_hash")
+    copies = aggregate_by_wide_key(df, other_columns(df, [row_id]), F.count("*").alias("n_copies"), *first_id)
+    return copies.where("n_copies > 1")
 
 
 def _null_count(columns: Sequence[str]) -> Column:
