@@ -140,6 +140,7 @@ def test_no_stage_shuffles_its_rows_again_to_store_them_by_month(spark, tables,
         "audit_categoricals",
         "building_segments",
         "identifier_remap_after_feed",
+        "profile_columns",
     ],
 )
 def test_no_task_holds_all_the_sales_that_it_reads(small_tasks, tables, plans, name):
