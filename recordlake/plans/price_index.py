@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from recordlake.functions.columns import all_positive, all_present
 from recordlake.operators.frames import literal_rows
+from recordlake.operators.skew import route_by_group_size
 from recordlake.plans.schema import AREA, BUILDING, PRICE
-from recordlake.workspace import pin
+from recordlake.workspace import pin, pin_columnar
 
 LIKE_FLATS = (*BUILDING, "flat_type")
 
@@ -34,13 +35,8 @@ def like_for_like_index(cleaned: DataFrame) -> DataFrame:
     each month of the period, however many sales and groups there are.
     """
     usable = cleaned.where(all_present("street_name", "block") & all_positive(PRICE, AREA))
-    log_rate = F.log(F.col(PRICE) / F.col(AREA))
-    cells = usable.groupBy(*LIKE_FLATS, "month").agg(F.count("*").alias("n"), F.sum(log_rate).alias("y"))
-    groups = cells.groupBy(*LIKE_FLATS).agg(
-        F.collect_list(F.struct("month", "n", "y")).alias("cells"),
-        F.sum("n").alias("group_n"),
-        F.expr("sum(y) / sum(n) AS group_mean"),
-    )
+    rates = pin_columnar(usable.select(*LIKE_FLATS, "month", F.log(F.col(PRICE) / F.col(AREA)).alias("log_rate")))
+    groups = route_by_group_size(rates, LIKE_FLATS, _monthly_cells, _monthly_cells)
     members = pin(groups.drop(*LIKE_FLATS)).select("*", F.inline("cells"))
     by_month = members.groupBy("month").agg(
         F.sum("n").alias("n_sales"),
@@ -63,6 +59,16 @@ def like_for_like_index(cleaned: DataFrame) -> DataFrame:
     return literal_rows(cleaned.sparkSession, rows, _INDEX_TYPES)
 
 
+def _monthly_cells(rates: DataFrame) -> DataFrame:
+    """One row for each group of like flats, with its sales and their summed log rates in each month."""
+    cells = rates.groupBy(*LIKE_FLATS, "month").agg(F.count("*").alias("n"), F.sum("log_rate").alias("y"))
+    return cells.groupBy(*LIKE_FLATS).agg(
+        F.collect_list(F.struct("month", "n", "y")).alias("cells"),
+        F.sum("n").alias("group_n"),
+        F.expr("sum(y) / sum(n) AS group_mean"),
+    )
+
+
 def _month_effects(links: np.ndarray, excess: np.ndarray) -> dict[int, float]:
     """Solve the normal equations, which are the Laplacian of ``links``, for the months linked to the first."""
     reached = np.arange(len(excess)) == 0
