@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from recordlake.filesystem import Files, OwnFolder
+from recordlake.functions.digests import key_hash
 from recordlake.functions.months import Period, is_month
 from recordlake.operators.dedup import best_rows
 from recordlake.operators.frames import scope_period
@@ -58,7 +59,8 @@ class BestPriceTable:
     def merge(self, notices: DataFrame) -> None:
         """Read a batch's months once, and write only the sales that it changes. Order and repeats do not matter."""
         batch = self._in_period(notices.withColumn(RECORD_ID, F.lit(None).cast("string")))
-        held = self.table.look_up(batch, SALE_KEY).withColumn("is_held", F.lit(True))
+        # Hashes are narrow enough to broadcast. A sale that merely shares one meets no rival, and is not rewritten.
+        held = self.table.look_up(batch, [key_hash(SALE_KEY)]).withColumn("is_held", F.lit(True))
         self.table.apply(self._improvements(held.unionByName(batch, allowMissingColumns=True)))
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from recordlake.functions.digests import lottery_ticket
 from recordlake.operators import dedup, sampling
 from recordlake.operators.groups import top_per_group
+from recordlake.operators.joins import BROADCAST_BYTES_SETTING
 from recordlake.operators.skew import HOT_GROUP_SETTING, TASK_ROWS_SETTING, tasks_for
 from recordlake.plans.schema import NOTICE_SCHEMA
 from recordlake.queries.registry import all_queries, sql_for
@@ -167,3 +168,9 @@ def test_a_shortlist_is_widened_when_many_rows_share_a_ticket(spark, shortlists)
     drawn = sampling.sample_stratified(rows, ["k"], 6, 4, ["id"])
     assert sorted(drawn.collect()) == [(k, k, draw_no, 10_000) for k in (0, 1) for draw_no in (1, 2, 3)]
     assert shortlists[0] < shortlists[-1]
+
+
+def test_a_batch_whose_keys_are_too_wide_to_broadcast_does_not_shuffle_the_stored_sales(spark, tables, plans):
+    query = all_queries()["upsert_feed_into_sales"]
+    assert_matches_sql(query(session_with(spark, {BROADCAST_BYTES_SETTING: "500"}), tables), sql_for(query), tables)
+    assert set(re.findall(r"(\w+Join) .*LeftSemi", "".join(plans))) == {"BroadcastHashJoin"}
