@@ -34,16 +34,24 @@ EXTENSIONS = ("year", "town", "flat_type", "street_name", "storey_range")
 def identifier_collisions(identified: DataFrame) -> DataFrame:
     """Each identifier that several sales share: how many, in what they differ, and which one stays."""
     sales = identified.where(F.isnotnull(IDENTIFIER)).withColumn("year", year_text("month"))
-    contests = sales.groupBy(IDENTIFIER).agg(
+    contest = (
         F.count("*").alias("n_rows"),
         F.min(PRICE).alias("min_price"),
         F.max(PRICE).alias("max_price"),
         F.min_by(RECORD_ID, price_rank()).alias("kept_record_id"),
     )
-    # Counted apart, so that the copies of each row that distinct counts need can be hashed, not sorted.
     varying = {"n_years": "year", "n_towns": "town", "n_streets": "street_name", "n_flat_types": "flat_type"}
-    variety = sales.groupBy(IDENTIFIER).agg(*(F.count_distinct(column).alias(n) for n, column in varying.items()))
-    shared = contests.where("n_rows > 1").join(variety, IDENTIFIER)
+
+    def by_sets(rows: DataFrame) -> DataFrame:
+        variety = (F.size(F.collect_set(column)).cast("bigint").alias(n) for n, column in varying.items())
+        return rows.groupBy(IDENTIFIER).agg(*contest, *variety)
+
+    def by_distinct_counts(rows: DataFrame) -> DataFrame:
+        # Counted apart, so that the copies of each row that distinct counts need can be hashed, not sorted.
+        variety = rows.groupBy(IDENTIFIER).agg(*(F.count_distinct(column).alias(n) for n, column in varying.items()))
+        return rows.groupBy(IDENTIFIER).agg(*contest).join(variety, IDENTIFIER)
+
+    shared = route_by_group_size(sales, [IDENTIFIER], by_sets, by_distinct_counts).where("n_rows > 1")
     return shared.select(IDENTIFIER, "n_rows", *varying, "min_price", "max_price", "kept_record_id")
 
 
