@@ -147,6 +147,7 @@ def test_no_stage_shuffles_its_rows_again_to_store_them_by_month(spark, tables,
         "hash_lookup",
         "identifier_collisions",
         "attach_columns",
+        "digest_reversal_audit",
     ],
 )
 def test_no_task_holds_all_the_sales_that_it_reads(small_tasks, tables, plans, name):
