@@ -71,17 +71,19 @@ def count_rows_and_keys(df: DataFrame, keys: Sequence[str], nullable: bool = Tru
 
     If all rows have different fingerprints, of 64 bits or else of 128, that proves it at a fraction of the shuffle.
     The keys themselves are counted only otherwise. Unless ``nullable``, a key with a null in it does not count.
+    Keys are expected to be rare, and so are dealt out before they are counted. ``df`` should be stored or pinned.
     """
+    n_rows = df.count()
+    keyed = df if nullable else df.where(all_present(*keys))
 
-    def count_distinct(grouping: Sequence[ColumnOrName]) -> tuple[int, int]:
-        counts = count_by(df, [*grouping, (F.lit(nullable) | all_present(*keys)).alias("_is_key")], "_n")
-        return tuple(counts.agg(total("_n"), F.count_if("_is_key")).first())
+    def count_distinct(grouping: Sequence[ColumnOrName]) -> int:
+        names = [f"_part_{place}" for place in range(len(grouping))]
+        return count_by(deal(keyed.select(*grouping).toDF(*names), names, n_rows), names).count()
 
     for seeds in ((0,), (0, 1)):
-        n_rows, n_fingerprints = count_distinct([key_hash(keys, seed) for seed in seeds])
-        if n_rows == n_fingerprints:
+        if n_rows == count_distinct([key_hash(keys, seed) for seed in seeds]):
             return n_rows, n_rows
-    return count_distinct(keys)
+    return n_rows, count_distinct(keys)
 
 
 def hash_collision_audit(df: DataFrame, plain: str, hashed: str, by: Sequence[str] = ()) -> DataFrame:

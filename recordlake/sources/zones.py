@@ -129,7 +129,7 @@ def _arranged(df: DataFrame, zone: Zone) -> DataFrame:
 
 def _write(rows: DataFrame, zone: Zone, overwrite_mode: str) -> None:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-    with temporary_settings(rows.sparkSession, _UNSORTED_WRITE if zone.partition_by and not zone.rebalance else {}):
+    with temporary_settings(rows.sparkSession, _UNSORTED_WRITE if zone.partition_by else {}):
         writer.partitionBy(*zone.partition_by).parquet(zone.path)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from recordlake.functions.digests import lottery_ticket
-from recordlake.operators import dedup, sampling
+from recordlake.operators import audits, dedup, sampling
 from recordlake.operators.groups import top_per_group
 from recordlake.operators.joins import BROADCAST_BYTES_SETTING
 from recordlake.operators.skew import HOT_GROUP_SETTING, TASK_ROWS_SETTING, tasks_for
@@ -177,3 +177,31 @@ def test_a_batch_whose_keys_are_too_wide_to_broadcast_does_not_shuffle_the_store
     query = all_queries()["upsert_feed_into_sales"]
     assert_matches_sql(query(session_with(spark, {BROADCAST_BYTES_SETTING: "500"}), tables), sql_for(query), tables)
     assert set(re.findall(r"(\w+Join) .*LeftSemi", "".join(plans))) == {"BroadcastHashJoin"}
+
+
+def test_a_key_check_deals_rows_out_before_it_counts_them(small_tasks, tables, monkeypatch):
+    counted, count_by = [], audits.count_by
+
+    def noting(*arguments):
+        counted.append(count_by(*arguments))
+        return counted[-1]
+
+    monkeypatch.setattr(audits, "count_by", noting)
+    raw = small_tasks.read.parquet(f"{tables}/resale_raw.parquet")
+    assert audits.count_rows_and_keys(raw, ["record_id"]) == (63, 63)
+    assert audits.count_rows_and_keys(raw, ["street_name", "remaining_lease"]) == (63, 11)
+    assert audits.count_rows_and_keys(raw, ["record_id", "remaining_lease"], nullable=False) == (63, 0)
+    assert counted and not held_scans(map(plan_of, counted))
+
+
+def test_identification_stores_every_zone_with_open_files_instead_of_a_sort(spark, tables, monkeypatch):
+    open_files, write = {}, DataFrameWriter.parquet
+
+    def noting(writer, path):
+        open_files[path.rpartition("/")[2]] = int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        return write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    query = all_queries()["identify_resales"]
+    assert_matches_sql(query(spark, tables), sql_for(query), tables)
+    assert all(open_files[zone] > 1 for zone in ("cleaned", "transformed", "identifier"))
