@@ -17,7 +17,7 @@ from recordlake.functions.numbers import exact, rounded_quotient
 from recordlake.functions.text import digit_code, leading_digits
 from recordlake.operators.dedup import best_of_few, dedup_keep_best
 from recordlake.operators.frames import REJECT_REASON, Split
-from recordlake.operators.groups import group_by_wide_key
+from recordlake.operators.groups import aggregate_by_wide_key, group_by_wide_key
 from recordlake.operators.skew import route_by_group_size
 from recordlake.operators.summaries import with_group_mean
 from recordlake.plans.cleaning import price_rank
@@ -85,19 +85,25 @@ def merge_blocks(entries: DataFrame, sale_columns: Iterable[str], row_id: str, *
     """One entry for each `BLOCK_KEY`, with its best sale, its totals, its identifier and any further aggregates.
 
     The sales of such a block always share an identifier, so none but the best can ever be published.
-    An ordinary price group is merged and priced in one shuffle. ``entries`` should be stored or pinned.
+    An ordinary price group is merged and priced in one shuffle. Groups grow with the table until most rows are in
+    hot ones, so those are dealt out by block first. ``entries`` should be stored or pinned.
     """
     details = F.struct(*(column for column in sale_columns if column not in BLOCK_KEY))
     # A price group has at most 1,001 blocks: one for each three digits, and one for none.
     group = Window.partitionBy(*PRICE_GROUP)
     sums = ("price_total", "n_priced")
+    of_block = (F.min_by(details, price_rank(row_id)).alias("_best"), *(F.sum(c).alias(c) for c in sums), *figures)
 
-    def merge(rows: DataFrame) -> DataFrame:
-        best = F.min_by(details, price_rank(row_id)).alias("_best")
-        blocks = group_by_wide_key(rows, BLOCK_KEY).agg(best, *(F.sum(c).alias(c) for c in sums), *figures)
+    def with_totals(blocks: DataFrame) -> DataFrame:
         return blocks.select("*", "_best.*", *(F.sum(c).over(group).alias(f"_{c}") for c in sums))
 
-    totals = route_by_group_size(entries, PRICE_GROUP, merge, merge)
+    def by_group(rows: DataFrame) -> DataFrame:
+        return with_totals(group_by_wide_key(rows, BLOCK_KEY).agg(*of_block).drop("_key_hash"))
+
+    def by_block(rows: DataFrame) -> DataFrame:
+        return with_totals(aggregate_by_wide_key(rows, BLOCK_KEY, *of_block))
+
+    totals = route_by_group_size(entries, PRICE_GROUP, by_group, by_block)
     priced = totals.withColumn(GROUP_MEAN, rounded_quotient(F.col("_price_total"), F.col("_n_priced")))
     identifier = resale_identifier(block_digits=F.col("block_digits"))
-    return priced.withColumn(IDENTIFIER, identifier).drop("_key_hash", "_best", "_price_total", "_n_priced")
+    return priced.withColumn(IDENTIFIER, identifier).drop("_best", "_price_total", "_n_priced")

@@ -205,3 +205,24 @@ def test_identification_stores_every_zone_with_open_files_instead_of_a_sort(spar
     query = all_queries()["identify_resales"]
     assert_matches_sql(query(spark, tables), sql_for(query), tables)
     assert all(open_files[zone] > 1 for zone in ("cleaned", "transformed", "identifier"))
+
+
+@pytest.fixture(scope="module")
+def crowded_tables(spark, tmp_path_factory):
+    """The usual sales, and sixty more of one month, town and flat type, two to a block."""
+    folder = tmp_path_factory.mktemp("crowded_tables")
+    crowd = ({"block": str(n // 2), "street_name": f"ROAD {n}", "resale_price": 230_000.0 + n % 7} for n in range(60))
+    pq.write_table(raw_frame(spark, *SALES, *crowd).toArrow(), folder / "resale_raw.parquet")
+    pq.write_table(dictionary_frame(spark).toArrow(), folder / "allowed_values.parquet")
+    return str(folder)
+
+
+def assert_right_without_sorting_splits(name, spark, tables, plans):
+    query = all_queries()[name]
+    result = query(spark, tables)
+    assert not [scan for scan in held_scans([*plans, plan_of(result)], "Sort ") if "record_id" in scan]
+    assert_matches_sql(result, sql_for(query), tables)
+
+
+def test_the_bias_of_a_hot_price_group_is_found_without_sorting_splits(small_tasks, crowded_tables, plans):
+    assert_right_without_sorting_splits("identifier_dedup_bias", small_tasks, crowded_tables, plans)
