@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from recordlake.functions.digests import sha256_hex
 from recordlake.operators.frames import non_null_values
+from recordlake.operators.skew import route_by_group_size
+from recordlake.workspace import pin
 
 
 def pseudonymize(df: DataFrame, column: str, salt: str | None = None) -> DataFrame:
@@ -19,5 +21,7 @@ def pseudonymize(df: DataFrame, column: str, salt: str | None = None) -> DataFra
 
 def hash_lookup(df: DataFrame, column: str, salt: str | None = None) -> DataFrame:
     """Each distinct non-null value with its ``identifier_hash``, and its ``salted_hash`` if salted."""
-    lookup = non_null_values(df, column).distinct().withColumn("identifier_hash", sha256_hex(column))
+    values = pin(non_null_values(df, column))
+    distinct = route_by_group_size(values, [column], lambda rows: rows.distinct(), lambda rows: rows.distinct())
+    lookup = distinct.withColumn("identifier_hash", sha256_hex(column))
     return lookup if salt is None else lookup.withColumn("salted_hash", sha256_hex(column, salt))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from recordlake.functions.digests import lottery_ticket
-from recordlake.operators import audits, dedup, sampling
+from recordlake.operators import audits, dedup, hashing, sampling
 from recordlake.operators.groups import top_per_group
 from recordlake.operators.joins import BROADCAST_BYTES_SETTING
 from recordlake.operators.skew import HOT_GROUP_SETTING, TASK_ROWS_SETTING, tasks_for
@@ -226,3 +226,12 @@ def assert_right_without_sorting_splits(name, spark, tables, plans):
 
 def test_the_bias_of_a_hot_price_group_is_found_without_sorting_splits(small_tasks, crowded_tables, plans):
     assert_right_without_sorting_splits("identifier_dedup_bias", small_tasks, crowded_tables, plans)
+
+
+def test_a_lookup_of_digests_deals_values_out_before_it_merges_them(small_tasks, tables):
+    raw = small_tasks.read.parquet(f"{tables}/resale_raw.parquet")
+    lookup = hashing.hash_lookup(raw, "street_name")
+    assert not held_scans([plan_of(lookup)])
+    assert sorted(values(lookup)) == sorted({sale["street_name"] for sale in SALES})
+    mostly_alike = raw.selectExpr("CASE block WHEN '0' THEN NULL WHEN '1' THEN 'rare' ELSE 'hot' END AS code")
+    assert sorted(values(hashing.hash_lookup(mostly_alike, "code"))) == ["hot", "rare"]
