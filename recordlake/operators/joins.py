@@ -4,39 +4,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordlake.functions.columns import quoted
 from recordlake.operators.frames import other_columns
-from recordlake.operators.skew import has_key_among, hot_key_hashes, shuffle_partitions
+from recordlake.operators.skew import (
+    MAX_LISTED_GROUPS,
+    has_key_among,
+    hot_key_hashes,
+    sample_groups,
+    shuffle_partitions,
+    tasks_for,
+)
 from recordlake.workspace import Measured, pin_and_measure
 
 BROADCAST_BYTES_SETTING = "spark.recordlake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
+def broadcast_if_small(df: DataFrame | Measured) -> DataFrame:
     """Compute a join side once, and mark it for broadcast only if its measured size allows that.
 
     A larger frame is left to a sort-merge join. Since it is pinned, both sides reach that join straight
     from a shuffle, which is what adaptive execution needs in order to split an oversized partition.
     """
-    measured = pin_and_measure(df)
+    measured = _measured(df)
     return measured.frame.hint("broadcast" if _fits(measured) else "merge")
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null keys match each other."""
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"a {how!r} join would lose the keys of the right side")
-    aliases = {key: f"_right_key_{place}" for place, key in enumerate(keys)}
+    aliases = _right_aliases(keys, how)
     condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def attach_columns(df: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Add the columns of a lookup with one row per key, replacing any of the same name. All rows stay."""
+def attach_columns(df: DataFrame, lookup: DataFrame | Measured, on: Sequence[str]) -> DataFrame:
+    """Add the columns of a lookup with one row per key, replacing any of the same name. All rows stay.
+
+    A measured lookup is joined by `join_summary`, which suits tables of any size.
+    """
+    if isinstance(lookup, Measured):
+        return join_summary(df.drop(*other_columns(lookup.frame, on)), lookup, on, "left")
     return join_on_keys(df.drop(*other_columns(lookup, on)), lookup, on, "left")
 
 
@@ -44,15 +54,18 @@ def join_summary(df: DataFrame, summary: DataFrame | Measured, on: Sequence[str]
     """`join_on_keys` with a derived table of one row per key, safe for any size and any hot key.
 
     A summary within the broadcast limit is broadcast, and ``df`` is not shuffled at all. Of a larger one,
-    only the rows for the hot keys of ``df`` are, and the other keys are shuffled.
+    only the rows for the hot keys of ``df`` are, and the other keys are shuffled to tasks sized by rows.
     """
-    measured = summary if isinstance(summary, Measured) else pin_and_measure(summary)
+    measured = _measured(summary)
+    hinted = broadcast_if_small(measured)
     if _fits(measured):
-        return join_on_keys(df, measured.frame.hint("broadcast"), on, how)
-    hashes = [] if df.isStreaming else hot_key_hashes(df, on)
+        return join_on_keys(df, hinted, on, how)
+    hashes, n_ordinary = ([], 0) if df.isStreaming else sample_groups(df, on)
+    # Hot keys beyond those listed are left to adaptive execution, which splits only shuffles of its own.
+    n_tasks = tasks_for(df.sparkSession, n_ordinary) if len(hashes) < MAX_LISTED_GROUPS else None
     types = df.schema.toNullable()
     is_hot = has_key_among(hashes, [F.col(key).cast(types[key].dataType) for key in on])
-    ordinary = join_on_keys(df.where(~is_hot), measured.frame.hint("merge"), on, how)
+    ordinary = _join_in_tasks(df.where(~is_hot), hinted, on, how, n_tasks)
     if not hashes:
         return ordinary
     hot_summary = broadcast_if_small(measured.frame.where(is_hot))
@@ -89,6 +102,33 @@ def discarded_rows(before: DataFrame, after: DataFrame, on: Sequence[str]) -> Da
     return join_on_keys(before, after.select(*on), on, "anti")
 
 
+def _join_in_tasks(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, n_tasks: int | None) -> DataFrame:
+    """`join_on_keys` in ``n_tasks``, if given. Keys of unlike types hash apart, so their tasks are left to Spark."""
+    if not n_tasks or left.select(*map(quoted, keys)).dtypes != right.select(*map(quoted, keys)).dtypes:
+        return join_on_keys(left, right, keys, how)
+    aliases = _right_aliases(keys, how)
+
+    def hash_and_key(names: Sequence[str]) -> tuple[Column, Column]:
+        # Nulls match inside a struct. Joining on just what the rows were dealt by spares a second shuffle.
+        parts = [F.col(quoted(name)) for name in names]
+        return F.xxhash64(*parts), F.struct(*(part.alias(f"_{place}") for place, part in enumerate(parts)))
+
+    ours, theirs = hash_and_key(keys), hash_and_key(list(aliases.values()))
+    dealt = right.withColumnsRenamed(aliases).repartition(n_tasks, *theirs)
+    condition = [one == other for one, other in zip(ours, theirs, strict=True)]
+    return left.repartition(n_tasks, *ours).join(dealt, condition, how).drop(*aliases.values())
+
+
+def _right_aliases(keys: Sequence[str], how: str) -> dict[str, str]:
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a {how!r} join would lose the keys of the right side")
+    return {key: f"_right_key_{place}" for place, key in enumerate(keys)}
+
+
+def _measured(df: DataFrame | Measured) -> Measured:
+    return df if isinstance(df, Measured) else pin_and_measure(df)
+
+
 def _fits(measured: Measured) -> bool:
     limit = measured.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
     return measured.n_bytes <= int(limit)

@@ -64,7 +64,7 @@ def deal(df: DataFrame, keys: Sequence[ColumnOrName], n_rows: int, in_order: boo
 
 def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hot keys; of the hottest `MAX_LISTED_GROUPS` if there are more."""
-    return _sample_groups(df, keys)[0]
+    return sample_groups(df, keys)[0]
 
 
 def has_key_among(hashes: list[int], keys: Sequence[ColumnOrName]) -> Column:
@@ -88,7 +88,7 @@ def route_by_group_size(
     groups of any size: when there are too many hot groups to list, it gets all the rows. ``df`` is read more
     than once, so it should be stored or pinned.
     """
-    hashes, n_ordinary = _sample_groups(df, keys)
+    hashes, n_ordinary = sample_groups(df, keys)
     if len(hashes) == MAX_LISTED_GROUPS:
         return hot(df)
     is_hot = has_key_among(hashes, keys)
@@ -107,7 +107,7 @@ def in_long_tasks(df: DataFrame) -> DataFrame:
     return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
-def _sample_groups(df: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
+def sample_groups(df: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
     """The hashes of the hot keys, and roughly how many rows the other keys have."""
     limit = hot_group_rows(df.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)

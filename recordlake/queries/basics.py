@@ -9,6 +9,7 @@ from recordlake.functions import months
 from recordlake.operators import frames, joins, ordering, periods, summaries
 from recordlake.plans.schema import GROUP_MEAN, PRICE, PRICE_GROUP, RECORD_ID, SOURCE
 from recordlake.queries import inputs
+from recordlake.workspace import pin_and_measure
 
 
 def scope_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +58,4 @@ def attach_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each raw row the digest under which it is published, or null if it is not."""
     flow = inputs.flow(spark, data_dir)
     digests = flow.hashed.select(RECORD_ID, F.col("resale_identifier").alias("published_digest"))
-    return joins.attach_columns(flow.raw, joins.broadcast_if_small(digests), [RECORD_ID])
+    return joins.attach_columns(flow.raw, pin_and_measure(digests), [RECORD_ID])

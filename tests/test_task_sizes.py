@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from recordlake.functions.digests import lottery_ticket
-from recordlake.operators import audits, dedup, hashing, sampling
+from recordlake.operators import audits, dedup, hashing, joins, sampling
 from recordlake.operators.groups import top_per_group
 from recordlake.operators.joins import BROADCAST_BYTES_SETTING
 from recordlake.operators.skew import HOT_GROUP_SETTING, TASK_ROWS_SETTING, tasks_for
@@ -235,3 +235,32 @@ def test_a_lookup_of_digests_deals_values_out_before_it_merges_them(small_tasks,
     assert sorted(values(lookup)) == sorted({sale["street_name"] for sale in SALES})
     mostly_alike = raw.selectExpr("CASE block WHEN '0' THEN NULL WHEN '1' THEN 'rare' ELSE 'hot' END AS code")
     assert sorted(values(hashing.hash_lookup(mostly_alike, "code"))) == ["hot", "rare"]
+
+
+def test_a_large_lookup_is_attached_in_tasks_sized_by_rows(small_tasks, tables):
+    small_tasks.conf.set(BROADCAST_BYTES_SETTING, "-1")
+    query = all_queries()["attach_columns"]
+    result = query(small_tasks, tables)
+    assert result.rdd.getNumPartitions() == tasks_for(small_tasks, len(SALES))
+    assert plan_of(result).count("Exchange") == 2
+    assert_matches_sql(result, sql_for(query), tables)
+
+
+@pytest.mark.parametrize(
+    "how, key_type, summary_type",
+    [
+        ("left", "string", "string"),
+        ("inner", "double", "double"),
+        ("semi", "int", "int"),
+        ("anti", "string", "string"),
+        ("left", "int", "bigint"),
+    ],
+)
+def test_a_dealt_join_matches_null_hot_and_missing_keys_like_a_plain_one(small_tasks, how, key_type, summary_type):
+    small_tasks.conf.set(BROADCAST_BYTES_SETTING, "-1")
+    keys = (f"CAST(IF(id < 60, nullif(id % 10, 0), 1) AS {key_type}) AS a", "nullif(id % 3, 0) AS b")
+    rows = small_tasks.range(150).selectExpr("id", *keys)
+    summary_keys = (f"CAST(nullif(id DIV 2, 0) AS {summary_type}) AS a", "nullif(id % 2, 0) AS b")
+    summary = small_tasks.range(14).selectExpr(*summary_keys, "id AS figure")
+    expected = joins.join_on_keys(rows, summary, ["a", "b"], how).collect()
+    assert expected and sorted(joins.join_summary(rows, summary, ["a", "b"], how).collect()) == sorted(expected)
