@@ -264,3 +264,7 @@ def test_a_dealt_join_matches_null_hot_and_missing_keys_like_a_plain_one(small_t
     summary = small_tasks.range(14).selectExpr(*summary_keys, "id AS figure")
     expected = joins.join_on_keys(rows, summary, ["a", "b"], how).collect()
     assert expected and sorted(joins.join_summary(rows, summary, ["a", "b"], how).collect()) == sorted(expected)
+
+
+def test_the_digests_of_a_hot_price_group_are_reversed_without_sorting_splits(small_tasks, crowded_tables, plans):
+    assert_right_without_sorting_splits("digest_reversal_audit", small_tasks, crowded_tables, plans)
