@@ -24,8 +24,9 @@ def highest_first(value: str, row_id: str) -> Column:
 def best_rows(df: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
     """The row with the least ``rank`` of each key. Use this when the other rows are not needed.
 
-    Ordinary keys are dealt out before they are sorted, once. Hot keys are aggregated where their rows lie, so
-    each task sends on one row for them. ``df`` is read more than once, so it should be stored or pinned.
+    Ordinary keys are dealt out before they are sorted, once. The rows of hot keys are dealt out by ``rank``, which
+    should seldom tie, and each task sends on one row for a key. ``df`` is read more than once, so it should be
+    stored or pinned.
     """
 
     def by_aggregate(rows: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def best_rows(df: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
         return group_by_wide_key(rows, keys).agg(best).select(*keys, "_best.*").select(*df.columns)
 
     by_window = partial(_first_rows, keys=keys, rank=rank)
-    return route_by_group_size(df, keys, by_window, by_aggregate, [grouping_hash(keys)])
+    return route_by_group_size(df, keys, by_window, by_aggregate, [grouping_hash(keys)], spread_by=[rank])
 
 
 def best_of_few(df: DataFrame, keys: Sequence[str], rank: Column, n_rows: int) -> DataFrame:

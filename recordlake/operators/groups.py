@@ -55,16 +55,19 @@ def group_by_wide_key(df: DataFrame, keys: Sequence[str]) -> GroupedData:
     return df.groupBy(F.xxhash64(*keys).alias("_key_hash"), *keys)
 
 
-def aggregate_by_wide_key(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def aggregate_by_wide_key(
+    df: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: Sequence[ColumnOrName] = ()
+) -> DataFrame:
     """Aggregate by a key that few rows share, so that a task's memory does not follow the size of its split.
 
     Ordinary keys are dealt out first, and hot ones are aggregated where they lie. ``df`` should be stored or pinned.
+    Aggregates of text or structs sort their rows, so give a row id as ``spread_by`` to deal those of hot keys out too.
     """
 
     def aggregate(rows: DataFrame) -> DataFrame:
         return group_by_wide_key(rows, keys).agg(*aggregates).drop("_key_hash")
 
-    return route_by_group_size(df, keys, aggregate, aggregate, [F.xxhash64(*keys)])
+    return route_by_group_size(df, keys, aggregate, aggregate, [F.xxhash64(*keys)], spread_by=spread_by)
 
 
 def top_per_group(

@@ -60,7 +60,7 @@ def join_summary(df: DataFrame, summary: DataFrame | Measured, on: Sequence[str]
     hinted = broadcast_if_small(measured)
     if _fits(measured):
         return join_on_keys(df, hinted, on, how)
-    hashes, n_ordinary = ([], 0) if df.isStreaming else sample_groups(df, on)
+    hashes, n_ordinary = ([], 0) if df.isStreaming else sample_groups(df, on)[:2]
     # Hot keys beyond those listed are left to adaptive execution, which splits only shuffles of its own.
     n_tasks = tasks_for(df.sparkSession, n_ordinary) if len(hashes) < MAX_LISTED_GROUPS else None
     types = df.schema.toNullable()

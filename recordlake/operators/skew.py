@@ -80,6 +80,7 @@ def route_by_group_size(
     deal_by: Sequence[ColumnOrName] | None = None,
     in_order: bool = False,
     growth: int = 1,
+    spread_by: Sequence[ColumnOrName] = (),
 ) -> DataFrame:
     """Send ordinary groups through ``small`` and hot ones through ``hot``, and stack the results.
 
@@ -87,13 +88,20 @@ def route_by_group_size(
     room for each row to become ``growth`` rows. ``hot`` gets its rows where they lie, and must be right for
     groups of any size: when there are too many hot groups to list, it gets all the rows. ``df`` is read more
     than once, so it should be stored or pinned.
+
+    Where ``hot`` sorts, give ``spread_by``: something that few rows share, such as an id. Its rows are then dealt
+    out by that first. Rows of one key compress so well that a small split can hold millions of them.
     """
-    hashes, n_ordinary = sample_groups(df, keys)
+
+    def by_hot_route(rows: DataFrame, n_rows: int) -> DataFrame:
+        return hot(deal(rows, spread_by, n_rows * growth) if spread_by else rows)
+
+    hashes, n_ordinary, n_hot = sample_groups(df, keys)
     if len(hashes) == MAX_LISTED_GROUPS:
-        return hot(df)
+        return by_hot_route(df, n_ordinary + n_hot)
     is_hot = has_key_among(hashes, keys)
     ordinary = small(deal(df.where(~is_hot) if hashes else df, deal_by or keys, n_ordinary * growth, in_order))
-    return ordinary.unionByName(hot(df.where(is_hot))) if hashes else ordinary
+    return ordinary.unionByName(by_hot_route(df.where(is_hot), n_hot)) if hashes else ordinary
 
 
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -107,12 +115,13 @@ def in_long_tasks(df: DataFrame) -> DataFrame:
     return df.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
-def sample_groups(df: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
-    """The hashes of the hot keys, and roughly how many rows the other keys have."""
+def sample_groups(df: DataFrame, keys: Sequence[str]) -> tuple[list[int], int, int]:
+    """The hashes of the hot keys, and roughly how many rows the other keys have, and how many the hot ones."""
     limit = hot_group_rows(df.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     sampled = df.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
     sizes = sampled.rollup("key_hash").count().where(F.col("count") > limit * fraction / 2)
     hottest = dict(sizes.orderBy(F.desc("count")).take(MAX_LISTED_GROUPS + 1))
     n_sampled = hottest.pop(None, 0)
-    return list(hottest), round((n_sampled - sum(hottest.values())) / fraction)
+    n_hot = sum(hottest.values())
+    return list(hottest), round((n_sampled - n_hot) / fraction), round(n_hot / fraction)

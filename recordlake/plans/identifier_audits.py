@@ -24,7 +24,7 @@ from recordlake.operators.sampling import spot_check_group
 from recordlake.operators.skew import route_by_group_size
 from recordlake.plans.cleaning import price_rank
 from recordlake.plans.identifiers import identifier_parts, resale_identifier
-from recordlake.plans.schema import GROUP_MEAN, IDENTIFIER, PRICE, PRICE_GROUP, RECORD_ID, SALE_KEY
+from recordlake.plans.schema import GROUP_MEAN, IDENTIFIER, NOTICE_ID, PRICE, PRICE_GROUP, RECORD_ID, SALE_KEY
 from recordlake.workspace import pin_columnar
 
 # What the identifier leaves out, from the coarsest omission to the finest.
@@ -128,7 +128,7 @@ def spot_check(sales: DataFrame, period: Period, seed: int, n_groups: int = 1) -
 def remapped_identifiers(raw: DataFrame, notices: DataFrame, period: Period) -> DataFrame:
     """The registry's sales whose identifier changes once ``notices`` have moved their group's mean."""
     registered = raw.select(*SALE_KEY, PRICE, RECORD_ID)
-    reports = registered.unionByName(notices.select(*SALE_KEY, PRICE), allowMissingColumns=True)
+    reports = registered.unionByName(notices.select(*SALE_KEY, PRICE, NOTICE_ID), allowMissingColumns=True)
     usable = scope_period(reports, "month", period).where(all_present("town", "block"))
     sales = aggregate_by_wide_key(
         usable,
@@ -136,6 +136,7 @@ def remapped_identifiers(raw: DataFrame, notices: DataFrame, period: Period) ->
         F.min(RECORD_ID).alias(RECORD_ID),
         F.max(F.when(F.isnotnull(RECORD_ID), F.col(PRICE))).alias("old"),
         F.max(PRICE).alias("new"),
+        spread_by=[RECORD_ID, NOTICE_ID],
     )
     sales = pin_columnar(sales.select(RECORD_ID, *PRICE_GROUP, "block", "old", "new"))
     sides = ("old", "new")

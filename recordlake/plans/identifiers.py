@@ -101,7 +101,7 @@ def merge_blocks(entries: DataFrame, sale_columns: Iterable[str], row_id: str, *
         return with_totals(group_by_wide_key(rows, BLOCK_KEY).agg(*of_block).drop("_key_hash"))
 
     def by_block(rows: DataFrame) -> DataFrame:
-        return with_totals(aggregate_by_wide_key(rows, BLOCK_KEY, *of_block))
+        return with_totals(aggregate_by_wide_key(rows, BLOCK_KEY, *of_block, spread_by=[row_id]))
 
     totals = route_by_group_size(entries, PRICE_GROUP, by_group, by_block)
     priced = totals.withColumn(GROUP_MEAN, rounded_quotient(F.col("_price_total"), F.col("_n_priced")))

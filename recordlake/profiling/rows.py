@@ -43,8 +43,9 @@ def profile_missing(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
 
 def profile_duplicates(df: DataFrame, row_id: str | None = None) -> DataFrame:
     """Each set of rows that are equal in all but ``row_id``, with ``n_copies`` and its lowest id."""
+    ids = [row_id] if row_id else []
     first_id = [F.min(row_id).alias(f"first_{row_id}")] if row_id else []
-    copies = aggregate_by_wide_key(df, other_columns(df, [row_id]), F.count("*").alias("n_copies"), *first_id)
+    copies = aggregate_by_wide_key(df, other_columns(df, ids), F.count("*").alias("n_copies"), *first_id, spread_by=ids)
     return copies.where("n_copies > 1")
 
 

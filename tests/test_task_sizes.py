@@ -268,3 +268,32 @@ def test_a_dealt_join_matches_null_hot_and_missing_keys_like_a_plain_one(small_t
 
 def test_the_digests_of_a_hot_price_group_are_reversed_without_sorting_splits(small_tasks, crowded_tables, plans):
     assert_right_without_sorting_splits("digest_reversal_audit", small_tasks, crowded_tables, plans)
+
+
+@pytest.fixture(scope="module")
+def repetitive_tables(spark, tmp_path_factory):
+    """The usual sales, ninety reports and notices of one sale, and sixty different sales of one block."""
+    folder = tmp_path_factory.mktemp("repetitive_tables")
+    reports = [{"block": "77", "resale_price": {40: 250_000.0, 70: 250_000.0, 9: None}.get(n, 1.0)} for n in range(90)]
+    block = ({"block": "88", "street_name": f"ROAD {n}", "resale_price": 230_000.0 + n % 7} for n in range(60))
+    notices = ({**sale, "notice_id": n, "resale_price": 9_000_000.0} for n, sale in enumerate(reports))
+    pq.write_table(raw_frame(spark, *SALES, *reports, *block).toArrow(), folder / "resale_raw.parquet")
+    pq.write_table(notice_frame(spark, *notices).toArrow(), folder / "resale_feed.parquet")
+    pq.write_table(dictionary_frame(spark).toArrow(), folder / "allowed_values.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", ["digest_reversal_audit", "identifier_remap_after_feed", "profile_duplicate_rows"])
+def test_a_hot_sale_or_block_is_not_sorted_where_it_is_read(small_tasks, repetitive_tables, plans, name):
+    assert_right_without_sorting_splits(name, small_tasks, repetitive_tables, plans)
+
+
+@pytest.mark.parametrize("max_listed", [1, 1_000])
+def test_the_best_rows_of_hot_keys_are_found_in_tasks_sized_by_rows(small_tasks, monkeypatch, max_listed):
+    monkeypatch.setattr("recordlake.operators.skew.MAX_LISTED_GROUPS", max_listed)
+    key = "CASE WHEN id < 60 THEN -1 WHEN id >= 100 THEN id END AS k"
+    rows = small_tasks.range(110).selectExpr("id", key, "double(id % 7) AS price")
+    best = dedup.best_rows(rows, ["k"], dedup.highest_first("price", "id"))
+    n_tasks = tasks_for(small_tasks, 110 if max_listed == 1 else 100)
+    assert re.search(rf"hashpartitioning\(.*price.*, {n_tasks}\), REPARTITION_BY_NUM", plan_of(best))
+    assert sorted(values(best)) == [6, 62, *range(100, 110)]
